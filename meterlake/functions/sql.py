@@ -1,0 +1,87 @@
+"""Small helpers for writing Spark SQL expressions.
+
+The library states formulas as expression text. Spark plans text and ``Column`` objects alike, but
+text reaches the JVM in one call, where every ``Column`` operator takes several. For wide
+projections in a micro-batch that difference is most of the batch's latency.
+"""
+
+from __future__ import annotations
+
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
+from datetime import date, datetime
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def named(**expressions: str) -> list[Column]:
+    """One column per keyword, for use in ``select``, ``groupBy`` and ``agg``."""
+    return [F.expr(f"{text} AS {quoted(name)}") for name, text in expressions.items()]
+
+
+def quoted(name: str) -> str:
+    """A column name that is safe inside an expression, whatever characters it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def literal(value: object) -> str:
+    """A Python value as a SQL constant. A ``datetime`` without a zone is a wall-clock time."""
+    match value:
+        case None:
+            return "NULL"
+        case bool() | int():
+            return str(value)
+        case float():
+            return f"double('{value}')"
+        case datetime():
+            return f"{'TIMESTAMP_LTZ' if value.tzinfo else 'TIMESTAMP_NTZ'} '{value.isoformat()}'"
+        case date():
+            return f"DATE '{value.isoformat()}'"
+        case str():
+            return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    raise TypeError(f"no SQL constant for {value!r}")
+
+
+def record(**fields: str) -> str:
+    """A struct with one field per keyword."""
+    pairs = ", ".join(f"{literal(name)}, {text}" for name, text in fields.items())
+    return f"named_struct({pairs})"
+
+
+def rows_of(records: Iterable[str]) -> str:
+    """A generator that turns each input row into one output row per record."""
+    return f"inline(array({', '.join(records)}))"
+
+
+def lookup(code: str, labels: Mapping[int, str]) -> str:
+    """The label of a code, or null for a code without one."""
+    branches = " ".join(f"WHEN {key} THEN {literal(label)}" for key, label in labels.items())
+    return f"CASE {code} {branches} END"
+
+
+def all_of(conditions: Iterable[str]) -> str:
+    """The conjunction of the conditions."""
+    return " AND ".join(f"({condition})" for condition in conditions)
+
+
+def one_of(columns: Sequence[str], values: Iterable[Sequence[object]]) -> str:
+    """A test that the columns hold one of the value tuples, none of which may contain a null.
+
+    It is spelt per column rather than on a struct, so that it prunes partitions and row groups.
+    """
+    first, *rest = columns
+    tails = defaultdict(list)
+    for head, *tail in sorted(values):
+        tails[literal(head)].append(tail)
+    if not tails:
+        return "false"
+    if not rest:
+        return f"{first} IN ({', '.join(tails)})"
+    choices = (f"({first} = {head} AND {one_of(rest, tail)})" for head, tail in tails.items())
+    return f"({' OR '.join(choices)})"
+
+
+def same_key(left: str, right: str, columns: Iterable[str]) -> Column:
+    """A join condition between two aliased frames under which nulls are equal."""
+    return F.expr(all_of(f"{left}.{name} <=> {right}.{name}" for name in columns))
