@@ -6,8 +6,8 @@ every value to a decimal is exact but several times slower than the rest of an a
 functions here use integer or floating-point arithmetic wherever that provably gives the decimal
 result, and decimals for the remaining values. Halves are always rounded away from zero.
 
-Results are exact for amounts below ``DECIMAL_LIMIT`` with up to 18 places. Larger amounts still
-count, with floating-point accuracy.
+Results are exact for amounts below a trillion with up to 18 places. Larger amounts still count,
+with floating-point accuracy, and no value makes a job fail.
 """
 
 from __future__ import annotations
@@ -17,12 +17,6 @@ from decimal import Decimal
 
 from meterlake.functions.sql import record
 
-DECIMAL_LIMIT = "1e12D"
-
-# Whole-cent amounts below this limit are summed as 64-bit integers, which leaves room for nine
-# trillion of them in one group.
-_CENTS_LIMIT = "1e4D"
-
 
 def is_finite(value: str) -> str:
     """False for NaN, which Spark orders above infinity, and for both infinities."""
@@ -35,47 +29,45 @@ def finite(value: str, otherwise: str = "NULL") -> str:
 
 
 def decimal(value: str) -> str:
-    """The decimal that a double prints as; null if it is not finite or beyond the limit."""
+    """The decimal that a double prints as; null if it is not finite or too large."""
     return f"try_cast({value} AS decimal(30, 18))"
 
 
 def tally(value: str, over: str = "") -> str:
     """Aggregate the finite values of a column into a tally, which can be merged with others.
 
-    A tally is a struct of ``exact`` (the decimal sum), ``vast`` (the sum of values beyond the
-    decimal limit) and ``n`` (the number of values). ``over`` makes it a window function.
+    Each value is split into three whole numbers: its ``units``, the ``micros`` (millionths) beyond
+    them, and the ``attos`` (1e-18) beyond those. Whole numbers add up exactly in any order, and
+    these stay in range for trillions of rows. A tally is a struct of the three sums and of ``n``,
+    the number of values. ``over`` makes it a window function.
     """
-    cents = f"rint({value} * 100)"
-    in_cents = f"(abs({value}) < {_CENTS_LIMIT} AND {cents} / 100 = {value})"
-    in_range = f"abs({value}) < {DECIMAL_LIMIT}"
-    cent_sum = f"sum(IF({in_cents}, bigint({cents}), 0)) {over}"
-    other_sum = f"sum(IF({in_cents} OR NOT {in_range}, NULL, {decimal(value)})) {over}"
+    units = f"rint({value})"
+    fraction = f"""IF(
+        rint({value} * 100) / 100 = {value},
+        try_cast(rint(({value} - {units}) * 100) AS bigint) * {10**16},
+        ({decimal(value)} - {decimal(units)}) div 1e-18BD)"""
     return record(
-        exact=f"{cent_sum} * 0.01 + coalesce(CAST({other_sum} AS decimal(37, 18)), 0)",
-        vast=f"sum(IF({in_range}, 0, {finite(value, '0')})) {over}",
+        units=f"sum(rint({finite(value)})) {over}",
+        micros=f"coalesce(sum({fraction} div {10**12}) {over}, 0)",
+        attos=f"coalesce(sum(double({fraction} % {10**12})) {over}, 0)",
         n=f"count({finite(value)}) {over}",
     )
 
 
 def merged(tallies: str) -> str:
     """Aggregate a column of tallies into one."""
-    return record(**{part: f"sum({tallies}.{part})" for part in ("exact", "vast", "n")})
-
-
-def unrounded_total(tallied: str) -> str:
-    """The sum of a tally's values as a double."""
-    return f"(double({tallied}.exact) + {tallied}.vast)"
+    return record(**{part: f"sum({tallies}.{part})" for part in ("units", "micros", "attos", "n")})
 
 
 def total(tallied: str, otherwise: str = "NULL") -> str:
     """The sum of a tally's values to the cent; ``otherwise`` if it has none."""
-    return f"IF({tallied}.n > 0, double(round({tallied}.exact, 2)) + {tallied}.vast, {otherwise})"
+    return f"coalesce(double(round({_decimal_sum(tallied)}, 2)), {tallied}.units, {otherwise})"
 
 
 def mean(tallied: str, otherwise: str = "NULL") -> str:
     """The mean of a tally's values to two places; ``otherwise`` if it has none."""
-    within_limit = ratio(f"{tallied}.exact", f"{tallied}.n")
-    return f"IF({tallied}.n > 0, {within_limit} + {tallied}.vast / {tallied}.n, {otherwise})"
+    precise = ratio(_decimal_sum(tallied), f"{tallied}.n")
+    return f"coalesce({precise}, try_divide({tallied}.units, {tallied}.n), {otherwise})"
 
 
 def ratio(numerator: str, denominator: str, places: int = 2, per: int = 1) -> str:
@@ -96,10 +88,10 @@ def percent(part: str, whole: str, places: int = 2) -> str:
 
 def percent_of_totals(part: str, whole: str) -> str:
     """One tally's sum as a percentage of another's; null if either has no values."""
-    rough = f"100 * try_divide({unrounded_total(part)}, {unrounded_total(whole)})"
-    fits = f"{part}.vast = 0 AND {whole}.vast = 0 AND abs({rough}) < {DECIMAL_LIMIT}"
-    precise = f"IF({fits}, {percent(f'{part}.exact', f'{whole}.exact')}, NULL)"
-    return f"IF({part}.n > 0, coalesce({precise}, {rough}), NULL)"
+    sums = [_decimal_sum(part), _decimal_sum(whole)]
+    doubles = (f"coalesce(double({s}), {t}.units)" for s, t in zip(sums, (part, whole)))
+    rough = f"100 * try_divide({', '.join(doubles)})"
+    return f"coalesce(IF(abs({rough}) < 1e12D, {percent(*sums)}, NULL), {rough})"
 
 
 def quotient(numerator: str, denominator: str) -> str:
@@ -126,6 +118,12 @@ def sign_of(weights: Mapping[str, int | str]) -> str:
     return f"coalesce(IF({in_doubt}, signum({precise}), NULL), signum({rough}))"
 
 
+def _decimal_sum(tallied: str) -> str:
+    """The sum of a tally's values; null if there are none, or if it is too large to have cents."""
+    coarse = f"try_cast({tallied}.units AS decimal(15, 0)) + {tallied}.micros * 1e-6BD"
+    return f"(CAST({coarse} AS decimal(25, 6)) + {decimal(f'{tallied}.attos / 1e18D')})"
+
+
 def _to_cents(rough: str, precise: str) -> str:
     """Round the floating-point result, unless it lies so near a tie that its error matters."""
     cents = f"(({rough}) * 100)"

@@ -1,7 +1,8 @@
 """Linear and logistic models with one effect per value of each factor.
 
-Trips that agree in all factors are merged into one weighted cell before fitting. The trips are then
-read once, and the solver's passes cost the same however many trips there are.
+Trips that agree in all factors are merged into one weighted cell before fitting. The trips are thus
+read once, and the solver's passes stop growing with them. A fitted model is a plain SQL expression,
+so scoring needs neither vectors nor a join.
 """
 
 from __future__ import annotations
@@ -9,23 +10,23 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 
-from meterlake.functions.sql import named
+from meterlake.functions.sql import literal, named
 from meterlake.sources import workspace
 
 
 @dataclass(frozen=True)
 class AdditiveModel:
-    """A model of ``target`` from categorical ``factors`` and numeric ``slopes``, all in SQL.
+    """A model of ``target`` from integer-coded ``factors`` and numeric ``slopes``, all in SQL.
 
-    A ``binary`` target is modelled as a probability. Effects are shrunk towards zero as if each had
-    ``prior_trips`` more trips that showed none, and a value not seen in training has no effect.
+    A ``binary`` target is modelled as a probability. Effects are shrunk towards zero about as if
+    each had ``prior_trips`` more trips that showed none. A factor that is null, or has a value not
+    seen in training, has no effect.
     """
 
     target: str
@@ -34,44 +35,58 @@ class AdditiveModel:
     binary: bool = False
     prior_trips: float = 10.0
 
-    def fit_predict(self, training: DataFrame, scoring: DataFrame) -> DataFrame:
-        """The scoring rows with an ``estimate``; no rows if there is nothing to learn from."""
+    def fit(self, training: DataFrame) -> str | None:
+        """The expression that estimates the target; ``None`` if there is nothing to learn from."""
         cells = workspace.checkpoint(self._cells(training))
         (trips,) = cells.selectExpr("sum(weight)").first()
         if not trips:
+            return None
+        score = self._linear_score(self._pipeline(self.prior_trips / trips).fit(cells))
+        return f"1 / (1 + exp(-({score})))" if self.binary else score
+
+    def fit_predict(self, training: DataFrame, scoring: DataFrame) -> DataFrame:
+        """The scoring rows with an ``estimate``; no rows if there is nothing to learn from."""
+        estimate = self.fit(training)
+        if estimate is None:
             return scoring.limit(0).selectExpr("*", "double(NULL) AS estimate")
-        model = self._pipeline(self.prior_trips / trips).fit(self._labelled(cells))
-        features = scoring.select("*", *named(**self.factors, **self.slopes))
-        scored = model.transform(self._labelled(features))
-        estimate = vector_to_array("probability")[1] if self.binary else scored["prediction"]
-        return scored.select(*scoring.columns, estimate.alias("estimate"))
+        return scoring.selectExpr("*", f"{estimate} AS estimate")
 
     def _cells(self, training: DataFrame) -> DataFrame:
-        label = f"double({self.target})"
-        means = {name: f"avg({value})" for name, value in self.slopes.items()}
-        if self.binary:
-            groups = training.groupBy(*named(**self.factors, label=label))
-            return groups.agg(*named(weight="count(*)", **means))
-        groups = training.groupBy(*named(**self.factors))
-        return groups.agg(*named(weight="count(*)", label=f"avg({label})", **means))
-
-    def _labelled(self, rows: DataFrame) -> DataFrame:
-        """Spell each factor's value as text, with null as a value of its own."""
-        texts = {f"{name}_text": f"coalesce(string({name}), 'null')" for name in self.factors}
-        return rows.select("*", *named(**texts))
+        label = {"label": f"double({self.target})"}
+        by = {**self.factors, **label} if self.binary else self.factors
+        averaged = self.slopes if self.binary else {**self.slopes, **label}
+        means = {name: f"avg({value})" for name, value in averaged.items()}
+        levels = (f"string({name}) AS {name}" for name in self.factors)
+        return (
+            training.groupBy(*named(**by))
+            .agg(*named(weight="count(*)", **means))
+            .selectExpr("weight", "label", *self.slopes, *levels)
+        )
 
     def _pipeline(self, penalty: float) -> Pipeline:
-        texts, codes, vectors = (
-            [f"{name}_{form}" for name in self.factors] for form in ("text", "code", "vector")
-        )
+        codes = [f"{name}_code" for name in self.factors]
+        vectors = [f"{name}_vector" for name in self.factors]
         settings = {"weightCol": "weight", "regParam": penalty, "standardization": False}
+        if self.binary:
+            solver = LogisticRegression(family="binomial", tol=1e-4, **settings)
+        else:
+            solver = LinearRegression(**settings)
+        # Nulls take the indexer's last code, which the encoder leaves without a column.
         return Pipeline(
             stages=[
-                StringIndexer(inputCols=texts, outputCols=codes, handleInvalid="keep"),
+                StringIndexer(inputCols=list(self.factors), outputCols=codes, handleInvalid="keep"),
                 OneHotEncoder(inputCols=codes, outputCols=vectors),
                 VectorAssembler(inputCols=[*self.slopes, *vectors], outputCol="features"),
-                LogisticRegression(family="binomial", tol=1e-4, **settings)
-                if self.binary
-                else LinearRegression(**settings),
+                solver,
             ]
         )
+
+    def _linear_score(self, model: PipelineModel) -> str:
+        indexer, *_, solution = model.stages
+        weights = iter(solution.coefficients.toArray().tolist())
+        terms = [literal(solution.intercept)]
+        terms += [f"{next(weights)!r}D * ({value})" for value in self.slopes.values()]
+        for value, levels in zip(self.factors.values(), indexer.labelsArray):
+            effects = ", ".join(f"{level}L, {next(weights)!r}D" for level in levels)
+            terms.append(f"coalesce(map({effects})[{value}], 0)")
+        return " + ".join(terms)

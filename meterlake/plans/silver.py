@@ -13,16 +13,21 @@ from meterlake.operators.cleaning import Rules
 from meterlake.plans import bronze
 from meterlake.schema import SOURCE_MONTH, Month
 from meterlake.sources import archive, files
-from meterlake.sources.deliveries import require_columns
+from meterlake.sources.deliveries import MonthlyRows, require_columns
 from meterlake.sources.lake import Lake
-from meterlake.sources.tables import Table, small_frame
+from meterlake.sources.tables import FEW_PARTITIONS, Table, small_frame
 
 log = logging.getLogger(__name__)
 
 
 def store(lake: Lake, raw: DataFrame, rules: Rules) -> None:
-    """Replace the cleaned table with the cleaned form of the given raw rows."""
-    lake.cleaned_trips.replace(_as_stored(cleaning.clean(raw, rules)))
+    """Replace the cleaned table with the cleaned form of the given raw rows.
+
+    The rows are shuffled once, by business key. Only a long history is shuffled again, by month,
+    so that tasks do not each write a sliver of every month.
+    """
+    few_months = len(MonthlyRows(raw).months()) <= FEW_PARTITIONS
+    lake.cleaned_trips.replace(_as_stored(cleaning.clean(raw, rules)), clustered=few_months)
 
 
 def rebuild(lake: Lake, rules: Rules | None = None) -> dict[str, int | float | None]:
@@ -63,7 +68,8 @@ def clean_month(lake: Lake, year: int, month: int, rules: Rules | None = None) -
     rules = rules or Rules()
     table = lake.monthly_cleaned_trips
     raw = lake.raw_trips.read_partitions([(year, month)])
-    table.partition(year, month).replace(_as_stored(cleaning.clean(raw, rules)).drop(*SOURCE_MONTH))
+    trips = _as_stored(cleaning.clean(raw, rules)).drop(*SOURCE_MONTH)
+    table.partition(year, month).replace(trips, clustered=True)
     stored = table.read_partitions([(year, month)])
     return cleaning.removal_account(raw, stored, rules, by=SOURCE_MONTH)
 

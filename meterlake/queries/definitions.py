@@ -1,7 +1,7 @@
 """What the queries return, stated independently in DuckDB's SQL. The tests compare the two.
 
 Each file in ``sql/`` is one SELECT, named for what it computes. It reads the input tables by name,
-and the other files that it lists in a first line of the form ``-- uses: a, b``.
+and the other files that it lists in a first line such as ``-- uses: a, b as c``.
 """
 
 from __future__ import annotations
@@ -19,15 +19,15 @@ def exists(name: str) -> bool:
 
 def statement(name: str) -> str:
     """A definition together with all that it builds on, as one statement."""
-    parts = ",\n".join(f"{part} AS (\n{text})" for part, text in _with_parts(name).items())
+    parts = ",\n".join(f"{alias} AS (\n{text})" for alias, text in _parts(name, name).items())
     return f"WITH {parts}\nSELECT * FROM {name}"
 
 
-def _with_parts(name: str) -> dict[str, str]:
+def _parts(name: str, alias: str) -> dict[str, str]:
     text = (_FOLDER / f"{name}.sql").read_text(encoding="utf-8")
     first_line = text.partition("\n")[0]
     parts: dict[str, str] = {}
     if first_line.startswith(_USES):
-        for used in first_line.removeprefix(_USES).split(","):
-            parts |= _with_parts(used.strip())
-    return parts | {name: text}
+        for words in map(str.split, first_line.removeprefix(_USES).split(",")):
+            parts |= _parts(words[0], words[-1])
+    return parts | {alias: text}

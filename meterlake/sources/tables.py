@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import dataclasses
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
@@ -14,6 +14,10 @@ from meterlake.sources import files
 
 Partition = tuple[object, ...]
 
+# A task writes one file for each partition it holds rows of. Up to this many partitions, those files
+# are still large enough not to be worth another shuffle of all rows.
+FEW_PARTITIONS = 12
+
 
 def small_frame(
     spark: SparkSession, columns: Mapping[str, str], rows: Iterable[Iterable[object]] = ()
@@ -85,9 +89,12 @@ class Table:
             partition_by=self.partition_by[len(values) :],
         )
 
-    def replace(self, rows: DataFrame) -> None:
-        """Replace the whole table, schema included."""
-        writer = self._writer(self._clustered(rows), "overwrite")
+    def replace(self, rows: DataFrame, clustered: bool = False) -> None:
+        """Replace the whole table, schema included.
+
+        Pass ``clustered`` if each task already holds rows of few partitions, which saves a shuffle.
+        """
+        writer = self._writer(rows if clustered else self._clustered(rows), "overwrite")
         writer.option("partitionOverwriteMode", "static").save(self.path)
 
     def append(self, rows: DataFrame) -> set[Partition]:
@@ -95,14 +102,14 @@ class Table:
         return self._write_observed(self._clustered(rows), "append")
 
     def replace_partitions(
-        self, rows: DataFrame, partitions: Iterable[Partition], clustered: bool = False
+        self, rows: DataFrame, partitions: Collection[Partition], clustered: bool = False
     ) -> None:
         """Make ``rows`` the new contents of the given partitions and leave the others untouched.
 
-        The rows may be computed from this table. Pass ``clustered`` if each task already holds
-        rows of few partitions, which saves a shuffle.
+        The rows may be computed from this table. ``clustered`` is as for :meth:`replace`.
         """
-        rows = rows if clustered else self._clustered(rows)
+        if not clustered and len(partitions) > FEW_PARTITIONS:
+            rows = self._clustered(rows)
         written = self._write_observed(rows, "overwrite")
         # A dynamic overwrite passes over partitions for which no row is left.
         for part in (self.partition(*values) for values in set(partitions) - written):
