@@ -6,8 +6,9 @@ every value to a decimal is exact but several times slower than the rest of an a
 functions here use integer or floating-point arithmetic wherever that provably gives the decimal
 result, and decimals for the remaining values. Halves are always rounded away from zero.
 
-Results are exact for amounts below a trillion with up to 18 places. Larger amounts still count,
-with floating-point accuracy, and no value makes a job fail.
+Amounts below a trillion are taken to 18 places. In a sum, the first six places are exact for
+trillions of rows, and the others for thousands of rows that have any. Beyond these limits values
+still count, with floating-point accuracy. No value makes a job fail.
 """
 
 from __future__ import annotations
@@ -37,9 +38,9 @@ def tally(value: str, over: str = "") -> str:
     """Aggregate the finite values of a column into a tally, which can be merged with others.
 
     Each value is split into three whole numbers: its ``units``, the ``micros`` (millionths) beyond
-    them, and the ``attos`` (1e-18) beyond those. Whole numbers add up exactly in any order, and
-    these stay in range for trillions of rows. A tally is a struct of the three sums and of ``n``,
-    the number of values. ``over`` makes it a window function.
+    them, and the ``attos`` (1e-18) beyond those. Whole numbers add up exactly in any order. A
+    tally is a struct of the three sums and of ``n``, the number of values. ``over`` makes it a
+    window function.
     """
     units = f"rint({value})"
     fraction = f"""IF(

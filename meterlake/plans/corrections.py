@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from meterlake.operators import corrections
 from meterlake.operators.cleaning import Rules
 from meterlake.plans import gold
+from meterlake.sources import pickup_days
 from meterlake.sources.lake import Lake
 
 log = logging.getLogger(__name__)
@@ -25,33 +26,40 @@ def apply(lake: Lake, raw_corrections: DataFrame, rules: Rules) -> set[date]:
     """
     _quarantine(lake, corrections.unusable(raw_corrections, rules))
     usable = corrections.usable(raw_corrections, rules)
-    days = {day for (day,) in usable.select("pickup_date").distinct().collect()}
-    if not days:
-        return days
-
-    months = lake.corrections.append(usable)
-    winners = corrections.latest(lake.corrections.read_partitions(months).where(gold.on_days(days)))
-    merged = corrections.merge(lake.cleaned_trips.read_partitions(months), winners, rules)
-    processed_at = F.coalesce("silver_processed_at", F.current_timestamp())
-    lake.cleaned_trips.replace_partitions(
-        merged.withColumn("silver_processed_at", processed_at), months
-    )
-    log.info("applied corrections to %d days in %d months", len(days), len(months))
+    days = pickup_days.of(usable)
+    if days:
+        lake.corrections.append(usable)
+        _merge(lake, days, rules)
     return days
 
 
+def reapply(lake: Lake, rules: Rules) -> None:
+    """Merge all corrections kept so far into a cleaned table that was built anew."""
+    if lake.corrections.exists():
+        _merge(lake, pickup_days.of(lake.corrections.read()), rules)
+
+
 def refresh_daily_revenue(lake: Lake, days: Collection[date]) -> None:
     """Bring the stored daily revenue of some days in line with the cleaned layer."""
 
     def cleaned_on(chosen: Collection[date] | None) -> DataFrame:
-        if chosen is None:
-            return lake.cleaned_trips.read()
-        months = {(day.year, day.month) for day in chosen}
-        return lake.cleaned_trips.read_partitions(months).where(gold.on_days(chosen))
+        table = lake.cleaned_trips
+        return table.read() if chosen is None else pickup_days.read(table, chosen)
 
     gold.refresh_days(lake.aggregate("daily_revenue"), days, cleaned_on)
 
 
+def _merge(lake: Lake, days: Collection[date], rules: Rules) -> None:
+    months = pickup_days.months(days)
+    winners = corrections.latest(pickup_days.read(lake.corrections, days))
+    merged = corrections.merge(lake.cleaned_trips.read_partitions(months), winners, rules)
+    processed_at = F.coalesce("silver_processed_at", F.current_timestamp())
+    lake.cleaned_trips.replace_partitions(
+        merged.withColumn("silver_processed_at", processed_at), months
+    )
+    log.info("applied corrections to %d days in %d months", len(days), len(months))
+
+
 def _quarantine(lake: Lake, refused: DataFrame) -> None:
     table = lake.rejected_corrections
     table.append(refused.join(table.read_or_empty(), "correction_id", "anti"))

@@ -7,12 +7,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from meterlake.functions.sql import literal, named, one_of
+from meterlake.functions.sql import literal, named
 from meterlake.operators import aggregates, cleaning, reports
 from meterlake.operators.aggregates import Aggregate
 from meterlake.plans import parallel
 from meterlake.schema import PICKUP_MONTH
-from meterlake.sources import workspace
+from meterlake.sources import pickup_days, workspace
 from meterlake.sources.lake import Lake
 from meterlake.sources.tables import Table
 
@@ -94,10 +94,5 @@ def refresh_days(
     if not daily.is_complete():
         daily.replace(revenue_on(None))
     elif days:
-        untouched = daily.read().where(f"NOT {on_days(days)}")
+        untouched = daily.read().where(f"NOT {pickup_days.among(days)}")
         daily.replace(workspace.checkpoint(untouched.unionByName(revenue_on(days))))
-
-
-def on_days(days: Collection[date]) -> str:
-    """A filter for the rows of some pickup dates."""
-    return one_of(["pickup_date"], [(day,) for day in days])

@@ -12,7 +12,7 @@ from meterlake.functions.sql import literal, named
 from meterlake.operators import aggregates, reports
 from meterlake.operators.checks import Thresholds
 from meterlake.operators.cleaning import Rules
-from meterlake.plans import bronze, gold, quality, silver
+from meterlake.plans import bronze, corrections, gold, quality, silver
 from meterlake.plans.quality import Finding
 from meterlake.schema import SOURCE_MONTH, Month
 from meterlake.sources.deliveries import Delivery
@@ -91,8 +91,7 @@ class Medallion:
 
     def _clean(self) -> Iterator[Step]:
         if not silver.is_current(self.lake, self.rules):
-            silver.rebuild(self.lake, self.rules)
-            silver.mark_current(self.lake, self.rules)
+            clean(self.lake, self.rules)
             yield Step("silver", "stored")
 
     def _aggregate(self) -> Iterator[Step]:
@@ -100,6 +99,14 @@ class Medallion:
         yield Step("gold", "stored")
 
 
+def clean(lake: Lake, rules: Rules) -> dict[str, int | float | None]:
+    """The cleaning stage: rebuild the cleaned table, then restore the corrections made so far."""
+    account = silver.rebuild(lake, rules)
+    corrections.reapply(lake, rules)
+    silver.mark_current(lake, rules)
+    return account
+
+
 def report(lake: Lake, findings: Sequence[Finding]) -> DataFrame:
     """One row per table after a checked run. A layer without findings was never reached."""
 

@@ -46,27 +46,40 @@ class QualityGateError(RuntimeError):
 
 
 def measure(
-    lake: Lake, layer: str, limits: Thresholds = Thresholds(), rules: Rules | None = None
+    lake: Lake,
+    layer: str,
+    limits: Thresholds = Thresholds(),
+    rules: Rules | None = None,
+    cleaned: Table | None = None,
 ) -> DataFrame:
-    """The check results of one stored layer. A missing table fails its checks."""
+    """The check results of one stored layer. A missing table fails its checks.
+
+    ``cleaned`` names another table than the main one to stand for the cleaned layer.
+    """
     if layer == "bronze":
         suites = [(lake.raw_trips, checks.bronze_checks(limits))]
     elif layer == "silver":
-        suites = [(lake.cleaned_trips, checks.silver_checks(limits, rules or Rules()))]
+        suites = [(cleaned or lake.cleaned_trips, checks.silver_checks(limits, rules or Rules()))]
     elif layer == "gold":
-        suites = [(lake.aggregate(name), suite) for name, suite in checks.gold_checks(limits).items()]
+        by_name = checks.gold_checks(limits)
+        suites = [(lake.aggregate(name), suite) for name, suite in by_name.items()]
     else:
         raise ValueError(f"{layer!r} is not one of the layers {', '.join(LAYERS)}")
-    return reports.stacked(checks.evaluate(_as_found(table), layer, suite) for table, suite in suites)
+    results = (checks.evaluate(_as_found(table), layer, suite) for table, suite in suites)
+    return reports.stacked(results)
 
 
 def check(
-    lake: Lake, layer: str = "all", limits: Thresholds = Thresholds(), rules: Rules | None = None
+    lake: Lake,
+    layer: str = "all",
+    limits: Thresholds = Thresholds(),
+    rules: Rules | None = None,
+    cleaned: Table | None = None,
 ) -> list[Finding]:
     """Check one layer or ``all``, and add the findings to each layer's record of checks."""
 
     def check_layer(name: str) -> list[Finding]:
-        results = measure(lake, name, limits, rules).collect()
+        results = measure(lake, name, limits, rules, cleaned).collect()
         findings = [Finding(*row, datetime.now(timezone.utc)) for row in results]
         lake.check_results(name).append(as_frame(lake.spark, findings))
         for f in findings:

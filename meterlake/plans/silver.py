@@ -20,14 +20,14 @@ from meterlake.sources.tables import FEW_PARTITIONS, Table, small_frame
 log = logging.getLogger(__name__)
 
 
-def store(lake: Lake, raw: DataFrame, rules: Rules) -> None:
-    """Replace the cleaned table with the cleaned form of the given raw rows.
+def store(table: Table, raw: DataFrame, rules: Rules) -> None:
+    """Replace a cleaned table with the cleaned form of the given raw rows.
 
     The rows are shuffled once, by business key. Only a long history is shuffled again, by month,
     so that tasks do not each write a sliver of every month.
     """
     few_months = len(MonthlyRows(raw).months()) <= FEW_PARTITIONS
-    lake.cleaned_trips.replace(_as_stored(cleaning.clean(raw, rules)), clustered=few_months)
+    table.replace(_as_stored(cleaning.clean(raw, rules)), clustered=few_months)
 
 
 def rebuild(lake: Lake, rules: Rules | None = None) -> dict[str, int | float | None]:
@@ -39,7 +39,7 @@ def rebuild(lake: Lake, rules: Rules | None = None) -> dict[str, int | float | N
     """
     rules = rules or Rules()
     raw = lake.raw_trips.read()
-    store(lake, raw, rules)
+    store(lake.cleaned_trips, raw, rules)
     account = cleaning.removal_account(raw, lake.cleaned_trips.read(), rules).first().asDict()
     log.info("cleaned the raw layer: %s", account)
     return account
@@ -88,7 +88,7 @@ def promote(lake: Lake, raw: DataFrame, rules: Rules, limits: Thresholds) -> Dat
             passed.append(month)
         else:
             log.warning("%s is held back: it failed %s", month, row.failed_checks)
-    store(lake, raw.where(one_of(SOURCE_MONTH, passed)), rules)
+    store(lake.cleaned_trips, raw.where(one_of(SOURCE_MONTH, passed)), rules)
     kept = lake.cleaned_trips.read().groupBy(*SOURCE_MONTH).agg(*named(silver_rows="count(*)"))
     verdicts = small_frame(lake.spark, dict(gate.dtypes), months)
     return verdicts.join(kept, list(SOURCE_MONTH), "left").fillna({"silver_rows": 0})
@@ -100,9 +100,9 @@ def quarantine(lake: Lake, raw: DataFrame, rules: Rules) -> None:
 
 
 def backfill(lake: Lake, text_rows: DataFrame, rules: Rules) -> None:
-    """Build a cleaned table of the usual shape from archive rows, whose values are all text."""
+    """Replace the table of archived trips from archive rows, whose values are all text."""
     require_columns(text_rows, "the archive")
-    store(lake, bronze.with_audit(archive.as_raw(text_rows)), rules)
+    store(lake.archived_trips, bronze.with_audit(archive.as_raw(text_rows)), rules)
 
 
 def _as_stored(trips: DataFrame) -> DataFrame:

@@ -54,7 +54,7 @@ def archive_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type and clean the all-text archive into a cleaned table, and read that back."""
     lake = empty_lake(spark)
     silver.backfill(lake, table(spark, data_dir, "archive_trips"), RULES)
-    return lake.cleaned_trips.read().selectExpr(*TYPED_TRIP, *SOURCE_MONTH, *DERIVED)
+    return lake.archived_trips.read().selectExpr(*TYPED_TRIP, *SOURCE_MONTH, *DERIVED)
 
 
 def archive_cast_losses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,5 +57,5 @@ def lake_with_raw_layer(spark: SparkSession, data_dir: str) -> Lake:
 def lake_with_cleaned_layer(spark: SparkSession, data_dir: str) -> Lake:
     """A new lake that holds just the cleaned table, made straight from the monthly files."""
     lake = empty_lake(spark)
-    silver.store(lake, bronze.with_audit(raw_trips(spark, data_dir)), RULES)
+    silver.store(lake.cleaned_trips, bronze.with_audit(raw_trips(spark, data_dir)), RULES)
     return lake

@@ -70,7 +70,7 @@ def dq_gold(spark: SparkSession, data_dir: str, limits: Thresholds = Thresholds(
 def dq_report(spark: SparkSession, data_dir: str, layer: str = "all") -> DataFrame:
     """Build all layers without gates, check them, and give a verdict per layer and overall."""
     lake = lake_with_raw_layer(spark, data_dir)
-    silver.store(lake, lake.raw_trips.read(), RULES)
+    silver.store(lake.cleaned_trips, lake.raw_trips.read(), RULES)
     gold.store(lake, lake.cleaned_trips.read())
     return checks.verdicts(quality.as_frame(spark, quality.check(lake, layer, rules=RULES)))
 

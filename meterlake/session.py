@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     # Sizes shuffle partitions and output files, and splits the hot partitions of joins.
     "spark.sql.adaptive.enabled": "true",
+    # Lets Spark drop a checkpoint once nothing refers to it, which long-running streams rely on.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Trip times have no zone. This only fixes how load and check times are shown.
     "spark.sql.session.timeZone": "UTC",
 }

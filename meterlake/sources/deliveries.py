@@ -91,7 +91,8 @@ class MonthlyFiles:
         return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
     def _read_month(self, month: Month) -> DataFrame:
-        rows = self.spark.read.parquet(files.join(self.folder, month.file_name))
+        path = files.require(self.spark, files.join(self.folder, month.file_name))
+        rows = self.spark.read.parquet(path)
         require_columns(rows, month.file_name)
 
         def conform(name: str, kind: str) -> str:
@@ -110,7 +111,7 @@ class MonthlyFiles:
 
 def open_delivery(spark: SparkSession, path: str) -> Delivery:
     """The delivery at a path, in whichever of the two forms it has."""
-    folder = MonthlyFiles(spark, path)
+    folder = MonthlyFiles(spark, files.require(spark, path))
     if not files.is_file(spark, path) and folder.months():
         return folder
     return MonthlyRows(spark.read.parquet(path))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import SparkSession
 
@@ -105,6 +105,11 @@ class Lake:
         partition_by = schema.SOURCE_MONTH + schema.PICKUP_MONTH
         return Table(self.spark, path, CLEANED_TRIP, partition_by, keeps_extras=True)
 
+    @property
+    def archived_trips(self) -> Table:
+        """The cleaned trips of the archive, shaped and partitioned like the current ones."""
+        return replace(self.cleaned_trips, path=files.join(self.silver, "archived_trips"))
+
     @property
     def rejected_trips(self) -> Table:
         """Rows that break a validity rule, each with the reason."""

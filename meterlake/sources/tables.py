@@ -59,7 +59,7 @@ class Table:
 
     def read(self) -> DataFrame:
         """All rows. A missing table is an error."""
-        return self._read(self.path)
+        return self._read(files.require(self.spark, self.path))
 
     def read_or_empty(self) -> DataFrame:
         """All rows, or none if the table is yet to be written."""
@@ -67,8 +67,7 @@ class Table:
 
     def read_partitions(self, partitions: Iterable[Partition]) -> DataFrame:
         """The rows of some partitions, without even listing the files of the others."""
-        if not self.exists():
-            raise FileNotFoundError(f"there is no table at {self.path}")
+        files.require(self.spark, self.path)
         folders = (self.partition(*values).path for values in sorted(set(partitions)))
         present = [folder for folder in folders if files.exists(self.spark, folder)]
         return self._read(*present) if present else small_frame(self.spark, self.columns)

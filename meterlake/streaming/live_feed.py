@@ -11,9 +11,8 @@ from meterlake.functions.sql import literal, named, same_key
 from meterlake.operators import cleaning
 from meterlake.operators.checks import Thresholds
 from meterlake.operators.cleaning import Rules
-from meterlake.plans import gold
 from meterlake.schema import DROPOFF, PICKUP, PICKUP_MONTH, TRIP_KEY, TYPED_TRIP
-from meterlake.sources import feed, workspace
+from meterlake.sources import feed, pickup_days, workspace
 from meterlake.sources.tables import Table
 from meterlake.streaming.base import BatchwiseJob
 
@@ -57,13 +56,11 @@ class FeedParser(BatchwiseJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Parse the batch once and write both tables from it."""
         kept_payload = "IF(status = 'ok', NULL, payload) AS payload"
-        parsed = feed.parse(batch).selectExpr("* EXCEPT (payload)", kept_payload).persist()
-        try:
+        parsed = feed.parse(batch).selectExpr("* EXCEPT (payload)", kept_payload)
+        with workspace.cached(parsed):
             for table, test in ((self.typed_messages, "= 'ok'"), (self.quarantine, "<> 'ok'")):
                 part = table.partition(batch_id)
                 part.replace(parsed.where(f"status {test}").selectExpr(*part.columns))
-        finally:
-            parsed.unpersist()
 
     def result(self) -> DataFrame:
         """Every message with its status, and with its trip values if it is ok."""
@@ -92,17 +89,18 @@ class CleanedTrips(BatchwiseJob):
         valid = valid_trips(batch, self.rules)
         first = cleaning.first_per_key(valid, ["received_at", "message_id"])
         arrived = cleaning.with_derived(first, self.rules).selectExpr(*self.trips.columns)
-        self.trips.append(self._not_stored(arrived) if self.trips.exists() else arrived)
+        if not self.trips.exists():
+            self.trips.append(arrived)
+            return
+        with workspace.cached(arrived):
+            self.trips.append(self._not_stored(arrived))
 
     def result(self) -> DataFrame:
         """The cleaned trips."""
         return self.trips.read_or_empty().selectExpr(*self.trips.columns)
 
     def _not_stored(self, arrived: DataFrame) -> DataFrame:
-        arrived = workspace.checkpoint(arrived)
-        days = {day for (day,) in arrived.select("pickup_date").distinct().collect()}
-        months = {(day.year, day.month) for day in days}
-        known = self.trips.read_partitions(months).where(gold.on_days(days)).alias("known")
+        known = pickup_days.read(self.trips, pickup_days.of(arrived)).alias("known")
         return arrived.alias("new").join(known, same_key("new", "known", TRIP_KEY), "anti")
 
 
