@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from meterlake.operators import checks
 from meterlake.operators.checks import Thresholds
 from meterlake.operators.cleaning import Rules
-from meterlake.plans import bronze, corrections, gold, medallion, quality, silver
+from meterlake.plans import bronze, corrections, gold, medallion, quality, refresh, silver
 from meterlake.queries.catalog import QUERIES
 from meterlake.schema import Month
 from meterlake.session import get_session
@@ -84,12 +84,14 @@ def history(spark: SparkSession, args: Arguments) -> None:
 
 
 def clean(spark: SparkSession, args: Arguments) -> None:
-    """Rebuild the cleaned table, or clean some months into the table kept by source month."""
+    """Update the cleaned table, or clean some months into the table kept by source month."""
     lake, rules = _lake(spark, args), _rules(args)
     if args.month is None:
-        medallion.clean(lake, rules)
-    for month in args.month or ():
-        _show(silver.clean_month(lake, *month, rules))
+        refresh.cleaned_layer(lake, rules, args.whole)
+        return
+    for month in args.month:
+        silver.clean_month(lake, *month, rules)
+    _show(silver.monthly_account(lake, args.month, rules))
 
 
 def quarantine(spark: SparkSession, args: Arguments) -> None:
@@ -163,7 +165,10 @@ def _parser() -> argparse.ArgumentParser:
 
     command(ingest, _source_option, _lake_options, _months_option)
     command(history, _lake_options)
-    command(clean, _lake_options, _months_option, _as_of_option)
+
+    sub = command(clean, _lake_options, _months_option, _as_of_option)
+    sub.add_argument("--whole", action="store_true", help="rebuild even what has not changed")
+
     command(quarantine, _lake_options, _as_of_option)
     command(backfill, _source_option, _lake_options, _as_of_option)
     command(correct, _source_option, _lake_options, _as_of_option)

@@ -1 +1 @@
-"""Builders of Spark SQL expressions. They take and return expression text and start no job."""
+"""Column and DataFrame functions composed of Spark's built-in ones. None is a UDF."""

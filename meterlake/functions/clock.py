@@ -6,46 +6,58 @@ shifts the times around a daylight-saving change. The functions here never do.
 
 from __future__ import annotations
 
-SECOND = 1_000_000
-MINUTE = 60 * SECOND
-HOUR = 60 * MINUTE
-DAY = 24 * HOUR
+from datetime import datetime, timedelta
 
-# Counting from before any real time keeps every count positive, so that integer division always
-# cuts towards the past.
-_ORIGIN = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+from meterlake.functions.columns import ColumnOrName, as_column, div
 
-def seconds(time: str) -> str:
-    """Whole seconds since the origin, without the fraction."""
-    return f"bigint({time} - {_ORIGIN})"
+MICROSECOND = timedelta(microseconds=1)
+SECOND = timedelta(seconds=1)
+HOUR = timedelta(hours=1)
+DAY = timedelta(days=1)
 
+# Counting from a midnight before any real time keeps every count positive, so that integer division
+# always cuts towards the past.
+_ORIGIN = datetime.min
 
-def micros(time: str) -> str:
-    """Microseconds since the origin."""
-    return f"(({time} - {_ORIGIN}) div INTERVAL '0.000001' SECOND)"
 
+def moment(time: datetime) -> Column:
+    """A wall-clock time as a constant. ``lit`` would make it an instant in Python's own zone."""
+    return F.to_timestamp_ntz(F.lit(time.isoformat()))
 
-def from_micros(count: str) -> str:
-    """The inverse of :func:`micros`."""
-    return f"({_ORIGIN} + INTERVAL '0.000001' SECOND * ({count}))"
 
+def interval(length: timedelta) -> Column:
+    """A length of time as a constant."""
+    return F.expr(f"INTERVAL {length // MICROSECOND} MICROSECONDS")
 
-def floor(time: str, step: int) -> str:
-    """The start of the period of ``step`` microseconds in which the time falls."""
-    return from_micros(f"{micros(time)} div {step}L * {step}L")
 
+def period(time: ColumnOrName, length: timedelta) -> Column:
+    """The number of the period of that length in which the time falls."""
+    return div(as_column(time) - moment(_ORIGIN), interval(length))
 
-def seconds_between(start: str, end: str) -> str:
-    """The distance between two times, each cut to whole seconds."""
-    return f"({seconds(end)} - {seconds(start)})"
 
+def floor(time: ColumnOrName, length: timedelta) -> Column:
+    """The start of the period of that length in which the time falls."""
+    return moment(_ORIGIN) + interval(length) * period(time, length)
 
-def month_index(year: str, month: str) -> str:
+
+def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """The seconds from one time to another, with their fraction."""
+    return div(as_column(end) - as_column(start), interval(MICROSECOND)) / (SECOND / MICROSECOND)
+
+
+def whole_seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """The seconds from one time to another, after each is cut to whole seconds."""
+    return period(end, SECOND) - period(start, SECOND)
+
+
+def month_index(year: ColumnOrName, month: ColumnOrName) -> Column:
     """A number that grows by one from each calendar month to the next."""
-    return f"({year} * 12L + {month})"
+    return as_column(year).cast("bigint") * 12 + as_column(month)
 
 
-def month_label(year: str, month: str) -> str:
+def month_label(year: ColumnOrName, month: ColumnOrName) -> Column:
     """``YYYY-MM``."""
-    return f"concat({year}, '-', lpad({month}, 2, '0'))"
+    return F.concat(year, F.lit("-"), F.lpad(month, 2, "0"))

@@ -2,131 +2,181 @@
 
 An amount stands for the decimal it prints as. Adding doubles gives a result that depends on the
 order of the rows, and so on partitioning; at a tie it then rounds to the wrong cent. Converting
-every value to a decimal is exact but several times slower than the rest of an aggregation. The
-functions here use integer or floating-point arithmetic wherever that provably gives the decimal
-result, and decimals for the remaining values. Halves are always rounded away from zero.
+every value to a decimal is exact, but makes an aggregation about three times as slow. The functions
+here use integer or floating-point arithmetic wherever that provably gives the decimal result, and
+decimals for the remaining values. Halves are always rounded away from zero.
 
 Amounts below a trillion are taken to 18 places. In a sum, the first six places are exact for
 trillions of rows, and the others for thousands of rows that have any. Beyond these limits values
 still count, with floating-point accuracy. No value makes a job fail.
+
+Every column operator is a call into the JVM, so the long formulas are built once per column name.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import math
+import operator
+from collections.abc import Iterable, Sequence
 from decimal import Decimal
+from functools import cache, reduce
 
-from meterlake.functions.sql import record
+from pyspark.sql import Column, WindowSpec
+from pyspark.sql import functions as F
 
+from meterlake.functions.columns import ColumnOrName, as_column, div, record
 
-def is_finite(value: str) -> str:
-    """False for NaN, which Spark orders above infinity, and for both infinities."""
-    return f"abs({value}) < double('Infinity')"
+_MICRO = Decimal("0.000001")
+_ATTOS_PER_UNIT = 1e18
 
 
-def finite(value: str, otherwise: str = "NULL") -> str:
-    """The value if it is a finite number, else ``otherwise``."""
-    return f"IF({is_finite(value)}, {value}, {otherwise})"
+def is_finite(value: ColumnOrName) -> Column:
+    """False for NaN, which Spark orders above infinity, and for both infinities."""
+    return F.abs(value) < math.inf
 
 
-def decimal(value: str) -> str:
-    """The decimal that a double prints as; null if it is not finite or too large."""
-    return f"try_cast({value} AS decimal(30, 18))"
+def finite(value: ColumnOrName) -> Column:
+    """The value if it is a finite number, else null."""
+    return F.when(is_finite(value), as_column(value))
 
 
-def tally(value: str, over: str = "") -> str:
+def tally(name: str, over: WindowSpec | None = None) -> Column:
     """Aggregate the finite values of a column into a tally, which can be merged with others.
 
     Each value is split into three whole numbers: its ``units``, the ``micros`` (millionths) beyond
     them, and the ``attos`` (1e-18) beyond those. Whole numbers add up exactly in any order. A
-    tally is a struct of the three sums and of ``n``, the number of values. ``over`` makes it a
-    window function.
+    tally is a struct of the three sums and of ``n``, the number of values.
     """
-    units = f"rint({value})"
-    fraction = f"""IF(
-        rint({value} * 100) / 100 = {value},
-        try_cast(rint(({value} - {units}) * 100) AS bigint) * {10**16},
-        ({decimal(value)} - {decimal(units)}) div 1e-18BD)"""
-    return record(
-        units=f"sum(rint({finite(value)})) {over}",
-        micros=f"coalesce(sum({fraction} div {10**12}) {over}, 0)",
-        attos=f"coalesce(sum(double({fraction} % {10**12})) {over}, 0)",
-        n=f"count({finite(value)}) {over}",
-    )
-
-
-def merged(tallies: str) -> str:
+    parts = _tally_parts(name)
+    if over is not None:
+        parts = {part: aggregate.over(over) for part, aggregate in parts.items()}
+    return record(**parts)
+
+
+@cache
+def merged(tallies: str) -> Column:
     """Aggregate a column of tallies into one."""
-    return record(**{part: f"sum({tallies}.{part})" for part in ("units", "micros", "attos", "n")})
+    parts = ("units", "micros", "attos", "n")
+    return record(**{part: F.sum(f"{tallies}.{part}") for part in parts})
+
+
+@cache
+def total(tallied: str) -> Column:
+    """The sum of a tally's values to the cent; null if it has none."""
+    return _total(F.col(tallied))
 
 
-def total(tallied: str, otherwise: str = "NULL") -> str:
-    """The sum of a tally's values to the cent; ``otherwise`` if it has none."""
-    return f"coalesce(double(round({_decimal_sum(tallied)}, 2)), {tallied}.units, {otherwise})"
+@cache
+def mean(tallied: str) -> Column:
+    """The mean of a tally's values to two places; null if it has none."""
+    return _mean(F.col(tallied))
 
 
-def mean(tallied: str, otherwise: str = "NULL") -> str:
-    """The mean of a tally's values to two places; ``otherwise`` if it has none."""
-    precise = ratio(_decimal_sum(tallied), f"{tallied}.n")
-    return f"coalesce({precise}, try_divide({tallied}.units, {tallied}.n), {otherwise})"
+def total_of(name: str) -> Column:
+    """Aggregate a column straight into its :func:`total`, where no tally needs to be kept."""
+    return _total(tally(name))
 
 
-def ratio(numerator: str, denominator: str, places: int = 2, per: int = 1) -> str:
-    """``per * numerator / denominator`` of integers or decimals; null for a zero denominator.
+def mean_of(name: str) -> Column:
+    """Aggregate a column straight into its :func:`mean`, where no tally needs to be kept."""
+    return _mean(tally(name))
+
+
+def ratio(part: ColumnOrName, whole: ColumnOrName, places: int = 2, per: int = 1) -> Column:
+    """``per * part / whole`` of integers or decimals, rounded; null if the whole is zero.
 
     Spark's decimal division rounds, so rounding its result would round twice. Cutting the
     quotient off one place further instead never changes which way it rounds.
     """
-    scale = 10 ** (places + 1)
-    step = f"{Decimal(1) / (scale * per):f}BD"
-    return f"(round(({numerator}) div nullif(({denominator}) * {step}, 0), -1) / {scale}D)"
+    steps = 10 ** (places + 1)
+    step = as_column(whole) * (Decimal(1) / (steps * per))
+    return F.round(div(part, F.nullifzero(step)), -1) / float(steps)
 
 
-def percent(part: str, whole: str, places: int = 2) -> str:
-    """``100 * part / whole`` of integers or decimals; null if the whole is zero."""
+def percent(part: ColumnOrName, whole: ColumnOrName, places: int = 2) -> Column:
+    """``100 * part / whole`` of integers or decimals, rounded; null if the whole is zero."""
     return ratio(part, whole, places, per=100)
 
 
-def percent_of_totals(part: str, whole: str) -> str:
+@cache
+def percent_of_totals(part: str, whole: str) -> Column:
     """One tally's sum as a percentage of another's; null if either has no values."""
-    sums = [_decimal_sum(part), _decimal_sum(whole)]
-    doubles = (f"coalesce(double({s}), {t}.units)" for s, t in zip(sums, (part, whole)))
-    rough = f"100 * try_divide({', '.join(doubles)})"
-    return f"coalesce(IF(abs({rough}) < 1e12D, {percent(*sums)}, NULL), {rough})"
+    sums = {name: _decimal_sum(F.col(name)) for name in (part, whole)}
+    doubles = {name: F.coalesce(sums[name].cast("double"), f"{name}.units") for name in sums}
+    rough = 100 * F.try_divide(doubles[part], doubles[whole])
+    return F.coalesce(F.when(F.abs(rough) < 1e12, percent(sums[part], sums[whole])), rough)
 
 
-def quotient(numerator: str, denominator: str) -> str:
-    """The quotient of two finite doubles to two places. The denominator must not be zero."""
-    precise = ratio(decimal(numerator), decimal(denominator))
-    return _to_cents(f"{numerator} / {denominator}", precise)
+def quotient(dividend: ColumnOrName, divisor: ColumnOrName) -> Column:
+    """The quotient of two finite doubles to two places. The divisor must not be zero."""
+    precise = ratio(_decimal(dividend), _decimal(divisor))
+    return _to_cents(as_column(dividend) / as_column(divisor), precise)
 
 
-def row_sum(terms: Sequence[str]) -> str:
+def row_sum(terms: Sequence[ColumnOrName]) -> Column:
     """The sum of up to nine finite doubles of one row, to the cent."""
-    precise = f"double(round({' + '.join(decimal(term) for term in terms)}, 2))"
-    return _to_cents(" + ".join(terms), precise)
+    precise = F.round(_add(map(_decimal, terms)), 2).cast("double")
+    return _to_cents(_add(map(as_column, terms)), precise)
 
 
-def sign_of(weights: Mapping[str, int | str]) -> str:
-    """The sign of a weighted sum of doubles: ``{"a": 5, "b": -1}`` compares ``5a`` with ``b``.
+def sign_of(**weights: int | Column) -> Column:
+    """The sign of a weighted sum of doubles: ``sign_of(a=5, b=-1)`` compares ``5a`` with ``b``.
 
-    A weight is a small integer, or an expression of type ``tinyint``.
+    A weight is a whole number between -128 and 127.
     """
-    rough = " + ".join(f"{weight} * {value}" for value, weight in weights.items())
-    size = " + ".join(f"abs({weight} * {value})" for value, weight in weights.items())
-    precise = " + ".join(f"{weight} * {decimal(value)}" for value, weight in weights.items())
-    in_doubt = f"abs({rough}) < 1e-12D * ({size})"
-    return f"coalesce(IF({in_doubt}, signum({precise}), NULL), signum({rough}))"
+    factors = {name: F.lit(weight).cast("tinyint") for name, weight in weights.items()}
+    terms = [factor * F.col(name) for name, factor in factors.items()]
+    rough = _add(terms)
+    precise = _add(factor * _decimal(name) for name, factor in factors.items())
+    in_doubt = F.abs(rough) < 1e-12 * _add(map(F.abs, terms))
+    return F.coalesce(F.when(in_doubt, F.signum(precise)), F.signum(rough))
+
+
+@cache
+def _tally_parts(name: str) -> dict[str, Column]:
+    value = finite(F.col(name).cast("double"))
+    units = F.rint(value)
+    micros = F.rint((value - units) * 1e6).cast("int")
+    # Below a billion a double tells millionths apart, so a value on that grid has no more digits.
+    has_more_digits = (F.abs(value) >= 1e9) | (F.rint(value * 1e6) / 1e6 != value)
+    rest = _decimal(value) - _decimal(units) - micros * _MICRO
+    attos = F.when(has_more_digits, F.rint(rest.cast("double") * _ATTOS_PER_UNIT))
+    return {
+        "units": F.sum(units),
+        "micros": F.sum(micros),
+        "attos": F.sum(attos),
+        "n": F.count(value),
+    }
+
+
+def _total(tallied: Column) -> Column:
+    return F.coalesce(F.round(_decimal_sum(tallied), 2).cast("double"), tallied.getField("units"))
+
+
+def _mean(tallied: Column) -> Column:
+    count = tallied.getField("n")
+    rough = F.try_divide(tallied.getField("units"), count)
+    return F.coalesce(ratio(_decimal_sum(tallied), count), rough)
+
+
+def _decimal_sum(tallied: Column) -> Column:
+    """The sum of a tally's values; null if there are none, or if it is too large to have cents."""
+    units, micros, attos = map(tallied.getField, ("units", "micros", "attos"))
+    coarse = (units.try_cast("decimal(15, 0)") + micros * _MICRO).cast("decimal(25, 6)")
+    return coarse + _decimal(F.zeroifnull(attos) / _ATTOS_PER_UNIT)
 
 
-def _decimal_sum(tallied: str) -> str:
-    """The sum of a tally's values; null if there are none, or if it is too large to have cents."""
-    coarse = f"try_cast({tallied}.units AS decimal(15, 0)) + {tallied}.micros * 1e-6BD"
-    return f"(CAST({coarse} AS decimal(25, 6)) + {decimal(f'{tallied}.attos / 1e18D')})"
+def _decimal(value: ColumnOrName) -> Column:
+    """The decimal that a double prints as; null if it is not finite or too large."""
+    return as_column(value).try_cast("decimal(30, 18)")
 
 
-def _to_cents(rough: str, precise: str) -> str:
+def _to_cents(rough: Column, precise: Column) -> Column:
     """Round the floating-point result, unless it lies so near a tie that its error matters."""
-    cents = f"(({rough}) * 100)"
-    clear_of_tie = f"abs({cents} - rint({cents})) < 0.499D"
-    return f"IF({clear_of_tie}, rint({cents}) / 100, coalesce({precise}, {rough}))"
+    cents = rough * 100
+    clear_of_tie = F.abs(cents - F.rint(cents)) < 0.499
+    return F.when(clear_of_tie, F.rint(cents) / 100).otherwise(F.coalesce(precise, rough))
+
+
+def _add(terms: Iterable[Column]) -> Column:
+    return reduce(operator.add, terms)

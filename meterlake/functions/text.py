@@ -6,29 +6,35 @@ take one form each and give null for everything else, without ever failing the j
 
 from __future__ import annotations
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from meterlake.functions import exact
-from meterlake.functions.sql import literal
 
 _NUMBER = r"[+-]?[0-9]+(\.[0-9]+)?"
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME_OF_DAY = r"([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 
 
-def number(text: str, kind: str) -> str:
+def number(text: Column, kind: str) -> Column:
     """A plain decimal numeral as ``double``, or cut towards zero as ``int`` or ``bigint``."""
     if kind == "double":
-        value = exact.finite(f"try_cast({text} AS double)")
+        value = exact.finite(text.try_cast(kind))
     else:
-        value = f"try_cast(substring_index({text}, '.', 1) AS {kind})"
-    return _if_matches(text, _NUMBER, value)
+        value = F.substring_index(text, ".", 1).try_cast(kind)
+    return F.when(_matches(text, _NUMBER), value)
 
 
-def wall_time(text: str, separators: str) -> str:
+def wall_time(text: Column, separators: str) -> Column:
     """``YYYY-MM-DD HH:MM:SS`` with one of the separators in the middle, if that day exists."""
     pattern = f"{_DATE}[{separators}]{_TIME_OF_DAY}"
-    return _if_matches(text, pattern, f"try_cast({text} AS timestamp_ntz)")
+    return F.when(_matches(text, pattern), text.try_cast("timestamp_ntz"))
+
+
+def is_word(text: Column, word: str) -> Column:
+    """Whether the text is that word, apart from ASCII case and the spaces around it."""
+    return _matches(text, f" *(?i:{word}) *")
 
 
-def _if_matches(text: str, pattern: str, value: str) -> str:
-    whole_text = literal(rf"\A{pattern}\z")
-    return f"IF({text} RLIKE {whole_text}, {value}, NULL)"
+def _matches(text: Column, pattern: str) -> Column:
+    return text.rlike(rf"\A{pattern}\z")

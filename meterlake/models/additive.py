@@ -1,92 +1,82 @@
 """Linear and logistic models with one effect per value of each factor.
 
 Trips that agree in all factors are merged into one weighted cell before fitting. The trips are thus
-read once, and the solver's passes stop growing with them. A fitted model is a plain SQL expression,
-so scoring needs neither vectors nor a join.
+read once, and the solver's passes stop growing with them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from meterlake.functions.sql import literal, named
 from meterlake.sources import workspace
 
 
 @dataclass(frozen=True)
 class AdditiveModel:
-    """A model of ``target`` from integer-coded ``factors`` and numeric ``slopes``, all in SQL.
+    """A model of the column ``target`` from categorical ``factors`` and numeric ``slopes``.
 
     A ``binary`` target is modelled as a probability. Effects are shrunk towards zero about as if
-    each had ``prior_trips`` more trips that showed none. A factor that is null, or has a value not
-    seen in training, has no effect.
+    each had ``prior_trips`` more trips that showed none. Null is a value of a factor like any
+    other, and a value that was not seen in training has no effect.
     """
 
     target: str
-    factors: Mapping[str, str]
-    slopes: Mapping[str, str]
+    factors: tuple[str, ...]
+    slopes: tuple[str, ...]
     binary: bool = False
     prior_trips: float = 10.0
 
-    def fit(self, training: DataFrame) -> str | None:
-        """The expression that estimates the target; ``None`` if there is nothing to learn from."""
-        cells = workspace.checkpoint(self._cells(training))
-        (trips,) = cells.selectExpr("sum(weight)").first()
-        if not trips:
-            return None
-        score = self._linear_score(self._pipeline(self.prior_trips / trips).fit(cells))
-        return f"1 / (1 + exp(-({score})))" if self.binary else score
+    def fit(self, training: DataFrame) -> PipelineModel | None:
+        """A fitted model, which can be saved; ``None`` if there is nothing to learn from."""
+        cells = workspace.checkpoint(self._with_levels(self._cells(training)))
+        (trips,) = cells.agg(F.sum("weight")).first()
+        return self._pipeline(penalty=self.prior_trips / trips).fit(cells) if trips else None
 
-    def fit_predict(self, training: DataFrame, scoring: DataFrame) -> DataFrame:
-        """The scoring rows with an ``estimate``; no rows if there is nothing to learn from."""
-        estimate = self.fit(training)
-        if estimate is None:
-            return scoring.limit(0).selectExpr("*", "double(NULL) AS estimate")
-        return scoring.selectExpr("*", f"{estimate} AS estimate")
+    def predict(self, fitted: PipelineModel | None, rows: DataFrame) -> DataFrame:
+        """The rows with an ``estimate`` of the target; no rows without a fitted model."""
+        if fitted is None:
+            return rows.limit(0).withColumn("estimate", F.lit(None).cast("double"))
+        estimate = vector_to_array(F.col("probability"))[1] if self.binary else F.col("prediction")
+        scored = fitted.transform(self._with_levels(rows))
+        return scored.select(*rows.columns, estimate.alias("estimate"))
 
     def _cells(self, training: DataFrame) -> DataFrame:
-        label = {"label": f"double({self.target})"}
-        by = {**self.factors, **label} if self.binary else self.factors
-        averaged = self.slopes if self.binary else {**self.slopes, **label}
-        means = {name: f"avg({value})" for name, value in averaged.items()}
-        levels = (f"string({name}) AS {name}" for name in self.factors)
+        by, averaged = list(self.factors), list(self.slopes)
+        (by if self.binary else averaged).append("label")
         return (
-            training.groupBy(*named(**by))
-            .agg(*named(weight="count(*)", **means))
-            .selectExpr("weight", "label", *self.slopes, *levels)
+            training.withColumn("label", F.col(self.target).cast("double"))
+            .groupBy(*by)
+            .agg(F.count("*").alias("weight"), *(F.avg(name).alias(name) for name in averaged))
         )
 
+    def _with_levels(self, rows: DataFrame) -> DataFrame:
+        spelt = (F.coalesce(F.col(name).cast("string"), F.lit("null")) for name in self.factors)
+        return rows.withColumns(dict(zip(self._factor_columns("level"), spelt)))
+
     def _pipeline(self, penalty: float) -> Pipeline:
-        codes = [f"{name}_code" for name in self.factors]
-        vectors = [f"{name}_vector" for name in self.factors]
+        levels, codes, vectors = map(self._factor_columns, ("level", "code", "vector"))
         settings = {"weightCol": "weight", "regParam": penalty, "standardization": False}
         if self.binary:
             solver = LogisticRegression(family="binomial", tol=1e-4, **settings)
         else:
             solver = LinearRegression(**settings)
-        # Nulls take the indexer's last code, which the encoder leaves without a column.
+        # Unseen values take the indexer's last code, which the encoder leaves without a column.
         return Pipeline(
             stages=[
-                StringIndexer(inputCols=list(self.factors), outputCols=codes, handleInvalid="keep"),
+                StringIndexer(inputCols=levels, outputCols=codes, handleInvalid="keep"),
                 OneHotEncoder(inputCols=codes, outputCols=vectors),
                 VectorAssembler(inputCols=[*self.slopes, *vectors], outputCol="features"),
                 solver,
             ]
         )
 
-    def _linear_score(self, model: PipelineModel) -> str:
-        indexer, *_, solution = model.stages
-        weights = iter(solution.coefficients.toArray().tolist())
-        terms = [literal(solution.intercept)]
-        terms += [f"{next(weights)!r}D * ({value})" for value in self.slopes.values()]
-        for value, levels in zip(self.factors.values(), indexer.labelsArray):
-            effects = ", ".join(f"{level}L, {next(weights)!r}D" for level in levels)
-            terms.append(f"coalesce(map({effects})[{value}], 0)")
-        return " + ".join(terms)
+    def _factor_columns(self, form: str) -> list[str]:
+        return [f"{name}_{form}" for name in self.factors]

@@ -11,31 +11,34 @@ Peers are summarised by their quartiles on a log scale, which the faults themsel
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from meterlake.functions.sql import literal, named, record, rows_of, same_key
-from meterlake.models.features import log_size, size_class
-from meterlake.operators import order_statistics
+from meterlake.functions.columns import div, record, rows_of
+from meterlake.models import features
+from meterlake.operators import joins, order_statistics
 from meterlake.schema import PICKUP, ROUTE
 from meterlake.sources import workspace
 
-# Per signal, the measure and the two values that its peers share.
+# Per signal, the measure and the two columns that its peers share.
 SIGNALS = {
     "distance": ("trip_distance", *ROUTE),
-    "duration": ("trip_duration_minutes", size_class("trip_distance"), "pickup_hour div 3"),
-    "fare": ("fare_amount", size_class("trip_distance"), "rate_code_id"),
+    "duration": ("trip_duration_minutes", "length", "time_of_day"),
+    "fare": ("fare_amount", "length", "rate_code_id"),
 }
 
+_SHOWN = ("vendor_id", PICKUP, *ROUTE, "fare_amount", "trip_distance", "trip_duration_minutes")
+_PEERS = ("first", "second")
 _QUARTILES = {"low": 25, "centre": 50, "high": 75}
 
 # Log values are compared in steps of one percent, which bounds the rows behind any quartile.
 _STEPS = 100
 
-# The deviation of a normal distribution with these quartiles. It is at least ten percent, or else a
-# flat fare would make every cent of difference look extreme.
-_SPREAD = f"greatest((high - low) / 1.349D, {_STEPS // 10})"
+# The quartiles of a normal distribution lie this many deviations apart.
+_QUARTILE_DEVIATIONS = 1.349
 
-_SHOWN = ("vendor_id", PICKUP, *ROUTE, "fare_amount", "trip_distance", "trip_duration_minutes")
+# A deviation is at least ten percent, or a flat fare would make any other fare look extreme.
+_LEAST_SPREAD = 0.1 * _STEPS
 
 
 def score_trips(cleaned: DataFrame, min_peers: int = 10, limit: float = 6.0) -> DataFrame:
@@ -46,47 +49,56 @@ def score_trips(cleaned: DataFrame, min_peers: int = 10, limit: float = 6.0) ->
     their Euclidean length, ``main_signal`` names the largest, and ``is_anomaly`` is true for scores
     above ``limit``.
     """
-    trips = workspace.checkpoint(cleaned.select(*_SHOWN, "pickup_hour", "rate_code_id"))
-    readings = {
-        signal: record(
-            signal=literal(signal),
-            first=f"bigint({first})",
-            second=f"bigint({second})",
-            reading=f"rint({log_size(measure)} * {_STEPS})",
-        )
-        for signal, (measure, first, second) in SIGNALS.items()
-    }
-    peers, overall = _norms(trips.selectExpr(rows_of(readings.values())), min_peers)
-
-    scored = trips
-    for signal, reading in readings.items():
-        centre, spread = map(literal, overall.get(signal, (0.0, 1.0)))
-        deviation = f"(reading - coalesce(centre, {centre})) / coalesce(spread, {spread})"
-        norms = peers.where(f"signal = '{signal}'").alias("peers")
-        scored = (
-            scored.selectExpr("*", rows_of([reading]))
-            .alias("trip")
-            .join(norms, same_key("trip", "peers", ["first", "second"]), "left")
-            .selectExpr(*scored.columns, f"{deviation} AS {signal}_z")
+    trips = workspace.stage(
+        cleaned.select(
+            *_SHOWN,
+            "rate_code_id",
+            features.size_class("trip_distance").alias("length"),
+            div("pickup_hour", 3).alias("time_of_day"),
         )
-
-    sizes = (record(size=f"abs({signal}_z)", signal=literal(signal)) for signal in SIGNALS)
-    verdict = named(
-        anomaly_score=f"sqrt({' + '.join(f'{signal}_z * {signal}_z' for signal in SIGNALS)})",
-        main_signal=f"greatest({', '.join(sizes)}).signal",
     )
-    return scored.select(*_SHOWN, *(f"{signal}_z" for signal in SIGNALS), *verdict).selectExpr(
-        "*", f"anomaly_score > {literal(limit)} AS is_anomaly"
+    readings = trips.select(rows_of(map(_reading, SIGNALS)))
+    counts = workspace.checkpoint(
+        order_statistics.histogram(readings, ("signal", *_PEERS), "reading")
+    )
+    for signal in SIGNALS:
+        trips = _with_deviation(trips, signal, counts.where(F.col("signal") == signal), min_peers)
+
+    deviations = {signal: F.col(f"{signal}_z") for signal in SIGNALS}
+    sizes = (record(size=F.abs(z), signal=F.lit(signal)) for signal, z in deviations.items())
+    return trips.select(
+        *_SHOWN,
+        *deviations.values(),
+        F.sqrt(sum(z * z for z in deviations.values())).alias("anomaly_score"),
+        F.greatest(*sizes).getField("signal").alias("main_signal"),
+    ).withColumn("is_anomaly", F.col("anomaly_score") > limit)
+
+
+def _reading(signal: str) -> Column:
+    measure, first, second = SIGNALS[signal]
+    return record(
+        signal=F.lit(signal),
+        first=F.col(first).cast("bigint"),
+        second=F.col(second).cast("bigint"),
+        reading=F.rint(features.log_size(measure) * _STEPS),
     )
 
 
-def _norms(readings: DataFrame, min_peers: int) -> tuple[DataFrame, dict[str, tuple[float, float]]]:
-    """The centre and spread of each large enough group of peers, and of each signal as a whole."""
+def _with_deviation(trips: DataFrame, signal: str, counts: DataFrame, min_peers: int) -> DataFrame:
+    """Add the signal's ``_z`` column, given the histogram of its readings."""
+    peers = _norms(counts, *_PEERS).where(F.col("trips") >= min_peers)
+    all_readings = counts.groupBy("signal", "value").agg(F.sum("trips").alias("trips"))
+    norm = F.coalesce("norm", _norms(all_readings, "signal").select("norm").scalar())
+    deviation = (F.col("reading") - norm.getField("centre")) / norm.getField("spread")
+    read = trips.select("*", rows_of([_reading(signal)]))
+    return joins.lookup(read, peers, _PEERS, "left").select(
+        *trips.columns, deviation.alias(f"{signal}_z")
+    )
 
-    def norms(*by: str) -> DataFrame:
-        quartiles = order_statistics.percentiles(readings, by, "reading", _QUARTILES)
-        return quartiles.selectExpr(*by, "trips", "centre", f"{_SPREAD} AS spread")
 
-    peers = norms("signal", "first", "second").where(f"trips >= {min_peers}")
-    overall = {row.signal: (row.centre, row.spread) for row in norms("signal").collect()}
-    return workspace.lookup_side(peers), overall
+def _norms(counts: DataFrame, *by: str) -> DataFrame:
+    """Each group's ``trips``, and its ``norm``: the centre and spread of its readings."""
+    deviation = (F.col("high") - F.col("low")) / _QUARTILE_DEVIATIONS
+    norm = record(centre="centre", spread=F.greatest(deviation, F.lit(_LEAST_SPREAD)))
+    quartiles = order_statistics.percentiles(counts, by, _QUARTILES)
+    return quartiles.select(*by, "trips", norm.alias("norm"))

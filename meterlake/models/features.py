@@ -4,34 +4,35 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from meterlake.functions.sql import literal
-from meterlake.schema import PICKUP
-
-# The hour of the day, counted on from 24 at weekends.
-TIME_SLOT = "pickup_hour + IF(pickup_dow IN (1, 7), 24, 0)"
+from meterlake.functions import clock
+from meterlake.schema import PICKUP, WEEKEND
 
 
 def plausible(trips: DataFrame, max_miles: int = 100, max_minutes: int = 180) -> DataFrame:
     """Leave out trips whose odometer or clock has clearly failed."""
-    return trips.where(
-        f"trip_distance > 0 AND trip_distance <= {max_miles}"
-        f" AND trip_duration_minutes <= {max_minutes}"
-    )
+    miles, minutes = F.col("trip_distance"), F.col("trip_duration_minutes")
+    return trips.where((miles > 0) & (miles <= max_miles) & (minutes <= max_minutes))
 
 
 def split_at(trips: DataFrame, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
     """The trips picked up before the cutoff, and the rest."""
-    earlier = f"{PICKUP} < {literal(cutoff)}"
-    return trips.where(earlier), trips.where(f"NOT {earlier}")
+    is_earlier = F.col(PICKUP) < clock.moment(cutoff)
+    return trips.where(is_earlier), trips.where(~is_earlier)
+
+
+def time_slot() -> Column:
+    """The hour of the pickup, counted on from 24 at weekends."""
+    return F.col("pickup_hour") + F.when(F.col("pickup_dow").isin(*WEEKEND), 24).otherwise(0)
 
 
-def log_size(value: str) -> str:
+def log_size(name: str) -> Column:
     """The logarithm of a non-negative measure, kept finite at zero, infinity and NaN."""
-    return f"ln(least({value}, 1e6D) + 0.1D)"
+    return F.ln(F.least(name, F.lit(1e6)) + 0.1)
 
 
-def size_class(value: str, fineness: int = 4) -> str:
+def size_class(name: str, fineness: int = 4) -> Column:
     """A class of similar sizes. There are ``fineness`` classes to each factor of e."""
-    return f"floor({log_size(value)} * {fineness})"
+    return F.floor(log_size(name) * fineness)

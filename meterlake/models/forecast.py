@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterlake.functions.sql import literal, named
 from meterlake.sources import workspace
 
 _ZONE = "pickup_location_id"
@@ -25,44 +24,51 @@ def forecast_demand(
     For comparison each row also has the actual pickups, and those of the same weekday in the last
     week before ``start``.
     """
-    first_day = literal(start)
     daily = workspace.checkpoint(
-        trips.where(f"{_ZONE} IS NOT NULL")
+        trips.where(F.isnotnull(_ZONE))
         .groupBy(_ZONE, "pickup_date", "pickup_dow")
-        .agg(*named(trips="count(*)"))
+        .agg(F.count("*").alias("trips"))
     )
+    age = F.datediff(F.lit(start), "pickup_date")
     history = (
-        daily.selectExpr("*", f"datediff({first_day}, pickup_date) AS age")
-        .where("age > 0")
-        .selectExpr("*", f"pow(0.5, age / {half_life_days}) AS weight")
-    )
-    seven_weekdays = (
-        history.groupBy("pickup_dow", "age", "weight")
-        .agg(*named(trips="sum(trips)"))
-        .groupBy("pickup_dow")
-        .agg(*named(city="sum(trips * weight)", dates="sum(weight)"))
-        .selectExpr("pickup_dow", "dates", "try_divide(city, sum(city) OVER ()) AS weekday_share")
+        daily.where(age > 0)
+        .withColumn("weight", F.pow(0.5, age / half_life_days))
+        .withColumn("weighted_trips", F.col("trips") * F.col("weight"))
     )
     zone_weekdays = history.groupBy(_ZONE, "pickup_dow").agg(
-        *named(seen="sum(trips * weight)", naive_trips="sum(IF(age <= 7, trips, 0))")
+        F.sum("weighted_trips").alias("seen"),
+        F.sum(F.when(age <= 7, F.col("trips"))).alias("naive_trips"),
     )
-    horizon = f"explode(sequence({first_day}, date_add({first_day}, {days - 1})))"
-    actual = daily.selectExpr(_ZONE, "pickup_date AS forecast_date", "trips AS actual_trips")
-    liking = f"(coalesce(seen, 0) + {prior_trips}) / (expected + {prior_trips})"
+    actual = daily.select(_ZONE, "pickup_date", "trips").toDF(_ZONE, "forecast_date", "actual")
+
+    horizon = F.sequence(F.lit(start), F.lit(start + timedelta(days=days - 1)))
+    expected = F.col("zone_total") * F.col("weekday_share")
+    liking = (F.zeroifnull("seen") + prior_trips) / (expected + prior_trips)
     return (
         history.groupBy(_ZONE)
-        .agg(*named(zone_total="sum(trips * weight)"))
-        .selectExpr("*", f"{horizon} AS forecast_date")
-        .selectExpr("*", "dayofweek(forecast_date) AS pickup_dow")
-        .join(F.broadcast(seven_weekdays), "pickup_dow", "left")
+        .agg(F.sum("weighted_trips").alias("zone_total"))
+        .withColumn("forecast_date", F.explode(horizon))
+        .withColumn("pickup_dow", F.dayofweek("forecast_date"))
+        .join(F.broadcast(_seven_weekdays(history)), "pickup_dow", "left")
         .join(zone_weekdays, [_ZONE, "pickup_dow"], "left")
         .join(actual, [_ZONE, "forecast_date"], "left")
-        .selectExpr("*", "zone_total * weekday_share AS expected")
-        .selectExpr(
+        .select(
             _ZONE,
             "forecast_date",
-            "coalesce(actual_trips, 0) AS actual_trips",
-            "coalesce(naive_trips, 0) AS naive_trips",
-            f"coalesce(try_divide(expected, dates) * {liking}, 0) AS forecast_trips",
+            F.zeroifnull("actual").alias("actual_trips"),
+            F.zeroifnull("naive_trips").alias("naive_trips"),
+            F.zeroifnull(F.try_divide(expected, "dates") * liking).alias("forecast_trips"),
         )
     )
+
+
+def _seven_weekdays(history: DataFrame) -> DataFrame:
+    """Each weekday's share of the city's trips, and the number of its dates, both weighted."""
+    whole_week = F.sum("city").over(Window.partitionBy())
+    return (
+        history.groupBy("pickup_dow", "pickup_date", "weight")
+        .agg(F.sum("weighted_trips").alias("city"))
+        .groupBy("pickup_dow")
+        .agg(F.sum("city").alias("city"), F.sum("weight").alias("dates"))
+        .select("pickup_dow", "dates", F.try_divide("city", whole_week).alias("weekday_share"))
+    )

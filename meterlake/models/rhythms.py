@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from meterlake.functions.sql import named, record
+from meterlake.functions.columns import div, record
 from meterlake.sources import workspace
 
-HOURS = range(24)
+HOURS = 24
 CLUSTERS = 4
-_BLOCK_HOURS = len(HOURS) // CLUSTERS
 
 # A squared distance below this is floating-point noise, not a different profile.
 _NOISE = 1e-28
@@ -27,52 +27,52 @@ def cluster_zones(trips: DataFrame, min_trips: int = 20) -> DataFrame:
     Only the four centres are collected between passes.
     """
     zones = workspace.checkpoint(_profiles(trips, min_trips))
-    cluster = "peak_block"
+    centres, grouping = _centres(zones, F.col("peak_block"))
     groupings_seen = set()
-    while True:
-        centres, grouping = _centres(zones, cluster)
-        if grouping in groupings_seen:
-            break
+    while grouping not in groupings_seen:
         groupings_seen.add(grouping)
-        cluster = f"{_nearest(_with_missing_centres(zones, centres))}.cluster_id"
-    return zones.selectExpr("*", f"{_nearest(centres)} AS best").select(
+        nearest = _nearest(_with_missing_centres(zones, centres))
+        centres, grouping = _centres(zones, nearest.getField("cluster_id"))
+    return zones.withColumn("best", _nearest(centres)).select(
         "pickup_location_id", "trips", "peak_block", "best.cluster_id", "best.squared_distance"
     )
 
 
 def _profiles(trips: DataFrame, min_trips: int) -> DataFrame:
-    def trips_in(period: str, count: int) -> str:
-        sums = (f"sum(IF({period} = {place}, trips, 0))" for place in range(count))
-        return f"array({', '.join(sums)})"
-
-    counts = named(
-        trips="sum(trips)",
-        hours=trips_in("pickup_hour", len(HOURS)),
-        blocks=trips_in(f"pickup_hour div {_BLOCK_HOURS}", CLUSTERS),
-    )
+    count = F.col("count")
+
+    def trips_in(period: Column, periods: int) -> Column:
+        sums = (F.sum(F.when(period == place, count).otherwise(0)) for place in range(periods))
+        return F.array(*sums)
+
+    first_busiest = F.array_position("blocks", F.array_max("blocks")) - 1
     return (
-        trips.where("pickup_location_id IS NOT NULL")
+        trips.where(F.isnotnull("pickup_location_id"))
         .groupBy("pickup_location_id", "pickup_hour")
-        .agg(*named(trips="count(*)"))
+        .count()
         .groupBy("pickup_location_id")
-        .agg(*counts)
-        .where(f"trips >= {min_trips}")
-        .selectExpr(
+        .agg(
+            F.sum(count).alias("trips"),
+            trips_in(F.col("pickup_hour"), HOURS).alias("hours"),
+            trips_in(div("pickup_hour", HOURS // CLUSTERS), CLUSTERS).alias("blocks"),
+        )
+        .where(F.col("trips") >= min_trips)
+        .select(
             "pickup_location_id",
             "trips",
-            "int(array_position(blocks, array_max(blocks))) - 1 AS peak_block",
-            "transform(hours, pickups -> pickups / trips) AS profile",
+            first_busiest.cast("int").alias("peak_block"),
+            F.transform("hours", lambda pickups: pickups / F.col("trips")).alias("profile"),
         )
     )
 
 
-def _centres(zones: DataFrame, cluster: str) -> tuple[Centres, frozenset[int]]:
+def _centres(zones: DataFrame, cluster: Column) -> tuple[Centres, frozenset[int]]:
     """The mean profile of each cluster, and a fingerprint of which zones are together."""
-    figures = named(
-        centre=f"array({', '.join(f'avg(profile[{hour}])' for hour in HOURS)})",
-        members="bit_xor(xxhash64(pickup_location_id))",
+    clusters = zones.groupBy(cluster.alias("cluster_id")).agg(
+        F.array(*(F.avg(F.get("profile", hour)) for hour in range(HOURS))).alias("centre"),
+        F.bit_xor(F.xxhash64("pickup_location_id")).alias("members"),
     )
-    rows = zones.groupBy(*named(cluster_id=cluster)).agg(*figures).collect()
+    rows = clusters.collect()
     return {row.cluster_id: row.centre for row in rows}, frozenset(row.members for row in rows)
 
 
@@ -80,21 +80,20 @@ def _with_missing_centres(zones: DataFrame, centres: Centres) -> Centres:
     """Give each empty cluster the profile that the other centres fit worst."""
     centres = dict(centres)
     for cluster_id in sorted(set(range(CLUSTERS)) - centres.keys()):
-        misfit = record(distance=f"{_nearest(centres)}.squared_distance", profile="profile")
-        (worst,) = zones.selectExpr(f"max({misfit})").first()
+        misfit = record(distance=_nearest(centres).getField("squared_distance"), profile="profile")
+        (worst,) = zones.agg(F.max(misfit)).first()
         if worst is not None and worst.distance > _NOISE:
             centres[cluster_id] = worst.profile
     return centres
 
 
-def _nearest(centres: Centres) -> str:
+def _nearest(centres: Centres) -> Column:
     """The ``cluster_id`` of the centre nearest to a profile, with its ``squared_distance``."""
 
-    def option(cluster_id: int, centre: Sequence[float]) -> str:
-        shares = ", ".join(f"{share!r}D" for share in centre)
-        squares = f"zip_with(profile, array({shares}), (a, b) -> (a - b) * (a - b))"
-        distance = f"aggregate({squares}, 0D, (total, square) -> total + square)"
-        return record(squared_distance=distance, cluster_id=str(cluster_id))
+    def option(cluster_id: int, centre: Sequence[float]) -> Column:
+        squares = F.zip_with("profile", F.lit(list(centre)), lambda a, b: (a - b) * (a - b))
+        distance = F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
+        return record(squared_distance=distance, cluster_id=F.lit(cluster_id))
 
-    options = centres or {0: [0.0] * len(HOURS)}
-    return f"array_min(array({', '.join(option(*entry) for entry in sorted(options.items()))}))"
+    options = centres or {0: [0.0] * HOURS}
+    return F.array_min(F.array(*(option(*entry) for entry in sorted(options.items()))))

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from meterlake.functions.sql import named
 from meterlake.models.features import plausible
 
 # Miles and minutes cannot be told apart if less than this share of their variance is independent.
-_COLLINEAR = "1e-12D"
+_COLLINEAR = 1e-12
 
 
 def fit_tariffs(trips: DataFrame, min_trips: int = 30) -> DataFrame:
@@ -17,37 +17,27 @@ def fit_tariffs(trips: DataFrame, min_trips: int = 30) -> DataFrame:
     One aggregation gathers the means and covariances of all tariffs, from which the solution
     follows in closed form. Where it is not unique, the figures are null.
     """
-    moments = named(
-        trips="count(*)",
-        miles="avg(trip_distance)",
-        minutes="avg(trip_duration_minutes)",
-        fare="avg(fare_amount)",
-        miles_var="var_pop(trip_distance)",
-        minutes_var="var_pop(trip_duration_minutes)",
-        fare_var="var_pop(fare_amount)",
-        miles_minutes="covar_pop(trip_distance, trip_duration_minutes)",
-        miles_fare="covar_pop(trip_distance, fare_amount)",
-        minutes_fare="covar_pop(trip_duration_minutes, fare_amount)",
-    )
-    determinant = "(miles_var * minutes_var - miles_minutes * miles_minutes)"
-    divisor = f"IF({determinant} > {_COLLINEAR} * miles_var * minutes_var, {determinant}, NULL)"
-    prices = named(
-        per_mile=f"(miles_fare * minutes_var - minutes_fare * miles_minutes) / {divisor}",
-        per_minute=f"(minutes_fare * miles_var - miles_fare * miles_minutes) / {divisor}",
-    )
+    miles, minutes, fare = "trip_distance", "trip_duration_minutes", "fare_amount"
+    miles_var, minutes_var = F.var_pop(miles), F.var_pop(minutes)
+    miles_minutes = F.covar_pop(miles, minutes)
+    miles_fare, minutes_fare = F.covar_pop(miles, fare), F.covar_pop(minutes, fare)
+
+    determinant = miles_var * minutes_var - miles_minutes * miles_minutes
+    divisor = F.when(determinant > _COLLINEAR * miles_var * minutes_var, determinant)
+    per_mile = (miles_fare * minutes_var - minutes_fare * miles_minutes) / divisor
+    per_minute = (minutes_fare * miles_var - miles_fare * miles_minutes) / divisor
+    base_fare = F.avg(fare) - per_mile * F.avg(miles) - per_minute * F.avg(minutes)
+    unexplained = F.var_pop(fare) - per_mile * miles_fare - per_minute * minutes_fare
     return (
         plausible(trips)
-        .where("rate_code_id IS NOT NULL")
+        .where(F.isnotnull("rate_code_id"))
         .groupBy("rate_code_id")
-        .agg(*moments)
-        .where(f"trips >= {min_trips}")
-        .select("*", *prices)
-        .selectExpr(
-            "rate_code_id",
-            "trips",
-            "fare - per_mile * miles - per_minute * minutes AS base_fare",
-            "per_mile",
-            "per_minute",
-            "sqrt(abs(fare_var - per_mile * miles_fare - per_minute * minutes_fare)) AS rmse",
+        .agg(
+            F.count("*").alias("trips"),
+            base_fare.alias("base_fare"),
+            per_mile.alias("per_mile"),
+            per_minute.alias("per_minute"),
+            F.sqrt(F.abs(unexplained)).alias("rmse"),
         )
+        .where(F.col("trips") >= min_trips)
     )

@@ -5,35 +5,24 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from meterlake.functions import exact
+from meterlake.models import features
 from meterlake.models.additive import AdditiveModel
-from meterlake.models.features import TIME_SLOT, log_size, plausible, size_class, split_at
 from meterlake.operators.money import card_trips
-from meterlake.schema import PICKUP
+from meterlake.schema import PICKUP, ROUTE
 
 # Traffic multiplies a trip's duration rather than adding to it, hence the logarithms. Nothing here
 # is unknown when the trip starts, given where it is going.
 DURATION = AdditiveModel(
-    target="ln(greatest(trip_duration_minutes, 0.01D))",
-    factors={
-        "slot": TIME_SLOT,
-        "origin": "pickup_location_id",
-        "destination": "dropoff_location_id",
-        "length": size_class("trip_distance"),
-    },
-    slopes={"log_miles": log_size("trip_distance")},
+    target="log_minutes", factors=("time_slot", *ROUTE, "length"), slopes=("log_miles",)
 )
 
 GENEROUS_TIP = AdditiveModel(
     target="is_generous",
-    factors={
-        "hour": "pickup_hour",
-        "origin": "pickup_location_id",
-        "party": "least(passenger_count, 3)",
-        "price": size_class("fare_amount", fineness=3),
-    },
-    slopes={"log_fare": log_size("fare_amount")},
+    factors=("pickup_hour", "pickup_location_id", "party", "price"),
+    slopes=("log_fare",),
     binary=True,
     prior_trips=4.0,
 )
@@ -41,18 +30,34 @@ GENEROUS_TIP = AdditiveModel(
 
 def predict_durations(trips: DataFrame, cutoff: datetime) -> DataFrame:
     """The actual and the predicted minutes of each plausible trip from the cutoff on."""
-    return DURATION.fit_predict(*split_at(plausible(trips), cutoff)).selectExpr(
+    described = features.plausible(trips).withColumns(
+        {
+            "log_minutes": F.ln(F.greatest("trip_duration_minutes", F.lit(0.01))),
+            "log_miles": features.log_size("trip_distance"),
+            "length": features.size_class("trip_distance"),
+            "time_slot": features.time_slot(),
+        }
+    )
+    earlier, later = features.split_at(described, cutoff)
+    return DURATION.predict(DURATION.fit(earlier), later).select(
         "vendor_id",
         PICKUP,
-        "trip_duration_minutes AS actual_minutes",
-        "exp(estimate) AS predicted_minutes",
+        F.col("trip_duration_minutes").alias("actual_minutes"),
+        F.exp("estimate").alias("predicted_minutes"),
     )
 
 
 def predict_generous_tips(trips: DataFrame, cutoff: datetime) -> DataFrame:
     """For each card trip from the cutoff on, the chance of a tip of a fifth of the fare or more."""
-    generous = f"{exact.sign_of({'tip_amount': 5, 'fare_amount': -1})} >= 0"
-    labelled = card_trips(trips).selectExpr("*", f"{generous} AS is_generous")
-    return GENEROUS_TIP.fit_predict(*split_at(labelled, cutoff)).selectExpr(
-        "vendor_id", PICKUP, "is_generous", "estimate AS probability"
+    described = card_trips(trips).withColumns(
+        {
+            "is_generous": exact.sign_of(tip_amount=5, fare_amount=-1) >= 0,
+            "log_fare": features.log_size("fare_amount"),
+            "price": features.size_class("fare_amount", fineness=3),
+            "party": F.least("passenger_count", F.lit(3)),
+        }
+    )
+    earlier, later = features.split_at(described, cutoff)
+    return GENEROUS_TIP.predict(GENEROUS_TIP.fit(earlier), later).select(
+        "vendor_id", PICKUP, "is_generous", F.col("estimate").alias("probability")
     )

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.functions import exact
-from meterlake.functions.sql import lookup, named
+from meterlake.functions.columns import lookup
 from meterlake.operators import tallies
 from meterlake.schema import DAY_NAMES, ROUTE
 
@@ -18,31 +18,27 @@ DISTANCE_BANDS = {"< 1 mile": 1, "1–3 miles": 3, "3–7 miles": 7, "7–15 mil
 LONGEST_BAND = "15+ miles"
 SHORTEST_BAND = next(iter(DISTANCE_BANDS))
 
-# The window is over the finished groups: seven payment labels or five bands at most.
-_SHARE_OF_TRIPS = exact.percent("trips", "sum(trips) OVER ()")
-
 
 def with_distance_band(trips: DataFrame) -> DataFrame:
     """Add ``distance_band``. A distance on a boundary belongs to the higher band."""
-    branches = " ".join(
-        f"WHEN trip_distance < {miles} THEN '{band}'" for band, miles in DISTANCE_BANDS.items()
-    )
-    return trips.withColumn("distance_band", F.expr(f"CASE {branches} ELSE '{LONGEST_BAND}' END"))
+    miles = F.col("trip_distance")
+    bands = (F.when(miles < limit, band) for band, limit in DISTANCE_BANDS.items())
+    return trips.withColumn("distance_band", F.coalesce(*bands, F.lit(LONGEST_BAND)))
 
 
 @dataclass(frozen=True)
 class Aggregate:
     """An aggregate table. Call it with cleaned trips to get its rows.
 
-    ``figures`` are expressions over the tallies of ``measures``. With ``top``, only that many of
-    the groups with most trips are kept; ties go to the lower group values.
+    ``figures`` gives the reported columns in terms of the tallies of ``measures``. With ``top``,
+    only that many of the groups with most trips are kept; ties go to the lower group values.
     """
 
     name: str
     by: tuple[str, ...]
     count_column: str
     measures: tuple[str, ...]
-    figures: Mapping[str, str]
+    figures: Callable[[], list[Column]]
     top: int | None = None
 
     def __call__(self, trips: DataFrame) -> DataFrame:
@@ -55,7 +51,12 @@ class Aggregate:
     def _report(self, groups: DataFrame) -> DataFrame:
         if self.top is not None:
             groups = groups.orderBy(F.desc("trips"), *self.by).limit(self.top)
-        return groups.select(*self.by, *named(**{self.count_column: "trips"}, **self.figures))
+        return groups.select(*self.by, F.col("trips").alias(self.count_column), *self.figures())
+
+
+def _share_of_trips() -> Column:
+    """The window is over the finished groups: seven payment labels or five bands at most."""
+    return exact.percent("trips", F.sum("trips").over(Window.partitionBy()))
 
 
 daily_revenue = Aggregate(
@@ -70,15 +71,15 @@ daily_revenue = Aggregate(
         "trip_duration_minutes",
         "passenger_count",
     ),
-    figures={
-        "total_fare_revenue": exact.total("fare_amount"),
-        "total_revenue": exact.total("total_amount"),
-        "total_tips": exact.total("tip_amount"),
-        "avg_fare": exact.mean("fare_amount"),
-        "avg_distance_miles": exact.mean("trip_distance"),
-        "avg_duration_minutes": exact.mean("trip_duration_minutes"),
-        "avg_passengers": exact.mean("passenger_count"),
-    },
+    figures=lambda: [
+        exact.total("fare_amount").alias("total_fare_revenue"),
+        exact.total("total_amount").alias("total_revenue"),
+        exact.total("tip_amount").alias("total_tips"),
+        exact.mean("fare_amount").alias("avg_fare"),
+        exact.mean("trip_distance").alias("avg_distance_miles"),
+        exact.mean("trip_duration_minutes").alias("avg_duration_minutes"),
+        exact.mean("passenger_count").alias("avg_passengers"),
+    ],
 )
 
 hourly_patterns = Aggregate(
@@ -86,12 +87,12 @@ hourly_patterns = Aggregate(
     by=("pickup_hour", "pickup_dow"),
     count_column="total_trips",
     measures=("fare_amount", "trip_distance", "trip_duration_minutes"),
-    figures={
-        "avg_fare": exact.mean("fare_amount"),
-        "avg_distance": exact.mean("trip_distance"),
-        "avg_duration": exact.mean("trip_duration_minutes"),
-        "day_of_week_label": lookup("pickup_dow", DAY_NAMES),
-    },
+    figures=lambda: [
+        exact.mean("fare_amount").alias("avg_fare"),
+        exact.mean("trip_distance").alias("avg_distance"),
+        exact.mean("trip_duration_minutes").alias("avg_duration"),
+        lookup("pickup_dow", DAY_NAMES).alias("day_of_week_label"),
+    ],
 )
 
 # Here avg_fare is what the passenger paid in all, not the metered fare.
@@ -100,13 +101,13 @@ payment_analysis = Aggregate(
     by=("payment_type_label",),
     count_column="trip_count",
     measures=("fare_amount", "total_amount", "tip_amount"),
-    figures={
-        "total_revenue": exact.total("total_amount"),
-        "avg_fare": exact.mean("total_amount"),
-        "avg_tip": exact.mean("tip_amount"),
-        "tip_rate_pct": exact.percent_of_totals("tip_amount", "fare_amount"),
-        "share_of_trips_pct": _SHARE_OF_TRIPS,
-    },
+    figures=lambda: [
+        exact.total("total_amount").alias("total_revenue"),
+        exact.mean("total_amount").alias("avg_fare"),
+        exact.mean("tip_amount").alias("avg_tip"),
+        exact.percent_of_totals("tip_amount", "fare_amount").alias("tip_rate_pct"),
+        _share_of_trips().alias("share_of_trips_pct"),
+    ],
 )
 
 top_routes = Aggregate(
@@ -114,11 +115,11 @@ top_routes = Aggregate(
     by=ROUTE,
     count_column="trip_count",
     measures=("fare_amount", "trip_distance", "tip_amount"),
-    figures={
-        "avg_fare": exact.mean("fare_amount"),
-        "avg_distance": exact.mean("trip_distance"),
-        "avg_tip": exact.mean("tip_amount"),
-    },
+    figures=lambda: [
+        exact.mean("fare_amount").alias("avg_fare"),
+        exact.mean("trip_distance").alias("avg_distance"),
+        exact.mean("tip_amount").alias("avg_tip"),
+    ],
     top=50,
 )
 
@@ -127,12 +128,12 @@ distance_bands = Aggregate(
     by=("distance_band",),
     count_column="trip_count",
     measures=("fare_amount", "tip_amount", "trip_duration_minutes"),
-    figures={
-        "avg_fare": exact.mean("fare_amount"),
-        "avg_tip": exact.mean("tip_amount"),
-        "avg_duration_min": exact.mean("trip_duration_minutes"),
-        "share_pct": _SHARE_OF_TRIPS,
-    },
+    figures=lambda: [
+        exact.mean("fare_amount").alias("avg_fare"),
+        exact.mean("tip_amount").alias("avg_tip"),
+        exact.mean("trip_duration_minutes").alias("avg_duration_min"),
+        _share_of_trips().alias("share_pct"),
+    ],
 )
 
 ALL = (daily_revenue, hourly_patterns, payment_analysis, top_routes, distance_bands)

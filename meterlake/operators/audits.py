@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from meterlake.functions import exact
-from meterlake.functions.sql import all_of, named, one_of, same_key
-from meterlake.operators import aggregates, cleaning, reports, sessions
-from meterlake.operators.cleaning import MONTHS_ASTRAY, Rules
-from meterlake.schema import PICKUP, RAW_TRIP, ROUTE, SOURCE_MONTH, TRIP_KEY, TYPED_TRIP
+from meterlake.functions import exact, frames
+from meterlake.functions.columns import all_of, all_present, fails, one_of
+from meterlake.operators import aggregates, cleaning, joins, sessions
+from meterlake.operators.cleaning import Rules
+from meterlake.schema import PICKUP, RAW_DELIVERY, ROUTE, SOURCE_MONTH, TRIP_KEY, TYPED_TRIP
 
 # The name under which the conservation report shows each exhaustive table's trips.
 _CONSERVED = {
@@ -29,27 +31,28 @@ def conservation(
     Rejects and duplicates are counted from the raw rows alone, so a cleaned table that lost or
     gained rows shows up as unbalanced.
     """
-    valid = f"({rules.is_valid})"
-    keys = f"count(DISTINCT IF({valid}, struct({', '.join(TRIP_KEY)}), NULL))"
-    from_raw = named(
-        bronze_rows="count(*)",
-        rejected_rows=f"count_if({valid} IS NOT TRUE)",
-        duplicate_rows=f"count_if({valid}) - {keys}",
+    is_valid = rules.is_valid()
+    valid_keys = F.count_distinct(F.when(is_valid, F.struct(*TRIP_KEY)))
+    in_raw = cleaning.typed(raw).agg(
+        F.count("*").alias("bronze_rows"),
+        F.count_if(fails(is_valid)).alias("rejected_rows"),
+        (F.count_if(is_valid) - valid_keys).alias("duplicate_rows"),
     )
-    counts = [
-        cleaning.typed(raw).agg(*from_raw),
-        cleaned.agg(*named(silver_rows="count(*)", outlier_rows="count_if(is_outlier)")),
-    ]
+    in_cleaned = cleaned.agg(
+        F.count("*").alias("silver_rows"), F.count_if("is_outlier").alias("outlier_rows")
+    )
+    in_aggregates = []
     for table in aggregates.EXHAUSTIVE:
-        trips = {_CONSERVED[table.name]: f"coalesce(sum({table.count_column}), 0)"}
-        counts.append(tables[table.name].agg(*named(**trips)))
-    balanced = all_of(
-        [
-            "bronze_rows = rejected_rows + duplicate_rows + silver_rows",
-            *(f"{trips} = silver_rows - outlier_rows" for trips in _CONSERVED.values()),
-        ]
+        trips = F.zeroifnull(F.sum(table.count_column)).alias(_CONSERVED[table.name])
+        in_aggregates.append(tables[table.name].agg(trips))
+
+    accounted_for = F.col("rejected_rows") + F.col("duplicate_rows") + F.col("silver_rows")
+    regular_trips = F.col("silver_rows") - F.col("outlier_rows")
+    balanced = (F.col("bronze_rows") == accounted_for) & all_of(
+        F.col(trips) == regular_trips for trips in _CONSERVED.values()
     )
-    return reports.side_by_side(counts).selectExpr("*", f"{balanced} AS balanced")
+    counts = frames.side_by_side([in_raw, in_cleaned, *in_aggregates])
+    return counts.withColumn("balanced", balanced)
 
 
 def duplicate_keys(raw: DataFrame, rules: Rules) -> DataFrame:
@@ -57,62 +60,61 @@ def duplicate_keys(raw: DataFrame, rules: Rules) -> DataFrame:
 
     A pass over the keys alone finds the few that repeat, and only their rows are compared in full.
     """
-    valid = cleaning.typed(raw).where(rules.is_valid)
-    repeated = valid.groupBy(*TRIP_KEY).count().where("count > 1")
-    figures = named(
-        row_count="count(*)",
-        versions=f"count(DISTINCT struct({', '.join(TYPED_TRIP)}))",
-        source_months="count(DISTINCT source_year, source_month)",
-        min_total="min(total_amount)",
-        max_total="max(total_amount)",
-    )
+    valid = cleaning.valid(raw, rules)
+    repeated = valid.groupBy(*TRIP_KEY).agg(F.count("*").alias("trips")).where(F.col("trips") > 1)
     return (
-        valid.alias("trip")
-        .join(repeated.alias("repeat"), same_key("trip", "repeat", TRIP_KEY), "semi")
+        joins.lookup(valid, repeated, TRIP_KEY, "semi")
         .groupBy("vendor_id", PICKUP)
-        .agg(*figures)
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct(F.struct(*TYPED_TRIP)).alias("versions"),
+            F.count_distinct(*SOURCE_MONTH).alias("source_months"),
+            F.min("total_amount").alias("min_total"),
+            F.max("total_amount").alias("max_total"),
+        )
     )
 
 
-def resent_trips(cleaned: DataFrame, within_seconds: int = 10) -> DataFrame:
+def resent_trips(cleaned: DataFrame, within: timedelta = timedelta(seconds=10)) -> DataFrame:
     """Groups of cleaned trips that look like one trip sent again with its clock a little off."""
-    shared = (*ROUTE, "trip_distance", "total_amount")
+    amounts = ("total_amount", "trip_distance")
+    shared = (*amounts, *ROUTE, "vendor_id")
     # Adding zero turns -0.0 into 0.0, which a window would otherwise tell apart.
-    trips = cleaned.selectExpr(
-        PICKUP,
+    trips = cleaned.where(all_present(shared)).withColumns({n: F.col(n) + 0.0 for n in amounts})
+    return sessions.chains(trips, shared, PICKUP, within, min_events=2).select(
         "vendor_id",
+        F.col("first_time").alias("first_pickup"),
+        F.col("last_time").alias("last_pickup"),
         *ROUTE,
-        "trip_distance + 0D AS trip_distance",
-        "total_amount + 0D AS total_amount",
-    )
-    by = (*reversed(shared), "vendor_id")
-    comparable = trips.where(all_of(f"{column} IS NOT NULL" for column in by))
-    return sessions.chains(comparable, by, PICKUP, within_seconds, min_events=2).selectExpr(
-        "vendor_id",
-        "first_time AS first_pickup",
-        "last_time AS last_pickup",
-        *shared,
-        "events AS trips",
+        "trip_distance",
+        "total_amount",
+        F.col("events").alias("trips"),
     )
 
 
 def vendor_scorecard(raw: DataFrame, cleaned: DataFrame, rules: Rules) -> DataFrame:
     """Per vendor and monthly file, how many rows were invalid, repeated, kept and misfiled."""
     by = ("vendor_id", *SOURCE_MONTH)
-    delivered = cleaning.typed(raw).selectExpr(
-        *by, f"({rules.is_valid}) IS NOT TRUE AS is_invalid", f"{MONTHS_ASTRAY} <> 0 AS is_misfiled"
+    delivered = cleaning.typed(raw).select(
+        *by,
+        fails(rules.is_valid()).alias("is_invalid"),
+        (cleaning.months_astray() != 0).alias("is_misfiled"),
     )
-    counts = named(
-        raw_rows="count(is_invalid)",
-        rejected_rows="count_if(is_invalid)",
-        duplicate_rows="count_if(NOT is_invalid) - count(is_outlier)",
-        kept_rows="count(is_outlier)",
-        outlier_rows="count_if(is_outlier)",
-        misfiled_rows="count_if(is_misfiled)",
+    # Only delivered rows have a value for is_invalid, and only kept rows one for is_outlier.
+    rows, invalid, kept = F.count("is_invalid"), F.count_if("is_invalid"), F.count("is_outlier")
+    return (
+        frames.stacked([delivered, cleaned.select(*by, "is_outlier")])
+        .groupBy(*by)
+        .agg(
+            rows.alias("raw_rows"),
+            invalid.alias("rejected_rows"),
+            (rows - invalid - kept).alias("duplicate_rows"),
+            kept.alias("kept_rows"),
+            F.count_if("is_outlier").alias("outlier_rows"),
+            F.count_if("is_misfiled").alias("misfiled_rows"),
+            F.try_divide(kept, rows).alias("kept_share"),
+        )
     )
-    both = reports.stacked([delivered, cleaned.select(*by, "is_outlier")])
-    share = "try_divide(kept_rows, raw_rows) AS kept_share"
-    return both.groupBy(*by).agg(*counts).selectExpr("*", share)
 
 
 def reporting_gaps(cleaned: DataFrame) -> DataFrame:
@@ -120,20 +122,20 @@ def reporting_gaps(cleaned: DataFrame) -> DataFrame:
 
     Trips filed outside their own month are left out, since their clocks are in doubt.
     """
-    next_day = "lead(pickup_date) OVER (PARTITION BY vendor_id ORDER BY pickup_date)"
+    next_day = F.lead("pickup_date").over(Window.partitionBy("vendor_id").orderBy("pickup_date"))
     return (
-        cleaned.where(f"vendor_id IS NOT NULL AND {MONTHS_ASTRAY} = 0")
+        cleaned.where(F.isnotnull("vendor_id") & (cleaning.months_astray() == 0))
         .groupBy("vendor_id", "pickup_date")
-        .agg(*named(trips_day_before="count(*)"))
-        .selectExpr("*", f"{next_day} AS next_day")
-        .selectExpr(
+        .agg(F.count("*").alias("trips_day_before"))
+        .withColumn("next_day", next_day)
+        .select(
             "vendor_id",
-            "date_add(pickup_date, 1) AS gap_start",
-            "date_sub(next_day, 1) AS gap_end",
-            "datediff(next_day, pickup_date) - 1 AS gap_days",
+            F.date_add("pickup_date", 1).alias("gap_start"),
+            F.date_sub("next_day", 1).alias("gap_end"),
+            (F.datediff("next_day", "pickup_date") - 1).alias("gap_days"),
             "trips_day_before",
         )
-        .where("gap_days > 0")
+        .where(F.col("gap_days") > 0)
     )
 
 
@@ -144,33 +146,25 @@ def reissue_diff(first_issue: DataFrame, reissue: DataFrame) -> DataFrame:
     without being paired. Only the republished months of the first issue are read.
     """
     months = reissue.select(*SOURCE_MONTH).distinct().collect()
-    columns = (*SOURCE_MONTH, *RAW_TRIP)
-    old = first_issue.where(one_of(SOURCE_MONTH, months)).selectExpr(*columns, "-1 AS side")
-    both = old.unionByName(reissue.selectExpr(*columns, "1 AS side"))
-    by = (*SOURCE_MONTH, "vendorid")
-    matches = (
-        both.groupBy(*columns)
-        .agg(*named(old="count_if(side < 0)", new="count_if(side > 0)"))
+    old = first_issue.where(one_of(SOURCE_MONTH, months)).withColumn("side", F.lit(-1))
+    both = frames.stacked([old, reissue.withColumn("side", F.lit(1))])
+    by, side = (*SOURCE_MONTH, "vendorid"), F.col("side")
+    copies = (
+        both.groupBy(*RAW_DELIVERY)
+        .agg(F.count_if(side < 0).alias("old"), F.count_if(side > 0).alias("new"))
         .select(*by, "old", "new")
     )
-    amounts = both.selectExpr(*by, "side * total_amount AS amount")
-    figures = named(
-        old_rows="sum(old)",
-        new_rows="sum(new)",
-        unchanged_rows="sum(least(old, new))",
-        change=exact.tally("amount"),
-    )
+    amounts = both.select(*by, (side * F.col("total_amount")).alias("change"))
+    unchanged = F.sum(F.least("old", "new"))
     return (
-        reports.stacked([matches, amounts])
+        frames.stacked([copies, amounts])
         .groupBy(*by)
-        .agg(*figures)
-        .selectExpr(
-            *by,
-            "old_rows",
-            "new_rows",
-            "unchanged_rows",
-            "old_rows - unchanged_rows AS removed_rows",
-            "new_rows - unchanged_rows AS added_rows",
-            f"{exact.total('change', otherwise='0')} AS total_amount_change",
+        .agg(
+            F.sum("old").alias("old_rows"),
+            F.sum("new").alias("new_rows"),
+            unchanged.alias("unchanged_rows"),
+            (F.sum("old") - unchanged).alias("removed_rows"),
+            (F.sum("new") - unchanged).alias("added_rows"),
+            F.zeroifnull(exact.total_of("change")).alias("total_amount_change"),
         )
     )

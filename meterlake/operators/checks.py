@@ -2,28 +2,35 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import operator
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from meterlake.functions import exact
-from meterlake.functions.sql import literal, named, record, rows_of
+from meterlake.functions.columns import fails, record, rows_of
 from meterlake.operators.cleaning import Rules
 from meterlake.schema import AUDIT, PICKUP, SOURCE_MONTH, TRIP_KEY
 
-# Each comparison with its SQL operator and its wording in messages.
+
+class Comparison(NamedTuple):
+    """A way to compare a metric with its threshold, and how messages put it."""
+
+    holds: Callable[[Column, Column], Column]
+    wording: str
+
+
 COMPARISONS = {
-    "lt": ("<", "below"),
-    "lte": ("<=", "at most"),
-    "gt": (">", "above"),
-    "gte": (">=", "at least"),
-    "eq": ("=", "exactly"),
+    "lt": Comparison(operator.lt, "below"),
+    "lte": Comparison(operator.le, "at most"),
+    "gt": Comparison(operator.gt, "above"),
+    "gte": Comparison(operator.ge, "at least"),
+    "eq": Comparison(operator.eq, "exactly"),
 }
 
-# A group holds one row per check, so this list is as short as the list of checks.
-_FAILED_NAMES = "array_join(sort_array(collect_list(IF(status = 'FAIL', check_name, NULL))), ',')"
-
 
 @dataclass(frozen=True)
 class Thresholds:
@@ -36,9 +43,9 @@ class Thresholds:
     max_avg_fare: float = 200.0
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Check:
-    """A requirement that ``metric``, a SQL aggregate, compares with a threshold in a given way.
+    """A requirement that ``metric``, an aggregate, compares with a threshold in a given way.
 
     If the table lacks a column that the check ``needs``, the metric is ``if_missing``. A null
     metric fails.
@@ -46,7 +53,7 @@ class Check:
 
     name: str
     subject: str
-    metric: str
+    metric: Column
     comparison: str
     threshold: float
     needs: tuple[str, ...] = ()
@@ -60,48 +67,50 @@ class Check:
     @property
     def message(self) -> str:
         """The requirement in words."""
-        return f"{self.subject} must be {COMPARISONS[self.comparison][1]} {self.threshold}"
+        return f"{self.subject} must be {COMPARISONS[self.comparison].wording} {self.threshold}"
 
-    def metric_on(self, columns: set[str]) -> str:
-        """The aggregate to measure on a table with these columns."""
-        metric = self.metric if columns.issuperset(self.needs) else literal(self.if_missing)
-        return f"double({metric})"
+    def metric_on(self, table: DataFrame) -> Column:
+        """The aggregate to measure on that table."""
+        is_measurable = set(self.needs).issubset(table.columns)
+        return (self.metric if is_measurable else F.lit(self.if_missing)).cast("double")
 
-    def outcome(self, layer: str, measured: str) -> str:
+    def outcome(self, layer: str, measured: Column) -> Column:
         """The result record for a measured metric."""
-        threshold = literal(float(self.threshold))
-        passed = f"{measured} {COMPARISONS[self.comparison][0]} {threshold}"
+        threshold = F.lit(float(self.threshold))
         return record(
-            check_name=literal(self.name),
-            layer=literal(layer),
-            status=f"IF({passed}, 'PASS', 'FAIL')",
+            check_name=F.lit(self.name),
+            layer=F.lit(layer),
+            status=status(COMPARISONS[self.comparison].holds(measured, threshold)),
             metric=measured,
             threshold=threshold,
-            message=literal(self.message),
+            message=F.lit(self.message),
         )
 
 
+def status(passed: Column) -> Column:
+    """``PASS`` where the condition holds, and ``FAIL`` where it is false or null."""
+    return F.when(passed, "PASS").otherwise("FAIL")
+
+
 def evaluate(
     table: DataFrame, layer: str, checks: Sequence[Check], by: Sequence[str] = ()
 ) -> DataFrame:
     """One result row per check, or per check and ``by`` group. A failure is a row, not an error."""
-    columns = set(table.columns)
-    slots = {f"metric_{place}": check for place, check in enumerate(checks)}
-    metrics = {slot: check.metric_on(columns) for slot, check in slots.items()}
-    outcomes = rows_of(check.outcome(layer, slot) for slot, check in slots.items())
-    return table.groupBy(*by).agg(*named(**metrics)).selectExpr(*by, outcomes)
+    metrics = (check.metric_on(table).alias(f"_{place}") for place, check in enumerate(checks))
+    outcomes = (check.outcome(layer, F.col(f"_{place}")) for place, check in enumerate(checks))
+    return table.groupBy(*by).agg(*metrics).select(*by, rows_of(outcomes))
 
 
 def delivery_checks(limits: Thresholds) -> list[Check]:
     """Raw rows need not be clean, but there must be enough of them, with fares and pickups."""
 
     def null_rate(name: str, column: str) -> Check:
-        share = _share_of_rows(f"{column} IS NULL")
+        share = _share_of_rows(F.isnull(column))
         subject = f"The share of rows without {column}"
-        return Check(name, subject, share, "lt", limits.max_null_rate, (column,))
+        return Check(name, subject, share, "lt", limits.max_null_rate, needs=(column,))
 
     return [
-        Check("minimum_row_count", "The number of rows", "count(*)", "gte", limits.min_rows),
+        Check("minimum_row_count", "The number of rows", F.count("*"), "gte", limits.min_rows),
         null_rate("fare_amount_null_rate", "fare_amount"),
         null_rate("pickup_datetime_null_rate", PICKUP),
     ]
@@ -114,33 +123,34 @@ def bronze_checks(limits: Thresholds) -> list[Check]:
 
 def silver_checks(limits: Thresholds, rules: Rules) -> list[Check]:
     """Cleaned trips keep the business rules and carry the derived columns."""
-    passengers = f"{rules.min_passengers} to {rules.max_passengers} passengers"
-    repeats = f"count(*) - count(DISTINCT struct({', '.join(TRIP_KEY)}))"
+    fewest, most = rules.min_passengers, rules.max_passengers
+    # Within a struct, nulls count as values.
+    repeats = F.count("*") - F.count_distinct(F.struct(*TRIP_KEY))
     return [
-        _no_rows("no_negative_fares", "a fare of 0 or less", "fare_amount", "<= 0"),
-        _no_rows("no_null_pickup_datetimes", "no pickup time", PICKUP, "IS NULL"),
-        _no_rows(
+        _no_trips("no_negative_fares", "a fare of 0 or less", "fare_amount", lambda f: f <= 0),
+        _no_trips("no_null_pickup_datetimes", "no pickup time", PICKUP, F.isnull),
+        _no_trips(
             "passenger_count_in_range",
-            f"other than {passengers}",
+            f"other than {fewest} to {most} passengers",
             "passenger_count",
-            f"NOT BETWEEN {rules.min_passengers} AND {rules.max_passengers}",
+            lambda passengers: ~passengers.between(fewest, most),
         ),
         # Left unrounded: a single repeat among billions of trips must still fail.
         Check(
-            "duplicate_rate",
-            "The share of trips that repeat a business key",
-            f"coalesce(try_divide({repeats}, count(*)), 0)",
-            "eq",
-            0,
-            TRIP_KEY,
+            name="duplicate_rate",
+            subject="The share of trips that repeat a business key",
+            metric=F.zeroifnull(F.try_divide(repeats, F.count("*"))),
+            comparison="eq",
+            threshold=0,
+            needs=TRIP_KEY,
         ),
         Check(
-            "trip_duration_positive_rate",
-            "The share of trips without a positive duration",
-            _share_of_rows("(trip_duration_minutes > 0) IS NOT TRUE"),
-            "lt",
-            limits.max_bad_duration_rate,
-            ("trip_duration_minutes",),
+            name="trip_duration_positive_rate",
+            subject="The share of trips without a positive duration",
+            metric=_share_of_rows(fails(F.col("trip_duration_minutes") > 0)),
+            comparison="lt",
+            threshold=limits.max_bad_duration_rate,
+            needs=("trip_duration_minutes",),
         ),
         *(
             _has_columns(f"{column}_column_exists", column)
@@ -151,65 +161,77 @@ def silver_checks(limits: Thresholds, rules: Rules) -> list[Check]:
 
 def gold_checks(limits: Thresholds) -> dict[str, list[Check]]:
     """Per aggregate table, checks that its figures make business sense."""
-    revenue = exact.total(exact.tally("total_revenue"), otherwise="0")
-    fare = exact.mean(exact.tally("avg_fare"), otherwise="0")
+    rows = F.count("*")
+    revenue = F.zeroifnull(exact.total_of("total_revenue"))
+    fare = F.zeroifnull(exact.mean_of("avg_fare"))
 
     def mean_fare(name: str, comparison: str, limit: float) -> Check:
         return Check(name, "The mean of the daily fares", fare, comparison, limit, ("avg_fare",))
 
     return {
         "daily_revenue": [
-            Check("daily_revenue_has_rows", "The number of days", "count(*)", "gte", 1),
+            Check("daily_revenue_has_rows", "The number of days", rows, "gte", 1),
             Check("total_revenue_positive", "Total revenue", revenue, "gt", 0, ("total_revenue",)),
             mean_fare("avg_fare_reasonable_low", "gt", limits.min_avg_fare),
             mean_fare("avg_fare_reasonable_high", "lt", limits.max_avg_fare),
         ],
         "payment_analysis": [
-            Check("payment_analysis_has_types", "The number of methods", "count(*)", "gte", 1),
+            Check("payment_analysis_has_types", "The number of methods", rows, "gte", 1),
         ],
     }
 
 
 def verdicts(results: DataFrame) -> DataFrame:
     """Count passed and failed checks per layer, and for ``all`` layers together."""
-    counts = named(
-        total_checks="count(*)",
-        passed="count_if(status = 'PASS')",
-        failed="count_if(status = 'FAIL')",
-        failed_checks=_FAILED_NAMES,
-        all_passed="bool_and(status = 'PASS')",
+    passed = F.col("status") == "PASS"
+    return (
+        results.withColumn("layer", F.explode(F.array("layer", F.lit("all"))))
+        .groupBy("layer")
+        .agg(
+            F.count("*").alias("total_checks"),
+            F.count_if(passed).alias("passed"),
+            F.count_if(~passed).alias("failed"),
+            _failed_names().alias("failed_checks"),
+            F.bool_and(passed).alias("all_passed"),
+        )
     )
-    in_both = results.selectExpr("explode(array(layer, 'all')) AS layer", "check_name", "status")
-    return in_both.groupBy("layer").agg(*counts)
 
 
 def monthly_gate(raw: DataFrame, limits: Thresholds) -> DataFrame:
     """Judge each monthly file on its own: its metrics, whether it is promoted and if not why."""
 
-    def metric(check: str) -> str:
-        return f"max(metric) FILTER (WHERE check_name = '{check}')"
-
-    gate = named(
-        row_count=f"bigint({metric('minimum_row_count')})",
-        fare_null_rate=metric("fare_amount_null_rate"),
-        pickup_null_rate=metric("pickup_datetime_null_rate"),
-        promoted="bool_and(status = 'PASS')",
-        failed_checks=_FAILED_NAMES,
+    def metric(check: str) -> Column:
+        return F.max(F.when(F.col("check_name") == check, F.col("metric")))
+
+    return (
+        evaluate(raw, "bronze", delivery_checks(limits), by=SOURCE_MONTH)
+        .groupBy(*SOURCE_MONTH)
+        .agg(
+            metric("minimum_row_count").cast("bigint").alias("row_count"),
+            metric("fare_amount_null_rate").alias("fare_null_rate"),
+            metric("pickup_datetime_null_rate").alias("pickup_null_rate"),
+            F.bool_and(F.col("status") == "PASS").alias("promoted"),
+            _failed_names().alias("failed_checks"),
+        )
     )
-    results = evaluate(raw, "bronze", delivery_checks(limits), by=SOURCE_MONTH)
-    return results.groupBy(*SOURCE_MONTH).agg(*gate)
 
 
-def _share_of_rows(condition: str) -> str:
+def _failed_names() -> Column:
+    """A group holds one row per check, so this list is no longer than the list of checks."""
+    failed = F.when(F.col("status") == "FAIL", F.col("check_name"))
+    return F.array_join(F.sort_array(F.collect_list(failed)), ",")
+
+
+def _share_of_rows(condition: Column) -> Column:
     """To four places. An empty table has the worst possible share, so that it cannot pass."""
-    return f"coalesce({exact.ratio(f'count_if({condition})', 'count(*)', places=4)}, 1)"
+    return F.coalesce(exact.ratio(F.count_if(condition), F.count("*"), places=4), F.lit(1.0))
 
 
-def _no_rows(name: str, wording: str, column: str, test: str) -> Check:
+def _no_trips(name: str, wording: str, column: str, is_bad: Callable[[Column], Column]) -> Check:
     subject = f"The number of trips with {wording}"
-    return Check(name, subject, f"count_if({column} {test})", "eq", 0, (column,))
+    return Check(name, subject, F.count_if(is_bad(F.col(column))), "eq", 0, needs=(column,))
 
 
 def _has_columns(name: str, *columns: str) -> Check:
     subject = f"The presence of {' and '.join(columns)}"
-    return Check(name, subject, "1", "eq", 1, columns, if_missing=0)
+    return Check(name, subject, F.lit(1), "eq", 1, needs=columns, if_missing=0)

@@ -6,10 +6,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from meterlake.functions import clock, exact
-from meterlake.functions.sql import all_of, literal, lookup, named, quoted
+from meterlake.functions import clock, exact, frames
+from meterlake.functions.columns import all_of, fails, lookup
 from meterlake.schema import (
     DROPOFF,
     PAYMENT_LABELS,
@@ -23,19 +24,6 @@ from meterlake.schema import (
 # Of the rows that share a business key, the smallest in this column order is kept.
 PRECEDENCE = tuple(name for name in (*TYPED_TRIP, *SOURCE_MONTH) if name not in TRIP_KEY)
 
-PICKUP_CALENDAR = {
-    "pickup_date": f"to_date({PICKUP})",
-    "pickup_hour": f"hour({PICKUP})",
-    "pickup_dow": f"dayofweek({PICKUP})",
-    "pickup_month": f"month({PICKUP})",
-    "pickup_year": f"year({PICKUP})",
-}
-
-# How many months a pickup lies after the month it was filed under; null without a pickup.
-MONTHS_ASTRAY = "({} - {})".format(
-    clock.month_index(f"year({PICKUP})", f"month({PICKUP})"), clock.month_index(*SOURCE_MONTH)
-)
-
 
 @dataclass(frozen=True)
 class Rules:
@@ -51,69 +39,57 @@ class Rules:
     max_passengers: int = 8
     outlier_fare: float = 500.0
 
-    @property
-    def conditions(self) -> dict[str, str]:
+    def conditions(self) -> dict[str, Column]:
         """For each reason to reject a typed row, in order, the condition that it must meet.
 
         A null meets no condition, so ``negative_fares`` covers zero and missing fares too.
         """
-        passengers = f"passenger_count BETWEEN {self.min_passengers} AND {self.max_passengers}"
-        now = "localtimestamp()" if self.as_of is None else literal(self.as_of)
+        pickup, passengers = F.col(PICKUP), F.col("passenger_count")
+        now = F.localtimestamp() if self.as_of is None else clock.moment(self.as_of)
         return {
-            "negative_fares": "fare_amount > 0",
-            "negative_distance": "trip_distance >= 0",
-            "invalid_pickup_time": f"{PICKUP} <= {now}",
-            "dropoff_before_pickup": f"{DROPOFF} > {PICKUP}",
-            "invalid_passengers": passengers,
+            "negative_fares": F.col("fare_amount") > 0,
+            "negative_distance": F.col("trip_distance") >= 0,
+            "invalid_pickup_time": pickup <= now,
+            "dropoff_before_pickup": F.col(DROPOFF) > pickup,
+            "invalid_passengers": passengers.between(self.min_passengers, self.max_passengers),
         }
 
-    @property
-    def is_valid(self) -> str:
+    def is_valid(self) -> Column:
         """A filter for valid rows, in a form that reaches the Parquet scan."""
-        return all_of(self.conditions.values())
+        return all_of(self.conditions().values())
 
-    @property
-    def reject_reason(self) -> str:
+    def reject_reason(self) -> Column:
         """The first rule that a row fails; null for a valid row."""
-        branches = " ".join(
-            f"WHEN ({condition}) IS NOT TRUE THEN '{reason}'"
-            for reason, condition in self.conditions.items()
-        )
-        return f"CASE {branches} END"
+        reasons = (F.when(fails(rule), reason) for reason, rule in self.conditions().items())
+        return F.coalesce(*reasons)
 
 
 def typed(raw: DataFrame) -> DataFrame:
     """Give the trip columns their cleaned names and types; other columns pass through.
 
-    A value that does not fit its type becomes null and is left to the validity rules.
+    A value that does not fit its type becomes null and is left to the validity rules. An optional
+    column that was not delivered is all null.
     """
-    known = {column.raw: column for column in TRIP_COLUMNS}
-
-    def convert(name: str, kind: str) -> str:
-        column = known.get(name.lower())
-        if column is None:
-            return quoted(name)
-        value = name if kind == column.type else f"try_cast({name} AS {column.type})"
-        return f"{value} AS {column.name}"
+    renamed = raw.withColumnsRenamed({column.raw: column.name for column in TRIP_COLUMNS})
+    delivered = dict(renamed.dtypes)
+    changes = {}
+    for column in TRIP_COLUMNS:
+        if column.name not in delivered and not column.required:
+            changes[column.name] = F.lit(None).cast(column.type)
+        elif delivered.get(column.name) != column.type:
+            changes[column.name] = F.col(column.name).try_cast(column.type)
+    return renamed.withColumns(changes)
 
-    return raw.selectExpr(*(convert(name, kind) for name, kind in raw.dtypes))
 
-
-def first_per_key(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Keep the first row of each business key under a SQL ordering; null keys are equal.
-
-    Spark plans this as a group limit on both sides of the shuffle. Every map task sends on one row
-    per key, so a stuck clock that puts a third of all rows on one key overloads no task.
-    """
-    window = f"PARTITION BY {', '.join(TRIP_KEY)} ORDER BY {', '.join(order)}"
-    numbered = rows.selectExpr("*", f"row_number() OVER ({window}) AS _place")
-    return numbered.where("_place = 1").drop("_place")
+def valid(raw: DataFrame, rules: Rules) -> DataFrame:
+    """The typed rows that pass every rule, repeats included."""
+    return typed(raw).where(rules.is_valid())
 
 
 def deduplicate(trips: DataFrame) -> DataFrame:
     """One row per business key, chosen by value and so independent of row order."""
     columns = set(trips.columns)
-    return first_per_key(trips, [name for name in PRECEDENCE if name in columns])
+    return frames.first_per_key(trips, TRIP_KEY, [name for name in PRECEDENCE if name in columns])
 
 
 def columns_through(last: str) -> tuple[str, ...]:
@@ -125,52 +101,68 @@ def columns_through(last: str) -> tuple[str, ...]:
     return TRIP_KEY + PRECEDENCE[: PRECEDENCE.index(last) + 1]
 
 
+def pickup_calendar() -> dict[str, Column]:
+    """The calendar parts of the pickup time. Weekdays count from 1 for Sunday."""
+    return {
+        "pickup_date": F.to_date(PICKUP),
+        "pickup_hour": F.hour(PICKUP),
+        "pickup_dow": F.dayofweek(PICKUP),
+        "pickup_month": F.month(PICKUP),
+        "pickup_year": F.year(PICKUP),
+    }
+
+
+def months_astray() -> Column:
+    """How many months a pickup lies after the month it was filed under; null without a pickup."""
+    return clock.month_index(F.year(PICKUP), F.month(PICKUP)) - clock.month_index(*SOURCE_MONTH)
+
+
 def with_derived(trips: DataFrame, rules: Rules) -> DataFrame:
     """Add duration, fare per mile, the pickup's calendar parts, payment label and outlier flag."""
+    fare, miles = F.col("fare_amount"), F.col("trip_distance")
     # Sixty seconds are a hundred hundredths, so the quotient is in thirds and never a tie.
-    minutes = f"rint({clock.seconds_between(PICKUP, DROPOFF)} * 100 / 60) / 100"
-    has_rate = all_of(
-        ["trip_distance > 0", exact.is_finite("trip_distance"), exact.is_finite("fare_amount")]
-    )
-    derived = named(
-        trip_duration_minutes=minutes,
-        fare_per_mile=f"IF({has_rate}, {exact.quotient('fare_amount', 'trip_distance')}, NULL)",
-        **PICKUP_CALENDAR,
-        payment_type_label=lookup("payment_type", PAYMENT_LABELS),
-        is_outlier=f"fare_amount > {literal(rules.outlier_fare)}",
+    hundredths = F.rint(clock.whole_seconds_between(PICKUP, DROPOFF) * 100 / 60)
+    has_rate = (miles > 0) & exact.is_finite(miles) & exact.is_finite(fare)
+    return trips.withColumns(
+        {
+            "trip_duration_minutes": hundredths / 100,
+            "fare_per_mile": F.when(has_rate, exact.quotient(fare, miles)),
+            **pickup_calendar(),
+            "payment_type_label": lookup("payment_type", PAYMENT_LABELS),
+            "is_outlier": fare > rules.outlier_fare,
+        }
     )
-    return trips.select("*", *derived)
 
 
 def clean(raw: DataFrame, rules: Rules, through: str | None = None) -> DataFrame:
     """The cleaned trips of some raw rows, in one shuffle.
 
-    A caller that needs no column after ``fare_amount``, say, names it in ``through``.
+    A caller that needs no column after ``fare_amount``, say, names it in ``through``, and the later
+    ones are not even read. See :func:`columns_through`.
     """
-    valid = typed(raw).where(rules.is_valid)
+    trips = valid(raw, rules)
     if through is not None:
-        valid = valid.selectExpr(*columns_through(through))
-    return with_derived(deduplicate(valid), rules)
+        trips = trips.select(*columns_through(through))
+    return with_derived(deduplicate(trips), rules)
 
 
 def surviving_keys(raw: DataFrame, rules: Rules) -> DataFrame:
     """The cleaned trips' keys and calendar parts, which need no choice among repeats."""
-    keys = typed(raw).where(rules.is_valid).select(*TRIP_KEY).distinct()
-    return keys.select("*", *named(**PICKUP_CALENDAR))
+    return valid(raw, rules).select(*TRIP_KEY).distinct().withColumns(pickup_calendar())
 
 
 def without_outliers(trips: DataFrame) -> DataFrame:
     """The cleaned trips that count towards the aggregates."""
-    return trips.where("NOT is_outlier")
+    return trips.where(~F.col("is_outlier"))
 
 
 def rejected(raw: DataFrame, rules: Rules) -> DataFrame:
     """Every invalid row, typed, with the first rule it fails and the number of rules it fails."""
-    failures = " + ".join(f"int(({rule}) IS NOT TRUE)" for rule in rules.conditions.values())
+    failures = sum(fails(rule).cast("int") for rule in rules.conditions().values())
     return (
         typed(raw)
-        .where(f"({rules.is_valid}) IS NOT TRUE")
-        .select("*", *named(reject_reason=rules.reject_reason, rules_failed=failures))
+        .where(fails(rules.is_valid()))
+        .withColumns({"reject_reason": rules.reject_reason(), "rules_failed": failures})
     )
 
 
@@ -182,27 +174,20 @@ def removal_account(
     An invalid row is charged to the first rule it fails. The result has one row per ``by`` group,
     or one in all. Only the five columns that the rules test are read, and only counts are shuffled.
     """
-    judged = typed(raw).selectExpr(*by, "true AS is_raw", f"{rules.reject_reason} AS reason")
-    kept = cleaned.selectExpr(*by, "false AS is_raw", "NULL AS reason")
-    per_rule = {reason: f"count_if(reason = '{reason}')" for reason in rules.conditions}
-    counts = named(
-        bronze_rows="count_if(is_raw)",
-        **per_rule,
-        total_removed="count(reason)",
-        silver_rows="count_if(NOT is_raw)",
-    )
+    judged = typed(raw).select(*by, F.lit(True).alias("is_raw"), rules.reject_reason().alias("why"))
+    kept = cleaned.select(*by, F.lit(False).alias("is_raw"))
+    is_raw, why = F.col("is_raw"), F.col("why")
+    read, invalid, written = F.count_if(is_raw), F.count(why), F.count_if(~is_raw)
     return (
-        judged.unionByName(kept)
+        frames.stacked([judged, kept])
         .groupBy(*by)
-        .agg(*counts)
-        .selectExpr(
-            *by,
-            "bronze_rows",
-            *per_rule,
-            "total_removed",
-            "bronze_rows - total_removed - silver_rows AS duplicates_removed",
-            "silver_rows",
-            "bronze_rows - silver_rows AS rows_removed",
-            f"{exact.percent('bronze_rows - silver_rows', 'bronze_rows')} AS removal_rate_pct",
+        .agg(
+            read.alias("bronze_rows"),
+            *(F.count_if(why == reason).alias(reason) for reason in rules.conditions()),
+            invalid.alias("total_removed"),
+            (read - invalid - written).alias("duplicates_removed"),
+            written.alias("silver_rows"),
+            (read - written).alias("rows_removed"),
         )
+        .withColumn("removal_rate_pct", exact.percent("rows_removed", "bronze_rows"))
     )

@@ -3,74 +3,72 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from meterlake.functions import exact
-from meterlake.functions.sql import named, same_key
+from meterlake.functions import exact, frames, text
 from meterlake.operators import cleaning
-from meterlake.operators.cleaning import PICKUP_CALENDAR, Rules
+from meterlake.operators.cleaning import Rules
 from meterlake.schema import CORRECTION, PICKUP, PICKUP_MONTH, TRIP_KEY, TYPED_TRIP
 
-_KIND = "lower(trim(change_kind))"
-
 
 def usable(raw_corrections: DataFrame, rules: Rules) -> DataFrame:
     """Valid upserts, and deletes that name a pickup. A delete keeps nothing but its key."""
-    values = {
-        name: name if name in TRIP_KEY else f"IF(is_deleted, NULL, {name})" for name in TYPED_TRIP
-    }
-    calendar = {name: PICKUP_CALENDAR[name] for name in ("pickup_date", *PICKUP_MONTH)}
+    is_upsert = ~F.col("is_deleted")
+    values = {name: F.when(is_upsert, F.col(name)) for name in TYPED_TRIP if name not in TRIP_KEY}
     return (
         _judged(raw_corrections, rules)
-        .where("reject_reason IS NULL")
-        .selectExpr("*", f"{_KIND} = 'delete' AS is_deleted")
-        .select(*CORRECTION, "is_deleted", *named(**values, **calendar))
+        .where(F.isnull("reject_reason"))
+        .withColumns(values | cleaning.pickup_calendar())
+        .select(*CORRECTION, "is_deleted", *TYPED_TRIP, "pickup_date", *PICKUP_MONTH)
     )
 
 
 def unusable(raw_corrections: DataFrame, rules: Rules) -> DataFrame:
     """All other corrections, each once, with a ``reject_reason``."""
-    refused = _judged(raw_corrections, rules).where("reject_reason IS NOT NULL")
-    return refused.dropDuplicates(["correction_id"])
+    refused = _judged(raw_corrections, rules).where(F.isnotnull("reject_reason"))
+    return refused.drop("is_deleted").dropDuplicates(["correction_id"])
 
 
 def latest(corrections: DataFrame) -> DataFrame:
     """The correction that wins for each trip: the last issued, then the highest id."""
-    return cleaning.first_per_key(corrections, ["issued_at DESC", "correction_id DESC"])
+    newest_first = [F.desc("issued_at"), F.desc("correction_id")]
+    return frames.first_per_key(corrections, TRIP_KEY, newest_first)
 
 
 def merge(trips: DataFrame, winners: DataFrame, rules: Rules) -> DataFrame:
-    """Cleaned trips after one correction per key. Columns that an upsert lacks become null."""
-    corrected = winners.select(*TRIP_KEY).alias("change")
-    untouched = trips.alias("trip").join(corrected, same_key("trip", "change", TRIP_KEY), "anti")
-    upserts = winners.where("NOT is_deleted").select(*TYPED_TRIP, "correction_id")
-    return untouched.unionByName(cleaning.with_derived(upserts, rules), allowMissingColumns=True)
+    """Cleaned trips after one correction per key. Columns that an upsert lacks become null.
+
+    Both sides hold each key once, so the join has no hot key.
+    """
+    untouched = frames.join_on_key(trips, winners.select(*TRIP_KEY), TRIP_KEY, "anti")
+    upserts = winners.where(~F.col("is_deleted")).select(*TYPED_TRIP, "correction_id")
+    return frames.stacked([untouched, cleaning.with_derived(upserts, rules)])
 
 
 def restatement(daily_before: DataFrame, daily_after: DataFrame) -> DataFrame:
     """Two versions of the daily revenue table side by side, with the change in revenue."""
-
-    def side(daily: DataFrame, when: str) -> DataFrame:
-        return daily.selectExpr(
-            "pickup_date", f"total_trips AS trips_{when}", f"total_revenue AS revenue_{when}"
+    change = exact.row_sum([F.zeroifnull("new.total_revenue"), -F.zeroifnull("old.total_revenue")])
+    return (
+        daily_before.alias("old")
+        .join(daily_after.alias("new"), "pickup_date", "full")
+        .select(
+            "pickup_date",
+            F.zeroifnull("old.total_trips").alias("trips_before"),
+            F.zeroifnull("new.total_trips").alias("trips_after"),
+            F.col("old.total_revenue").alias("revenue_before"),
+            F.col("new.total_revenue").alias("revenue_after"),
+            change.alias("revenue_change"),
         )
-
-    change = exact.row_sum(["coalesce(revenue_after, 0)", "-coalesce(revenue_before, 0)"])
-    both = side(daily_before, "before").join(side(daily_after, "after"), "pickup_date", "full")
-    return both.selectExpr(
-        "pickup_date",
-        "coalesce(trips_before, 0) AS trips_before",
-        "coalesce(trips_after, 0) AS trips_after",
-        "revenue_before",
-        "revenue_after",
-        f"{change} AS revenue_change",
     )
 
 
 def _judged(raw_corrections: DataFrame, rules: Rules) -> DataFrame:
-    reason = f"""
-        CASE {_KIND}
-            WHEN 'upsert' THEN {rules.reject_reason}
-            WHEN 'delete' THEN IF({PICKUP} IS NULL, 'invalid_pickup_time', NULL)
-            ELSE 'unknown_change_kind'
-        END"""
-    return cleaning.typed(raw_corrections).selectExpr("*", f"{reason} AS reject_reason")
+    kind = F.col("change_kind")
+    is_delete = text.is_word(kind, "delete")
+    reason = (
+        F.when(text.is_word(kind, "upsert"), rules.reject_reason())
+        .when(is_delete, F.when(F.isnull(PICKUP), "invalid_pickup_time"))
+        .otherwise("unknown_change_kind")
+    )
+    verdict = {"is_deleted": is_delete, "reject_reason": reason}
+    return cleaning.typed(raw_corrections).withColumns(verdict)

@@ -5,14 +5,18 @@ No window here spans more than one clock hour of distinct instants, or one row p
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.functions import clock
-from meterlake.functions.sql import named, record, rows_of
+from meterlake.functions.columns import record, rows_of
 from meterlake.schema import DROPOFF, PICKUP
 from meterlake.sources import workspace
 
+_SO_FAR = (Window.unboundedPreceding, Window.currentRow)
+
 
 def peak_concurrency(trips: DataFrame) -> DataFrame:
     """Per day, the most trips under way at any of its pickups, and when that first happened.
@@ -20,80 +24,80 @@ def peak_concurrency(trips: DataFrame) -> DataFrame:
     The number under way is a running sum of pickups minus dropoffs. It is taken within hours, the
     hours are combined into days, and only the one row per day carries the count across midnight.
     """
-    ends = [
-        record(start=clock.micros(PICKUP), net="1"),
-        record(start=clock.micros(DROPOFF), net="-1"),
-    ]
+    net, has_pickups = F.col("net"), F.col("pickups") > 0
+    ends = [record(start=PICKUP, net=F.lit(1)), record(start=DROPOFF, net=F.lit(-1))]
     instants = (
-        trips.selectExpr(rows_of(ends))
+        trips.select(rows_of(ends))
         .groupBy("start")
-        .agg(*named(pickups="count_if(net > 0)", net="sum(net)"))
-        .selectExpr("*", "IF(pickups > 0, net, NULL) AS peak", "start AS peak_at")
+        .agg(F.count_if(net > 0).alias("pickups"), F.sum(net).alias("net"))
+        .withColumns({"peak": F.when(has_pickups, net), "peak_at": F.col("start")})
     )
     days = _combine(_combine(instants, clock.HOUR), clock.DAY)
-    carried = "sum(net) OVER (ORDER BY start ROWS UNBOUNDED PRECEDING) - net"
-    return days.selectExpr(
-        f"to_date({clock.from_micros('start')}) AS pickup_date",
-        "pickups AS trips_started",
-        f"peak + {carried} AS peak_trips",
-        f"{clock.from_micros('peak_at')} AS peak_at",
-    ).where("trips_started > 0")
+    carried = F.sum(net).over(Window.orderBy("start").rowsBetween(*_SO_FAR)) - net
+    return (
+        days.withColumn("peak_trips", F.col("peak") + carried)
+        .where(has_pickups)
+        .select(
+            F.to_date("start").alias("pickup_date"),
+            F.col("pickups").alias("trips_started"),
+            "peak_trips",
+            "peak_at",
+        )
+    )
 
 
-def _combine(periods: DataFrame, length: int) -> DataFrame:
+def _combine(periods: DataFrame, length: timedelta) -> DataFrame:
     """Merge periods into longer ones. A ``peak`` counts from the level at its period's start."""
-    earlier = "sum(net) OVER (PARTITION BY period ORDER BY start ROWS UNBOUNDED PRECEDING) - net"
-    figures = named(
-        start="min(start)",
-        pickups="sum(pickups)",
-        net="sum(net)",
-        peak="max(level)",
-        peak_at="min_by(peak_at, struct(-level, peak_at)) FILTER (WHERE level IS NOT NULL)",
-    )
+    so_far = Window.partitionBy("period").orderBy("start").rowsBetween(*_SO_FAR)
+    level = F.col("level")
+    highest_then_earliest = F.when(level.isNotNull(), F.struct(-level, "peak_at"))
     return (
-        periods.selectExpr("*", f"start div {length}L AS period")
-        .selectExpr("*", f"peak + {earlier} AS level")
+        periods.withColumn("period", clock.period("start", length))
+        .withColumn("level", F.col("peak") + F.sum("net").over(so_far) - F.col("net"))
         .groupBy("period")
-        .agg(*figures)
+        .agg(
+            F.min("start").alias("start"),
+            F.sum("pickups").alias("pickups"),
+            F.sum("net").alias("net"),
+            F.max(level).alias("peak"),
+            F.min_by("peak_at", highest_then_earliest).alias("peak_at"),
+        )
         .drop("period")
     )
 
 
-def wait_for_next_pickup(trips: DataFrame, horizon_seconds: int = 3600) -> DataFrame:
+def wait_for_next_pickup(trips: DataFrame, horizon: timedelta = clock.HOUR) -> DataFrame:
     """Per zone and hour of day, how many dropoffs see a pickup within the horizon, and how soon.
 
     This as-of match needs no join. Time is cut into slots as long as the horizon, so a dropoff's
     match is a later pickup of its own slot or else the first of the next. Each slot is given that
     one pickup as a closing row, and is then scanned backwards.
     """
-    horizon = f"{horizon_seconds * clock.SECOND}L"
-
-    def event(zone: str, slot: str, time: str, pickup: str, dropoffs: str) -> str:
-        return record(zone=zone, slot=slot, time=time, pickup=pickup, dropoffs=dropoffs)
-
+    length = clock.interval(horizon)
+    a_dropoff = {"zone": "dropoff_location_id", "pickup": F.lit(None), "dropoffs": F.lit(1)}
+    a_pickup = {"zone": "pickup_location_id", "pickup": PICKUP, "dropoffs": F.lit(0)}
     events = [
-        event("dropoff_location_id", f"down div {horizon}", "down", "NULL", "1"),
-        event("pickup_location_id", f"up div {horizon}", "up", "up", "0"),
-        event("pickup_location_id", f"up div {horizon} - 1", f"up - up % {horizon}", "up", "0"),
+        record(slot=clock.floor(DROPOFF, horizon), time=DROPOFF, **a_dropoff),
+        record(slot="pickup_slot", time=PICKUP, **a_pickup),
+        record(slot=F.col("pickup_slot") - length, time="pickup_slot", **a_pickup),
     ]
-    later = "OVER (PARTITION BY slot, zone ORDER BY time DESC ROWS UNBOUNDED PRECEDING)"
-    figures = named(
-        dropoffs="sum(dropoffs)",
-        matched_dropoffs="sum(matched)",
-        avg_wait_seconds=f"try_divide(sum(wait / {clock.SECOND} * matched), sum(matched))",
-    )
-    hour_of_day = f"int(time div {clock.HOUR}L % 24)"
+    later = Window.partitionBy("slot", "zone").orderBy(F.desc("time")).rowsBetween(*_SO_FAR)
+    wait, dropoffs = F.col("wait"), F.col("dropoffs")
+    matched = F.when(wait <= horizon.total_seconds(), dropoffs).otherwise(0)
     return (
-        trips.selectExpr("*", f"{clock.micros(PICKUP)} AS up", f"{clock.micros(DROPOFF)} AS down")
-        .selectExpr(rows_of(events))
-        .where("zone IS NOT NULL")
+        trips.withColumn("pickup_slot", clock.floor(PICKUP, horizon))
+        .select(rows_of(events))
+        .where(F.isnotnull("zone"))
         .groupBy("zone", "slot", "time")
-        .agg(*named(pickup="min(pickup)", dropoffs="sum(dropoffs)"))
-        .selectExpr("*", f"min(pickup) {later} - time AS wait")
-        .where("dropoffs > 0")
-        .selectExpr("*", f"IF(wait <= {horizon}, dropoffs, 0) AS matched")
-        .groupBy(*named(dropoff_location_id="zone", dropoff_hour=hour_of_day))
-        .agg(*figures)
+        .agg(F.min("pickup").alias("pickup"), F.sum(dropoffs).alias("dropoffs"))
+        .withColumn("wait", clock.seconds_between("time", F.min("pickup").over(later)))
+        .where(dropoffs > 0)
+        .groupBy(F.col("zone").alias("dropoff_location_id"), F.hour("time").alias("dropoff_hour"))
+        .agg(
+            F.sum(dropoffs).alias("dropoffs"),
+            F.sum(matched).alias("matched_dropoffs"),
+            F.try_divide(F.sum(wait * matched), F.sum(matched)).alias("avg_wait_seconds"),
+        )
     )
 
 
@@ -103,21 +107,23 @@ def surge_hours(trips: DataFrame, factor: int = 3, min_trips: int = 5) -> DataFr
     The mean is over all dates of that weekday on which any zone had a pickup.
     """
     hours = workspace.checkpoint(
-        trips.where("pickup_location_id IS NOT NULL")
+        trips.where(F.isnotnull("pickup_location_id"))
         .groupBy("pickup_location_id", "pickup_date", "pickup_dow", "pickup_hour")
-        .agg(*named(trips="count(*)"))
+        .agg(F.count("*").alias("trips"))
     )
-    seven_weekdays = hours.groupBy("pickup_dow").agg(*named(dates="count(DISTINCT pickup_date)"))
-    same_slot = "OVER (PARTITION BY pickup_location_id, pickup_dow, pickup_hour)"
+    seven_weekdays = hours.groupBy("pickup_dow").agg(F.count_distinct("pickup_date").alias("dates"))
+    same_slot = Window.partitionBy("pickup_location_id", "pickup_dow", "pickup_hour")
+    in_hour, in_slot, dates = F.col("trips"), F.col("slot_trips"), F.col("dates")
+    midnight = F.col("pickup_date").cast("timestamp_ntz")
     return (
-        hours.selectExpr("*", f"sum(trips) {same_slot} AS slot_trips")
+        hours.withColumn("slot_trips", F.sum(in_hour).over(same_slot))
         .join(F.broadcast(seven_weekdays), "pickup_dow")
-        .where(f"trips >= {min_trips} AND trips * dates >= {factor} * slot_trips")
-        .selectExpr(
+        .where((in_hour >= min_trips) & (in_hour * dates >= factor * in_slot))
+        .select(
             "pickup_location_id",
-            "CAST(pickup_date AS timestamp_ntz) + INTERVAL 1 HOUR * pickup_hour AS hour_start",
+            (midnight + clock.interval(clock.HOUR) * F.col("pickup_hour")).alias("hour_start"),
             "trips",
-            "slot_trips / dates AS expected_trips",
-            "trips * dates / slot_trips AS surge_ratio",
+            (in_slot / dates).alias("expected_trips"),
+            (in_hour * dates / in_slot).alias("surge_ratio"),
         )
     )

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from meterlake.functions.sql import literal, named, record, rows_of
+from meterlake.functions.columns import record, rows_of
 from meterlake.operators.aggregates import with_distance_band
 from meterlake.schema import SOURCE_MONTH
 
@@ -19,31 +20,48 @@ def mix_drift(trips: DataFrame, dimensions: Sequence[str] = DIMENSIONS) -> DataF
     Every count is raised by one, so that a value seen in only one of the months has a finite
     effect. After the first aggregation there is one row per month and value.
     """
-    values = (record(dimension=literal(name), value=f"string({name})") for name in dimensions)
+    values = (
+        record(dimension=F.lit(name), value=F.col(name).cast("string")) for name in dimensions
+    )
     counts = (
         with_distance_band(trips)
-        .selectExpr(*SOURCE_MONTH, rows_of(values))
+        .select(*SOURCE_MONTH, rows_of(values))
         .groupBy(*SOURCE_MONTH, "dimension", "value")
-        .agg(*named(trips="count(*)"))
+        .agg(F.count("*").alias("trips"))
     )
-    # A month's counts enter two comparisons: its own, and as the past, that of the next month.
-    place = "dense_rank() OVER (PARTITION BY dimension ORDER BY source_year, source_month)"
+    comparison = Window.partitionBy("dimension", "step")
+    shares = {name: F.col(name) / F.sum(name).over(comparison) for name in ("now", "past")}
+    now, past = F.col("now"), F.col("past")
+    return (
+        _beside_month_before(counts)
+        .withColumns({"now": now + 1, "past": past + 1})
+        .withColumns(shares)
+        .groupBy("dimension", "step")
+        .agg(
+            F.max("month").alias("month"),
+            F.count("*").alias("categories"),
+            F.sum((now - past) * F.ln(now / past)).alias("stability_index"),
+        )
+        .where((F.col("step") > 1) & F.isnotnull("month"))
+        .select("month.*", "dimension", "categories", "stability_index")
+    )
+
+
+def _beside_month_before(counts: DataFrame) -> DataFrame:
+    """Number the months in ``step``, and give each value's trips ``now`` and in the ``past`` month.
+
+    A count enters two steps: its own, and as the past that of the next month. ``month`` is null for
+    a value that occurs only in the past.
+    """
+    place, none = F.col("place"), F.lit(0).cast("bigint")
     roles = [
-        record(step="place", month="struct(source_year, source_month)", now="trips", past="0L"),
-        record(step="place + 1", month="NULL", now="0L", past="trips"),
+        record(step=place, month=F.struct(*SOURCE_MONTH), now="trips", past=none),
+        record(step=place + 1, month=F.lit(None), now=none, past="trips"),
     ]
-    comparison = "OVER (PARTITION BY dimension, step)"
-    figures = named(
-        month="max(month)", categories="count(*)", stability_index="sum((p - q) * ln(p / q))"
-    )
+    in_order = Window.partitionBy("dimension").orderBy(*SOURCE_MONTH)
     return (
-        counts.selectExpr("*", f"{place} AS place")
-        .selectExpr("dimension", "value", rows_of(roles))
+        counts.withColumn("place", F.dense_rank().over(in_order))
+        .select("dimension", "value", rows_of(roles))
         .groupBy("dimension", "step", "value")
-        .agg(*named(month="max(month)", now="sum(now) + 1", past="sum(past) + 1"))
-        .selectExpr("*", f"now / sum(now) {comparison} AS p", f"past / sum(past) {comparison} AS q")
-        .groupBy("dimension", "step")
-        .agg(*figures)
-        .where("step > 1 AND month IS NOT NULL")
-        .selectExpr("month.*", "dimension", "categories", "stability_index")
+        .agg(F.max("month").alias("month"), F.sum("now").alias("now"), F.sum("past").alias("past"))
     )

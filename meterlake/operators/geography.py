@@ -6,10 +6,11 @@ hot zone is a single row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from meterlake.functions import clock, exact
-from meterlake.functions.sql import named, record, rows_of
+from meterlake.functions.columns import all_present, record, rows_of
 from meterlake.operators import order_statistics, tallies
 from meterlake.schema import DROPOFF, PICKUP_MONTH, ROUTE
 
@@ -17,23 +18,21 @@ from meterlake.schema import DROPOFF, PICKUP_MONTH, ROUTE
 def zone_revenue_trend(trips: DataFrame) -> DataFrame:
     """Monthly revenue per pickup zone, with running total, growth on the month before, and rank."""
     by = ("pickup_location_id", *PICKUP_MONTH)
-    history = f"PARTITION BY pickup_location_id ORDER BY {clock.month_index(*PICKUP_MONTH)}"
-    windows = named(
-        so_far=exact.tally("revenue", f"OVER ({history} ROWS UNBOUNDED PRECEDING)"),
-        previous=f"max(revenue) OVER ({history} RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING)",
-        revenue_rank="rank() OVER (PARTITION BY pickup_year, pickup_month ORDER BY revenue DESC)",
-    )
+    history = Window.partitionBy("pickup_location_id").orderBy("month_index")
+    among_zones = Window.partitionBy("month_index").orderBy(F.desc("revenue"))
+    previous = F.max("revenue").over(history.rangeBetween(-1, -1))
     return (
         tallies.tally(trips, by, ["total_amount"])
-        .selectExpr(*by, "trips", f"{exact.total('total_amount', otherwise='0')} AS revenue")
-        .select("*", *windows)
-        .selectExpr(
+        .withColumn("revenue", F.zeroifnull(exact.total("total_amount")))
+        .withColumn("month_index", clock.month_index(*PICKUP_MONTH))
+        .withColumns({"so_far": exact.tally("revenue", over=history), "previous": previous})
+        .select(
             *by,
             "trips",
             "revenue",
-            f"{exact.total('so_far')} AS running_revenue",
-            "try_divide(revenue - previous, previous) AS growth",
-            "revenue_rank",
+            exact.total("so_far").alias("running_revenue"),
+            F.try_divide(F.col("revenue") - F.col("previous"), "previous").alias("growth"),
+            F.rank().over(among_zones).alias("revenue_rank"),
         )
     )
 
@@ -46,18 +45,24 @@ def district_revenue_cube(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """
     measures = ("total_amount", "tip_amount", "fare_amount")
     dimensions = ("month_start", "district", "payment_type_label")
-    grain = named(month_start="trunc(pickup_date, 'month')", location_id="pickup_location_id")
-    figures = named(
-        total_revenue=exact.total("total_amount"),
-        total_tips=exact.total("tip_amount"),
-        avg_fare=exact.mean("fare_amount"),
-    )
+    grain = [
+        F.trunc("pickup_date", "month").alias("month_start"),
+        F.col("pickup_location_id").alias("location_id"),
+        "payment_type_label",
+    ]
     return (
-        tallies.tally(trips, [*grain, "payment_type_label"], measures)
+        tallies.tally(trips, grain, measures)
         .join(zones.select("location_id", "district"), "location_id", "left")
         .cube(*dimensions)
-        .agg(*named(rolled_up="int(grouping_id())"), *tallies.merges(measures))
-        .select("rolled_up", *dimensions, "trips", *figures)
+        .agg(F.grouping_id().cast("int").alias("rolled_up"), *tallies.merges(measures))
+        .select(
+            "rolled_up",
+            *dimensions,
+            "trips",
+            exact.total("total_amount").alias("total_revenue"),
+            exact.total("tip_amount").alias("total_tips"),
+            exact.mean("fare_amount").alias("avg_fare"),
+        )
     )
 
 
@@ -67,48 +72,54 @@ def district_flows(trips: DataFrame, zones: DataFrame) -> DataFrame:
     ends = ("pickup_district", "dropoff_district")
     routes = tallies.tally(trips, ROUTE, measures)
     for zone, district in zip(ROUTE, ends):
-        districts = zones.selectExpr(f"location_id AS {zone}", f"district AS {district}")
+        districts = zones.select("location_id", "district").toDF(zone, district)
         routes = routes.join(districts, zone, "left")
-    from_origin = "sum(trips) OVER (PARTITION BY pickup_district)"
-    figures = named(
-        total_revenue=exact.total("total_amount"),
-        avg_duration=exact.mean("trip_duration_minutes"),
-        share_of_origin_pct=exact.percent("trips", from_origin),
+    from_origin = F.sum("trips").over(Window.partitionBy("pickup_district"))
+    return tallies.roll_up(routes, ends, measures).select(
+        *ends,
+        "trips",
+        exact.total("total_amount").alias("total_revenue"),
+        exact.mean("trip_duration_minutes").alias("avg_duration"),
+        exact.percent("trips", from_origin).alias("share_of_origin_pct"),
     )
-    return tallies.roll_up(routes, ends, measures).select(*ends, "trips", *figures)
 
 
 def zone_net_flow(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Departures and arrivals per zone and hour of day, with their running balance."""
     ends = [
-        record(location_id="pickup_location_id", hour_of_day="pickup_hour", cabs="-1"),
-        record(location_id="dropoff_location_id", hour_of_day=f"hour({DROPOFF})", cabs="1"),
+        record(location_id="pickup_location_id", hour_of_day="pickup_hour", cabs=F.lit(-1)),
+        record(location_id="dropoff_location_id", hour_of_day=F.hour(DROPOFF), cabs=F.lit(1)),
     ]
-    counts = {
-        "departures": "count_if(cabs < 0)",
-        "arrivals": "count_if(cabs > 0)",
-        "net_arrivals": "sum(cabs)",
-    }
-    balance = "sum(net_arrivals) OVER (PARTITION BY location_id ORDER BY hour_of_day)"
+    since_midnight = Window.partitionBy("location_id").orderBy("hour_of_day")
     return (
-        trips.selectExpr(rows_of(ends))
-        .where("location_id IS NOT NULL")
+        trips.select(rows_of(ends))
+        .where(F.isnotnull("location_id"))
         .groupBy("location_id", "hour_of_day")
-        .agg(*named(**counts))
+        .agg(
+            F.count_if(F.col("cabs") < 0).alias("departures"),
+            F.count_if(F.col("cabs") > 0).alias("arrivals"),
+            F.sum("cabs").alias("net_arrivals"),
+        )
         .join(zones.select("location_id", "zone_name"), "location_id", "left")
-        .selectExpr("location_id", "hour_of_day", "zone_name", *counts, f"{balance} AS running_net")
+        .select(
+            "location_id",
+            "hour_of_day",
+            "zone_name",
+            "departures",
+            "arrivals",
+            "net_arrivals",
+            F.sum("net_arrivals").over(since_midnight).alias("running_net"),
+        )
     )
 
 
 def route_travel_times(trips: DataFrame) -> DataFrame:
     """The exact median and 90th percentile of duration, and the overall speed, of every route."""
     points = {"median_minutes": 50, "p90_minutes": 90}
-    routes = order_statistics.percentiles(
-        trips.dropna(subset=list(ROUTE)),
-        ROUTE,
-        "trip_duration_minutes",
-        points,
-        sums=("trip_distance", "trip_duration_minutes"),
+    sums = ("trip_distance", "trip_duration_minutes")
+    routed = trips.where(all_present(ROUTE))
+    durations = order_statistics.histogram(routed, ROUTE, "trip_duration_minutes", sums)
+    speed = F.try_divide(60 * F.col("trip_distance"), "trip_duration_minutes")
+    return order_statistics.percentiles(durations, ROUTE, points, sums).select(
+        *ROUTE, "trips", *points, speed.alias("speed_mph")
     )
-    speed = "try_divide(60 * trip_distance, trip_duration_minutes)"
-    return routes.selectExpr(*ROUTE, "trips", *points, f"{speed} AS speed_mph")

@@ -9,29 +9,25 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from meterlake.functions.sql import literal
 from meterlake.schema import REQUIRED_COLUMNS
 
-_NAMED_FIELDS = "filter(coalesce(header_fields, array()), field -> field.field_name IS NOT NULL)"
-
 
 def validate(headers: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:
     """Mark each column of each file as present, missing or extra. Extras never refuse a file."""
-    status = """
-        CASE WHEN NOT array_contains(required, column_name) THEN 'extra'
-             WHEN array_contains(names, column_name) THEN 'present'
-             ELSE 'missing' END"""
+    wanted, name = F.lit(list(required)), F.col("column_name")
+    status = (
+        F.when(~F.array_contains(wanted, name), "extra")
+        .when(F.array_contains("found", name), "present")
+        .otherwise("missing")
+    )
     return (
-        headers.selectExpr(
-            "source_file",
-            f"{_NAMED_FIELDS}.field_name AS names",
-            f"array({', '.join(map(literal, required))}) AS required",
-        )
-        .selectExpr("*", "size(array_except(required, names)) = 0 AS file_accepted")
-        .selectExpr("*", "explode(array_union(required, names)) AS column_name")
-        .selectExpr("source_file", "column_name", f"{status} AS status", "file_accepted")
+        headers.withColumn("found", _named_fields().getField("field_name"))
+        .withColumn("file_accepted", F.size(F.array_except(wanted, "found")) == 0)
+        .withColumn("column_name", F.explode(F.array_union(wanted, "found")))
+        .select("source_file", "column_name", status.alias("status"), "file_accepted")
     )
 
 
@@ -41,32 +37,37 @@ def drift(headers: DataFrame) -> DataFrame:
     Files without a readable header are skipped. Of a repeated name the first entry counts. The
     window holds one row per monthly file.
     """
-    change_type = """
-        CASE WHEN old IS NULL THEN 'added'
-             WHEN new IS NULL THEN 'removed'
-             WHEN NOT old.field_type <=> new.field_type THEN 'retyped' END"""
 
-    def entry(fields: str) -> str:
-        return f"get(filter({fields}, field -> field.field_name = column_name), 0)"
+    def entry(fields: str) -> Column:
+        return F.get(F.filter(fields, lambda field: field.field_name == F.col("column_name")), 0)
 
+    in_order = Window.orderBy("source_file")
+    either_name = F.explode(F.array_union("fields.field_name", "previous_fields.field_name"))
+    old, new = entry("previous_fields"), entry("fields")
+    change_type = (
+        F.when(old.isNull(), "added")
+        .when(new.isNull(), "removed")
+        .when(~old.field_type.eqNullSafe(new.field_type), "retyped")
+    )
     return (
-        headers.selectExpr("source_file", f"{_NAMED_FIELDS} AS fields")
-        .where("size(fields) > 0")
-        .selectExpr(
-            "*",
-            "lag(source_file) OVER (ORDER BY source_file) AS previous_file",
-            "lag(fields) OVER (ORDER BY source_file) AS before",
-        )
-        .where("previous_file IS NOT NULL")
-        .selectExpr("*", "explode(array_union(fields.field_name, before.field_name)) column_name")
-        .selectExpr("*", f"{entry('before')} AS old", f"{entry('fields')} AS new")
-        .selectExpr(
+        headers.select("source_file", _named_fields().alias("fields"))
+        .where(F.size("fields") > 0)
+        .withColumn("previous_file", F.lag("source_file").over(in_order))
+        .withColumn("previous_fields", F.lag("fields").over(in_order))
+        .where(F.isnotnull("previous_file"))
+        .withColumn("column_name", either_name)
+        .select(
             "source_file",
             "column_name",
             "previous_file",
-            f"{change_type} AS change_type",
-            "old.field_type AS old_type",
-            "new.field_type AS new_type",
+            change_type.alias("change_type"),
+            old.field_type.alias("old_type"),
+            new.field_type.alias("new_type"),
         )
-        .where("change_type IS NOT NULL")
+        .where(F.isnotnull("change_type"))
     )
+
+
+def _named_fields() -> Column:
+    fields = F.coalesce("header_fields", F.array())
+    return F.filter(fields, lambda field: field.field_name.isNotNull())

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from meterlake.functions import exact
-from meterlake.functions.sql import all_of, named
-from meterlake.operators import order_statistics
+from meterlake.functions.columns import all_present
+from meterlake.operators import joins, order_statistics
 from meterlake.operators.aggregates import with_distance_band
 from meterlake.schema import CARD_PAYMENT, CHARGES, DROPOFF, PICKUP, PICKUP_MONTH, ROUTE
 from meterlake.sources import workspace
@@ -18,78 +19,80 @@ def refunds(raw: DataFrame) -> DataFrame:
     Refunds and charges fall into one group by their absolute fare, so they are counted in a single
     aggregation and never paired.
     """
-    trip = ("vendorid", PICKUP, DROPOFF)
-    identified = all_of(f"{column} IS NOT NULL" for column in trip)
-    counts = named(
-        refund_rows="count_if(fare_amount < 0)",
-        charge_rows=f"count_if(fare_amount > 0 AND {identified})",
+    trip, fare = ("vendorid", PICKUP, DROPOFF), F.col("fare_amount")
+    refund_rows, charge_rows = F.col("refund_rows"), F.col("charge_rows")
+    status = (
+        F.when(charge_rows == 0, "orphan")
+        .when(refund_rows > charge_rows, "over_refunded")
+        .otherwise("matched")
     )
-    status = """
-        CASE WHEN charge_rows = 0 THEN 'orphan'
-             WHEN refund_rows > charge_rows THEN 'over_refunded'
-             ELSE 'matched' END"""
     return (
-        raw.where("fare_amount <> 0")
-        .groupBy(*trip, *named(refunded_fare="abs(fare_amount)"))
-        .agg(*counts)
-        .where("refund_rows > 0")
-        .selectExpr("*", f"{status} AS status")
+        raw.where(fare != 0)
+        .groupBy(*trip, F.abs(fare).alias("refunded_fare"))
+        .agg(
+            F.count_if(fare < 0).alias("refund_rows"),
+            F.count_if((fare > 0) & all_present(trip)).alias("charge_rows"),
+        )
+        .where(refund_rows > 0)
+        .withColumn("status", status)
     )
 
 
 def total_reconciliation(cleaned: DataFrame) -> DataFrame:
     """Per vendor and pickup month, how trip totals differ from the sum of their charges."""
-    negated = {charge: f"-{exact.finite(charge, otherwise='0')}" for charge in CHARGES}
-    gap = exact.row_sum(["total_amount", *negated])
-    by = ("vendor_id", *PICKUP_MONTH)
-    counts = {
-        "trips": "count(*)",
-        "missing_totals": "count_if(gap IS NULL)",
-        "over_trips": "count_if(gap > 0)",
-        "under_trips": "count_if(gap < 0)",
-    }
+    negated = {charge: -F.zeroifnull(exact.finite(charge)) for charge in CHARGES}
+    unexplained = exact.row_sum(["total_amount", *negated])
+    gap = F.col("gap")
     return (
-        cleaned.select(*by, "total_amount", *named(**negated))
-        .selectExpr(*by, f"IF({exact.is_finite('total_amount')}, {gap}, NULL) AS gap")
-        .groupBy(*by)
-        .agg(*named(**counts, gaps=exact.tally("gap"), largest_gap="coalesce(max(abs(gap)), 0)"))
-        .selectExpr(*by, *counts, f"{exact.total('gaps', otherwise='0')} AS net_gap", "largest_gap")
+        cleaned.withColumns(negated)
+        .withColumn("gap", F.when(exact.is_finite("total_amount"), unexplained))
+        .groupBy("vendor_id", *PICKUP_MONTH)
+        .agg(
+            F.count("*").alias("trips"),
+            F.count_if(gap.isNull()).alias("missing_totals"),
+            F.count_if(gap > 0).alias("over_trips"),
+            F.count_if(gap < 0).alias("under_trips"),
+            F.zeroifnull(exact.total_of("gap")).alias("net_gap"),
+            F.zeroifnull(F.max(F.abs(gap))).alias("largest_gap"),
+        )
     )
 
 
 def route_fare_outliers(cleaned: DataFrame, spreads: int = 3, min_trips: int = 10) -> DataFrame:
     """Trips whose fare lies more than ``spreads`` interquartile ranges beyond their route's."""
-    trips = workspace.checkpoint(
-        cleaned.select("vendor_id", PICKUP, *ROUTE, "fare_amount").dropna(subset=list(ROUTE))
+    trips = workspace.stage(
+        cleaned.where(all_present(ROUTE)).select("vendor_id", PICKUP, *ROUTE, "fare_amount")
     )
-    quartiles = (
-        order_statistics.percentiles(trips, ROUTE, "fare_amount", {"q1_fare": 25, "q3_fare": 75})
-        .where(f"trips >= {min_trips} AND {exact.is_finite('q3_fare')}")
-        .drop("trips")
+    fares = order_statistics.histogram(trips, ROUTE, "fare_amount")
+    quartiles = order_statistics.percentiles(fares, ROUTE, {"q1_fare": 25, "q3_fare": 75}).where(
+        (F.col("trips") >= min_trips) & exact.is_finite("q3_fare")
     )
-    above = exact.sign_of({"fare_amount": 1, "q3_fare": -1 - spreads, "q1_fare": spreads})
-    below = exact.sign_of({"fare_amount": -1, "q1_fare": 1 + spreads, "q3_fare": -spreads})
-    direction = f"CASE WHEN {above} > 0 THEN 'high' WHEN {below} > 0 THEN 'low' END"
+    above = exact.sign_of(fare_amount=1, q3_fare=-1 - spreads, q1_fare=spreads) > 0
+    below = exact.sign_of(fare_amount=-1, q1_fare=1 + spreads, q3_fare=-spreads) > 0
+    direction = F.when(above, "high").when(below, "low")
     return (
-        trips.join(workspace.lookup_side(quartiles), list(ROUTE))
-        .selectExpr(*trips.columns, "q1_fare", "q3_fare", f"{direction} AS direction")
-        .where("direction IS NOT NULL")
+        joins.lookup(trips, quartiles, ROUTE)
+        .select(*trips.columns, "q1_fare", "q3_fare", direction.alias("direction"))
+        .where(F.isnotnull("direction"))
     )
 
 
 def card_trips(trips: DataFrame) -> DataFrame:
     """The trips whose tip is known. Cash tips are not recorded."""
-    return trips.where(f"payment_type = {CARD_PAYMENT} AND {exact.is_finite('tip_amount')}")
+    return trips.where((F.col("payment_type") == CARD_PAYMENT) & exact.is_finite("tip_amount"))
 
 
 def tip_rates(trips: DataFrame) -> DataFrame:
     """Per distance band, card trips by tip rate in steps of 5 percent, up to 30 and more."""
-    nearest_step = "tinyint(least(rint(20 * tip_amount / fare_amount), 6))"
-    falls_short = f"{exact.sign_of({'tip_amount': 20, 'fare_amount': '-step'})} < 0"
+    tip, step = F.col("tip_amount"), F.col("step")
+    # Floating point finds the nearest step, and an exact comparison whether the tip reaches it.
+    nearest_step = F.least(F.rint(20 * tip / F.col("fare_amount")), F.lit(6.0)).cast("int")
+    falls_short = exact.sign_of(tip_amount=20, fare_amount=-step) < 0
+    band_trips = F.sum("trips").over(Window.partitionBy("distance_band"))
     return (
-        with_distance_band(card_trips(trips).where("tip_amount >= 0"))
-        .selectExpr("*", f"{nearest_step} AS step")
-        .groupBy("distance_band", *named(tip_pct_from=f"5 * (step - int({falls_short}))"))
-        .agg(*named(trips="count(*)", untipped_trips="count_if(tip_amount = 0)"))
-        .selectExpr("*", "trips / sum(trips) OVER (PARTITION BY distance_band) AS share_of_band")
+        with_distance_band(card_trips(trips).where(tip >= 0))
+        .withColumn("step", nearest_step)
+        .groupBy("distance_band", (5 * (step - falls_short.cast("int"))).alias("tip_pct_from"))
+        .agg(F.count("*").alias("trips"), F.count_if(tip == 0).alias("untipped_trips"))
+        .withColumn("share_of_band", F.col("trips") / band_trips)
     )

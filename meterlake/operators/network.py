@@ -6,53 +6,56 @@ until nothing changes, with a reliable checkpoint between passes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from meterlake.functions import clock
-from meterlake.functions.sql import literal, named, record, rows_of
+from meterlake.functions import clock, frames
+from meterlake.functions.columns import all_present, div, record, rows_of
 from meterlake.operators import order_statistics
-from meterlake.schema import DROPOFF, PICKUP
+from meterlake.schema import DROPOFF, PICKUP, ROUTE
 from meterlake.sources.workspace import checkpoint
 
-_STEPS_PER_CHECKPOINT = 6
+_ENDS = ("origin", "destination")
+_STEPS_PER_PASS = 6
 
 
 def flow_rank(trips: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """Weighted PageRank: the share of time that a cab following passengers spends in each zone.
 
-    The scores' errors add up to less than ``tolerance``.
+    Cabs that follow no passenger restart in all zones alike. Any constant restart rate leads to a
+    multiple of the true scores, so no step needs a sum over all zones: the rate is only tuned
+    between passes, to converge faster, and the scores are scaled at the end. Their errors add up
+    to less than ``tolerance``.
     """
     edges = checkpoint(_route_counts(trips))
     zones = checkpoint(_zone_traffic(edges))
-    size = max(zones.count(), 1)
-    chance = f"{literal(damping)} * trips / sum(trips) OVER (PARTITION BY origin)"
+    departures = F.sum("trips").over(Window.partitionBy("origin"))
+    followed = edges.select("origin", "destination", damping * F.col("trips") / departures)
     # A link of no weight to itself keeps a zone in the result when no trip leads there.
-    links = checkpoint(
-        edges.selectExpr("origin AS location_id", "destination", f"{chance} AS chance").union(
-            zones.selectExpr("location_id", "location_id", "0D")
-        )
-    )
-
-    def step(scores: DataFrame) -> DataFrame:
-        """Move along the links, then spread evenly whatever did not follow one."""
-        return (
-            links.join(scores, "location_id")
-            .groupBy(*named(location_id="destination"))
-            .agg(*named(inflow="sum(score * chance)"))
-            .selectExpr("location_id", f"inflow + (1 - sum(inflow) OVER ()) / {size} AS score")
-        )
-
-    shrink = damping**_STEPS_PER_CHECKPOINT
-    scores = zones.selectExpr("location_id", f"1 / {size} AS score")
-    while True:
-        before = scores
-        for _ in range(_STEPS_PER_CHECKPOINT):
-            scores = step(scores)
-        scores = checkpoint(scores)
-        both = scores.join(before.withColumnRenamed("score", "before"), "location_id")
-        (moved,) = both.selectExpr("coalesce(sum(abs(score - before)), 0)").first()
-        if moved * shrink / (1 - shrink) < tolerance:
-            return scores.join(zones, "location_id")
+    loops = zones.select("location_id", "location_id", F.lit(0.0))
+    links = checkpoint(followed.union(loops).toDF("location_id", "destination", "chance"))
+
+    score = F.col("score")
+    restarting = F.when(F.col("departures") > 0, 1 - damping).otherwise(1.0) * score
+    shrink = damping**_STEPS_PER_PASS
+    scores = zones.withColumn("score", F.lit(1.0))
+    (restart,) = scores.agg(F.avg(restarting)).first()
+    while restart is not None:
+        before = scores.select(*zones.columns, score.alias("before"))
+        for _ in range(_STEPS_PER_PASS):
+            scores = (
+                links.join(scores, "location_id")
+                .groupBy(F.col("destination").alias("location_id"))
+                .agg((F.sum(score * F.col("chance")) + restart).alias("score"))
+            )
+        scores = checkpoint(scores.join(before, "location_id"))
+        moved, total, restart = scores.agg(
+            F.sum(F.abs(score - F.col("before"))), F.sum(score), F.avg(restarting)
+        ).first()
+        if 2 * moved / total * shrink / (1 - shrink) < tolerance:
+            scores = scores.withColumn("score", score / total)
+            break
+    return scores.select("location_id", "score", "departures", "arrivals")
 
 
 def fastest_paths(trips: DataFrame, min_trips: int = 3) -> DataFrame:
@@ -61,37 +64,39 @@ def fastest_paths(trips: DataFrame, min_trips: int = 3) -> DataFrame:
     A leg is a route with at least ``min_trips`` trips, at its median duration. Each pass extends
     only the chains that the pass before improved.
     """
-    timed = _with_ends(trips).where("origin <> destination")
-    medians = order_statistics.percentiles(
-        timed, ["origin", "destination"], clock.seconds_between(PICKUP, DROPOFF), {"seconds": 50}
+    leaves_zone = F.col("origin") != F.col("destination")
+    durations = order_statistics.histogram(
+        _with_ends(trips).where(leaves_zone), _ENDS, clock.whole_seconds_between(PICKUP, DROPOFF)
     )
-    legs = checkpoint(medians.where(f"trips >= {min_trips}").drop("trips"))
+    medians = order_statistics.percentiles(durations, _ENDS, {"seconds": 50})
+    legs = checkpoint(medians.where(F.col("trips") >= min_trips).drop("trips"))
 
     # Seconds and legs share one number, so that a plain minimum orders chains by both. A best chain
     # leaves no zone twice, and so has fewer legs than this base.
     base = legs.select("origin").distinct().count() + 1
-    cost = f"seconds * {base} + 1"
-    onward = legs.selectExpr("origin AS via", "destination", f"{cost} AS leg_cost")
-    best = legs.selectExpr("origin", "destination", f"{cost} AS cost", "true AS improved")
+    direct = legs.select(*_ENDS, (F.col("seconds") * base + 1).alias("cost"))
+    onward = direct.toDF("via", "destination", "leg_cost")
+    best = direct.withColumn("improved", F.lit(True))
     while not (frontier := best.where("improved")).isEmpty():
         extended = (
-            frontier.selectExpr("origin", "destination AS via", "cost")
+            frontier.withColumnRenamed("destination", "via")
             .join(onward, "via")
-            .where("origin <> destination")
-            .selectExpr("origin", "destination", "cost + leg_cost AS cost", "NULL AS known")
+            .where(leaves_zone)
+            .select(*_ENDS, (F.col("cost") + F.col("leg_cost")).alias("cost"))
         )
+        known = best.select(*_ENDS, "cost", F.col("cost").alias("known"))
+        least = F.min("cost")
         best = checkpoint(
-            best.selectExpr("origin", "destination", "cost", "cost AS known")
-            .unionByName(extended)
-            .groupBy("origin", "destination")
-            .agg(*named(cost="min(cost)", improved="NOT min(cost) <=> min(known)"))
+            frames.stacked([known, extended])
+            .groupBy(*_ENDS)
+            .agg(least.alias("cost"), (~least.eqNullSafe(F.min("known"))).alias("improved"))
         )
-    return best.join(legs, ["origin", "destination"], "left").selectExpr(
-        "origin AS from_location_id",
-        "destination AS to_location_id",
-        f"cost div {base} AS travel_seconds",
-        f"int(cost % {base}) AS legs",
-        "seconds AS direct_seconds",
+    return best.join(legs, list(_ENDS), "left").select(
+        F.col("origin").alias("from_location_id"),
+        F.col("destination").alias("to_location_id"),
+        div("cost", base).alias("travel_seconds"),
+        (F.col("cost") % base).cast("int").alias("legs"),
+        F.col("seconds").alias("direct_seconds"),
     )
 
 
@@ -101,51 +106,51 @@ def service_areas(trips: DataFrame) -> DataFrame:
     Following main destinations from any zone of an area leads into the same loop. Each pass doubles
     how far every zone looks ahead, so the passes grow only with the logarithm of the zones.
     """
-    edges = _route_counts(trips).where("origin <> destination")
+    edges = _route_counts(trips).where(F.col("origin") != F.col("destination"))
+    busiest_first = record(rarity=-F.col("trips"), destination="destination")
     ends = [
-        record(location_id="origin", choice=record(rarity="-trips", destination="destination")),
-        record(location_id="destination", choice="NULL"),
+        record(location_id="origin", choice=busiest_first),
+        record(location_id="destination", choice=F.lit(None)),
     ]
     zones = checkpoint(
-        edges.selectExpr(rows_of(ends))
+        edges.select(rows_of(ends))
         .groupBy("location_id")
-        .agg(*named(main_destination_id="min(choice).destination"))
+        .agg(F.min("choice").getField("destination").alias("main_destination_id"))
     )
     # ``lowest`` is the lowest id on the way to ``ahead``; ``loop`` is the lowest on as many steps
     # beyond it. Once the way is as long as there are zones, those steps go all around the loop.
-    walks = zones.selectExpr(
-        "*",
-        "coalesce(main_destination_id, location_id) AS ahead",
-        "location_id AS lowest",
-        "location_id AS loop",
+    walks = zones.withColumns(
+        {"ahead": F.coalesce("main_destination_id", "location_id"), "lowest": F.col("location_id")}
     )
     for _ in range(zones.count().bit_length() + 1):
-        beyond = walks.selectExpr("location_id AS ahead", "ahead AS further", "lowest AS found")
+        beyond = walks.select("location_id", "ahead", "lowest").toDF("ahead", "further", "loop")
         walks = checkpoint(
-            walks.join(beyond, "ahead").selectExpr(
-                *zones.columns,
-                "further AS ahead",
-                "least(lowest, found) AS lowest",
-                "found AS loop",
-            )
+            walks.drop("loop")
+            .join(beyond, "ahead")
+            .withColumns({"ahead": F.col("further"), "lowest": F.least("lowest", "loop")})
+            .drop("further")
         )
-    areas = walks.groupBy("loop").agg(*named(area_id="min(location_id)", area_zones="count(*)"))
+    areas = walks.groupBy("loop").agg(
+        F.min("location_id").alias("area_id"), F.count("*").alias("area_zones")
+    )
     return walks.join(areas, "loop").select(*zones.columns, "area_id", "area_zones")
 
 
 def _with_ends(trips: DataFrame) -> DataFrame:
-    ends = {"pickup_location_id": "origin", "dropoff_location_id": "destination"}
-    return trips.dropna(subset=list(ends)).withColumnsRenamed(ends)
+    return trips.where(all_present(ROUTE)).withColumnsRenamed(dict(zip(ROUTE, _ENDS)))
 
 
 def _route_counts(trips: DataFrame) -> DataFrame:
-    return _with_ends(trips).groupBy("origin", "destination").agg(*named(trips="count(*)"))
+    return _with_ends(trips).groupBy(*_ENDS).agg(F.count("*").alias("trips"))
 
 
 def _zone_traffic(edges: DataFrame) -> DataFrame:
     ends = [
-        record(location_id="origin", departures="trips", arrivals="0L"),
-        record(location_id="destination", departures="0L", arrivals="trips"),
+        record(location_id="origin", departures="trips", arrivals=F.lit(0)),
+        record(location_id="destination", departures=F.lit(0), arrivals="trips"),
     ]
-    totals = named(departures="sum(departures)", arrivals="sum(arrivals)")
-    return edges.selectExpr(rows_of(ends)).groupBy("location_id").agg(*totals)
+    return (
+        edges.select(rows_of(ends))
+        .groupBy("location_id")
+        .agg(F.sum("departures").alias("departures"), F.sum("arrivals").alias("arrivals"))
+    )

@@ -8,37 +8,39 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from meterlake.functions.sql import named
+from meterlake.functions.columns import ColumnOrName, as_column
+
+
+def histogram(
+    rows: DataFrame, by: Sequence[str], value: ColumnOrName, sums: Sequence[str] = ()
+) -> DataFrame:
+    """Per group and ``value``, which must not be null, its ``trips`` and the totals of ``sums``."""
+    totals = (F.sum(name).alias(name) for name in sums)
+    groups = rows.groupBy(*by, as_column(value).alias("value"))
+    return groups.agg(F.count("*").alias("trips"), *totals)
 
 
 def percentiles(
-    rows: DataFrame,
-    by: Sequence[str],
-    value: str,
-    points: Mapping[str, int],
-    sums: Sequence[str] = (),
+    counts: DataFrame, by: Sequence[str], points: Mapping[str, int], sums: Sequence[str] = ()
 ) -> DataFrame:
-    """Per group: its ``trips``, the named percentiles of ``value``, and the totals of ``sums``.
+    """Per group of a :func:`histogram`: ``trips``, the named percentiles and the ``sums``.
 
     Percentile ``p`` of ``n`` values is the one at position ``ceil(n * p / 100)``; nothing is
-    interpolated. ``value`` must not be null.
+    interpolated. The groups may be coarser than the histogram's.
     """
-    totals = {column: f"sum({column})" for column in sums}
-    group = f"PARTITION BY {', '.join(by)}"
-    picks = {
-        name: f"min(value) FILTER (WHERE reached * 100 >= size * {point})"
+    group = Window.partitionBy(*by)
+    so_far = group.orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    value, reached, size = F.col("value"), F.col("reached"), F.col("size")
+    picks = (
+        F.min(F.when(reached * 100 >= size * point, value)).alias(name)
         for name, point in points.items()
-    }
+    )
+    trips = F.sum("trips")
     return (
-        rows.groupBy(*by, *named(value=value))
-        .agg(*named(trips="count(*)", **totals))
-        .selectExpr(
-            "*",
-            f"sum(trips) OVER ({group} ORDER BY value ROWS UNBOUNDED PRECEDING) AS reached",
-            f"sum(trips) OVER ({group}) AS size",
-        )
+        counts.withColumns({"reached": trips.over(so_far), "size": trips.over(group)})
         .groupBy(*by)
-        .agg(*named(trips="sum(trips)", **picks, **totals))
+        .agg(trips.alias("trips"), *picks, *(F.sum(name).alias(name) for name in sums))
     )

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from meterlake.functions import exact
-from meterlake.functions.sql import literal, named, record, rows_of
-from meterlake.operators import tallies
-from meterlake.operators.cleaning import MONTHS_ASTRAY
+from meterlake.functions.columns import record, rows_of
+from meterlake.operators import cleaning, tallies
 from meterlake.schema import PICKUP, SOURCE_MONTH
 
 MAIN_MEASURES = ("fare_amount", "trip_distance", "passenger_count", "total_amount", "tip_amount")
@@ -19,72 +19,69 @@ CRITICAL_COLUMNS = ("fare_amount", PICKUP, "trip_distance", "passenger_count")
 def describe(rows: DataFrame, columns: Sequence[str] = MAIN_MEASURES) -> DataFrame:
     """Count, mean, sample deviation and extremes of each numeric column, in one pass."""
 
-    def statistics(column: str) -> str:
+    def statistics(name: str) -> Column:
+        value = F.col(name).cast("double")
         return record(
-            column_name=literal(column),
-            value_count=f"count({column})",
-            mean_value=f"avg(double({column}))",
-            stddev_value=f"stddev_samp({column})",
-            min_value=f"double(min({column}))",
-            max_value=f"double(max({column}))",
+            column_name=F.lit(name),
+            value_count=F.count(value),
+            mean_value=F.avg(value),
+            stddev_value=F.stddev_samp(value),
+            min_value=F.min(value),
+            max_value=F.max(value),
         )
 
-    described = rows.agg(*named(**{column: statistics(column) for column in columns}))
-    return described.selectExpr(rows_of(columns))
+    return rows.agg(*(statistics(name).alias(name) for name in columns)).select(rows_of(columns))
 
 
 def describe_derived(trips: DataFrame) -> DataFrame:
     """Statistics of duration over all cleaned trips, and of fare per mile without the outliers."""
-    measures = trips.selectExpr(
-        "trip_duration_minutes", "IF(is_outlier, NULL, fare_per_mile) AS fare_per_mile"
-    )
+    regular_rate = F.when(~F.col("is_outlier"), F.col("fare_per_mile"))
+    measures = trips.select("trip_duration_minutes", regular_rate.alias("fare_per_mile"))
     return describe(measures, measures.columns)
 
 
 def null_counts(rows: DataFrame, columns: Sequence[str] = CRITICAL_COLUMNS) -> DataFrame:
     """One row with the number of nulls in each column."""
-    return rows.agg(*named(**{column: f"count(*) - count({column})" for column in columns}))
+    return rows.agg(*(F.count_if(F.isnull(name)).alias(name) for name in columns))
 
 
 def distribution(rows: DataFrame, column: str, count_column: str = "row_count") -> DataFrame:
     """The number of rows for each value of a column, null included."""
-    return rows.groupBy(column).agg(*named(**{count_column: "count(*)"}))
+    return rows.groupBy(column).agg(F.count("*").alias(count_column))
 
 
 def pickup_range(raw: DataFrame) -> DataFrame:
     """Per monthly file, its extreme pickups and how many lie before, in and after its month."""
-    figures = named(
-        earliest_pickup=f"min({PICKUP})",
-        latest_pickup=f"max({PICKUP})",
-        rows_before="count_if(astray < 0)",
-        rows_within="count_if(astray = 0)",
-        rows_after="count_if(astray > 0)",
-        null_pickups="count_if(astray IS NULL)",
+    astray = cleaning.months_astray()
+    return raw.groupBy(*SOURCE_MONTH).agg(
+        F.min(PICKUP).alias("earliest_pickup"),
+        F.max(PICKUP).alias("latest_pickup"),
+        F.count_if(astray < 0).alias("rows_before"),
+        F.count_if(astray == 0).alias("rows_within"),
+        F.count_if(astray > 0).alias("rows_after"),
+        F.count_if(F.isnull(PICKUP)).alias("null_pickups"),
     )
-    placed = raw.selectExpr(*SOURCE_MONTH, PICKUP, f"{MONTHS_ASTRAY} AS astray")
-    return placed.groupBy(*SOURCE_MONTH).agg(*figures)
 
 
 def stored_months(stored_raw: DataFrame) -> DataFrame:
     """What the raw layer holds of each monthly file."""
-    figures = named(
-        row_count="count(*)",
-        null_fares="count_if(fare_amount IS NULL)",
-        earliest_pickup=f"min({PICKUP})",
-        latest_pickup=f"max({PICKUP})",
+    return stored_raw.groupBy(*SOURCE_MONTH, "source_file").agg(
+        F.count("*").alias("row_count"),
+        F.count_if(F.isnull("fare_amount")).alias("null_fares"),
+        F.min(PICKUP).alias("earliest_pickup"),
+        F.max(PICKUP).alias("latest_pickup"),
     )
-    return stored_raw.groupBy(*SOURCE_MONTH, "source_file").agg(*figures)
 
 
 def payment_breakdown(trips: DataFrame) -> DataFrame:
     """Trips and mean tip per payment label."""
-    return tallies.tally(trips, ["payment_type_label"], ["tip_amount"]).selectExpr(
-        "payment_type_label", "trips", f"{exact.mean('tip_amount')} AS avg_tip"
+    return tallies.tally(trips, ["payment_type_label"], ["tip_amount"]).select(
+        "payment_type_label", "trips", exact.mean("tip_amount").alias("avg_tip")
     )
 
 
 def outlier_rate(trips: DataFrame) -> DataFrame:
     """How many cleaned trips are flagged as fare outliers."""
-    counts = trips.agg(*named(silver_rows="count(*)", outlier_rows="count_if(is_outlier)"))
-    share = exact.percent("outlier_rows", "silver_rows", places=4)
-    return counts.selectExpr("*", f"{share} AS outlier_pct")
+    return trips.agg(
+        F.count("*").alias("silver_rows"), F.count_if("is_outlier").alias("outlier_rows")
+    ).withColumn("outlier_pct", exact.percent("outlier_rows", "silver_rows", places=4))

@@ -6,42 +6,30 @@ whole table stay small however many trips lie behind it.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from functools import reduce
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterlake.functions import exact
-from meterlake.functions.sql import named
+from meterlake.functions import exact, frames
 from meterlake.operators.aggregates import SHORTEST_BAND
 from meterlake.schema import ROUTE
 
 
-def stacked(frames: Iterable[DataFrame]) -> DataFrame:
-    """The rows of all frames, with nulls where a frame lacks a column."""
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
-
-
-def side_by_side(frames: Iterable[DataFrame]) -> DataFrame:
-    """One row holding the columns of several one-row frames, which Spark computes in parallel."""
-    rows = stacked(frames)
-    return rows.agg(*named(**{name: f"max({name})" for name in rows.columns}))
-
-
 def rolling_revenue(daily: DataFrame, days: int = 7) -> DataFrame:
     """Each day's revenue beside its trailing mean. Days without trips are not counted as days."""
-    trailing = f"OVER (ORDER BY pickup_date ROWS {days - 1} PRECEDING)"
-    columns = ("pickup_date", "total_trips", "total_revenue")
-    recent = daily.selectExpr(*columns, f"{exact.tally('total_revenue', trailing)} AS recent")
-    return recent.selectExpr(*columns, f"{exact.mean('recent')} AS revenue_{days}day_avg")
+    trailing = Window.orderBy("pickup_date").rowsBetween(1 - days, Window.currentRow)
+    return daily.withColumn("recent", exact.tally("total_revenue", over=trailing)).select(
+        "pickup_date",
+        "total_trips",
+        "total_revenue",
+        exact.mean("recent").alias(f"revenue_{days}day_avg"),
+    )
 
 
 def busiest_slots(hourly: DataFrame, count: int = 5) -> DataFrame:
     """The hours of the week with most trips, numbered from 1; ties go to the earlier hour."""
-    rank = "row_number() OVER (ORDER BY total_trips DESC, pickup_dow, pickup_hour)"
-    return hourly.selectExpr(
-        f"{rank} AS slot_rank",
+    by_demand = Window.orderBy(F.desc("total_trips"), "pickup_dow", "pickup_hour")
+    return hourly.select(
+        F.row_number().over(by_demand).alias("slot_rank"),
         "pickup_dow",
         "pickup_hour",
         "day_of_week_label",
@@ -49,20 +37,20 @@ def busiest_slots(hourly: DataFrame, count: int = 5) -> DataFrame:
         "avg_fare",
         "avg_distance",
         "avg_duration",
-    ).where(f"slot_rank <= {count}")
+    ).where(F.col("slot_rank") <= count)
 
 
 def ranked_routes(routes: DataFrame) -> DataFrame:
     """Rank the given routes by trips within their pickup zone; tied routes share a rank."""
-    rank = "rank() OVER (PARTITION BY pickup_location_id ORDER BY trip_count DESC)"
-    return routes.selectExpr("*", f"{rank} AS rank_within_pickup_zone")
+    within_zone = Window.partitionBy("pickup_location_id").orderBy(F.desc("trip_count"))
+    return routes.withColumn("rank_within_pickup_zone", F.rank().over(within_zone))
 
 
 def leading_routes(routes: DataFrame, count: int = 5) -> DataFrame:
     """The busiest of the routes that no other route from the same zone beats."""
     return (
         ranked_routes(routes)
-        .where("rank_within_pickup_zone = 1")
+        .where(F.col("rank_within_pickup_zone") == 1)
         .drop("rank_within_pickup_zone")
         .orderBy(F.desc("trip_count"), *ROUTE)
         .limit(count)
@@ -71,41 +59,34 @@ def leading_routes(routes: DataFrame, count: int = 5) -> DataFrame:
 
 def daily_totals(daily: DataFrame) -> DataFrame:
     """One row of sums and means over days. Every day weighs the same in the means."""
-    tallies = named(
-        total_trips="coalesce(sum(total_trips), 0)",
-        revenue=exact.tally("total_revenue"),
-        fare=exact.tally("avg_fare"),
-        distance=exact.tally("avg_distance_miles"),
-    )
-    figures = named(
-        total_revenue=exact.total("revenue"),
-        avg_daily_revenue=exact.mean("revenue"),
-        avg_fare=exact.mean("fare"),
-        avg_distance_miles=exact.mean("distance"),
+    measures = ("total_revenue", "avg_fare", "avg_distance_miles")
+    return daily.agg(
+        F.zeroifnull(F.sum("total_trips")).alias("total_trips"),
+        *(exact.tally(measure).alias(measure) for measure in measures),
+    ).select(
+        "total_trips",
+        exact.total("total_revenue").alias("total_revenue"),
+        exact.mean("total_revenue").alias("avg_daily_revenue"),
+        exact.mean("avg_fare").alias("avg_fare"),
+        exact.mean("avg_distance_miles").alias("avg_distance_miles"),
     )
-    return daily.agg(*tallies).select("total_trips", *figures)
 
 
 def business_summary(
     daily: DataFrame, hourly: DataFrame, payments: DataFrame, bands: DataFrame
 ) -> DataFrame:
     """One row of headline figures: totals, leading payment method, peak hour and short trips."""
-    by_payment = "struct(-trip_count, payment_type_label)"
-    by_slot = "struct(-total_trips, pickup_dow, pickup_hour)"
-    top_payment = named(
-        top_payment=f"min_by(payment_type_label, {by_payment})",
-        top_payment_pct=f"min_by(share_of_trips_pct, {by_payment})",
+    most_used = F.struct(-F.col("trip_count"), "payment_type_label")
+    top_payment = payments.agg(
+        F.min_by("payment_type_label", most_used).alias("top_payment"),
+        F.min_by("share_of_trips_pct", most_used).alias("top_payment_pct"),
     )
-    peak = named(
-        peak_day=f"min_by(day_of_week_label, {by_slot})",
-        peak_hour=f"min_by(pickup_hour, {by_slot})",
+    busiest = F.struct(-F.col("total_trips"), "pickup_dow", "pickup_hour")
+    peak = hourly.agg(
+        F.min_by("day_of_week_label", busiest).alias("peak_day"),
+        F.min_by("pickup_hour", busiest).alias("peak_hour"),
     )
-    short = f"coalesce(max(share_pct) FILTER (WHERE distance_band = '{SHORTEST_BAND}'), 0)"
-    return side_by_side(
-        [
-            daily_totals(daily),
-            payments.agg(*top_payment),
-            hourly.agg(*peak),
-            bands.agg(*named(short_trip_pct=short)),
-        ]
+    short_trips = bands.where(F.col("distance_band") == SHORTEST_BAND).agg(
+        F.zeroifnull(F.max("share_pct")).alias("short_trip_pct")
     )
+    return frames.side_by_side([daily_totals(daily), top_payment, peak, short_trips])

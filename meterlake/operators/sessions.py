@@ -7,65 +7,78 @@ within each day first, and only the fragments near midnight meet across days.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from meterlake.functions.sql import named
+from meterlake.functions import clock
+from meterlake.functions.columns import fails
 
 
-def daily_fragments(events: DataFrame, by: Sequence[str], time: str, gap_seconds: int) -> DataFrame:
-    """The chains within each key and ``day``, as ``first_time``, ``last_time`` and ``events``."""
-    in_order = f"PARTITION BY {', '.join(by)}, day ORDER BY last_time"
-    so_far = f"OVER ({in_order} ROWS UNBOUNDED PRECEDING)"
-    gap = _interval(gap_seconds)
+def daily_fragments(
+    events: DataFrame, by: Sequence[str], time: str, gap: timedelta, weight: str | None = None
+) -> DataFrame:
+    """The chains within each key and ``day``, as ``first_time``, ``last_time`` and ``events``.
+
+    A row is one event, or as many simultaneous ones as its column ``weight`` says.
+    """
+    in_order = Window.partitionBy(*by, "day").orderBy(time)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    now, reach = F.col(time), clock.interval(gap)
+    size = F.col(weight) if weight else F.lit(1)
+    opens, seen = F.col("opens"), F.col("seen")
     return (
-        events.selectExpr(*by, f"to_date({time}) AS day", f"{time} AS last_time")
-        .selectExpr(
-            "*",
-            f"row_number() OVER ({in_order}) AS place",
-            f"(last_time - lag(last_time) OVER ({in_order}) <= {gap}) IS NOT TRUE AS opens",
-            f"(lead(last_time) OVER ({in_order}) - last_time <= {gap}) IS NOT TRUE AS closes",
+        events.withColumn("day", F.to_date(time))
+        .withColumns(
+            {
+                "seen": F.sum(size).over(so_far),
+                "opens": fails(now <= F.lag(time).over(in_order) + reach),
+                "closes": fails(F.lead(time).over(in_order) <= now + reach),
+            }
         )
-        .selectExpr(
-            "*",
-            f"max(IF(opens, last_time, NULL)) {so_far} AS first_time",
-            f"1L + place - max(IF(opens, place, NULL)) {so_far} AS events",
+        .withColumns(
+            {
+                "first_time": F.max(F.when(opens, now)).over(so_far),
+                "events": seen - F.max(F.when(opens, seen - size)).over(so_far),
+            }
         )
         .where("closes")
-        .select(*by, "first_time", "last_time", "events", "day")
+        .select(*by, "first_time", now.alias("last_time"), "events", "day")
     )
 
 
-def stitch(fragments: DataFrame, by: Sequence[str], gap_seconds: int) -> DataFrame:
-    """Join daily fragments into whole chains. A key brings at most two fragments a day together."""
-    lane = f"IF({_near_midnight(gap_seconds)}, NULL, day)"
-    in_order = f"PARTITION BY {', '.join(by)}, lane ORDER BY first_time"
-    continues = f"first_time - lag(last_time) OVER ({in_order}) <= {_interval(gap_seconds)}"
-    chain = f"max(IF(continues, NULL, first_time)) OVER ({in_order} ROWS UNBOUNDED PRECEDING)"
+def stitch(fragments: DataFrame, by: Sequence[str], gap: timedelta) -> DataFrame:
+    """Join daily fragments into whole chains.
+
+    Fragments near midnight share one lane, to which a key adds at most two a day. All others are
+    whole already and stay in the lane of their day.
+    """
+    in_order = Window.partitionBy(*by, "lane").orderBy("first_time")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    first_time = F.col("first_time")
+    continues = first_time <= F.lag("last_time").over(in_order) + clock.interval(gap)
     return (
-        fragments.selectExpr("*", f"{lane} AS lane")
-        .selectExpr("*", f"{continues} AS continues")
-        .selectExpr(*by, "lane", f"{chain} AS first_time", "last_time", "events")
+        fragments.withColumn("lane", F.when(~_near_midnight(gap), F.col("day")))
+        .withColumn("opening", F.when(fails(continues), first_time))
+        .withColumn("first_time", F.max("opening").over(so_far))
         .groupBy(*by, "lane", "first_time")
-        .agg(*named(last_time="max(last_time)", events="sum(events)"))
+        .agg(F.max("last_time").alias("last_time"), F.sum("events").alias("events"))
         .drop("lane")
     )
 
 
 def chains(
-    events: DataFrame, by: Sequence[str], time: str, gap_seconds: int, min_events: int = 1
+    events: DataFrame, by: Sequence[str], time: str, gap: timedelta, min_events: int = 1
 ) -> DataFrame:
     """The whole chains of at least ``min_events`` events."""
-    long_enough = f"events >= {min_events}"
-    fragments = daily_fragments(events, by, time, gap_seconds)
-    promising = fragments.where(f"{long_enough} OR {_near_midnight(gap_seconds)}")
-    return stitch(promising, by, gap_seconds).where(long_enough)
-
-
-def _interval(seconds: int) -> str:
-    return f"INTERVAL {seconds} SECONDS"
+    long_enough = F.col("events") >= min_events
+    fragments = daily_fragments(events, by, time, gap).where(long_enough | _near_midnight(gap))
+    return stitch(fragments, by, gap).where(long_enough)
 
 
-def _near_midnight(gap_seconds: int) -> str:
-    gap = _interval(gap_seconds)
-    return f"(to_date(first_time - {gap}) < day OR to_date(last_time + {gap}) > day)"
+def _near_midnight(gap: timedelta) -> Column:
+    day, reach = F.col("day"), clock.interval(gap)
+    reaches_back = F.to_date(F.col("first_time") - reach) < day
+    reaches_on = F.to_date(F.col("last_time") + reach) > day
+    return reaches_back | reaches_on

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from meterlake.functions import clock
-from meterlake.functions.sql import literal, named, record, rows_of
-from meterlake.operators import reports
+from meterlake.functions import clock, frames
+from meterlake.functions.columns import all_present, record, rows_of
 from meterlake.schema import PICKUP, ROUTE, SOURCE_MONTH
 from meterlake.sources import workspace
 
@@ -23,33 +24,29 @@ def monthly_quantiles(
     accuracy: int = 4000,
 ) -> DataFrame:
     """Quantiles per monthly file and column, with a rank error of about ``1 / accuracy``."""
-    fractions = ", ".join(f"{point / 100}D" for point in points)
+    fractions = [point / 100 for point in points]
 
     # The sketch cannot order NaN. It goes in as infinity and is told apart again by its rank.
-    def summary(column: str) -> str:
-        ordered = f"nanvl({column}, double('Infinity'))"
+    def summary(name: str) -> Column:
+        number = F.nanvl(name, F.lit(None))
         return record(
-            column_name=literal(column),
-            value_count=f"count({column})",
-            numbers=f"count({column}) - count_if(isnan({column}))",
-            largest=f"max(nanvl({column}, NULL))",
-            quantiles=f"percentile_approx({ordered}, array({fractions}), {accuracy})",
+            column_name=F.lit(name),
+            value_count=F.count(name),
+            numbers=F.count(number),
+            largest=F.max(number),
+            quantiles=F.percentile_approx(F.nanvl(name, F.lit(math.inf)), fractions, accuracy),
         )
 
-    among_numbers = "value_count * percent_point <= numbers * 100"
+    among_numbers = F.col("value_count") * F.col("percent_point") <= F.col("numbers") * 100
+    value = F.when(among_numbers, F.least("quantile", "largest")).otherwise(math.nan)
     return (
         trips.groupBy(*SOURCE_MONTH)
-        .agg(*named(**{column: summary(column) for column in columns}))
-        .selectExpr(*SOURCE_MONTH, rows_of(columns))
-        .selectExpr("*", "posexplode(quantiles) AS (place, quantile)")
-        .selectExpr("*", f"array({', '.join(map(str, points))})[place] AS percent_point")
-        .selectExpr(
-            *SOURCE_MONTH,
-            "column_name",
-            "percent_point",
-            "value_count",
-            f"IF({among_numbers}, least(quantile, largest), double('NaN')) AS quantile_value",
-        )
+        .agg(*(summary(name).alias(name) for name in columns))
+        .select(*SOURCE_MONTH, rows_of(columns))
+        .select("*", F.posexplode("quantiles").alias("place", "quantile"))
+        .withColumn("percent_point", F.get(F.lit(list(points)), "place"))
+        .withColumn("quantile_value", value)
+        .select(*SOURCE_MONTH, "column_name", "percent_point", "value_count", "quantile_value")
     )
 
 
@@ -60,28 +57,29 @@ def distinct_counts(raw: DataFrame, precision: int = 15) -> DataFrame:
     ``2 ** precision`` registers the standard error is about 0.6 percent.
     """
 
-    def sketch(first: str, second: str) -> str:
+    def sketch(first: str, second: str) -> Column:
         # The hash passes over nulls; the flag keeps (null, x) apart from (x, null).
-        return f"hll_sketch_agg(xxhash64({first}, {first} IS NULL, {second}), {precision})"
-
-    sketches = named(
-        row_count="count(*)",
-        keys=sketch("vendorid", PICKUP),
-        routes=sketch("pulocationid", "dolocationid"),
+        return F.hll_sketch_agg(F.xxhash64(first, F.isnull(first), second), precision)
+
+    months = workspace.checkpoint(
+        raw.groupBy(*SOURCE_MONTH).agg(
+            clock.month_label(*SOURCE_MONTH).alias("period_label"),
+            F.count("*").alias("row_count"),
+            sketch("vendorid", PICKUP).alias("keys"),
+            sketch("pulocationid", "dolocationid").alias("routes"),
+        )
     )
-    months = workspace.checkpoint(raw.groupBy(*SOURCE_MONTH).agg(*sketches))
-    merged = named(
-        period_label="'all'",
-        row_count="coalesce(sum(row_count), 0)",
-        keys="hll_union_agg(keys)",
-        routes="hll_union_agg(routes)",
+    whole_table = months.agg(
+        F.lit("all").alias("period_label"),
+        F.zeroifnull(F.sum("row_count")).alias("row_count"),
+        F.hll_union_agg("keys").alias("keys"),
+        F.hll_union_agg("routes").alias("routes"),
     )
-    labelled = months.selectExpr("*", f"{clock.month_label(*SOURCE_MONTH)} AS period_label")
-    return reports.stacked([labelled, months.agg(*merged)]).selectExpr(
+    return frames.stacked([months, whole_table]).select(
         "period_label",
         "row_count",
-        "hll_sketch_estimate(keys) AS approx_keys",
-        "hll_sketch_estimate(routes) AS approx_routes",
+        F.hll_sketch_estimate("keys").alias("approx_keys"),
+        F.hll_sketch_estimate("routes").alias("approx_routes"),
     )
 
 
@@ -92,7 +90,8 @@ def heavy_routes(trips: DataFrame, one_in: int = 500) -> DataFrame:
     useful accuracy would take. So the counts are in fact exact.
     """
     routes = workspace.checkpoint(
-        trips.dropna(subset=list(ROUTE)).groupBy(*ROUTE).agg(*named(approx_trips="count(*)"))
+        trips.where(all_present(ROUTE)).groupBy(*ROUTE).agg(F.count("*").alias("approx_trips"))
     )
-    total = routes.agg(*named(total="sum(approx_trips)")).scalar()
-    return routes.withColumn("total_trips", total).where(f"approx_trips * {one_in} >= total_trips")
+    total = routes.agg(F.sum("approx_trips")).scalar()
+    is_heavy = F.col("approx_trips") * one_in >= F.col("total_trips")
+    return routes.withColumn("total_trips", total).where(is_heavy)

@@ -5,20 +5,22 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from meterlake.functions import exact
-from meterlake.functions.sql import named
+from meterlake.functions.columns import ColumnOrName
 
 
-def tally(trips: DataFrame, by: Sequence[str | Column], measures: Iterable[str]) -> DataFrame:
+def tally(trips: DataFrame, by: Sequence[ColumnOrName], measures: Iterable[str]) -> DataFrame:
     """Per group, the number of ``trips`` and a tally of each measure under the measure's name."""
-    tallies = {measure: exact.tally(f"double({measure})") for measure in measures}
-    return trips.groupBy(*by).agg(*named(trips="count(*)", **tallies))
+    tallies = (exact.tally(measure).alias(measure) for measure in measures)
+    return trips.groupBy(*by).agg(F.count("*").alias("trips"), *tallies)
 
 
 def merges(measures: Iterable[str]) -> list[Column]:
     """The aggregates that combine rows made by :func:`tally` into a row of the same shape."""
-    return named(trips="sum(trips)", **{measure: exact.merged(measure) for measure in measures})
+    tallies = (exact.merged(measure).alias(measure) for measure in measures)
+    return [F.sum("trips").alias("trips"), *tallies]
 
 
 def roll_up(tallies: DataFrame, by: Sequence[str], measures: Iterable[str]) -> DataFrame:

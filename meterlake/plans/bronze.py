@@ -8,13 +8,12 @@ from datetime import datetime, timezone
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from meterlake.functions import clock, exact
-from meterlake.functions.sql import named
+from meterlake.functions import clock, exact, frames
 from meterlake.schema import AUDIT, FILE_PREFIX, FILE_SUFFIX, SOURCE_MONTH, Month
 from meterlake.sources.deliveries import Delivery, SchemaError
 from meterlake.sources.lake import LOAD, Lake
-from meterlake.sources.tables import small_frame
 
 log = logging.getLogger(__name__)
 
@@ -44,9 +43,9 @@ class Load(NamedTuple):
 
 def with_audit(raw: DataFrame) -> DataFrame:
     """Add the load time and the name of the monthly file that each row came in."""
-    file_name = f"concat('{FILE_PREFIX}', {clock.month_label(*SOURCE_MONTH)}, '{FILE_SUFFIX}')"
-    audit = named(ingested_at="current_timestamp()", source_file=file_name)
-    return raw.drop(*AUDIT).select("*", *audit)
+    file_name = F.concat(F.lit(FILE_PREFIX), clock.month_label(*SOURCE_MONTH), F.lit(FILE_SUFFIX))
+    audit = {"ingested_at": F.current_timestamp(), "source_file": file_name}
+    return raw.drop(*AUDIT).withColumns(audit)
 
 
 def ingest(lake: Lake, delivery: Delivery, months: Sequence[Month] | None = None) -> list[Load]:
@@ -56,20 +55,19 @@ def ingest(lake: Lake, delivery: Delivery, months: Sequence[Month] | None = None
     the history only after its rows were read back and counted.
     """
     rows = delivery.read(months)
+    _require_stored_types(lake, rows)
     delivered = rows_per_month(rows)
     absent = sorted(set(months or ()) - delivered.keys())
     if absent:
         raise LoadError(f"the delivery has no rows for {[str(Month(*month)) for month in absent]}")
-    earlier = history(lake)
-    _require_stored_types(lake, rows, earlier)
 
-    lake.raw_trips.replace_partitions(with_audit(rows), delivered, clustered=True)
+    lake.raw_trips.replace_partitions(with_audit(rows), delivered, rebalance=False)
     stored = rows_per_month(lake.raw_trips.read_partitions(delivered))
     if stored != delivered:
         raise LoadError(f"read {delivered} rows from the delivery, but {stored} were stored")
 
-    loads = _entries(earlier, delivered)
-    lake.loads.append(small_frame(lake.spark, LOAD, loads))
+    loads = _entries(history(lake), delivered)
+    lake.loads.append(frames.from_rows(lake.spark, LOAD, loads))
     for load in loads:
         log.info("%s: %s of %d rows", load.source_file, load.operation, load.rows_written)
     log.info("loaded %d rows in %d months", sum(delivered.values()), len(loads))
@@ -84,9 +82,10 @@ def history(lake: Lake) -> list[Load]:
 
 
 def finished_months(lake: Lake) -> set[Month]:
-    """The months whose stored rows are the ones that their last recorded load wrote.
+    """The months whose stored rows are as many as their last recorded load wrote.
 
-    Files without a history entry, and an entry whose files have gone, both mean unfinished.
+    Files without a history entry, and an entry whose files have gone, both mean unfinished. The
+    count reads no column, only the files' footers.
     """
     recorded = _latest_sizes(history(lake))
     if not recorded:
@@ -95,21 +94,45 @@ def finished_months(lake: Lake) -> set[Month]:
     return {month for month, rows in recorded.items() if stored.get(month) == rows}
 
 
+def ledger(lake: Lake) -> DataFrame:
+    """Each source month's stored rows beside those that its last load recorded, and their totals.
+
+    The row of totals has no year and month.
+    """
+    latest = {load.month: load for load in history(lake)}.values()
+    recorded = frames.from_rows(lake.spark, LOAD, latest).select(*SOURCE_MONTH, "rows_written")
+    stored = lake.raw_trips.read_or_empty().groupBy(*SOURCE_MONTH).count()
+    loaded_rows, stored_rows = F.zeroifnull("rows_written"), F.zeroifnull("count")
+    return (
+        recorded.join(stored, list(SOURCE_MONTH), "full")
+        .groupingSets([SOURCE_MONTH, ()], *SOURCE_MONTH)
+        .agg(
+            F.sum(loaded_rows).alias("loaded_rows"),
+            F.sum(stored_rows).alias("stored_rows"),
+            F.bool_and(loaded_rows == stored_rows).alias("is_intact"),
+        )
+    )
+
+
 def effect_of(lake: Lake, loads: Sequence[Load]) -> DataFrame:
     """Every stored month's rows before and after the latest loads, and its fares afterwards."""
-    figures = named(
-        rows_after="count(*)",
-        null_fares_after="count_if(fare_amount IS NULL)",
-        amounts=exact.tally("total_amount"),
-    )
-    stored = lake.raw_trips.read().groupBy(*SOURCE_MONTH).agg(*figures)
-    return stored.join(small_frame(lake.spark, LOAD, loads), list(SOURCE_MONTH), "left").selectExpr(
-        *SOURCE_MONTH,
-        "version IS NOT NULL AS reloaded",
-        "coalesce(rows_removed, rows_after) AS rows_before",
-        "rows_after",
-        "null_fares_after",
-        f"{exact.total('amounts')} AS total_amount_after",
+    return (
+        lake.raw_trips.read()
+        .groupBy(*SOURCE_MONTH)
+        .agg(
+            F.count("*").alias("rows_after"),
+            F.count_if(F.isnull("fare_amount")).alias("null_fares_after"),
+            exact.tally("total_amount").alias("total_amount"),
+        )
+        .join(frames.from_rows(lake.spark, LOAD, loads), list(SOURCE_MONTH), "left")
+        .select(
+            *SOURCE_MONTH,
+            F.isnotnull("version").alias("reloaded"),
+            F.coalesce("rows_removed", "rows_after").alias("rows_before"),
+            "rows_after",
+            "null_fares_after",
+            exact.total("total_amount").alias("total_amount_after"),
+        )
     )
 
 
@@ -136,14 +159,16 @@ def _entries(earlier: Sequence[Load], delivered: dict[Month, int]) -> list[Load]
     return loads
 
 
-def _require_stored_types(lake: Lake, rows: DataFrame, earlier: Sequence[Load]) -> None:
-    """Refuse a column whose type differs from the last load's: the table would be unreadable."""
-    if not earlier or not lake.raw_trips.exists():
+def _require_stored_types(lake: Lake, rows: DataFrame) -> None:
+    """Refuse an extra column that is stored with another type: the table would be unreadable."""
+    table = lake.raw_trips
+    extras = {name: kind for name, kind in rows.dtypes if name not in table.columns}
+    if not extras or not table.exists():
         return
-    stored = dict(lake.raw_trips.read_partitions([earlier[-1].month]).drop(*SOURCE_MONTH).dtypes)
+    stored = dict(table.read(as_stored=True).dtypes)
     clashes = [
         f"{name} is {kind}, not {stored[name]}"
-        for name, kind in rows.dtypes
+        for name, kind in extras.items()
         if stored.get(name, kind) != kind
     ]
     if clashes:

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from meterlake.operators import corrections
 from meterlake.operators.cleaning import Rules
-from meterlake.plans import gold
+from meterlake.plans import builds, gold
+from meterlake.schema import Month
 from meterlake.sources import pickup_days
 from meterlake.sources.lake import Lake
 
@@ -24,19 +25,25 @@ def apply(lake: Lake, raw_corrections: DataFrame, rules: Rules) -> set[date]:
     Only the pickup months with corrections are read and rewritten. Usable corrections are kept, and
     compete with those of earlier calls: one that is delivered again, or late, changes nothing.
     """
+    lake.cleaned_trips.require_complete()
     _quarantine(lake, corrections.unusable(raw_corrections, rules))
     usable = corrections.usable(raw_corrections, rules)
     days = pickup_days.of(usable)
     if days:
-        lake.corrections.append(usable)
-        _merge(lake, days, rules)
+        with builds.rewriting(lake, builds.last(lake)):
+            lake.corrections.append(usable)
+            _merge(lake, days, rules)
     return days
 
 
-def reapply(lake: Lake, rules: Rules) -> None:
-    """Merge all corrections kept so far into a cleaned table that was built anew."""
-    if lake.corrections.exists():
-        _merge(lake, pickup_days.of(lake.corrections.read()), rules)
+def reapply(lake: Lake, rules: Rules, months: Collection[Month] | None = None) -> None:
+    """Merge the corrections kept so far into pickup months that were cleaned anew, or into all."""
+    if not lake.corrections.exists():
+        return
+    kept = lake.corrections.read() if months is None else lake.corrections.read_partitions(months)
+    days = pickup_days.of(kept)
+    if days:
+        _merge(lake, days, rules)
 
 
 def refresh_daily_revenue(lake: Lake, days: Collection[date]) -> None:
@@ -51,12 +58,12 @@ def refresh_daily_revenue(lake: Lake, days: Collection[date]) -> None:
 
 def _merge(lake: Lake, days: Collection[date], rules: Rules) -> None:
     months = pickup_days.months(days)
+    trips = lake.cleaned_trips.read_partitions(months, as_stored=True)
     winners = corrections.latest(pickup_days.read(lake.corrections, days))
-    merged = corrections.merge(lake.cleaned_trips.read_partitions(months), winners, rules)
-    processed_at = F.coalesce("silver_processed_at", F.current_timestamp())
-    lake.cleaned_trips.replace_partitions(
-        merged.withColumn("silver_processed_at", processed_at), months
+    merged = corrections.merge(trips, winners, rules).withColumn(
+        "silver_processed_at", F.coalesce("silver_processed_at", F.current_timestamp())
     )
+    lake.cleaned_trips.replace_partitions(merged, months)
     log.info("applied corrections to %d days in %d months", len(days), len(months))
 
 

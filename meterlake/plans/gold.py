@@ -6,8 +6,9 @@ from collections.abc import Callable, Collection, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from meterlake.functions.sql import literal, named
+from meterlake.functions import frames
 from meterlake.operators import aggregates, cleaning, reports
 from meterlake.operators.aggregates import Aggregate
 from meterlake.plans import parallel
@@ -18,14 +19,19 @@ from meterlake.sources.tables import Table
 
 
 def build(lake: Lake, source: Table | None = None) -> DataFrame:
-    """Replace the five tables from the stored cleaned layer and return their sizes."""
-    store(lake, (source or lake.cleaned_trips).read())
+    """Replace the five tables from the stored cleaned layer and return their sizes.
+
+    ``source`` names another table than the main one to stand for the cleaned layer.
+    """
+    source = source or lake.cleaned_trips.require_complete()
+    store(lake, source.read())
     return sizes(lake)
 
 
 def build_month(lake: Lake, year: int, month: int, source: Table | None = None) -> DataFrame:
     """Like :func:`build`, but reading only the trips picked up in one month."""
-    store(lake, (source or lake.cleaned_trips).read_where(PICKUP_MONTH, [(year, month)]))
+    source = source or lake.cleaned_trips.require_complete()
+    store(lake, source.read_where(PICKUP_MONTH, [(year, month)]))
     return sizes(lake)
 
 
@@ -56,15 +62,18 @@ def store(lake: Lake, cleaned: DataFrame, tables: Sequence[Aggregate] = aggregat
 def sizes(lake: Lake) -> DataFrame:
     """Per stored table, its number of rows and the number of trips they stand for."""
 
-    def size(table: Aggregate) -> DataFrame:
-        counts = named(
-            table_name=literal(table.name),
-            row_count="count(*)",
-            trip_count=f"coalesce(sum({table.count_column}), 0)",
-        )
-        return lake.aggregate(table.name).read().agg(*counts)
-
-    return reports.stacked(map(size, aggregates.ALL))
+    def trips_per_row(table: Aggregate) -> DataFrame:
+        rows = lake.aggregate(table.name).read()
+        return rows.select(F.lit(table.name), table.count_column).toDF("table_name", "trips")
+
+    # A row without trips for each table keeps an empty table in the result.
+    names = [[table.name] for table in aggregates.ALL]
+    every_table = frames.from_rows(lake.spark, {"table_name": "string"}, names)
+    return (
+        frames.stacked([every_table, *map(trips_per_row, aggregates.ALL)])
+        .groupBy("table_name")
+        .agg(F.count("trips").alias("row_count"), F.zeroifnull(F.sum("trips")).alias("trip_count"))
+    )
 
 
 def business_summary(lake: Lake) -> DataFrame:
@@ -94,5 +103,5 @@ def refresh_days(
     if not daily.is_complete():
         daily.replace(revenue_on(None))
     elif days:
-        untouched = daily.read().where(f"NOT {pickup_days.among(days)}")
+        untouched = daily.read().where(~pickup_days.among(days))
         daily.replace(workspace.checkpoint(untouched.unionByName(revenue_on(days))))

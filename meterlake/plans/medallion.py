@@ -7,17 +7,17 @@ from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from meterlake.functions.sql import literal, named
-from meterlake.operators import aggregates, reports
+from meterlake.functions import frames
+from meterlake.operators import aggregates
 from meterlake.operators.checks import Thresholds
 from meterlake.operators.cleaning import Rules
-from meterlake.plans import bronze, corrections, gold, quality, silver
+from meterlake.plans import bronze, gold, quality, refresh
 from meterlake.plans.quality import Finding
 from meterlake.schema import SOURCE_MONTH, Month
 from meterlake.sources.deliveries import Delivery
 from meterlake.sources.lake import LAYERS, Lake
-from meterlake.sources.tables import small_frame
 
 _REPORT = {
     "table_name": "string",
@@ -43,7 +43,7 @@ class Medallion:
     """A run of the job. It can be stopped anywhere and started again with the same arguments.
 
     All progress is kept in the lake. Months that are finished are not loaded again unless
-    ``reload`` is set, and the cleaned layer is rebuilt only if the raw layer or the rules changed.
+    ``reload`` is set, and of the cleaned layer only the pickup months that changed are rewritten.
     Checks are always made anew, so a restart never slips past a failed gate.
 
     ``months`` defaults to all on offer. ``months_per_load`` bounds the work that a stop can undo.
@@ -90,23 +90,14 @@ class Medallion:
             yield Step("bronze", "stored")
 
     def _clean(self) -> Iterator[Step]:
-        if not silver.is_current(self.lake, self.rules):
-            clean(self.lake, self.rules)
-            yield Step("silver", "stored")
+        refresh.cleaned_layer(self.lake, self.rules)
+        yield Step("silver", "stored")
 
     def _aggregate(self) -> Iterator[Step]:
         gold.store(self.lake, self.lake.cleaned_trips.read())
         yield Step("gold", "stored")
 
 
-def clean(lake: Lake, rules: Rules) -> dict[str, int | float | None]:
-    """The cleaning stage: rebuild the cleaned table, then restore the corrections made so far."""
-    account = silver.rebuild(lake, rules)
-    corrections.reapply(lake, rules)
-    silver.mark_current(lake, rules)
-    return account
-
-
 def report(lake: Lake, findings: Sequence[Finding]) -> DataFrame:
     """One row per table after a checked run. A layer without findings was never reached."""
 
@@ -115,33 +106,39 @@ def report(lake: Lake, findings: Sequence[Finding]) -> DataFrame:
         if not outcomes:
             names = [table.name for table in aggregates.ALL] if layer == "gold" else [layer]
             rows = [(name, layer, "SKIPPED", None, None, None, None) for name in names]
-            return small_frame(lake.spark, _REPORT, rows)
-        verdict = named(
-            layer=literal(layer),
-            status=literal("PASS" if all(outcomes) else "FAIL"),
-            checks_passed=f"{outcomes.count(True)}L",
-            checks_failed=f"{outcomes.count(False)}L",
-        )
-        return _sizes(lake, layer).select("*", *verdict).selectExpr(*_REPORT)
+            return frames.from_rows(lake.spark, _REPORT, rows)
+        verdict = {
+            "layer": F.lit(layer),
+            "status": F.lit("PASS" if all(outcomes) else "FAIL"),
+            "checks_passed": F.lit(outcomes.count(True)).cast("bigint"),
+            "checks_failed": F.lit(outcomes.count(False)).cast("bigint"),
+        }
+        return _sizes(lake, layer).withColumns(verdict).select(*_REPORT)
 
-    return reports.stacked(map(layer_report, LAYERS))
+    return frames.stacked(map(layer_report, LAYERS))
 
 
 def rows_by_month(lake: Lake) -> DataFrame:
     """How many rows of each source month reach each layer."""
-    raw = lake.raw_trips.read().selectExpr(*SOURCE_MONTH, "true AS is_raw")
-    cleaned = lake.cleaned_trips.read().selectExpr(*SOURCE_MONTH, "false AS is_raw", "is_outlier")
-    counts = named(
-        bronze_rows="count_if(is_raw)",
-        silver_rows="count_if(NOT is_raw)",
-        gold_trips="count_if(NOT is_outlier)",
+    raw = lake.raw_trips.read().select(*SOURCE_MONTH, F.lit(True).alias("is_raw"))
+    cleaned = lake.cleaned_trips.read().select(*SOURCE_MONTH, "is_outlier")
+    return (
+        frames.stacked([raw, cleaned])
+        .groupBy(*SOURCE_MONTH)
+        .agg(
+            F.count("is_raw").alias("bronze_rows"),
+            F.count("is_outlier").alias("silver_rows"),
+            F.count_if(~F.col("is_outlier")).alias("gold_trips"),
+        )
     )
-    return reports.stacked([raw, cleaned]).groupBy(*SOURCE_MONTH).agg(*counts)
 
 
 def _sizes(lake: Lake, layer: str) -> DataFrame:
     if layer == "gold":
         return gold.sizes(lake)
     table = lake.raw_trips if layer == "bronze" else lake.cleaned_trips
-    counts = named(table_name=literal(layer), row_count="count(*)", trip_count="count(*)")
-    return table.read().agg(*counts)
+    return table.read().agg(
+        F.lit(layer).alias("table_name"),
+        F.count("*").alias("row_count"),
+        F.count("*").alias("trip_count"),
+    )

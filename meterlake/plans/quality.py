@@ -9,12 +9,13 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterlake.operators import checks, reports
+from meterlake.functions import frames
+from meterlake.operators import checks
 from meterlake.operators.checks import Thresholds
 from meterlake.operators.cleaning import Rules
 from meterlake.plans import parallel
 from meterlake.sources.lake import CHECK_RESULT, LAYERS, Lake
-from meterlake.sources.tables import Table, small_frame
+from meterlake.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
@@ -66,7 +67,7 @@ def measure(
     else:
         raise ValueError(f"{layer!r} is not one of the layers {', '.join(LAYERS)}")
     results = (checks.evaluate(_as_found(table), layer, suite) for table, suite in suites)
-    return reports.stacked(results)
+    return frames.stacked(results)
 
 
 def check(
@@ -99,9 +100,9 @@ def require_passed(findings: Sequence[Finding]) -> None:
 
 def as_frame(spark: SparkSession, findings: Sequence[Finding]) -> DataFrame:
     """Findings as rows."""
-    return small_frame(spark, CHECK_RESULT, findings)
+    return frames.from_rows(spark, CHECK_RESULT, findings)
 
 
 def _as_found(table: Table) -> DataFrame:
     """A missing table has neither rows nor columns."""
-    return table.read() if table.exists() else table.spark.range(0).select()
+    return table.read(as_stored=True) if table.exists() else table.spark.range(0).select()

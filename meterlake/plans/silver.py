@@ -1,76 +1,82 @@
-"""The cleaned layer: built whole, month by month, or from the months that pass a gate."""
+"""The cleaned layer: built whole, in part, month by month, or from the months that pass a gate."""
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
-from meterlake.functions.sql import literal, named, one_of
+from meterlake.functions import frames
+from meterlake.functions.columns import one_of
 from meterlake.operators import checks, cleaning
 from meterlake.operators.checks import Thresholds
 from meterlake.operators.cleaning import Rules
 from meterlake.plans import bronze
-from meterlake.schema import SOURCE_MONTH, Month
-from meterlake.sources import archive, files
-from meterlake.sources.deliveries import MonthlyRows, require_columns
+from meterlake.schema import PICKUP_MONTH, SOURCE_MONTH, Month
+from meterlake.sources import archive
+from meterlake.sources.deliveries import require_columns
 from meterlake.sources.lake import Lake
-from meterlake.sources.tables import FEW_PARTITIONS, Table, small_frame
+from meterlake.sources.tables import FEW_PARTITIONS, Table
 
 log = logging.getLogger(__name__)
 
 
-def store(table: Table, raw: DataFrame, rules: Rules) -> None:
+def store(table: Table, raw: DataFrame, rules: Rules, month_count: int | None = None) -> None:
     """Replace a cleaned table with the cleaned form of the given raw rows.
 
     The rows are shuffled once, by business key. Only a long history is shuffled again, by month,
-    so that tasks do not each write a sliver of every month.
+    so that tasks do not each write a sliver of every month. A caller that knows how many source
+    months there are saves counting them.
     """
-    few_months = len(MonthlyRows(raw).months()) <= FEW_PARTITIONS
-    table.replace(_as_stored(cleaning.clean(raw, rules)), clustered=few_months)
+    if month_count is None:
+        month_count = len(bronze.rows_per_month(raw))
+    table.replace(_stored_form(raw, rules), rebalance=month_count > FEW_PARTITIONS)
 
 
-def rebuild(lake: Lake, rules: Rules | None = None) -> dict[str, int | float | None]:
+def rebuild(lake: Lake, rules: Rules | None = None) -> Row:
     """Clean the whole raw layer into the cleaned table.
 
     Returns the rows read, removed per rule, removed as duplicates and written. They are counted in
-    a pass of their own over five columns, since counters gathered during the write would count
+    a pass of their own over five columns, since counters gathered ahead of a shuffle would count
     twice what a lost executor makes Spark compute twice.
     """
     rules = rules or Rules()
-    raw = lake.raw_trips.read()
+    raw = lake.raw_trips.read(as_stored=True)
     store(lake.cleaned_trips, raw, rules)
-    account = cleaning.removal_account(raw, lake.cleaned_trips.read(), rules).first().asDict()
-    log.info("cleaned the raw layer: %s", account)
+    account = cleaning.removal_account(raw, lake.cleaned_trips.read(), rules).first()
+    log.info("cleaned the raw layer: %s", account.asDict())
     return account
 
 
-def mark_current(lake: Lake, rules: Rules) -> None:
-    """Note that the cleaned table was built to its end from the present raw layer."""
-    mark = _build_mark(lake)
-    mark.replace(small_frame(lake.spark, mark.columns, [[_inputs(lake, rules)]]))
+def reclean(lake: Lake, pickup_months: Collection[Month], rules: Rules) -> None:
+    """Clean some pickup months anew from the raw layer, and leave the other months' files alone.
 
-
-def is_current(lake: Lake, rules: Rules) -> bool:
-    """Whether the cleaned table was marked for the present raw layer and these rules."""
-    mark = _build_mark(lake)
-    if not mark.exists():
-        return False
-    return not mark.read().where(f"inputs = {literal(_inputs(lake, rules))}").isEmpty()
+    A business key lies in one pickup month, so they come out as in a whole rebuild. Trips of other
+    months are dropped ahead of the shuffle.
+    """
+    trips = _stored_form(lake.raw_trips.read(as_stored=True), rules)
+    chosen = trips.where(one_of(PICKUP_MONTH, pickup_months))
+    lake.cleaned_trips.replace_partitions(chosen, pickup_months)
+    log.info("cleaned the pickups of %s anew", ", ".join(map(str, sorted(pickup_months))))
 
 
-def clean_month(lake: Lake, year: int, month: int, rules: Rules | None = None) -> DataFrame:
-    """Clean one source month on its own and return the account of its rows.
+def clean_month(lake: Lake, year: int, month: int, rules: Rules | None = None) -> None:
+    """Clean one source month on its own into the table that is kept by source month.
 
-    Only that month is read, and only its folder of the shared table is replaced. Months do not see
-    each other, so a trip filed in two of them survives in both.
+    Only that month is read, and only its folder of the table is replaced. Months do not see each
+    other, so a trip filed in two of them survives in both.
     """
-    rules = rules or Rules()
-    table = lake.monthly_cleaned_trips
-    raw = lake.raw_trips.read_partitions([(year, month)])
-    trips = _as_stored(cleaning.clean(raw, rules)).drop(*SOURCE_MONTH)
-    table.partition(year, month).replace(trips, clustered=True)
-    stored = table.read_partitions([(year, month)])
+    raw = lake.raw_trips.read_partitions([(year, month)], as_stored=True)
+    trips = _stored_form(raw, rules or Rules()).drop(*SOURCE_MONTH)
+    lake.monthly_cleaned_trips.partition(year, month).replace(trips, rebalance=False)
+
+
+def monthly_account(lake: Lake, months: Collection[Month], rules: Rules) -> DataFrame:
+    """For months that :func:`clean_month` has cleaned, what became of their raw rows."""
+    raw = lake.raw_trips.read_partitions(months)
+    stored = lake.monthly_cleaned_trips.read_or_empty().where(one_of(SOURCE_MONTH, months))
     return cleaning.removal_account(raw, stored, rules, by=SOURCE_MONTH)
 
 
@@ -88,9 +94,9 @@ def promote(lake: Lake, raw: DataFrame, rules: Rules, limits: Thresholds) -> Dat
             passed.append(month)
         else:
             log.warning("%s is held back: it failed %s", month, row.failed_checks)
-    store(lake.cleaned_trips, raw.where(one_of(SOURCE_MONTH, passed)), rules)
-    kept = lake.cleaned_trips.read().groupBy(*SOURCE_MONTH).agg(*named(silver_rows="count(*)"))
-    verdicts = small_frame(lake.spark, dict(gate.dtypes), months)
+    store(lake.cleaned_trips, raw.where(one_of(SOURCE_MONTH, passed)), rules, len(passed))
+    kept = lake.cleaned_trips.read().groupBy(*SOURCE_MONTH).agg(F.count("*").alias("silver_rows"))
+    verdicts = frames.from_rows(lake.spark, dict(gate.dtypes), months)
     return verdicts.join(kept, list(SOURCE_MONTH), "left").fillna({"silver_rows": 0})
 
 
@@ -102,19 +108,11 @@ def quarantine(lake: Lake, raw: DataFrame, rules: Rules) -> None:
 def backfill(lake: Lake, text_rows: DataFrame, rules: Rules) -> None:
     """Replace the table of archived trips from archive rows, whose values are all text."""
     require_columns(text_rows, "the archive")
-    store(lake.archived_trips, bronze.with_audit(archive.as_raw(text_rows)), rules)
-
-
-def _as_stored(trips: DataFrame) -> DataFrame:
-    stamps = named(correction_id="bigint(NULL)", silver_processed_at="current_timestamp()")
-    return trips.select("*", *stamps)
-
-
-def _build_mark(lake: Lake) -> Table:
-    """It lies hidden inside the cleaned table, so that any overwrite of the table voids it."""
-    path = files.join(lake.cleaned_trips.path, "_build", "inputs")
-    return Table(lake.spark, path, {"inputs": "string"})
+    month_count = len(bronze.rows_per_month(text_rows))
+    store(lake.archived_trips, bronze.with_audit(archive.as_raw(text_rows)), rules, month_count)
 
 
-def _inputs(lake: Lake, rules: Rules) -> str:
-    return f"{bronze.history(lake)[-1:]} {rules}"
+def _stored_form(raw: DataFrame, rules: Rules) -> DataFrame:
+    return cleaning.clean(raw, rules).withColumns(
+        {"correction_id": F.lit(None).cast("bigint"), "silver_processed_at": F.current_timestamp()}
+    )

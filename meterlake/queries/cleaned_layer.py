@@ -24,7 +24,7 @@ def silver_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the raw layer, clean it into the cleaned layer, and read that back."""
     lake = lake_with_raw_layer(spark, data_dir)
     silver.rebuild(lake, RULES)
-    return lake.cleaned_trips.read().selectExpr(*TYPED_TRIP, *SOURCE_MONTH, *DERIVED)
+    return lake.cleaned_trips.read().select(*TYPED_TRIP, *SOURCE_MONTH, *DERIVED)
 
 
 def silver_clean_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,8 +32,7 @@ def silver_clean_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = lake_with_raw_layer(spark, data_dir)
     months = [load.month for load in bronze.history(lake)]
     parallel.for_each(spark, lambda month: silver.clean_month(lake, *month, RULES), months)
-    stored = lake.monthly_cleaned_trips.read_or_empty()
-    return cleaning.removal_account(lake.raw_trips.read(), stored, RULES, by=SOURCE_MONTH)
+    return silver.monthly_account(lake, months, RULES)
 
 
 def rejected_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +53,7 @@ def archive_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type and clean the all-text archive into a cleaned table, and read that back."""
     lake = empty_lake(spark)
     silver.backfill(lake, table(spark, data_dir, "archive_trips"), RULES)
-    return lake.archived_trips.read().selectExpr(*TYPED_TRIP, *SOURCE_MONTH, *DERIVED)
+    return lake.archived_trips.read().select(*TYPED_TRIP, *SOURCE_MONTH, *DERIVED)
 
 
 def archive_cast_losses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +65,7 @@ def silver_upsert_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the cleaned layer, merge the corrections into it, and read it back."""
     lake = lake_with_cleaned_layer(spark, data_dir)
     corrections.apply(lake, table(spark, data_dir, "trip_corrections"), RULES)
-    return lake.cleaned_trips.read().selectExpr(*TYPED_TRIP, *DERIVED, "correction_id")
+    return lake.cleaned_trips.read().select(*TYPED_TRIP, *DERIVED, "correction_id")
 
 
 def silver_describe(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,7 +66,7 @@ def reissue_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all monthly files into the raw layer and read them back, each row with its file name."""
     stored = lake_with_raw_layer(spark, data_dir).raw_trips.read()
-    return stored.selectExpr(*RAW_DELIVERY, "source_file")
+    return stored.select(*RAW_DELIVERY, "source_file")
 
 
 def bronze_reload_month(spark: SparkSession, data_dir: str) -> DataFrame:

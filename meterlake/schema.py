@@ -90,6 +90,7 @@ DAY_NAMES = {
     6: "Friday",
     7: "Saturday",
 }
+WEEKEND = (1, 7)
 
 # A monthly file is named <prefix>YYYY-MM<suffix>.
 FILE_PREFIX = "yellow_tripdata_"

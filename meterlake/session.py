@@ -13,6 +13,10 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Trip times have no zone. This only fixes how load and check times are shown.
     "spark.sql.session.timeZone": "UTC",
+    # Recording the Python line behind every column operator makes building a plan ten times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The jobs run unattended and open no web page unless asked to.
+    "spark.ui.enabled": "false",
 }
 
 

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from meterlake.functions import text
-from meterlake.functions.sql import literal, named, record, rows_of
+from meterlake.functions.columns import computed_once, record, rows_of
 from meterlake.schema import SOURCE_MONTH, TRIP_COLUMNS, TripColumn
 
 
@@ -13,39 +14,39 @@ def as_raw(text_rows: DataFrame) -> DataFrame:
     """The rows with the raw layer's columns and types. Unreadable text becomes null."""
     present = {name.lower() for name in text_rows.columns}
     values = {
-        column.raw: f"CAST({_read(column) if column.raw in present else 'NULL'} AS {column.raw_type})"
+        column.raw: (_read(column) if column.raw in present else F.lit(None)).cast(column.raw_type)
         for column in TRIP_COLUMNS
     }
-    # A generator keeps later filters above the parsing; pushed below, they would each repeat it.
-    return text_rows.selectExpr(rows_of([record(**values)]), *SOURCE_MONTH)
+    return text_rows.select(computed_once(**values), *SOURCE_MONTH)
 
 
 def cast_losses(text_rows: DataFrame) -> DataFrame:
     """Per file and column, how many values are null, blank, readable and unreadable."""
     columns = [column for column in TRIP_COLUMNS if column.required and column.type != "string"]
 
-    def classes(column: TripColumn) -> str:
+    def classes(column: TripColumn) -> Column:
+        filled = F.count(column.raw)
+        blank = F.count_if(F.trim(column.raw) == "")
+        readable = F.count(_read(column))
         return record(
-            column_name=literal(column.raw),
-            null_values=f"count_if({column.raw} IS NULL)",
-            blank_values=f"count_if(trim({column.raw}) = '')",
-            typed_values=f"count({_read(column)})",
+            column_name=F.lit(column.raw),
+            null_values=F.count("*") - filled,
+            blank_values=blank,
+            typed_values=readable,
+            unreadable_values=filled - blank - readable,
         )
 
-    counts = named(file_rows="count(*)", **{column.raw: classes(column) for column in columns})
     return (
         text_rows.groupBy(*SOURCE_MONTH)
-        .agg(*counts)
-        .selectExpr(*SOURCE_MONTH, "file_rows", rows_of(column.raw for column in columns))
-        .selectExpr("*", "file_rows - null_values - blank_values - typed_values unreadable_values")
-        .drop("file_rows")
+        .agg(*(classes(column).alias(column.raw) for column in columns))
+        .select(*SOURCE_MONTH, rows_of(column.raw for column in columns))
     )
 
 
-def _read(column: TripColumn) -> str:
+def _read(column: TripColumn) -> Column:
     """The column's value in its cleaned type. Spaces around numbers and times do not matter."""
     if column.type == "string":
-        return column.raw
+        return F.col(column.raw)
     if column.type == "timestamp_ntz":
-        return text.wall_time(f"trim({column.raw})", separators=" T")
-    return text.number(f"trim({column.raw})", column.type)
+        return text.wall_time(F.trim(column.raw), separators=" T")
+    return text.number(F.trim(column.raw), column.type)

@@ -5,12 +5,13 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from meterlake.functions.sql import one_of, quoted
+from meterlake.functions import frames
+from meterlake.functions.columns import one_of
 from meterlake.schema import (
     FILE_PREFIX,
     FILE_SUFFIX,
@@ -23,11 +24,13 @@ from meterlake.sources import files
 
 _FILE_NAME = re.compile(f"{re.escape(FILE_PREFIX)}([0-9]{{4}}-[0-9]{{2}}){re.escape(FILE_SUFFIX)}")
 
-# Publishers change the width of numeric columns between months. For each type of the raw layer,
-# these are the narrower types that it takes in.
-_WIDENS = {
+# Publishers change the types of columns between months. For each type of the raw layer, these are
+# the others that it takes in. An instant becomes the wall-clock time in the session's zone.
+_ACCEPTED_FOR = {
     "bigint": {"tinyint", "smallint", "int"},
     "double": {"tinyint", "smallint", "int", "bigint", "float"},
+    "timestamp_ntz": {"timestamp"},
+    "string": set(),
 }
 
 
@@ -35,11 +38,13 @@ class SchemaError(ValueError):
     """A delivery does not have the columns that the layers need."""
 
 
-def require_columns(rows: DataFrame, origin: str) -> None:
+def require_columns(
+    rows: DataFrame, origin: str, required: Sequence[str] = REQUIRED_COLUMNS
+) -> None:
     """Fail unless every required column is there. Case is ignored, as Spark ignores it."""
     actual = rows.columns
     present = {name.lower() for name in actual}
-    missing = [name for name in REQUIRED_COLUMNS if name.lower() not in present]
+    missing = [name for name in required if name.lower() not in present]
     if missing:
         raise SchemaError(f"{origin} lacks the required columns {missing}; it has {actual}")
 
@@ -51,7 +56,10 @@ class Delivery(Protocol):
         """The months on offer, in order."""
 
     def read(self, months: Sequence[Month] | None = None) -> DataFrame:
-        """The rows of some months or of all, with ``source_year`` and ``source_month``."""
+        """The rows of some months or of all, in the raw layer's spelling and types.
+
+        Raises :class:`SchemaError` if a required column is missing or has an unusable type.
+        """
 
 
 @dataclass(frozen=True)
@@ -60,14 +68,17 @@ class MonthlyRows:
 
     rows: DataFrame
 
+    def __post_init__(self) -> None:
+        require_columns(self.rows, "the delivery", REQUIRED_COLUMNS + SOURCE_MONTH)
+
     def months(self) -> list[Month]:
         """The months that have rows."""
         return sorted(Month(*row) for row in self.rows.select(*SOURCE_MONTH).distinct().collect())
 
     def read(self, months: Sequence[Month] | None = None) -> DataFrame:
         """The chosen months' rows; the filter reaches the scan."""
-        require_columns(self.rows, "the delivery")
-        return self.rows if months is None else self.rows.where(one_of(SOURCE_MONTH, months))
+        rows = _conformed(self.rows, "the delivery")
+        return rows if months is None else rows.where(one_of(SOURCE_MONTH, months))
 
 
 @dataclass(frozen=True)
@@ -87,26 +98,14 @@ class MonthlyFiles:
         chosen = self.months() if months is None else sorted({Month(*month) for month in months})
         if not chosen:
             raise FileNotFoundError(f"no monthly file to read in {self.folder}")
-        frames = map(self._read_month, chosen)
-        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+        return frames.stacked(map(self._read_month, chosen))
 
     def _read_month(self, month: Month) -> DataFrame:
         path = files.require(self.spark, files.join(self.folder, month.file_name))
         rows = self.spark.read.parquet(path)
         require_columns(rows, month.file_name)
-
-        def conform(name: str, kind: str) -> str:
-            wanted = RAW_TRIP.get(name.lower(), kind)
-            if kind != wanted and kind not in _WIDENS.get(wanted, ()):
-                raise SchemaError(f"{month.file_name} holds {name} as {kind}, not as {wanted}")
-            value = quoted(name) if kind == wanted else f"CAST({name} AS {wanted})"
-            return f"{value} AS {quoted(name.lower())}"
-
-        return rows.selectExpr(
-            *(conform(name, kind) for name, kind in rows.drop(*SOURCE_MONTH).dtypes),
-            f"{month.year} AS source_year",
-            f"{month.month} AS source_month",
-        )
+        filed_under = dict(zip(SOURCE_MONTH, map(F.lit, month)))
+        return _conformed(rows, month.file_name).withColumns(filed_under)
 
 
 def open_delivery(spark: SparkSession, path: str) -> Delivery:
@@ -115,3 +114,17 @@ def open_delivery(spark: SparkSession, path: str) -> Delivery:
     if not files.is_file(spark, path) and folder.months():
         return folder
     return MonthlyRows(spark.read.parquet(path))
+
+
+def _conformed(rows: DataFrame, origin: str) -> DataFrame:
+    """The same values under lower-case names, and in the types that all stored months share."""
+    rows = rows.toDF(*map(str.lower, rows.columns))
+    casts = {}
+    for name, kind in rows.dtypes:
+        wanted = RAW_TRIP.get(name, kind)
+        if kind == wanted:
+            continue
+        if kind not in _ACCEPTED_FOR[wanted]:
+            raise SchemaError(f"{origin} holds {name} as {kind}, not as {wanted}")
+        casts[name] = F.col(name).cast(wanted)
+    return rows.withColumns(casts)

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions import exact, text
-from meterlake.functions.sql import all_of, literal, record, rows_of
-from meterlake.schema import REQUIRED_COLUMNS, TRIP_COLUMNS, TripColumn
+from meterlake.functions.columns import all_present, computed_once
+from meterlake.schema import REQUIRED_COLUMNS, TRIP_COLUMNS, TripColumn, ddl
 
 # How the JSON reader takes each type. A variant keeps what the other types would lose: all digits
 # of a 64-bit id, and the difference between the text "5" and the number 5.
@@ -18,6 +18,7 @@ _READ_AS = {
     "double": "double",
     "timestamp_ntz": "string",
 }
+_FIELDS = {column.published: _READ_AS[column.type] for column in TRIP_COLUMNS}
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -28,39 +29,51 @@ def parse(messages: DataFrame) -> DataFrame:
     required key is absent, and else ``ok``. Only ok messages have trip values. A value of the wrong
     kind becomes null and leaves the others alone.
     """
-    fields = ", ".join(f"{column.published}: {_READ_AS[column.type]}" for column in TRIP_COLUMNS)
-    # The reader stops after the first JSON value and ignores what follows. So the payload is put in
-    # an array ahead of a seal, which is only reached if the payload is one value and nothing more.
-    sealed = F.expr("""concat('[', payload, ',{"_seal":', xxhash64(payload), '}]')""")
-    items = F.from_json(sealed, f"array<struct<{fields}, _seal: bigint>>", _STRICT_JSON)
-    trip = "IF(size(items) = 2 AND get(items, 1)._seal = xxhash64(payload), items[0], NULL)"
-
     # A key with a null value is present. The keys are listed only when some value is null.
-    all_filled = all_of(f"trip.{key} IS NOT NULL" for key in REQUIRED_COLUMNS)
-    required = f"array({', '.join(map(literal, REQUIRED_COLUMNS))})"
-    status = f"""
-        CASE WHEN trip IS NULL THEN 'malformed'
-             WHEN {all_filled} THEN 'ok'
-             WHEN size(array_except({required}, json_object_keys(payload))) = 0 THEN 'ok'
-             ELSE 'incomplete' END"""
+    absent_keys = F.array_except(F.lit(list(REQUIRED_COLUMNS)), F.json_object_keys("payload"))
+    status = (
+        F.when(F.isnull("trip"), "malformed")
+        .when(all_present(f"trip.{key}" for key in REQUIRED_COLUMNS), "ok")
+        .when(F.size(absent_keys) == 0, "ok")
+        .otherwise("incomplete")
+    )
+    is_ok = F.col("verdict") == "ok"
+    values = {column.name: F.when(is_ok, _value(column)) for column in TRIP_COLUMNS}
+    return (
+        _with_trip(messages)
+        .withColumn("verdict", status)
+        .select(*messages.columns, computed_once(status="verdict", **values))
+    )
 
-    values = {column.name: f"IF(verdict = 'ok', {_value(column)}, NULL)" for column in TRIP_COLUMNS}
+
+def _with_trip(messages: DataFrame) -> DataFrame:
+    """Add ``trip``, a struct of the payload's fields that is null for a malformed payload.
+
+    The reader stops after the first JSON value and ignores what follows. So the payload is put in
+    an array ahead of a seal, which is only reached if the payload is one value and nothing more.
+    """
+    seal = F.xxhash64("payload")
+    sealed = F.concat(F.lit("["), "payload", F.lit(',{"_seal":'), seal, F.lit("}]"))
+    layout = f"array<struct<{ddl(_FIELDS | {'_seal': 'bigint'})}>>"
+    is_intact = (F.size("items") == 2) & (F.get("items", 1).getField("_seal") == seal)
     return (
-        messages.withColumn("items", items)
-        .selectExpr(*messages.columns, f"{trip} AS trip")
-        .selectExpr("*", f"{status} AS verdict")
-        # A generator keeps later filters above the parsing; pushed below, they would repeat it.
-        .selectExpr(*messages.columns, rows_of([record(status="verdict", **values)]))
+        messages.withColumn("items", F.from_json(sealed, layout, _STRICT_JSON))
+        .withColumn("trip", F.when(is_intact, F.get("items", 0)))
+        .drop("items")
     )
 
 
-def _value(column: TripColumn) -> str:
-    field = f"trip.{column.published}"
-    kind = f"schema_of_variant({field})"
-    return {
-        "bigint": f"IF({kind} IN ('STRING', 'BOOLEAN'), NULL, try_cast({field} AS bigint))",
-        "string": f"IF({kind} = 'STRING', string({field}), NULL)",
-        "int": f"try_cast({field} AS int)",
-        "double": exact.finite(field),
-        "timestamp_ntz": text.wall_time(field, separators="T"),
-    }[column.type]
+def _value(column: TripColumn) -> Column:
+    field = F.col(f"trip.{column.published}")
+    match column.type:
+        case "bigint":
+            is_no_number = F.schema_of_variant(field).isin("STRING", "BOOLEAN")
+            return F.when(~is_no_number, field.try_cast("bigint"))
+        case "string":
+            return F.when(F.schema_of_variant(field) == "STRING", field.cast("string"))
+        case "int":
+            return field.try_cast("int")
+        case "double":
+            return exact.finite(field)
+        case _:
+            return text.wall_time(field, separators="T")

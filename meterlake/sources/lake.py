@@ -30,6 +30,7 @@ CLEANED_TRIP = {
     "correction_id": "bigint",
     "silver_processed_at": "timestamp",
 }
+BUILD = {"loads": "bigint", "rules": "string", "as_of": "string"}
 REJECTED_TRIP = {
     **schema.TYPED_TRIP,
     **schema.FILED_UNDER,
@@ -80,8 +81,7 @@ class Lake:
     def raw_trips(self) -> Table:
         """Every delivered row, unchanged, with its audit columns."""
         path = files.join(self.bronze, "trips")
-        columns = schema.RAW_DELIVERY | schema.AUDIT
-        return Table(self.spark, path, columns, schema.SOURCE_MONTH, keeps_extras=True)
+        return Table(self.spark, path, schema.RAW_DELIVERY | schema.AUDIT, schema.SOURCE_MONTH)
 
     @property
     def loads(self) -> Table:
@@ -92,7 +92,16 @@ class Lake:
     def cleaned_trips(self) -> Table:
         """Valid trips, one per business key across all months."""
         path = files.join(self.silver, "trips")
-        return Table(self.spark, path, CLEANED_TRIP, schema.PICKUP_MONTH, keeps_extras=True)
+        return Table(self.spark, path, CLEANED_TRIP, schema.PICKUP_MONTH)
+
+    @property
+    def cleaned_build(self) -> Table:
+        """One row on what the cleaned table was built from.
+
+        It lies hidden inside the cleaned table, so that any overwrite of the table voids it.
+        """
+        path = files.join(self.cleaned_trips.path, "_build", "inputs")
+        return Table(self.spark, path, BUILD)
 
     @property
     def monthly_cleaned_trips(self) -> Table:
@@ -102,8 +111,7 @@ class Lake:
         months its pickups stray into.
         """
         path = files.join(self.silver, "trips_by_source_month")
-        partition_by = schema.SOURCE_MONTH + schema.PICKUP_MONTH
-        return Table(self.spark, path, CLEANED_TRIP, partition_by, keeps_extras=True)
+        return Table(self.spark, path, CLEANED_TRIP, schema.SOURCE_MONTH + schema.PICKUP_MONTH)
 
     @property
     def archived_trips(self) -> Table:

@@ -5,9 +5,9 @@ from __future__ import annotations
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from meterlake.functions.sql import one_of
 from meterlake.schema import Month
 from meterlake.sources.tables import Table
 
@@ -22,9 +22,9 @@ def months(days: Collection[date]) -> set[Month]:
     return {Month(day.year, day.month) for day in days}
 
 
-def among(days: Collection[date]) -> str:
+def among(days: Collection[date]) -> Column:
     """A filter for the rows of those pickup dates."""
-    return one_of(["pickup_date"], [(day,) for day in days])
+    return F.col("pickup_date").isin(sorted(days))
 
 
 def read(table: Table, days: Collection[date]) -> DataFrame:

@@ -1,53 +1,54 @@
-"""Parquet tables: a folder, its partition columns and the ways to write it."""
+"""Parquet tables: a folder, its partition columns and the ways to read and write it."""
 
 from __future__ import annotations
 
 import dataclasses
+import secrets
 from collections.abc import Collection, Iterable, Mapping
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from meterlake.functions.sql import literal, named, one_of, record, rows_of
-from meterlake.schema import ddl
+from meterlake.functions import frames
+from meterlake.functions.columns import one_of
+from meterlake.schema import DROPOFF, PICKUP, ddl
 from meterlake.sources import files
 
 Partition = tuple[object, ...]
 
-# A task writes one file for each partition it holds rows of. Up to this many partitions, those files
-# are still large enough not to be worth another shuffle of all rows.
+# A task writes one file for each partition it holds rows of. Up to this many partitions, those
+# files are still large enough not to be worth another shuffle of all rows.
 FEW_PARTITIONS = 12
 
+_WRITE_OPTIONS = {
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+    # A file has too many distinct times for a dictionary, which Parquet would build and give up.
+    f"parquet.enable.dictionary#{PICKUP}": "false",
+    f"parquet.enable.dictionary#{DROPOFF}": "false",
+}
 
-def small_frame(
-    spark: SparkSession, columns: Mapping[str, str], rows: Iterable[Iterable[object]] = ()
-) -> DataFrame:
-    """A few bookkeeping rows as a DataFrame, built in the JVM without Python workers."""
 
-    def typed(values: Iterable[object]) -> str:
-        cells = zip(columns.items(), values, strict=True)
-        return record(**{name: f"CAST({literal(v)} AS {kind})" for (name, kind), v in cells})
-
-    records = [typed(row) for row in rows]
-    frame = spark.range(1, numPartitions=1)
-    if records:
-        return frame.selectExpr(rows_of(records))
-    return frame.selectExpr(rows_of([typed([None] * len(columns))])).limit(0)
+class IncompleteTableError(RuntimeError):
+    """A table is being written, or its writing was cut short."""
 
 
 @dataclasses.dataclass(frozen=True)
 class Table:
-    """A Parquet table.
+    """A Parquet table that is read with the schema in ``columns``.
+
+    The readers take ``as_stored`` to use the merged schema of the files instead. That shows extra
+    and missing columns, at the price of a pass over the files' footers.
 
-    ``columns`` is the schema it is read with. If the table ``keeps_extras``, its files decide the
-    schema instead, and ``columns`` only stands in while there are no files.
+    The writers take ``rebalance`` to bring each partition's rows together first, so that tasks
+    write few, well-sized files. Turning it off saves a shuffle where each task holds rows of few
+    partitions anyway.
     """
 
     spark: SparkSession
     path: str
     columns: Mapping[str, str]
     partition_by: tuple[str, ...] = ()
-    keeps_extras: bool = False
 
     def exists(self) -> bool:
         """Whether anything was ever written here."""
@@ -57,20 +58,29 @@ class Table:
         """Whether the last :meth:`replace` ran to its end."""
         return files.exists(self.spark, files.join(self.path, "_SUCCESS"))
 
-    def read(self) -> DataFrame:
+    def require_complete(self) -> Table:
+        """The table, if the last :meth:`replace` ran to its end."""
+        files.require(self.spark, self.path)
+        if not self.is_complete():
+            raise IncompleteTableError(f"the table at {self.path} was not written to its end")
+        return self
+
+    def read(self, as_stored: bool = False) -> DataFrame:
         """All rows. A missing table is an error."""
-        return self._read(files.require(self.spark, self.path))
+        return self._read([files.require(self.spark, self.path)], as_stored)
 
     def read_or_empty(self) -> DataFrame:
         """All rows, or none if the table is yet to be written."""
-        return self.read() if self.exists() else small_frame(self.spark, self.columns)
+        return self.read() if self.exists() else self._no_rows()
 
-    def read_partitions(self, partitions: Iterable[Partition]) -> DataFrame:
+    def read_partitions(
+        self, partitions: Iterable[Partition], as_stored: bool = False
+    ) -> DataFrame:
         """The rows of some partitions, without even listing the files of the others."""
         files.require(self.spark, self.path)
         folders = (self.partition(*values).path for values in sorted(set(partitions)))
         present = [folder for folder in folders if files.exists(self.spark, folder)]
-        return self._read(*present) if present else small_frame(self.spark, self.columns)
+        return self._read(present, as_stored) if present else self._no_rows()
 
     def read_where(self, columns: tuple[str, ...], values: Iterable[Partition]) -> DataFrame:
         """The rows in which the columns hold one of the value tuples."""
@@ -88,61 +98,61 @@ class Table:
             partition_by=self.partition_by[len(values) :],
         )
 
-    def replace(self, rows: DataFrame, clustered: bool = False) -> None:
-        """Replace the whole table, schema included.
-
-        Pass ``clustered`` if each task already holds rows of few partitions, which saves a shuffle.
-        """
-        writer = self._writer(rows if clustered else self._clustered(rows), "overwrite")
-        writer.option("partitionOverwriteMode", "static").save(self.path)
+    def replace(self, rows: DataFrame, rebalance: bool = True) -> None:
+        """Replace the whole table, schema included."""
+        writer = self._writer(self._rebalanced(rows) if rebalance else rows)
+        writer.save(self.path, mode="overwrite", partitionOverwriteMode="static")
 
     def append(self, rows: DataFrame) -> set[Partition]:
         """Add rows, and return the partitions that they went to."""
-        return self._write_observed(self._clustered(rows), "append")
+        # Under the default id, the commit would also publish what a killed job left unfinished.
+        attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
+        return self._write_observed(self._rebalanced(rows), mode="append", **attempt)
 
     def replace_partitions(
-        self, rows: DataFrame, partitions: Collection[Partition], clustered: bool = False
+        self, rows: DataFrame, partitions: Collection[Partition], rebalance: bool = True
     ) -> None:
         """Make ``rows`` the new contents of the given partitions and leave the others untouched.
 
-        The rows may be computed from this table. ``clustered`` is as for :meth:`replace`.
+        The rows may be computed from this table: old files stay until all new ones are written.
         """
-        if not clustered and len(partitions) > FEW_PARTITIONS:
-            rows = self._clustered(rows)
-        written = self._write_observed(rows, "overwrite")
+        if rebalance and len(partitions) > FEW_PARTITIONS:
+            rows = self._rebalanced(rows)
+        written = self._write_observed(rows, mode="overwrite", partitionOverwriteMode="dynamic")
         # A dynamic overwrite passes over partitions for which no row is left.
         for part in (self.partition(*values) for values in set(partitions) - written):
             if part.exists():
                 part.replace(rows.drop(*self.partition_by).limit(0))
 
-    def _read(self, *folders: str) -> DataFrame:
+    def _no_rows(self) -> DataFrame:
+        return frames.from_rows(self.spark, self.columns)
+
+    def _read(self, folders: list[str], as_stored: bool) -> DataFrame:
         reader = self.spark.read.option("basePath", self.path)
-        if not self.keeps_extras:
+        if not as_stored:
             return reader.schema(ddl(self.columns)).parquet(*folders)
         try:
-            return reader.option("mergeSchema", True).parquet(*folders)
+            return reader.parquet(*folders, mergeSchema=True)
         except AnalysisException as error:
+            # A partitioned table without rows has no files to take a schema from.
             if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
                 raise
-            return small_frame(self.spark, self.columns)
+            return self._no_rows()
 
-    def _clustered(self, rows: DataFrame) -> DataFrame:
-        """Bring each partition's rows together, so that tasks write few, well-sized files.
-
-        Unlike ``repartition``, a rebalance splits a large partition over as many tasks as it needs.
-        """
+    def _rebalanced(self, rows: DataFrame) -> DataFrame:
+        """Unlike ``repartition``, this splits a large partition over as many tasks as it needs."""
         return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
 
-    def _writer(self, rows: DataFrame, mode: str) -> DataFrameWriter:
-        return rows.write.format("parquet").mode(mode).partitionBy(*self.partition_by)
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        writer = rows.write.format("parquet").options(**_WRITE_OPTIONS)
+        return writer.partitionBy(*self.partition_by)
 
-    def _write_observed(self, rows: DataFrame, mode: str) -> set[Partition]:
+    def _write_observed(self, rows: DataFrame, **settings: str | int) -> set[Partition]:
         """Write, noting the partitions on the way. A set stays right when tasks are retried."""
         if not self.partition_by:
-            self._writer(rows, mode).save(self.path)
+            self._writer(rows).save(self.path, **settings)
             return set()
         seen = Observation()
-        partitions = f"collect_set(struct({', '.join(self.partition_by)}))"
-        writer = self._writer(rows.observe(seen, *named(partitions=partitions)), mode)
-        writer.option("partitionOverwriteMode", "dynamic").save(self.path)
+        partitions = F.collect_set(F.struct(*self.partition_by)).alias("partitions")
+        self._writer(rows.observe(seen, partitions)).save(self.path, **settings)
         return {tuple(values) for values in seen.get["partitions"]}

@@ -13,9 +13,6 @@ from meterlake.sources import files
 
 SETTING = "spark.checkpoint.dir"
 
-# The most rows of a few numbers each that are worth sending to every executor.
-BROADCAST_ROWS = 1_000_000
-
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints.
@@ -63,13 +60,3 @@ def cached(rows: DataFrame) -> Iterator[None]:
         yield
     finally:
         rows.unpersist()
-
-
-def lookup_side(rows: DataFrame) -> DataFrame:
-    """Prepare narrow per-group figures for a join onto the trips.
-
-    They are broadcast if a count shows that they are few, which spares the trips a shuffle on a
-    skewed key. Otherwise the join is a shuffled one, whose hot partitions Spark splits.
-    """
-    rows = checkpoint(rows)
-    return rows.hint("broadcast") if rows.count() <= BROADCAST_ROWS else rows

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from meterlake import schema
-from meterlake.functions import clock
-from meterlake.functions.sql import literal, named, same_key
-from meterlake.operators import cleaning
+from meterlake.functions import clock, frames
+from meterlake.functions.columns import fails
+from meterlake.operators import checks, cleaning
 from meterlake.operators.checks import Thresholds
 from meterlake.operators.cleaning import Rules
 from meterlake.schema import DROPOFF, PICKUP, PICKUP_MONTH, TRIP_KEY, TYPED_TRIP
@@ -30,7 +33,7 @@ _HOURLY_QUALITY = {
 
 def valid_trips(messages: DataFrame, rules: Rules) -> DataFrame:
     """The parsed messages that hold a valid trip. Only ok messages have values that could pass."""
-    return feed.parse(messages).where(rules.is_valid)
+    return feed.parse(messages).where(rules.is_valid())
 
 
 class FeedParser(BatchwiseJob):
@@ -55,12 +58,12 @@ class FeedParser(BatchwiseJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Parse the batch once and write both tables from it."""
-        kept_payload = "IF(status = 'ok', NULL, payload) AS payload"
-        parsed = feed.parse(batch).selectExpr("* EXCEPT (payload)", kept_payload)
+        is_ok = F.col("status") == "ok"
+        parsed = feed.parse(batch).withColumn("payload", F.when(~is_ok, F.col("payload")))
         with workspace.cached(parsed):
-            for table, test in ((self.typed_messages, "= 'ok'"), (self.quarantine, "<> 'ok'")):
+            for table, belongs in ((self.typed_messages, is_ok), (self.quarantine, ~is_ok)):
                 part = table.partition(batch_id)
-                part.replace(parsed.where(f"status {test}").selectExpr(*part.columns))
+                part.replace(parsed.where(belongs).select(*part.columns))
 
     def result(self) -> DataFrame:
         """Every message with its status, and with its trip values if it is ok."""
@@ -87,8 +90,8 @@ class CleanedTrips(BatchwiseJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Append the batch's new keys. Only the stored keys of its pickup dates are read."""
         valid = valid_trips(batch, self.rules)
-        first = cleaning.first_per_key(valid, ["received_at", "message_id"])
-        arrived = cleaning.with_derived(first, self.rules).selectExpr(*self.trips.columns)
+        first = frames.first_per_key(valid, TRIP_KEY, ["received_at", "message_id"])
+        arrived = cleaning.with_derived(first, self.rules).select(*self.trips.columns)
         if not self.trips.exists():
             self.trips.append(arrived)
             return
@@ -97,11 +100,11 @@ class CleanedTrips(BatchwiseJob):
 
     def result(self) -> DataFrame:
         """The cleaned trips."""
-        return self.trips.read_or_empty().selectExpr(*self.trips.columns)
+        return self.trips.read_or_empty().select(*self.trips.columns)
 
     def _not_stored(self, arrived: DataFrame) -> DataFrame:
-        known = pickup_days.read(self.trips, pickup_days.of(arrived)).alias("known")
-        return arrived.alias("new").join(known, same_key("new", "known", TRIP_KEY), "anti")
+        known = pickup_days.read(self.trips, pickup_days.of(arrived)).select(*TRIP_KEY)
+        return frames.join_on_key(arrived, known, TRIP_KEY, "anti")
 
 
 class QualityMonitor(BatchwiseJob):
@@ -113,7 +116,7 @@ class QualityMonitor(BatchwiseJob):
 
     input_columns = schema.FEED
     limits = Thresholds()
-    late_after_seconds = 3600
+    late_after = timedelta(hours=1)
 
     @property
     def hours(self) -> Table:
@@ -122,22 +125,21 @@ class QualityMonitor(BatchwiseJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The running counts and verdict of every hour."""
-        delay = f"INTERVAL {self.late_after_seconds} SECONDS"
-        counts = named(
-            messages="count(*)",
-            ok_messages="count_if(status = 'ok')",
-            null_fares="count_if(status = 'ok' AND fare_amount IS NULL)",
-            null_pickups=f"count_if(status = 'ok' AND {PICKUP} IS NULL)",
-            invalid_trips=f"count_if(status = 'ok' AND ({self.rules.is_valid}) IS NOT TRUE)",
-            late_messages=f"count_if(received_at - {DROPOFF} > {delay})",
-        )
-        worst_rate = "try_divide(greatest(null_fares, null_pickups), ok_messages)"
-        status = f"IF({worst_rate} < {literal(self.limits.max_null_rate)}, 'PASS', 'FAIL')"
+        is_ok = F.col("status") == "ok"
+        is_late = F.col("received_at") > F.col(DROPOFF) + clock.interval(self.late_after)
+        worst_rate = F.try_divide(F.greatest("null_fares", "null_pickups"), "ok_messages")
         return (
             feed.parse(stream)
-            .groupBy(*named(hour_start=clock.floor("received_at", clock.HOUR)))
-            .agg(*counts)
-            .selectExpr("*", f"{status} AS status")
+            .groupBy(clock.floor("received_at", clock.HOUR).alias("hour_start"))
+            .agg(
+                F.count("*").alias("messages"),
+                F.count_if(is_ok).alias("ok_messages"),
+                F.count_if(is_ok & F.isnull("fare_amount")).alias("null_fares"),
+                F.count_if(is_ok & F.isnull(PICKUP)).alias("null_pickups"),
+                F.count_if(is_ok & fails(self.rules.is_valid())).alias("invalid_trips"),
+                F.count_if(is_late).alias("late_messages"),
+            )
+            .withColumn("status", checks.status(worst_rate < self.limits.max_null_rate))
         )
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:

@@ -6,6 +6,7 @@ from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from meterlake import schema
@@ -64,10 +65,8 @@ class DailyRevenue(BatchwiseJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Keep the batch's valid rows and refresh their days."""
-        valid = cleaning.typed(batch).where(self.rules.is_valid)
-        touched = self.valid_trips.append(
-            valid.selectExpr(*_REVENUE_INPUTS, f"to_date({PICKUP}) AS day")
-        )
+        valid = cleaning.valid(batch, self.rules).withColumn("day", F.to_date(PICKUP))
+        touched = self.valid_trips.append(valid.select(*self.valid_trips.columns))
         gold.refresh_days(self.daily_revenue, {day for (day,) in touched}, self._cleaned_on)
 
     def result(self) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake import schema
-from meterlake.functions.sql import named, one_of
+from meterlake.functions.clock import DAY
 from meterlake.operators import sessions
 from meterlake.schema import PICKUP, TRIP_KEY, TYPED_TRIP
 from meterlake.sources.tables import Table
@@ -19,7 +19,6 @@ from meterlake.streaming.live_feed import valid_trips
 
 _ZONE = "pickup_location_id"
 _PICKUP_EVENT = {name: TYPED_TRIP[name] for name in (*TRIP_KEY, _ZONE)}
-_ONE_DAY = timedelta(days=1)
 
 
 class _PickupJob(BatchwiseJob):
@@ -39,8 +38,8 @@ class _PickupJob(BatchwiseJob):
         """Keep the batch's pickups and summarise their days again."""
         touched = self.pickups.append(
             valid_trips(batch, self.rules)
-            .where(f"{_ZONE} IS NOT NULL")
-            .selectExpr(*_PICKUP_EVENT, f"to_date({PICKUP}) AS day")
+            .where(F.isnotnull(_ZONE))
+            .select(*_PICKUP_EVENT, F.to_date(PICKUP).alias("day"))
         )
         self._summarise({day for (day,) in touched})
 
@@ -68,22 +67,16 @@ class ZoneDemand(_PickupJob):
 
     def _summarise(self, days: set[date]) -> None:
         # The last windows of a day reach into the next one.
-        changed = days | {day - _ONE_DAY for day in days if day > date.min}
-        partitions = [(day,) for day in changed]
+        changed = days | {day - DAY for day in days if day > date.min}
         counts = (
-            self._pickups_on(changed | {day + _ONE_DAY for day in changed})
+            self._pickups_on(changed | {day + DAY for day in changed})
             .groupBy(_ZONE, F.window(PICKUP, "60 minutes", "15 minutes"))
-            .agg(*named(pickups="count(*)"))
-            .selectExpr(
-                _ZONE,
-                "window.start AS window_start",
-                "window.end AS window_end",
-                "pickups",
-                "to_date(window.start) AS day",
-            )
-            .where(one_of(["day"], partitions))
+            .count()
+            .select(_ZONE, "window.start", "window.end", "count", F.to_date("window.start"))
+            .toDF(*self.windows.columns)
+            .where(F.col("day").isin(sorted(changed)))
         )
-        self.windows.replace_partitions(counts, partitions)
+        self.windows.replace_partitions(counts, [(day,) for day in changed])
 
 
 class BusySpells(_PickupJob):
@@ -93,7 +86,7 @@ class BusySpells(_PickupJob):
     joins two spells of a zone that is busy for weeks on end. The pieces are joined on reading.
     """
 
-    gap_seconds = 600
+    gap = timedelta(minutes=10)
 
     @property
     def daily_spells(self) -> Table:
@@ -104,9 +97,11 @@ class BusySpells(_PickupJob):
 
     def result(self) -> DataFrame:
         """One row per whole spell."""
-        spells = sessions.stitch(self.daily_spells.read_or_empty(), [_ZONE], self.gap_seconds)
+        spells = sessions.stitch(self.daily_spells.read_or_empty(), [_ZONE], self.gap)
         return spells.toDF(_ZONE, "first_pickup", "last_pickup", "pickups")
 
     def _summarise(self, days: set[date]) -> None:
-        spells = sessions.daily_fragments(self._pickups_on(days), [_ZONE], PICKUP, self.gap_seconds)
+        # The feed's times are whole seconds, so even the busiest zone has 86,400 of these a day.
+        seconds = self._pickups_on(days).groupBy(_ZONE, PICKUP).count()
+        spells = sessions.daily_fragments(seconds, [_ZONE], PICKUP, self.gap, weight="count")
         self.daily_spells.replace_partitions(spells, [(day,) for day in days])

@@ -13,14 +13,16 @@ from tests import awkward
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
-        "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": "4",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # A zone with daylight saving shows up any step that treats wall-clock times as instants.
         "spark.sql.session.timeZone": "America/Chicago",
-        # The session's heap is small, and the plans of finished queries would fill it.
+        # The inputs are tiny, so the JVM's optimising compiler would cost more than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.memory": "4g",
+        # The plans of finished queries would fill the heap.
         "spark.sql.ui.retainedExecutions": "10",
     }
     session = get_session("meterlake-tests", "local[4]", settings)
