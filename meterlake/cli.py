@@ -20,7 +20,7 @@ from meterlake.session import get_session
 from meterlake.sources import files
 from meterlake.sources.deliveries import SchemaError, open_delivery
 from meterlake.sources.lake import LAYERS, Lake
-from meterlake.sources.tables import Table
+from meterlake.sources.tables import IncompleteTableError, Table
 from meterlake.streaming import live_feed, trip_files, zone_activity
 
 log = logging.getLogger(__name__)
@@ -52,7 +52,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     except quality.QualityGateError as error:
         log.error("%s", error)
         return CHECK_FAILED
-    except (SchemaError, bronze.LoadError, FileNotFoundError) as error:
+    except (SchemaError, bronze.LoadError, IncompleteTableError, FileNotFoundError) as error:
         log.error("%s", error)
         return BAD_INPUT
     return 0

@@ -7,23 +7,26 @@ read once, and the solver's passes stop growing with them.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import Literal
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.sources import workspace
 
+# Values of a factor that are this far apart share an effect. That keeps a model small whatever ids
+# a broken meter sends, and leaves a city's few hundred zones an effect each.
+LEVELS = 1021
+
 
 @dataclass(frozen=True)
 class AdditiveModel:
-    """A model of the column ``target`` from categorical ``factors`` and numeric ``slopes``.
+    """A model of the column ``target`` from integer-coded ``factors`` and numeric ``slopes``.
 
-    A ``binary`` target is modelled as a probability. Effects are shrunk towards zero about as if
+    A ``binomial`` target is modelled as a probability. Effects are shrunk towards zero about as if
     each had ``prior_trips`` more trips that showed none. Null is a value of a factor like any
     other, and a value that was not seen in training has no effect.
     """
@@ -31,12 +34,20 @@ class AdditiveModel:
     target: str
     factors: tuple[str, ...]
     slopes: tuple[str, ...]
-    binary: bool = False
+    family: Literal["gaussian", "binomial"] = "gaussian"
     prior_trips: float = 10.0
 
     def fit(self, training: DataFrame) -> PipelineModel | None:
         """A fitted model, which can be saved; ``None`` if there is nothing to learn from."""
-        cells = workspace.checkpoint(self._with_levels(self._cells(training)))
+        cells = workspace.checkpoint(
+            self._with_levels(training)
+            .groupBy(*self._factor_columns("level"))
+            .agg(
+                F.count("*").alias("weight"),
+                F.avg(F.col(self.target).cast("double")).alias("label"),
+                *(F.avg(name).alias(name) for name in self.slopes),
+            )
+        )
         (trips,) = cells.agg(F.sum("weight")).first()
         return self._pipeline(penalty=self.prior_trips / trips).fit(cells) if trips else None
 
@@ -44,37 +55,27 @@ class AdditiveModel:
         """The rows with an ``estimate`` of the target; no rows without a fitted model."""
         if fitted is None:
             return rows.limit(0).withColumn("estimate", F.lit(None).cast("double"))
-        estimate = vector_to_array(F.col("probability"))[1] if self.binary else F.col("prediction")
-        scored = fitted.transform(self._with_levels(rows))
-        return scored.select(*rows.columns, estimate.alias("estimate"))
-
-    def _cells(self, training: DataFrame) -> DataFrame:
-        by, averaged = list(self.factors), list(self.slopes)
-        (by if self.binary else averaged).append("label")
-        return (
-            training.withColumn("label", F.col(self.target).cast("double"))
-            .groupBy(*by)
-            .agg(F.count("*").alias("weight"), *(F.avg(name).alias(name) for name in averaged))
-        )
+        return fitted.transform(self._with_levels(rows)).select(*rows.columns, "estimate")
 
     def _with_levels(self, rows: DataFrame) -> DataFrame:
-        spelt = (F.coalesce(F.col(name).cast("string"), F.lit("null")) for name in self.factors)
-        return rows.withColumns(dict(zip(self._factor_columns("level"), spelt)))
+        levels = (F.coalesce(F.pmod(name, LEVELS), F.lit(-1)) for name in self.factors)
+        return rows.withColumns(dict(zip(self._factor_columns("level"), levels)))
 
     def _pipeline(self, penalty: float) -> Pipeline:
         levels, codes, vectors = map(self._factor_columns, ("level", "code", "vector"))
-        settings = {"weightCol": "weight", "regParam": penalty, "standardization": False}
-        if self.binary:
-            solver = LogisticRegression(family="binomial", tol=1e-4, **settings)
-        else:
-            solver = LinearRegression(**settings)
         # Unseen values take the indexer's last code, which the encoder leaves without a column.
         return Pipeline(
             stages=[
                 StringIndexer(inputCols=levels, outputCols=codes, handleInvalid="keep"),
                 OneHotEncoder(inputCols=codes, outputCols=vectors),
                 VectorAssembler(inputCols=[*self.slopes, *vectors], outputCol="features"),
-                solver,
+                GeneralizedLinearRegression(
+                    family=self.family,
+                    weightCol="weight",
+                    predictionCol="estimate",
+                    regParam=penalty,
+                    tol=1e-3,
+                ),
             ]
         )
 

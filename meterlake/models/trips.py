@@ -23,8 +23,8 @@ GENEROUS_TIP = AdditiveModel(
     target="is_generous",
     factors=("pickup_hour", "pickup_location_id", "party", "price"),
     slopes=("log_fare",),
-    binary=True,
-    prior_trips=4.0,
+    family="binomial",
+    prior_trips=20.0,
 )
 
 

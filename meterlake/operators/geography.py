@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from meterlake.functions import clock, exact
 from meterlake.functions.columns import all_present, record, rows_of
 from meterlake.operators import order_statistics, tallies
-from meterlake.schema import DROPOFF, PICKUP_MONTH, ROUTE
+from meterlake.schema import AIRPORT, DROPOFF, PICKUP_MONTH, ROUTE
 
 
 def zone_revenue_trend(trips: DataFrame) -> DataFrame:
@@ -113,6 +113,31 @@ def zone_net_flow(trips: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
+def airport_traffic(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Trips ``from`` and ``to`` each airport per hour of day, with their mean fare and duration.
+
+    The hour is the one at the airport: of the pickup for trips from it, else of the dropoff.
+    """
+    by = ("location_id", "direction", "hour_of_day")
+    measures = ("fare_amount", "trip_duration_minutes")
+    ends = [
+        record(location_id=ROUTE[0], direction=F.lit("from"), hour_of_day="pickup_hour"),
+        record(location_id=ROUTE[1], direction=F.lit("to"), hour_of_day=F.hour(DROPOFF)),
+    ]
+    airports = zones.where(F.col("service_zone") == AIRPORT).select("location_id", "zone_name")
+    return (
+        tallies.tally(trips.select(*measures, rows_of(ends)), by, measures)
+        .join(airports, "location_id")
+        .select(
+            *by,
+            "zone_name",
+            "trips",
+            exact.mean("fare_amount").alias("avg_fare"),
+            exact.mean("trip_duration_minutes").alias("avg_duration"),
+        )
+    )
+
+
 def route_travel_times(trips: DataFrame) -> DataFrame:
     """The exact median and 90th percentile of duration, and the overall speed, of every route."""
     points = {"median_minutes": 50, "p90_minutes": 90}

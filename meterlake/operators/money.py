@@ -2,14 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterlake.functions import exact
+from meterlake.functions import exact, frames
 from meterlake.functions.columns import all_present
-from meterlake.operators import joins, order_statistics
+from meterlake.operators import cleaning, joins, order_statistics
 from meterlake.operators.aggregates import with_distance_band
-from meterlake.schema import CARD_PAYMENT, CHARGES, DROPOFF, PICKUP, PICKUP_MONTH, ROUTE
+from meterlake.operators.cleaning import Rules
+from meterlake.schema import (
+    CARD_PAYMENT,
+    CHARGES,
+    DROPOFF,
+    PICKUP,
+    PICKUP_MONTH,
+    ROUTE,
+    SOURCE_MONTH,
+    TRIP_KEY,
+)
 from meterlake.sources import workspace
 
 
@@ -38,14 +50,55 @@ def refunds(raw: DataFrame) -> DataFrame:
     )
 
 
+def net_revenue(trips: DataFrame, raw: DataFrame) -> DataFrame:
+    """Daily revenue with and without the cleaned trips that a raw refund row reverses.
+
+    Cleaning drops a refund for its negative fare but keeps the charge, so gross revenue overstates
+    what was earned. A refund that was issued twice reverses its trip once.
+    """
+    charge = [PICKUP, "vendor_id", DROPOFF, "fare_amount"]
+    fare, is_refunded, paid = F.col("fare_amount"), F.col("is_refunded"), F.col("total_amount")
+    refund_rows = cleaning.typed(raw).where(fare < 0).withColumn("fare_amount", -fare)
+    refunded = refund_rows.select(*charge).distinct().withColumn("is_refunded", F.lit(True))
+    amounts = {
+        "gross_revenue": paid,
+        "refunded_revenue": F.when(is_refunded, paid),
+        "net_revenue": F.when(is_refunded.isNull(), paid),
+    }
+    return (
+        trips.join(refunded, charge, "left")
+        .withColumns(amounts)
+        .groupBy("pickup_date")
+        .agg(
+            F.count("*").alias("trips"),
+            F.count(is_refunded).alias("refunded_trips"),
+            *(exact.tally(name).alias(name) for name in amounts),
+        )
+        .withColumns({name: F.zeroifnull(exact.total(name)) for name in amounts})
+    )
+
+
+def recovered_fares(raw: DataFrame, rules: Rules) -> DataFrame:
+    """Trips that cleaning drops for nothing but a missing fare, with the fare their total implies.
+
+    The fare is what the other charges leave of the total. A trip that also has a valid row is not
+    lost, and so is not listed.
+    """
+    unpriced = cleaning.typed(raw).where(F.isnull("fare_amount"))
+    other_charges = [charge for charge in CHARGES if charge != "fare_amount"]
+    repaired = _with_gap(unpriced, other_charges).withColumn("fare_amount", F.col("gap"))
+    candidates = cleaning.deduplicate(repaired.where(rules.is_valid()))
+    surviving = cleaning.surviving_keys(raw, rules).select(*TRIP_KEY)
+    return frames.join_on_key(candidates, surviving, TRIP_KEY, "anti").select(
+        "vendor_id", PICKUP, *SOURCE_MONTH, "total_amount", F.col("gap").alias("recovered_fare")
+    )
+
+
 def total_reconciliation(cleaned: DataFrame) -> DataFrame:
     """Per vendor and pickup month, how trip totals differ from the sum of their charges."""
-    negated = {charge: -F.zeroifnull(exact.finite(charge)) for charge in CHARGES}
-    unexplained = exact.row_sum(["total_amount", *negated])
     gap = F.col("gap")
     return (
-        cleaned.withColumns(negated)
-        .withColumn("gap", F.when(exact.is_finite("total_amount"), unexplained))
+        _with_gap(cleaned, CHARGES)
         .groupBy("vendor_id", *PICKUP_MONTH)
         .agg(
             F.count("*").alias("trips"),
@@ -96,3 +149,10 @@ def tip_rates(trips: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("trips"), F.count_if(tip == 0).alias("untipped_trips"))
         .withColumn("share_of_band", F.col("trips") / band_trips)
     )
+
+
+def _with_gap(trips: DataFrame, charges: Sequence[str]) -> DataFrame:
+    """Add ``gap``, what the charges leave of the total. A missing charge counts as nothing."""
+    negated = {f"_less_{charge}": -F.zeroifnull(exact.finite(charge)) for charge in charges}
+    gap = F.when(exact.is_finite("total_amount"), exact.row_sum(["total_amount", *negated]))
+    return trips.withColumns(negated).withColumn("gap", gap).drop(*negated)

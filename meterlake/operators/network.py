@@ -6,7 +6,11 @@ until nothing changes, with a reliable checkpoint between passes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import math
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions import clock, frames
@@ -16,46 +20,74 @@ from meterlake.schema import DROPOFF, PICKUP, ROUTE
 from meterlake.sources.workspace import checkpoint
 
 _ENDS = ("origin", "destination")
-_STEPS_PER_PASS = 6
 
 
-def flow_rank(trips: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
+def flow_rank(
+    trips: DataFrame, damping: float = 0.85, tolerance: float = 1e-9, block_zones: int = 1000
+) -> DataFrame:
     """Weighted PageRank: the share of time that a cab following passengers spends in each zone.
 
-    Cabs that follow no passenger restart in all zones alike. Any constant restart rate leads to a
-    multiple of the true scores, so no step needs a sum over all zones: the rate is only tuned
-    between passes, to converge faster, and the scores are scaled at the end. Their errors add up
-    to less than ``tolerance``.
+    Cabs that follow no passenger restart in all zones alike. With one restart per zone and step,
+    the cabs per zone settle at a multiple of the scores. That linear system is solved by block
+    Jacobi iteration: zones are hashed into blocks of about ``block_zones``, and each pass settles
+    every block exactly, given the inflow from the others. A single block needs a single pass.
+
+    The scores' errors add up to less than ``tolerance``.
     """
     edges = checkpoint(_route_counts(trips))
-    zones = checkpoint(_zone_traffic(edges))
-    departures = F.sum("trips").over(Window.partitionBy("origin"))
-    followed = edges.select("origin", "destination", damping * F.col("trips") / departures)
-    # A link of no weight to itself keeps a zone in the result when no trip leads there.
-    loops = zones.select("location_id", "location_id", F.lit(0.0))
-    links = checkpoint(followed.union(loops).toDF("location_id", "destination", "chance"))
-
-    score = F.col("score")
-    restarting = F.when(F.col("departures") > 0, 1 - damping).otherwise(1.0) * score
-    shrink = damping**_STEPS_PER_PASS
-    scores = zones.withColumn("score", F.lit(1.0))
-    (restart,) = scores.agg(F.avg(restarting)).first()
-    while restart is not None:
-        before = scores.select(*zones.columns, score.alias("before"))
-        for _ in range(_STEPS_PER_PASS):
-            scores = (
-                links.join(scores, "location_id")
-                .groupBy(F.col("destination").alias("location_id"))
-                .agg((F.sum(score * F.col("chance")) + restart).alias("score"))
-            )
-        scores = checkpoint(scores.join(before, "location_id"))
-        moved, total, restart = scores.agg(
-            F.sum(F.abs(score - F.col("before"))), F.sum(score), F.avg(restarting)
-        ).first()
-        if 2 * moved / total * shrink / (1 - shrink) < tolerance:
-            scores = scores.withColumn("score", score / total)
-            break
-    return scores.select("location_id", "score", "departures", "arrivals")
+    fleet = _zone_traffic(edges).withColumn("cabs", F.lit(1.0))
+    blocks = math.ceil(fleet.count() / block_zones)
+
+    cabs = F.col("cabs")
+    restart_rate = F.avg(F.when(F.col("departures") > 0, 1 - damping).otherwise(1.0) * cabs)
+    total, rate, is_settled = 1.0, 1.0, blocks == 0
+    while not is_settled:
+        # Scaling to one restart per zone removes the part of the error that would fade slowest.
+        fleet = checkpoint(_settle(fleet.withColumn("cabs", cabs / rate), edges, damping, blocks))
+        total, rate, moved = fleet.agg(F.sum(cabs), restart_rate, F.sum("moved")).first()
+        is_settled = blocks == 1 or 2 * moved / total * damping / (1 - damping) < tolerance
+    return fleet.select("location_id", (cabs / total).alias("score"), "departures", "arrivals")
+
+
+def _settle(fleet: DataFrame, edges: DataFrame, damping: float, blocks: int) -> DataFrame:
+    """The cabs per zone after one pass, and by how much their number has ``moved``."""
+
+    def block_of(zone: str) -> Column:
+        return F.pmod(F.xxhash64(zone), blocks)
+
+    def solve(terms: pd.DataFrame) -> pd.DataFrame:
+        zones, to = np.unique(terms.destination, return_inverse=True)
+        system = np.eye(len(zones))
+        np.subtract.at(system, (to, zones.searchsorted(terms.origin)), terms.chance.to_numpy())
+        supply = 1 + np.bincount(to, weights=terms.inflow)
+        return pd.DataFrame({"location_id": zones, "cabs": np.linalg.solve(system, supply)})
+
+    links = edges.join(fleet.withColumnRenamed("location_id", "origin"), "origin").withColumn(
+        "chance", damping * F.col("trips") / F.col("departures")
+    )
+    is_inside = block_of("origin") == block_of("destination")
+    inside = links.where(is_inside).select(*_ENDS, "chance")
+    from_outside = (
+        links.where(~is_inside)
+        .groupBy("destination")
+        .agg(F.sum(F.col("cabs") * F.col("chance")).alias("inflow"))
+    )
+    every_zone = fleet.select(F.col("location_id").alias("destination"))
+    settled = (
+        frames.stacked([inside, from_outside, every_zone])
+        .withColumn("origin", F.coalesce(*_ENDS))
+        .fillna(0.0, ["chance", "inflow"])
+        .groupBy(block_of("destination"))
+        .applyInPandas(solve, "location_id bigint, cabs double")
+    )
+    return (
+        frames.stacked([fleet.withColumnRenamed("cabs", "before"), settled])
+        .groupBy("location_id")
+        .agg(
+            *(F.max(name).alias(name) for name in ("departures", "arrivals", "cabs")),
+            F.abs(F.max("cabs") - F.max("before")).alias("moved"),
+        )
+    )
 
 
 def fastest_paths(trips: DataFrame, min_trips: int = 3) -> DataFrame:

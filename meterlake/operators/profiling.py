@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from meterlake.functions import exact
 from meterlake.functions.columns import record, rows_of
 from meterlake.operators import cleaning, tallies
-from meterlake.schema import PICKUP, SOURCE_MONTH
+from meterlake.schema import PICKUP, RAW_TRIP, SOURCE_MONTH
 
 MAIN_MEASURES = ("fare_amount", "trip_distance", "passenger_count", "total_amount", "tip_amount")
 CRITICAL_COLUMNS = ("fare_amount", PICKUP, "trip_distance", "passenger_count")
+NUMERIC_COLUMNS = tuple(name for name, kind in RAW_TRIP.items() if kind in ("bigint", "double"))
 
 
 def describe(rows: DataFrame, columns: Sequence[str] = MAIN_MEASURES) -> DataFrame:
@@ -45,6 +46,25 @@ def null_counts(rows: DataFrame, columns: Sequence[str] = CRITICAL_COLUMNS) -> D
     return rows.agg(*(F.count_if(F.isnull(name)).alias(name) for name in columns))
 
 
+def column_profile(raw: DataFrame, columns: Sequence[str] = NUMERIC_COLUMNS) -> DataFrame:
+    """Per monthly file and numeric column: its nulls, zeros, negative values and extremes."""
+
+    def profile(name: str) -> Column:
+        value = F.col(name)
+        return record(
+            column_name=F.lit(name),
+            row_count=F.count("*"),
+            null_values=F.count("*") - F.count(value),
+            zero_values=F.count_if(value == 0),
+            negative_values=F.count_if(value < 0),
+            min_value=F.min(value).cast("double"),
+            max_value=F.max(value).cast("double"),
+        )
+
+    profiles = (profile(name).alias(name) for name in columns)
+    return raw.groupBy(*SOURCE_MONTH).agg(*profiles).select(*SOURCE_MONTH, rows_of(columns))
+
+
 def distribution(rows: DataFrame, column: str, count_column: str = "row_count") -> DataFrame:
     """The number of rows for each value of a column, null included."""
     return rows.groupBy(column).agg(F.count("*").alias(count_column))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Collection
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -48,11 +49,7 @@ def reapply(lake: Lake, rules: Rules, months: Collection[Month] | None = None) -
 
 def refresh_daily_revenue(lake: Lake, days: Collection[date]) -> None:
     """Bring the stored daily revenue of some days in line with the cleaned layer."""
-
-    def cleaned_on(chosen: Collection[date] | None) -> DataFrame:
-        table = lake.cleaned_trips
-        return table.read() if chosen is None else pickup_days.read(table, chosen)
-
+    cleaned_on = partial(pickup_days.read, lake.cleaned_trips)
     gold.refresh_days(lake.aggregate("daily_revenue"), days, cleaned_on)
 
 

@@ -31,6 +31,12 @@ def zone_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     return geography.zone_net_flow(trips, table(spark, data_dir, "zones"))
 
 
+def airport_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips from and to each airport through the day, for sizing its cab queue."""
+    trips = regular_trips(spark, data_dir, through="fare_amount")
+    return geography.airport_traffic(trips, table(spark, data_dir, "zones"))
+
+
 def route_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical and slow travel times, and speed, of every route."""
     return geography.route_travel_times(regular_trips(spark, data_dir, through="fare_amount"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterlake.operators import aggregates, audits, cleaning, drift, money
+from meterlake.operators import aggregates, audits, cleaning, drift, money, timeliness
 from meterlake.plans import gold
 from meterlake.queries.inputs import (
     RULES,
@@ -12,7 +12,9 @@ from meterlake.queries.inputs import (
     lake_with_cleaned_layer,
     raw_trips,
     regular_trips,
+    table,
 )
+from meterlake.sources import feed
 
 
 def trip_conservation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,6 +47,21 @@ def vendor_reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.reporting_gaps(cleaned_trips(spark, data_dir))
 
 
+def daily_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's trips against the same weekday of the weeks before; a lost day shows as low."""
+    return timeliness.volume_alerts(cleaning.surviving_keys(raw_trips(spark, data_dir), RULES))
+
+
+def late_filing_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each pickup month came in its own file, and how much earlier or later."""
+    return timeliness.late_filings(regular_trips(spark, data_dir))
+
+
+def feed_delay_by_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long after the dropoff each vendor's live messages arrive."""
+    return timeliness.feed_delays(feed.parse(table(spark, data_dir, "trip_feed")))
+
+
 def monthly_mix_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the mix of payments, distances, hours and zones shifts between monthly files."""
     return drift.mix_drift(regular_trips(spark, data_dir))
@@ -55,6 +72,17 @@ def refund_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     return money.refunds(raw_trips(spark, data_dir))
 
 
+def daily_net_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily revenue before and after the trips that were refunded."""
+    trips = regular_trips(spark, data_dir, through="total_amount")
+    return money.net_revenue(trips, raw_trips(spark, data_dir))
+
+
+def missing_fare_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips lost to cleaning for want of a fare, with the fare that their total implies."""
+    return money.recovered_fares(raw_trips(spark, data_dir), RULES)
+
+
 def total_amount_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per vendor and month, the trips whose total differs from the sum of their charges."""
     return money.total_reconciliation(cleaned_trips(spark, data_dir, through="airport_fee"))

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterlake.operators import cleaning, profiling, sketches
+from meterlake.operators import aggregates, cleaning, profiling, sketches
 from meterlake.operators.checks import Thresholds
-from meterlake.plans import bronze, corrections, parallel, silver
+from meterlake.operators.corrections import restatement
+from meterlake.plans import bronze, corrections, parallel, refresh, silver
 from meterlake.queries.inputs import (
     RULES,
     cleaned_trips,
@@ -17,7 +18,8 @@ from meterlake.queries.inputs import (
     table,
 )
 from meterlake.schema import DERIVED, SOURCE_MONTH, TYPED_TRIP
-from meterlake.sources import archive
+from meterlake.sources import archive, workspace
+from meterlake.sources.deliveries import MonthlyRows
 
 
 def silver_clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,6 +37,25 @@ def silver_clean_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.monthly_account(lake, months, RULES)
 
 
+def silver_removal_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row on what cleaning all months together removes, per rule and as duplicates."""
+    raw = raw_trips(spark, data_dir)
+    return cleaning.removal_account(raw, cleaning.surviving_keys(raw, RULES), RULES)
+
+
+def silver_refresh_reissued(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load republished files, clean only the pickup months they affect, and restate each day."""
+    lake = lake_with_raw_layer(spark, data_dir)
+
+    def daily_revenue() -> DataFrame:
+        refresh.cleaned_layer(lake, RULES)
+        return aggregates.daily_revenue(cleaning.without_outliers(lake.cleaned_trips.read()))
+
+    before = workspace.checkpoint(daily_revenue())
+    bronze.ingest(lake, MonthlyRows(table(spark, data_dir, "reissued_trips")))
+    return restatement(before, daily_revenue())
+
+
 def rejected_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the rows that cleaning refuses, and read them back with their reasons."""
     lake = empty_lake(spark)

@@ -42,6 +42,11 @@ def raw_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.null_counts(raw_trips(spark, data_dir))
 
 
+def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nulls, zeros, negative values and extremes of every numeric column in each monthly file."""
+    return profiling.column_profile(raw_trips(spark, data_dir))
+
+
 def raw_payment_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw rows per payment code, including codes that have no label."""
     return profiling.distribution(raw_trips(spark, data_dir), "payment_type")
@@ -69,6 +74,11 @@ def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select(*RAW_DELIVERY, "source_file")
 
 
+def bronze_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all monthly files, and set each month's stored rows against the load history."""
+    return bronze.ledger(lake_with_raw_layer(spark, data_dir))
+
+
 def bronze_reload_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load republished files over their first versions and show every month before and after."""
     lake = lake_with_raw_layer(spark, data_dir)

@@ -92,6 +92,9 @@ DAY_NAMES = {
 }
 WEEKEND = (1, 7)
 
+# The service_zone that marks a zone as an airport.
+AIRPORT = "Airport"
+
 # A monthly file is named <prefix>YYYY-MM<suffix>.
 FILE_PREFIX = "yellow_tripdata_"
 FILE_SUFFIX = ".parquet"

@@ -1,11 +1,11 @@
-"""Reading a few pickup dates of a large table. Incremental jobs work in whole days."""
+"""A few pickup dates of a large table. Incremental jobs work in whole days."""
 
 from __future__ import annotations
 
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from meterlake.schema import Month
@@ -27,6 +27,13 @@ def among(days: Collection[date]) -> Column:
     return F.col("pickup_date").isin(sorted(days))
 
 
-def read(table: Table, days: Collection[date]) -> DataFrame:
-    """Those days' rows of a table that is partitioned by pickup month."""
-    return table.read_partitions(months(days)).where(among(days))
+def read(table: Table, days: Collection[date] | None) -> DataFrame:
+    """Those days' rows of a table that is partitioned by pickup month; all rows for ``None``."""
+    return table.read() if days is None else table.read_partitions(months(days)).where(among(days))
+
+
+def append(table: Table, rows: DataFrame) -> set[date]:
+    """Add rows that come roughly in time order, and return their dates without a second pass."""
+    seen = Observation()
+    table.append(rows.observe(seen, F.collect_set("pickup_date").alias("days")), rebalance=False)
+    return set(seen.get["days"])

@@ -103,11 +103,13 @@ class Table:
         writer = self._writer(self._rebalanced(rows) if rebalance else rows)
         writer.save(self.path, mode="overwrite", partitionOverwriteMode="static")
 
-    def append(self, rows: DataFrame) -> set[Partition]:
+    def append(self, rows: DataFrame, rebalance: bool = True) -> set[Partition]:
         """Add rows, and return the partitions that they went to."""
+        if rebalance:
+            rows = self._rebalanced(rows)
         # Under the default id, the commit would also publish what a killed job left unfinished.
         attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
-        return self._write_observed(self._rebalanced(rows), mode="append", **attempt)
+        return self._write_observed(rows, mode="append", **attempt)
 
     def replace_partitions(
         self, rows: DataFrame, partitions: Collection[Partition], rebalance: bool = True

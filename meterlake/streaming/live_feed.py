@@ -93,10 +93,10 @@ class CleanedTrips(BatchwiseJob):
         first = frames.first_per_key(valid, TRIP_KEY, ["received_at", "message_id"])
         arrived = cleaning.with_derived(first, self.rules).select(*self.trips.columns)
         if not self.trips.exists():
-            self.trips.append(arrived)
+            self.trips.append(arrived, rebalance=False)
             return
         with workspace.cached(arrived):
-            self.trips.append(self._not_stored(arrived))
+            self.trips.append(self._not_stored(arrived), rebalance=False)
 
     def result(self) -> DataFrame:
         """The cleaned trips."""

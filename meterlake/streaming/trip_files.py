@@ -6,18 +6,21 @@ from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from meterlake import schema
 from meterlake.operators import cleaning, corrections
 from meterlake.plans import bronze, gold
-from meterlake.schema import PICKUP, PICKUP_MONTH, SOURCE_MONTH, TYPED_TRIP
-from meterlake.sources.lake import USABLE_CORRECTION
+from meterlake.schema import PICKUP_MONTH, SOURCE_MONTH
+from meterlake.sources import pickup_days
+from meterlake.sources.lake import CLEANED_TRIP, USABLE_CORRECTION
 from meterlake.sources.tables import Table
 from meterlake.streaming.base import BatchwiseJob, StreamJob
 
-_REVENUE_INPUTS = {name: TYPED_TRIP[name] for name in cleaning.columns_through("total_amount")}
+_REVENUE_INPUTS = {
+    name: CLEANED_TRIP[name]
+    for name in (*cleaning.columns_through("total_amount"), "pickup_date", *PICKUP_MONTH)
+}
 
 
 class RawIngest(StreamJob):
@@ -47,7 +50,7 @@ class DailyRevenue(BatchwiseJob):
     """Keep the daily revenue table equal to what the batch job would build from the same rows.
 
     A later row can displace an earlier one with the same key, so sums cannot simply be added to.
-    Valid rows are kept by pickup date instead, and each day that a batch touches is computed anew.
+    The valid rows are kept instead, and each day that a batch touches is computed anew.
     A batch that is kept twice does no harm, since only one row per key counts.
     """
 
@@ -56,7 +59,7 @@ class DailyRevenue(BatchwiseJob):
     @property
     def valid_trips(self) -> Table:
         """The valid rows so far, up to the last column that daily revenue depends on."""
-        return self.table("valid_trips", _REVENUE_INPUTS | {"day": "date"}, "day")
+        return self.table("valid_trips", _REVENUE_INPUTS, *PICKUP_MONTH)
 
     @property
     def daily_revenue(self) -> Table:
@@ -65,17 +68,16 @@ class DailyRevenue(BatchwiseJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Keep the batch's valid rows and refresh their days."""
-        valid = cleaning.valid(batch, self.rules).withColumn("day", F.to_date(PICKUP))
-        touched = self.valid_trips.append(valid.select(*self.valid_trips.columns))
-        gold.refresh_days(self.daily_revenue, {day for (day,) in touched}, self._cleaned_on)
+        valid = cleaning.valid(batch, self.rules).withColumns(cleaning.pickup_calendar())
+        days = pickup_days.append(self.valid_trips, valid.select(*_REVENUE_INPUTS))
+        gold.refresh_days(self.daily_revenue, days, self._cleaned_on)
 
     def result(self) -> DataFrame:
         """The daily revenue table."""
         return self.daily_revenue.read_or_empty()
 
     def _cleaned_on(self, days: Collection[date] | None) -> DataFrame:
-        table = self.valid_trips
-        valid = table.read() if days is None else table.read_partitions((day,) for day in days)
+        valid = pickup_days.read(self.valid_trips, days)
         return cleaning.with_derived(cleaning.deduplicate(valid), self.rules)
 
 

@@ -36,12 +36,12 @@ class _PickupJob(BatchwiseJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Keep the batch's pickups and summarise their days again."""
-        touched = self.pickups.append(
+        arrived = (
             valid_trips(batch, self.rules)
             .where(F.isnotnull(_ZONE))
             .select(*_PICKUP_EVENT, F.to_date(PICKUP).alias("day"))
         )
-        self._summarise({day for (day,) in touched})
+        self._summarise({day for (day,) in self.pickups.append(arrived, rebalance=False)})
 
     @abstractmethod
     def _summarise(self, days: set[date]) -> None:

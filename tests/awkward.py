@@ -23,6 +23,8 @@ _ARROW_TYPES = {
     "double": pa.float64(),
     "string": pa.string(),
     "timestamp_ntz": pa.timestamp("us"),
+    "timestamp": pa.timestamp("us", "UTC"),
+    "date": pa.date32(),
     "header": _HEADER,
 }
 SCHEMAS = {
@@ -31,7 +33,8 @@ SCHEMAS = {
     "trip_corrections": schema.RAW_CORRECTION,
     "archive_trips": {name.lower(): "string" for name in REQUIRED_COLUMNS} | schema.FILED_UNDER,
     "trip_feed": schema.FEED,
-    "zones": {"location_id": "bigint", "district": "string", "zone_name": "string"},
+    "zones": {"location_id": "bigint"}
+    | dict.fromkeys(["district", "zone_name", "service_zone"], "string"),
     "source_files": {"source_file": "string", **schema.FILED_UNDER, "header_fields": "header"},
 }
 
@@ -73,14 +76,15 @@ def tables(seed=7):
         "archive_trips": [_as_text(rng, row) for row in _filed(rng, _trips(rng, 700))],
         "trip_feed": _feed(rng, _trips(rng, 900)),
         "zones": [
-            {"location_id": zone, "district": district, "zone_name": name}
-            for zone, district, name in zip(
+            dict(zip(SCHEMAS["zones"], zone))
+            for zone in zip(
                 range(1, 8),
                 ["Port", "port", "Côte", "Port", None, "Côte ", "Hills"],
                 ["Quay", "Quay", None, "Dock", "Moor", "Bay", "Peak"],
+                ["Airport", "Core", "Airport", "airport", None, "Outer", "Core"],
             )
         ],
-        "source_files": [_header(rng, year, month) for year in (2019, 2020) for month in range(1, 13)],
+        "source_files": [_header(rng, 2019 + place // 12, 1 + place % 12) for place in range(24)],
     }
 
 
@@ -93,9 +97,14 @@ def write(folder, rows_by_table):
 
 def write_file(path, columns, rows):
     """Write rows, given as dicts, to a Parquet file."""
-    fields = pa.schema({name: _ARROW_TYPES[kind] for name, kind in columns.items()})
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(rows, fields), path)
+    pq.write_table(as_arrow(columns, rows), path)
+
+
+def as_arrow(columns, rows):
+    """Rows, given as dicts, as an Arrow table."""
+    fields = pa.schema({name: _ARROW_TYPES[kind] for name, kind in columns.items()})
+    return pa.Table.from_pylist(list(rows), fields)
 
 
 def _trip(rng):
@@ -229,8 +238,9 @@ def _header(rng, year, month):
     fields = []
     for name in [*REQUIRED_COLUMNS, *rng.choice([[], ["airport_fee"], ["extra", "Airport_fee"]])]:
         if rng.random() < 0.04:
-            name = rng.choice([None, name.upper(), f"{name} ", f"﻿{name}"])
-        fields.append({"field_name": name, "field_type": rng.choice(["double"] * 8 + ["int", None])})
+            name = rng.choice([None, name.upper(), f"{name} ", f"\ufeff{name}"])
+        kind = rng.choice(["double"] * 8 + ["int", None])
+        fields.append({"field_name": name, "field_type": kind})
     return {
         "source_file": schema.Month(year, month).file_name,
         "source_year": year,

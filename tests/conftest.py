@@ -22,10 +22,12 @@ def spark(tmp_path_factory):
         # The inputs are tiny, so the JVM's optimising compiler would cost more than it saves.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.driver.memory": "4g",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.artifact.isolation.enabled": "false",
         # The plans of finished queries would fill the heap.
         "spark.sql.ui.retainedExecutions": "10",
     }
-    session = get_session("meterlake-tests", "local[4]", settings)
+    session = get_session("meterlake-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

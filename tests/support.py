@@ -1,15 +1,20 @@
 """Helpers for building small inputs and comparing results."""
 
+import json
 import math
+from contextlib import redirect_stdout
 from datetime import datetime, timedelta
 from functools import cache
+from io import StringIO
+from pathlib import Path
 
 import duckdb
 
 from meterlake.operators import cleaning
 from meterlake.queries import definitions
 from meterlake.queries.inputs import RULES
-from meterlake.schema import DROPOFF, PICKUP, RAW_DELIVERY, ddl
+from meterlake.schema import DROPOFF, PICKUP, RAW_DELIVERY, TRIP_COLUMNS, ddl
+from meterlake.sources.deliveries import MonthlyRows
 from tests import awkward
 
 
@@ -37,10 +42,21 @@ def trip(pickup="2024-01-15 09:00", minutes=15, **values):
     return dict.fromkeys(RAW_DELIVERY, 0.0) | usual | values
 
 
+def message(number, row):
+    """A live message that carries a raw row, and arrives at its dropoff."""
+    fields = {column.published: row[column.raw] for column in TRIP_COLUMNS}
+    payload = json.dumps(fields, default=datetime.isoformat)
+    return {"message_id": number, "received_at": row[DROPOFF], "payload": payload}
+
+
 def frame(spark, rows, columns=RAW_DELIVERY):
     """Rows, given as dicts, as a DataFrame."""
-    values = [[row.get(name) for name in columns] for row in rows]
-    return spark.createDataFrame(values, ddl(columns))
+    return spark.createDataFrame(awkward.as_arrow(columns, rows), ddl(columns))
+
+
+def delivery(spark, rows):
+    """Raw rows on offer for loading."""
+    return MonthlyRows(frame(spark, rows))
 
 
 def cleaned(spark, rows):
@@ -53,6 +69,20 @@ def values(rows, *columns):
     return sorted(map(tuple, (rows.select(*columns) if columns else rows).collect()), key=_order)
 
 
+def data_files(table):
+    """The Parquet files of a stored table. Every write gives its files new names."""
+    root = Path(table.path)
+    found = (path.relative_to(root) for path in root.rglob("*.parquet"))
+    return {path for path in found if not str(path).startswith("_")}
+
+
+def plan_of(rows):
+    """The physical plan of a DataFrame, as ``explain`` prints it in full."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 @cache
 def database(data_dir):
     """An in-process DuckDB connection that holds the input tables of a folder."""

@@ -1,14 +1,36 @@
 """Every query that SQL can state returns the rows of its definition."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from meterlake.queries import definitions
 from meterlake.queries.catalog import QUERIES
-from tests.support import assert_matches_definition
+from tests.support import assert_same_rows, database
+
+
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The selected queries' columns and rows. On small inputs one query cannot fill the cores."""
+
+    def run(name, data_dir):
+        result = QUERIES[name](spark, data_dir)
+        return result.columns, result.collect()
+
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [(item.callspec.params["name"], item.callspec.params["folder"]) for item in selected]
+    pool = ThreadPoolExecutor(5)
+    yield {
+        (name, folder): pool.submit(run, name, request.getfixturevalue(folder))
+        for name, folder in cases
+    }
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if definitions.exists(name)])
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir", "empty_dir"])
-def test_query_matches_its_definition(spark, request, folder, name):
-    data_dir = request.getfixturevalue(folder)
-    assert_matches_definition(QUERIES[name](spark, data_dir), data_dir, name)
+@pytest.mark.parametrize("name", [name for name in QUERIES if definitions.exists(name)])
+def test_query_matches_its_definition(results, request, name, folder):
+    columns, rows = results[name, folder].result()
+    defined = database(request.getfixturevalue(folder)).execute(definitions.statement(name))
+    assert columns == [column[0] for column in defined.description]
+    assert_same_rows(rows, defined.fetchall())
