@@ -50,7 +50,7 @@ def late_filings(trips: DataFrame) -> DataFrame:
     """
     month = Window.partitionBy(*PICKUP_MONTH)
     arrived, in_all = F.sum("trips").over(month.orderBy("months_late")), F.sum("trips").over(month)
-    by = [*PICKUP_MONTH, cleaning.months_astray().alias("months_late")]
+    by = [*PICKUP_MONTH, (-cleaning.months_astray()).alias("months_late")]
     return tallies.tally(trips, by, ["total_amount"]).select(
         *PICKUP_MONTH,
         "months_late",
