@@ -1,74 +1,133 @@
-"""Daily pickups per zone for the weeks ahead."""
+"""Daily pickups per zone for the weeks ahead.
+
+A zone's forecast is its level on that weekday, carried forward along its linear growth. Both are
+fitted by weighted least squares, which needs only sums. Both are also drawn towards the whole
+city's, so that chance does not pass for a rhythm or a trend in a quiet zone. Older days weigh less,
+and holidays and outages not at all.
+"""
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.sources import workspace
 
 _ZONE = "pickup_location_id"
 
+# A zone's weekdays are taken to be like the city's, as firmly as this many trips would show it.
+_PRIOR_TRIPS = 20
+
+# How far daily growth is expected to lie from none for the city, and from the city's for a zone.
+_CITY_GROWTH_SPREAD = 0.001
+_ZONE_GROWTH_SPREAD = 0.0003
+
+# A day is no ordinary one if the city's trips are off their usual number by more than this share.
+_UNUSUAL = 0.2
+
 
 def forecast_demand(
-    trips: DataFrame, start: date, days: int, half_life_days: int = 56, prior_trips: int = 200
+    trips: DataFrame, start: date, days: int, half_life_days: int = 120
 ) -> DataFrame:
     """Forecast each zone's pickups on ``days`` dates from ``start``, from earlier trips alone.
 
-    The forecast is the city's level on that weekday, times the zone's share of the city, times the
-    zone's own liking for that weekday. The last factor is shrunk towards one by ``prior_trips``, so
-    that chance does not pass for a rhythm in a quiet zone. Older days weigh less.
-
     For comparison each row also has the actual pickups, and those of the same weekday in the last
     week before ``start``.
     """
+    day = F.col("day")
     daily = workspace.checkpoint(
         trips.where(F.isnotnull(_ZONE))
-        .groupBy(_ZONE, "pickup_date", "pickup_dow")
+        .groupBy(_ZONE, "pickup_dow", F.datediff("pickup_date", F.lit(start)).alias("day"))
         .agg(F.count("*").alias("trips"))
     )
-    age = F.datediff(F.lit(start), "pickup_date")
-    history = (
-        daily.where(age > 0)
-        .withColumn("weight", F.pow(0.5, age / half_life_days))
-        .withColumn("weighted_trips", F.col("trips") * F.col("weight"))
-    )
-    zone_weekdays = history.groupBy(_ZONE, "pickup_dow").agg(
-        F.sum("weighted_trips").alias("seen"),
-        F.sum(F.when(age <= 7, F.col("trips"))).alias("naive_trips"),
+    history = daily.where(day < 0)
+    city_days = workspace.checkpoint(_city_days(history, half_life_days))
+    zone_days = history.join(city_days.drop("trips"), ["day", "pickup_dow"])
+    zone_weekdays = zone_days.groupBy(_ZONE, "pickup_dow").agg(
+        _weighted_trips().alias("on_weekday"),
+        F.sum(F.when(day >= -7, F.col("trips"))).alias("last_week"),
     )
-    actual = daily.select(_ZONE, "pickup_date", "trips").toDF(_ZONE, "forecast_date", "actual")
 
-    horizon = F.sequence(F.lit(start), F.lit(start + timedelta(days=days - 1)))
-    expected = F.col("zone_total") * F.col("weekday_share")
-    liking = (F.zeroifnull("seen") + prior_trips) / (expected + prior_trips)
+    expected = F.col("in_all") * F.col("weekday_share")
+    liking = (F.zeroifnull("on_weekday") + _PRIOR_TRIPS) / (expected + _PRIOR_TRIPS)
+    level = F.try_divide(expected, "dates") * liking
+    growth = _growth(F.col("rise"), F.col("evidence"), F.col("city_growth"), _ZONE_GROWTH_SPREAD)
+    forecast = F.greatest(level * (1 + growth * (day - F.col("mean_day"))), F.lit(0.0))
     return (
-        history.groupBy(_ZONE)
-        .agg(F.sum("weighted_trips").alias("zone_total"))
-        .withColumn("forecast_date", F.explode(horizon))
+        zone_days.groupBy(_ZONE)
+        .agg(*_trend_sums())
+        .withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
+        .withColumn("forecast_date", F.date_add(F.lit(start), day))
         .withColumn("pickup_dow", F.dayofweek("forecast_date"))
-        .join(F.broadcast(_seven_weekdays(history)), "pickup_dow", "left")
+        .join(F.broadcast(_seven_weekdays(city_days)), "pickup_dow", "left")
         .join(zone_weekdays, [_ZONE, "pickup_dow"], "left")
-        .join(actual, [_ZONE, "forecast_date"], "left")
+        .join(daily, [_ZONE, "pickup_dow", "day"], "left")
         .select(
             _ZONE,
             "forecast_date",
-            F.zeroifnull("actual").alias("actual_trips"),
-            F.zeroifnull("naive_trips").alias("naive_trips"),
-            F.zeroifnull(F.try_divide(expected, "dates") * liking).alias("forecast_trips"),
+            F.zeroifnull("trips").alias("actual_trips"),
+            F.zeroifnull("last_week").alias("naive_trips"),
+            forecast.alias("forecast_trips"),
         )
     )
 
 
-def _seven_weekdays(history: DataFrame) -> DataFrame:
-    """Each weekday's share of the city's trips, and the number of its dates, both weighted."""
-    whole_week = F.sum("city").over(Window.partitionBy())
+def _city_days(history: DataFrame, half_life_days: int) -> DataFrame:
+    """Each day's trips and ``weight``, with the mean and variance of its weekday's days."""
+    day, weight = F.col("day"), F.col("weight")
+    weekday = Window.partitionBy("pickup_dow")
+    usual = F.percentile("trips", 0.5).over(weekday.orderBy(day).rangeBetween(-21, 21))
+    # Small counts vary by more than a share, merely by chance.
+    is_ordinary = F.abs(F.col("trips") - usual) <= F.greatest(_UNUSUAL * usual, 3 * F.sqrt(usual))
+
+    def weekday_mean(value: Column) -> Column:
+        return F.try_divide(F.sum(weight * value).over(weekday), F.sum(weight).over(weekday))
+
+    return (
+        history.groupBy("pickup_dow", day)
+        .agg(F.sum("trips").alias("trips"))
+        .withColumn("weight", F.when(is_ordinary, F.pow(2.0, day / half_life_days)).otherwise(0.0))
+        .withColumn("mean_day", weekday_mean(day))
+        .withColumn("day_variance", weekday_mean((day - F.col("mean_day")) ** 2))
+    )
+
+
+def _seven_weekdays(city_days: DataFrame) -> DataFrame:
+    """Per weekday, its weighted number of dates and share of trips, beside the city's growth."""
+
+    def whole_week(name: str) -> Column:
+        return F.sum(name).over(Window.partitionBy())
+
+    growth = _growth(whole_week("rise"), whole_week("evidence"), F.lit(0.0), _CITY_GROWTH_SPREAD)
     return (
-        history.groupBy("pickup_dow", "pickup_date", "weight")
-        .agg(F.sum("weighted_trips").alias("city"))
-        .groupBy("pickup_dow")
-        .agg(F.sum("city").alias("city"), F.sum("weight").alias("dates"))
-        .select("pickup_dow", "dates", F.try_divide("city", whole_week).alias("weekday_share"))
+        city_days.groupBy("pickup_dow")
+        .agg(*_trend_sums(), F.sum("weight").alias("dates"), F.max("mean_day").alias("mean_day"))
+        .select(
+            "pickup_dow",
+            "dates",
+            "mean_day",
+            F.try_divide("in_all", whole_week("in_all")).alias("weekday_share"),
+            growth.alias("city_growth"),
+        )
     )
+
+
+def _weighted_trips(times: Column | int = 1) -> Column:
+    return F.sum(F.col("weight") * F.col("trips") * times)
+
+
+def _trend_sums() -> list[Column]:
+    """The sums from which least squares gives daily growth as ``rise / evidence``."""
+    return [
+        _weighted_trips().alias("in_all"),
+        _weighted_trips(F.col("day") - F.col("mean_day")).alias("rise"),
+        _weighted_trips(F.col("day_variance")).alias("evidence"),
+    ]
+
+
+def _growth(rise: Column, evidence: Column, expected: Column, spread: float) -> Column:
+    """The fitted daily growth, the nearer to the expected one the less evidence there is."""
+    firmness = spread**-2
+    return (rise + firmness * expected) / (evidence + firmness)

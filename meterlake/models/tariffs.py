@@ -23,7 +23,9 @@ def fit_tariffs(trips: DataFrame, min_trips: int = 30) -> DataFrame:
     miles_fare, minutes_fare = F.covar_pop(miles, fare), F.covar_pop(minutes, fare)
 
     determinant = miles_var * minutes_var - miles_minutes * miles_minutes
-    divisor = F.when(determinant > _COLLINEAR * miles_var * minutes_var, determinant)
+    # Merging partial results can leave a constant with a trace of variance, but not of range.
+    both_vary = (F.min(miles) < F.max(miles)) & (F.min(minutes) < F.max(minutes))
+    divisor = F.when(both_vary & (determinant > _COLLINEAR * miles_var * minutes_var), determinant)
     per_mile = (miles_fare * minutes_var - minutes_fare * miles_minutes) / divisor
     per_minute = (minutes_fare * miles_var - miles_fare * miles_minutes) / divisor
     base_fare = F.avg(fare) - per_mile * F.avg(miles) - per_minute * F.avg(minutes)

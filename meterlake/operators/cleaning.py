@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -119,19 +120,22 @@ def months_astray() -> Column:
 
 def with_derived(trips: DataFrame, rules: Rules) -> DataFrame:
     """Add duration, fare per mile, the pickup's calendar parts, payment label and outlier flag."""
+    return trips.withColumns(_derived_columns(rules.outlier_fare))
+
+
+@cache
+def _derived_columns(outlier_fare: float) -> dict[str, Column]:
     fare, miles = F.col("fare_amount"), F.col("trip_distance")
     # Sixty seconds are a hundred hundredths, so the quotient is in thirds and never a tie.
     hundredths = F.rint(clock.whole_seconds_between(PICKUP, DROPOFF) * 100 / 60)
     has_rate = (miles > 0) & exact.is_finite(miles) & exact.is_finite(fare)
-    return trips.withColumns(
-        {
-            "trip_duration_minutes": hundredths / 100,
-            "fare_per_mile": F.when(has_rate, exact.quotient(fare, miles)),
-            **pickup_calendar(),
-            "payment_type_label": lookup("payment_type", PAYMENT_LABELS),
-            "is_outlier": fare > rules.outlier_fare,
-        }
-    )
+    return {
+        "trip_duration_minutes": hundredths / 100,
+        "fare_per_mile": F.when(has_rate, exact.quotient(fare, miles)),
+        **pickup_calendar(),
+        "payment_type_label": lookup("payment_type", PAYMENT_LABELS),
+        "is_outlier": fare > outlier_fare,
+    }
 
 
 def clean(raw: DataFrame, rules: Rules, through: str | None = None) -> DataFrame:

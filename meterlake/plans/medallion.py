@@ -47,6 +47,8 @@ class Medallion:
     Checks are always made anew, so a restart never slips past a failed gate.
 
     ``months`` defaults to all on offer. ``months_per_load`` bounds the work that a stop can undo.
+    With ``trial_load`` the earliest month is loaded alone first, so that a long backfill finds out
+    cheaply whether the lake can be written.
     """
 
     lake: Lake
@@ -57,6 +59,7 @@ class Medallion:
     skip_checks: bool = False
     reload: bool = False
     months_per_load: int = 12
+    trial_load: bool = False
 
     def run(self) -> list[Finding]:
         """Run to the end and return every check made.
@@ -79,16 +82,22 @@ class Medallion:
                 yield Step(layer, "checked", made)
 
     def _load(self) -> Iterator[Step]:
-        wanted = set(self.delivery.months() if self.months is None else self.months)
-        pending = sorted(wanted if self.reload else wanted - bronze.finished_months(self.lake))
-        for start in range(0, len(pending), self.months_per_load):
-            bronze.ingest(self.lake, self.delivery, pending[start : start + self.months_per_load])
+        for months in self._pending_loads():
+            bronze.ingest(self.lake, self.delivery, months)
             yield Step("bronze", "stored")
         if not self.lake.raw_trips.exists():
             # Nothing was ever delivered. An empty table lets the checks say so.
             self.lake.raw_trips.replace(self.lake.raw_trips.read_or_empty())
             yield Step("bronze", "stored")
 
+    def _pending_loads(self) -> Iterator[list[Month]]:
+        wanted = set(self.delivery.months() if self.months is None else self.months)
+        pending = sorted(wanted if self.reload else wanted - bronze.finished_months(self.lake))
+        if self.trial_load and pending and pending[0] == min(wanted):
+            yield [pending.pop(0)]
+        for start in range(0, len(pending), self.months_per_load):
+            yield pending[start : start + self.months_per_load]
+
     def _clean(self) -> Iterator[Step]:
         refresh.cleaned_layer(self.lake, self.rules)
         yield Step("silver", "stored")

@@ -40,7 +40,7 @@ def medallion_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lake = empty_lake(spark)
     delivery = MonthlyRows(raw_trips(spark, data_dir))
-    job = Medallion(lake, delivery, rules=RULES, skip_checks=True, months_per_load=1)
+    job = Medallion(lake, delivery, rules=RULES, skip_checks=True, trial_load=True)
     for stop_in in ("bronze", "silver"):
         for step in job.steps():
             if step.layer == stop_in:

@@ -29,12 +29,14 @@ def parse(messages: DataFrame) -> DataFrame:
     required key is absent, and else ``ok``. Only ok messages have trip values. A value of the wrong
     kind becomes null and leaves the others alone.
     """
-    # A key with a null value is present. The keys are listed only when some value is null.
-    absent_keys = F.array_except(F.lit(list(REQUIRED_COLUMNS)), F.json_object_keys("payload"))
+    # The reader gives null for a null, for an absent key, and for a value whose broken syntax it
+    # skipped. Only such messages are read again, by a parser that tells these apart.
+    keys = F.json_object_keys("payload")
     status = (
         F.when(F.isnull("trip"), "malformed")
-        .when(all_present(f"trip.{key}" for key in REQUIRED_COLUMNS), "ok")
-        .when(F.size(absent_keys) == 0, "ok")
+        .when(all_present(f"trip.{key}" for key in _FIELDS), "ok")
+        .when(F.array_size(F.array_except(F.lit(list(REQUIRED_COLUMNS)), keys)) == 0, "ok")
+        .when(keys.isNull(), "malformed")
         .otherwise("incomplete")
     )
     is_ok = F.col("verdict") == "ok"

@@ -39,3 +39,16 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder, sorted."""
     system, location = locate(spark, folder)
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
+
+
+def any_data_file(spark: SparkSession, folder: str) -> str | None:
+    """The path of one file in a folder that Spark would read, if there is any."""
+    system, location = locate(spark, folder)
+    if not system.exists(location):
+        return None
+    entries = system.listStatusIterator(location)
+    while entries.hasNext():
+        name = entries.next().getPath().getName()
+        if not name.startswith(("_", ".")):
+            return join(folder, name)
+    return None

@@ -7,8 +7,7 @@ import secrets
 from collections.abc import Collection, Iterable, Mapping
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from meterlake.functions import frames
 from meterlake.functions.columns import one_of
@@ -100,16 +99,15 @@ class Table:
 
     def replace(self, rows: DataFrame, rebalance: bool = True) -> None:
         """Replace the whole table, schema included."""
-        writer = self._writer(self._rebalanced(rows) if rebalance else rows)
+        writer = self._writer(rows, rebalance)
         writer.save(self.path, mode="overwrite", partitionOverwriteMode="static")
 
-    def append(self, rows: DataFrame, rebalance: bool = True) -> set[Partition]:
-        """Add rows, and return the partitions that they went to."""
-        if rebalance:
-            rows = self._rebalanced(rows)
+    def append(self, rows: DataFrame, rebalance: bool = True) -> None:
+        """Add rows."""
+        writer = self._writer(rows, rebalance)
         # Under the default id, the commit would also publish what a killed job left unfinished.
-        attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
-        return self._write_observed(rows, mode="append", **attempt)
+        writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+        writer.save(self.path, mode="append")
 
     def replace_partitions(
         self, rows: DataFrame, partitions: Collection[Partition], rebalance: bool = True
@@ -118,12 +116,13 @@ class Table:
 
         The rows may be computed from this table: old files stay until all new ones are written.
         """
-        if rebalance and len(partitions) > FEW_PARTITIONS:
-            rows = self._rebalanced(rows)
-        written = self._write_observed(rows, mode="overwrite", partitionOverwriteMode="dynamic")
+        parts = [self.partition(*values) for values in partitions]
+        old_files = [files.any_data_file(self.spark, part.path) for part in parts]
+        writer = self._writer(rows, rebalance and len(parts) > FEW_PARTITIONS)
+        writer.save(self.path, mode="overwrite", partitionOverwriteMode="dynamic")
         # A dynamic overwrite passes over partitions for which no row is left.
-        for part in (self.partition(*values) for values in set(partitions) - written):
-            if part.exists():
+        for part, old_file in zip(parts, old_files):
+            if old_file and files.exists(self.spark, old_file):
                 part.replace(rows.drop(*self.partition_by).limit(0))
 
     def _no_rows(self) -> DataFrame:
@@ -141,20 +140,9 @@ class Table:
                 raise
             return self._no_rows()
 
-    def _rebalanced(self, rows: DataFrame) -> DataFrame:
-        """Unlike ``repartition``, this splits a large partition over as many tasks as it needs."""
-        return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _writer(self, rows: DataFrame, rebalance: bool) -> DataFrameWriter:
+        if rebalance and self.partition_by:
+            # Unlike a repartition, this splits a large partition over as many tasks as it needs.
+            rows = rows.hint("rebalance", *self.partition_by)
         writer = rows.write.format("parquet").options(**_WRITE_OPTIONS)
         return writer.partitionBy(*self.partition_by)
-
-    def _write_observed(self, rows: DataFrame, **settings: str | int) -> set[Partition]:
-        """Write, noting the partitions on the way. A set stays right when tasks are retried."""
-        if not self.partition_by:
-            self._writer(rows).save(self.path, **settings)
-            return set()
-        seen = Observation()
-        partitions = F.collect_set(F.struct(*self.partition_by)).alias("partitions")
-        self._writer(rows.observe(seen, partitions)).save(self.path, **settings)
-        return {tuple(values) for values in seen.get["partitions"]}

@@ -69,8 +69,8 @@ class DailyRevenue(BatchwiseJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Keep the batch's valid rows and refresh their days."""
         valid = cleaning.valid(batch, self.rules).withColumns(cleaning.pickup_calendar())
-        days = pickup_days.append(self.valid_trips, valid.select(*_REVENUE_INPUTS))
-        gold.refresh_days(self.daily_revenue, days, self._cleaned_on)
+        self.valid_trips.append(valid.select(*_REVENUE_INPUTS), rebalance=False)
+        gold.refresh_days(self.daily_revenue, pickup_days.of(valid), self._cleaned_on)
 
     def result(self) -> DataFrame:
         """The daily revenue table."""
@@ -101,7 +101,9 @@ class LatestCorrections(BatchwiseJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Keep the batch's usable corrections and choose the winners of their months again."""
-        months = self.received.append(corrections.usable(batch, self.rules))
+        usable = corrections.usable(batch, self.rules)
+        self.received.append(usable)
+        months = pickup_days.months(pickup_days.of(usable))
         winners = corrections.latest(self.received.read_partitions(months))
         self.winners.replace_partitions(winners, months)
 

@@ -6,7 +6,7 @@ from abc import abstractmethod
 from collections.abc import Iterable
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from meterlake import schema
@@ -36,12 +36,16 @@ class _PickupJob(BatchwiseJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Keep the batch's pickups and summarise their days again."""
+        # The days are noted during the write, so that the messages are parsed only once.
+        seen = Observation()
         arrived = (
             valid_trips(batch, self.rules)
             .where(F.isnotnull(_ZONE))
             .select(*_PICKUP_EVENT, F.to_date(PICKUP).alias("day"))
+            .observe(seen, F.collect_set("day").alias("days"))
         )
-        self._summarise({day for (day,) in self.pickups.append(arrived, rebalance=False)})
+        self.pickups.append(arrived, rebalance=False)
+        self._summarise(set(seen.get["days"]))
 
     @abstractmethod
     def _summarise(self, days: set[date]) -> None:

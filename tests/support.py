@@ -99,13 +99,6 @@ def defined_rows(data_dir, name):
     return [dict(zip(names, row)) for row in cursor.fetchall()]
 
 
-def assert_matches_definition(result, data_dir, name):
-    """The DataFrame has the columns and rows of a SQL definition."""
-    cursor = database(data_dir).execute(definitions.statement(name))
-    assert result.columns == [column[0] for column in cursor.description]
-    assert_same_rows(result.collect(), cursor.fetchall())
-
-
 def assert_same_rows(actual, expected):
     """The same rows in any order. Doubles may differ by noise, which is far less than a cent."""
     actual, expected = (sorted(map(tuple, rows), key=_order) for rows in (actual, expected))

@@ -30,9 +30,9 @@ def publish(spark, tmp_path):
 
 def test_files_that_differ_in_types_and_extras_share_one_table(lake, publish):
     publish(JANUARY)
-    narrower = {"VendorID": "int", "passenger_count": "bigint", "Airport_fee": "double"}
-    files = publish(FEBRUARY, PUBLISHED | narrower | {"Fleet": "string"}, passenger_count=3, fleet="A")
-    bronze.ingest(lake, files)
+    retyped = PUBLISHED | {"VendorID": "int", "passenger_count": "bigint"}
+    extras = {"Airport_fee": "double", "Fleet": "string"}
+    bronze.ingest(lake, publish(FEBRUARY, retyped | extras, passenger_count=3, fleet="A"))
 
     stored = lake.raw_trips.read(as_stored=True)
     assert RAW_TRIP.items() <= dict(stored.dtypes).items()
@@ -57,8 +57,8 @@ def test_a_missing_column_stops_the_load_before_anything_is_written(lake, publis
 
 
 def test_a_type_that_would_make_the_table_unreadable_is_refused(lake, publish):
-    with pytest.raises(SchemaError, match="fare_amount as string"):
-        bronze.ingest(lake, publish(JANUARY, PUBLISHED | {"fare_amount": "string"}, fare_amount="9"))
+    with pytest.raises(SchemaError, match="mta_tax as string"):
+        bronze.ingest(lake, publish(JANUARY, PUBLISHED | {"mta_tax": "string"}, mta_tax="0.5"))
     bronze.ingest(lake, publish(JANUARY, PUBLISHED | {"fleet": "string"}))
     with pytest.raises(SchemaError, match="fleet is int, not string"):
         bronze.ingest(lake, publish(FEBRUARY, PUBLISHED | {"fleet": "int"}), [FEBRUARY])
@@ -78,10 +78,11 @@ def test_loading_a_month_again_replaces_it_and_no_other(spark, lake):
 
     assert values(lake.raw_trips.read(), "source_month", "fare_amount") == [(1, 7.0), (2, 10.0)]
     assert data_files(lake.raw_trips.partition(*FEBRUARY)) == february
-    assert [
-        (load.operation, load.month, load.rows_written, load.rows_removed, load.table_rows)
-        for load in bronze.history(lake)
-    ] == [("append", JANUARY, 2, 0, 2), ("append", FEBRUARY, 1, 0, 3), ("replace", JANUARY, 1, 2, 2)]
+    assert values(lake.loads.read().drop("source_file", "loaded_at")) == [
+        (0, "append", *JANUARY, 2, 0, 2),
+        (1, "append", *FEBRUARY, 1, 0, 3),
+        (2, "replace", *JANUARY, 1, 2, 2),
+    ]
 
 
 def test_the_ledger_shows_a_month_whose_files_have_gone(spark, lake):

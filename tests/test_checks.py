@@ -31,9 +31,8 @@ def test_an_unknown_comparison_is_refused(spark):
 
 
 def test_one_repeated_key_among_millions_fails(spark):
-    trips = spark.range(2_500_001).select(
-        (F.col("id") % 2_500_000).alias("vendor_id"), F.lit(None).cast("timestamp_ntz").alias(PICKUP)
-    )
+    key = {"vendor_id": F.col("id") % 2_500_000, PICKUP: F.lit(None).cast("timestamp_ntz")}
+    trips = spark.range(2_500_001).withColumns(key)
     assert statuses(trips, checks.silver_checks(Thresholds(), RULES))["duplicate_rate"] == "FAIL"
 
 

@@ -35,15 +35,17 @@ JUDGED = [
 
 def test_a_row_is_charged_to_the_first_rule_it_fails(spark):
     rows = [trip(vendorid=place, **changes) for place, (changes, _) in enumerate(JUDGED)]
-    reasons = dict(values(cleaning.rejected(frame(spark, rows), RULES), "vendor_id", "reject_reason"))
+    rejected = cleaning.rejected(frame(spark, rows), RULES)
+    reasons = dict(values(rejected, "vendor_id", "reject_reason"))
     assert [reasons.get(place) for place in range(len(rows))] == [reason for _, reason in JUDGED]
     kept = {vendor for (vendor,) in values(cleaned(spark, rows), "vendor_id")}
     assert kept == set(range(len(rows))) - reasons.keys()
 
 
 def test_the_account_adds_up(spark):
-    rows = [trip(), trip(), trip(vendorid=2), trip(vendorid=3)]
-    raw = frame(spark, [*rows, trip(fare_amount=-5.0), trip(passenger_count=0.0), trip(minutes=-15)])
+    valid = [trip(), trip(), trip(vendorid=2), trip(vendorid=3)]
+    invalid = [trip(fare_amount=-5.0), trip(passenger_count=0.0), trip(minutes=-15)]
+    raw = frame(spark, valid + invalid)
     assert cleaning.removal_account(raw, cleaning.clean(raw, RULES), RULES).first().asDict() == {
         "bronze_rows": 7,
         "negative_fares": 1,

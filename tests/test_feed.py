@@ -15,6 +15,7 @@ def parsed(spark, payloads, *columns):
 def test_only_exactly_one_json_object_is_well_formed(spark):
     broken = [None, "", "null", "7", "words", f"[{GOOD}]", GOOD[:-1], GOOD.replace('"', "'")]
     broken += [f"{GOOD} x", f"{GOOD}]", f"{GOOD},{GOOD}", GOOD + ',{"_seal":1}]']
+    broken += [GOOD.replace('"VendorID": 1', '"VendorID": [1,x]'), GOOD.replace('"N"', '"N\n')]
     assert parsed(spark, broken, "status", "fare_amount") == [("malformed", None)] * len(broken)
 
 

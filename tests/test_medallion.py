@@ -43,8 +43,9 @@ def test_a_failure_in_the_last_layer_fails_the_run(job):
     assert len(failure.value.findings) == 17
 
 
-def test_a_restart_repeats_no_finished_work(lake, job):
-    job = replace(job, skip_checks=True, months_per_load=1)
+@pytest.mark.parametrize("small_loads", [{"months_per_load": 1}, {"trial_load": True}], ids=str)
+def test_a_restart_repeats_no_finished_work(lake, job, small_loads):
+    job = replace(job, skip_checks=True, **small_loads)
     list(islice(job.steps(), 1))
     january = data_files(lake.raw_trips)
     assert [step.layer for step in islice(job.steps(), 2)] == ["bronze", "silver"]

@@ -8,8 +8,9 @@ from datetime import date, datetime, timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from meterlake.models import anomalies, forecast, rhythms, tariffs, trips
+from meterlake.models import anomalies, forecast, tariffs, trips
 from meterlake.queries.catalog import QUERIES
 from meterlake.queries.predictions import CUTOFF
 from meterlake.schema import PICKUP
@@ -52,9 +53,11 @@ def test_tariffs_are_the_least_squares_solution(spark, request, folder):
     assert not fits
 
 
-def test_a_tariff_is_unknown_if_all_its_trips_have_one_speed(spark):
-    rows = [trip(vendorid=n, trip_distance=0.1 * n, minutes=3 * n) for n in range(1, 41)]
-    assert values(tariffs.fit_tariffs(cleaned(spark, rows))) == [(1, 40, None, None, None, None)]
+@pytest.mark.parametrize("miles", [lambda n: 0.1 * n, lambda n: 0.7], ids=["speed", "distance"])
+def test_a_tariff_is_unknown_if_its_trips_share_one_speed_or_distance(spark, miles):
+    rows = [trip(vendorid=n, trip_distance=miles(n), minutes=3 * n) for n in range(1, 41)]
+    fits = tariffs.fit_tariffs(cleaned(spark, rows).repartition(13))
+    assert values(fits) == [(1, 40, None, None, None, None)]
 
 
 def test_predicted_durations_beat_a_constant_speed(spark, sample_dir):
@@ -116,6 +119,19 @@ def test_the_forecast_continues_a_steady_week_and_ignores_the_future(spark):
     assert expected == pytest.approx([2, 6, 2])
 
 
+def test_the_forecast_follows_growth_and_is_not_misled_by_a_holiday(spark):
+    start, day = date(2024, 3, 1), F.col("id").cast("int")
+    volume = F.when(day == -7, 300).otherwise(3000 + 10 * day)
+    growing = (
+        spark.range(-140, 0)
+        .select(F.date_add(F.lit(start), day).alias("pickup_date"), volume.alias("volume"))
+        .withColumn("pickup_dow", F.dayofweek("pickup_date"))
+        .withColumn("pickup_location_id", F.explode(F.array_repeat(F.lit(1), "volume")))
+    )
+    ahead = values(forecast.forecast_demand(growing, start, days=31), "forecast_trips")
+    assert [level for (level,) in ahead] == pytest.approx(range(3000, 3310, 10), rel=0.01)
+
+
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
 def test_every_zone_is_nearest_to_its_own_clusters_mean(spark, request, folder):
     data_dir = request.getfixturevalue(folder)

@@ -23,8 +23,9 @@ def fares(table):
 
 
 def correction(spark, number, kind, issued_on=1, **changes):
-    header = {"correction_id": number, "issued_at": datetime(2024, 4, issued_on), "change_kind": kind}
-    return frame(spark, [trip(**changes) | header], RAW_CORRECTION)
+    issued_at = datetime(2024, 4, issued_on)
+    row = trip(correction_id=number, issued_at=issued_at, change_kind=kind, **changes)
+    return frame(spark, [row], RAW_CORRECTION)
 
 
 @pytest.fixture
@@ -112,9 +113,9 @@ def test_an_incremental_refresh_equals_cleaning_the_final_files(spark, awkward_d
 
     restated = QUERIES["silver_refresh_reissued"](spark, awkward_dir).collect()
     for when, data_dir in (("before", awkward_dir), ("after", final_dir)):
-        figures = ((day.pickup_date, day[f"trips_{when}"], day[f"revenue_{when}"]) for day in restated)
+        trips, revenue = f"trips_{when}", f"revenue_{when}"
         assert_same_rows(
-            [day for day in figures if day[1] > 0],
+            [(day.pickup_date, day[trips], day[revenue]) for day in restated if day[trips] > 0],
             [
                 (day["pickup_date"], day["total_trips"], day["total_revenue"])
                 for day in defined_rows(data_dir, "gold_daily_revenue")

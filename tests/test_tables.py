@@ -46,7 +46,7 @@ def test_replacing_the_table_ignores_the_sessions_overwrite_mode(spark, table, r
 def test_an_append_does_not_publish_what_a_killed_job_left_behind(table, rows):
     finished_task = Path(table.path, "_temporary", "0", "task_202401010000_0001_m_000000")
     shutil.copytree(table.partition(1).path, finished_task / "part=9")
-    assert table.append(rows(("d", 4))) == {(4,)}
+    table.append(rows(("d", 4)))
     assert values(table.read(), "part") == [(1,), (2,), (3,), (4,)]
 
 
