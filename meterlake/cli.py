@@ -11,9 +11,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.operators import checks
+from meterlake.operators.aggregates import TOP_ROUTES
 from meterlake.operators.checks import Thresholds
 from meterlake.operators.cleaning import Rules
 from meterlake.plans import bronze, corrections, gold, medallion, quality, refresh, silver
+from meterlake.plans.views import VIEWS
 from meterlake.queries.catalog import QUERIES
 from meterlake.schema import Month
 from meterlake.session import get_session
@@ -48,7 +50,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("meterlake").setLevel(logging.INFO)
     try:
-        args.command(spark or get_session(), args)
+        args.command(spark or get_session(settings=dict(args.conf)), args)
     except quality.QualityGateError as error:
         log.error("%s", error)
         return CHECK_FAILED
@@ -78,11 +80,6 @@ def ingest(spark: SparkSession, args: Arguments) -> None:
     bronze.ingest(_lake(spark, args), open_delivery(spark, args.source), args.month)
 
 
-def history(spark: SparkSession, args: Arguments) -> None:
-    """Show the latest loads into the raw layer."""
-    _show(_lake(spark, args).loads.read_or_empty().orderBy("version", ascending=False))
-
-
 def clean(spark: SparkSession, args: Arguments) -> None:
     """Update the cleaned table, or clean some months into the table kept by source month."""
     lake, rules = _lake(spark, args), _rules(args)
@@ -94,6 +91,13 @@ def clean(spark: SparkSession, args: Arguments) -> None:
     _show(silver.monthly_account(lake, args.month, rules))
 
 
+def promote(spark: SparkSession, args: Arguments) -> None:
+    """Check each raw month on its own, and build the cleaned table from those that pass."""
+    lake, rules = _lake(spark, args), _rules(args)
+    _show(silver.promote(lake, lake.raw_trips.read(as_stored=True), rules, _limits(args)))
+    corrections.reapply(lake, rules)
+
+
 def quarantine(spark: SparkSession, args: Arguments) -> None:
     """Store the raw rows that cleaning refuses, and count them by reason."""
     lake = _lake(spark, args)
@@ -116,8 +120,7 @@ def correct(spark: SparkSession, args: Arguments) -> None:
 def aggregate(spark: SparkSession, args: Arguments) -> None:
     """Replace the aggregate tables, from all cleaned trips or from one pickup month."""
     lake = _lake(spark, args)
-    source = _cleaned(lake, args)
-    _show(gold.build_month(lake, *args.month, source) if args.month else gold.build(lake, source))
+    _show(gold.build(lake, args.month, _cleaned(lake, args), args.top_routes))
 
 
 def check(spark: SparkSession, args: Arguments) -> None:
@@ -128,15 +131,15 @@ def check(spark: SparkSession, args: Arguments) -> None:
     quality.require_passed(findings)
 
 
-def summary(spark: SparkSession, args: Arguments) -> None:
-    """Show the headline figures of the aggregate tables."""
-    gold.business_summary(_lake(spark, args)).show(truncate=False, vertical=True)
+def show(spark: SparkSession, args: Arguments) -> None:
+    """Show a profile, an aggregate table or a report of the stored layers."""
+    _show(VIEWS[args.view](_lake(spark, args)))
 
 
 def stream(spark: SparkSession, args: Arguments) -> None:
     """Run a streaming job over the Parquet files that land in a folder."""
     job = STREAM_JOBS[args.job](spark, args.folder, Rules(as_of=args.as_of))
-    job.start(job.read_files(args.source), args.every).awaitTermination()
+    job.start(job.read_files(args.source, args.files_per_batch), args.every).awaitTermination()
 
 
 def query(spark: SparkSession, args: Arguments) -> None:
@@ -155,7 +158,7 @@ def _parser() -> argparse.ArgumentParser:
     def command(action: Callable, *options: Callable) -> argparse.ArgumentParser:
         sub = commands.add_parser(action.__name__, help=action.__doc__, description=action.__doc__)
         sub.set_defaults(command=action)
-        for add_options in options:
+        for add_options in (*options, _conf_option):
             add_options(sub)
         return sub
 
@@ -164,27 +167,30 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--reload", action="store_true", help="load finished months again")
 
     command(ingest, _source_option, _lake_options, _months_option)
-    command(history, _lake_options)
 
     sub = command(clean, _lake_options, _months_option, _as_of_option)
     sub.add_argument("--whole", action="store_true", help="rebuild even what has not changed")
 
+    command(promote, _lake_options, _as_of_option, _limit_options)
     command(quarantine, _lake_options, _as_of_option)
     command(backfill, _source_option, _lake_options, _as_of_option)
     command(correct, _source_option, _lake_options, _as_of_option)
 
     sub = command(aggregate, _lake_options, _cleaned_option)
     sub.add_argument("--month", type=Month.parse, metavar="YYYY-MM", help="default: all")
+    sub.add_argument("--top-routes", type=int, default=TOP_ROUTES, help="default: %(default)s")
 
     sub = command(check, _lake_options, _cleaned_option, _limit_options)
     sub.add_argument("--layer", choices=(*LAYERS, "all"), default="all")
 
-    command(summary, _lake_options)
+    sub = command(show, _lake_options)
+    sub.add_argument("view", choices=VIEWS, metavar="VIEW", help="one of: %(choices)s")
 
     sub = command(stream, _source_option, _as_of_option)
     sub.add_argument("job", choices=STREAM_JOBS)
     sub.add_argument("--folder", required=True, help="where the job keeps tables and checkpoint")
     sub.add_argument("--every", help="go on at an interval, such as '5 minutes'; default: catch up")
+    sub.add_argument("--files-per-batch", type=int, help="default: what suits the job")
 
     sub = command(query, _source_option)
     sub.add_argument("name", choices=sorted(QUERIES), metavar="NAME", help="one of: %(choices)s")
@@ -192,6 +198,15 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _conf_option(parser: argparse.ArgumentParser) -> None:
+    def setting(text: str) -> tuple[str, str]:
+        key, value = text.split("=", maxsplit=1)
+        return key, value
+
+    settings = {"type": setting, "action": "append", "default": [], "metavar": "KEY=VALUE"}
+    parser.add_argument("--conf", help="a Spark setting; may be repeated", **settings)
+
+
 def _source_option(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--source", required=True, help="path or URI of the input")
 

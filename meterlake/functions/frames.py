@@ -19,7 +19,7 @@ def from_rows(
     row_type = f"struct<{ddl(columns)}>"
     records = [F.struct(*map(F.lit, row)).cast(row_type) for row in rows]
     constant = F.array(*records).cast(f"array<{row_type}>")
-    return spark.range(1, numPartitions=1).select(F.inline(constant)).limit(len(records))
+    return spark.range(1 if records else 0, numPartitions=1).select(F.inline(constant))
 
 
 def stacked(frames: Iterable[DataFrame]) -> DataFrame:

@@ -18,6 +18,8 @@ DISTANCE_BANDS = {"< 1 mile": 1, "1–3 miles": 3, "3–7 miles": 7, "7–15 mil
 LONGEST_BAND = "15+ miles"
 SHORTEST_BAND = next(iter(DISTANCE_BANDS))
 
+TOP_ROUTES = 50
+
 
 def with_distance_band(trips: DataFrame) -> DataFrame:
     """Add ``distance_band``. A distance on a boundary belongs to the higher band."""
@@ -120,7 +122,7 @@ top_routes = Aggregate(
         exact.mean("trip_distance").alias("avg_distance"),
         exact.mean("tip_amount").alias("avg_tip"),
     ],
-    top=50,
+    top=TOP_ROUTES,
 )
 
 distance_bands = Aggregate(

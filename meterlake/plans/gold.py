@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -12,26 +13,26 @@ from meterlake.functions import frames
 from meterlake.operators import aggregates, cleaning, reports
 from meterlake.operators.aggregates import Aggregate
 from meterlake.plans import parallel
-from meterlake.schema import PICKUP_MONTH
+from meterlake.schema import PICKUP_MONTH, Month
 from meterlake.sources import pickup_days, workspace
 from meterlake.sources.lake import Lake
 from meterlake.sources.tables import Table
 
 
-def build(lake: Lake, source: Table | None = None) -> DataFrame:
+def build(
+    lake: Lake,
+    month: Month | None = None,
+    source: Table | None = None,
+    top_routes: int = aggregates.TOP_ROUTES,
+) -> DataFrame:
     """Replace the five tables from the stored cleaned layer and return their sizes.
 
-    ``source`` names another table than the main one to stand for the cleaned layer.
+    With a ``month``, only the trips picked up in it are read. ``source`` names another table than
+    the main one to stand for the cleaned layer.
     """
     source = source or lake.cleaned_trips.require_complete()
-    store(lake, source.read())
-    return sizes(lake)
-
-
-def build_month(lake: Lake, year: int, month: int, source: Table | None = None) -> DataFrame:
-    """Like :func:`build`, but reading only the trips picked up in one month."""
-    source = source or lake.cleaned_trips.require_complete()
-    store(lake, source.read_where(PICKUP_MONTH, [(year, month)]))
+    trips = source.read() if month is None else source.read_where(PICKUP_MONTH, [month])
+    store(lake, trips, [*aggregates.EXHAUSTIVE, replace(aggregates.top_routes, top=top_routes)])
     return sizes(lake)
 
 

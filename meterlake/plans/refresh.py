@@ -6,24 +6,25 @@ import dataclasses
 from collections.abc import Collection
 from datetime import datetime
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.functions import clock, frames
+from meterlake.functions import clock
 from meterlake.functions.columns import one_of
 from meterlake.operators import cleaning
 from meterlake.operators.cleaning import Rules
 from meterlake.plans import bronze, builds, corrections, silver
 from meterlake.plans.builds import Build
-from meterlake.schema import PICKUP, PICKUP_MONTH, SOURCE_MONTH, Month
+from meterlake.schema import PICKUP, SOURCE_MONTH, Month
 from meterlake.sources.lake import Lake
 
 
 def cleaned_layer(lake: Lake, rules: Rules, whole: bool = False) -> set[Month] | None:
     """Make the cleaned table what cleaning the raw layer, and correcting it, would give.
 
-    Only the pickup months that new loads or a changed ``as_of`` can affect are cleaned again, and
-    these are returned. The table is rebuilt whole, and ``None`` is returned, if that is asked for,
-    if it is unfinished, if a rule has changed, or if the raw layer has no load history to go by.
+    Only the pickup months that new loads or a changed ``as_of`` can affect are rewritten, and these
+    are returned. The table is rebuilt whole, and ``None`` is returned, if that is asked for, if it
+    is unfinished, if a rule has changed, or if the raw layer has no load history to go by.
     """
     rules = dataclasses.replace(rules, as_of=rules.as_of or datetime.now())
     loads = bronze.history(lake)
@@ -38,12 +39,15 @@ def cleaned_layer(lake: Lake, rules: Rules, whole: bool = False) -> set[Month] |
         return set()
 
     loaded = {load.month for load in loads[built.loads :]}
-    months = _affected_months(lake, loaded, built.rules.as_of, rules)
+    outdated = _outdated_months(lake, loaded, built.rules.as_of, rules.as_of)
+    grown = _pickup_months(cleaning.valid(lake.raw_trips.read_partitions(loaded), rules)) - outdated
     with builds.rewriting(lake, wanted):
-        if months:
-            silver.reclean(lake, months, rules)
-            corrections.reapply(lake, rules, months)
-    return months
+        if outdated:
+            silver.reclean(lake, outdated, rules)
+        if grown:
+            silver.extend(lake, grown, loaded, rules)
+        corrections.reapply(lake, rules, outdated | grown)
+    return outdated | grown
 
 
 def _leads_to(built: Build, wanted: Build) -> bool:
@@ -51,17 +55,21 @@ def _leads_to(built: Build, wanted: Build) -> bool:
     return same_limits and 0 < built.loads <= wanted.loads
 
 
-def _affected_months(
-    lake: Lake, loaded: Collection[Month], last_as_of: datetime, rules: Rules
+def _outdated_months(
+    lake: Lake, loaded: Collection[Month], last_as_of: datetime, as_of: datetime
 ) -> set[Month]:
-    """The pickup months of trips that arrived, were replaced, or changed sides of ``as_of``."""
-    calendar = cleaning.pickup_calendar()
-    changes = [
-        cleaning.valid(lake.raw_trips.read_partitions(loaded), rules).withColumns(calendar),
-        lake.cleaned_trips.read().where(one_of(SOURCE_MONTH, loaded)),
-    ]
-    if last_as_of != rules.as_of:
-        in_between = F.col(PICKUP).between(*map(clock.moment, sorted([last_as_of, rules.as_of])))
-        changes.append(lake.raw_trips.read().where(in_between).withColumns(calendar))
-    months = frames.stacked(trips.select(*PICKUP_MONTH) for trips in changes).distinct()
+    """The pickup months whose stored trips no longer stand for the raw rows that were there before.
+
+    Either they hold trips of a file that was replaced, or a raw row has changed sides of ``as_of``.
+    """
+    is_new = one_of(SOURCE_MONTH, loaded)
+    months = _pickup_months(lake.cleaned_trips.read().where(is_new))
+    if last_as_of != as_of:
+        in_between = F.col(PICKUP).between(*map(clock.moment, sorted([last_as_of, as_of])))
+        months |= _pickup_months(lake.raw_trips.read().where(in_between & ~is_new))
+    return months
+
+
+def _pickup_months(trips: DataFrame) -> set[Month]:
+    months = trips.select(F.year(PICKUP), F.month(PICKUP)).distinct()
     return {Month(*row) for row in months.collect()}

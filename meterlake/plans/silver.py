@@ -53,13 +53,22 @@ def rebuild(lake: Lake, rules: Rules | None = None) -> Row:
 def reclean(lake: Lake, pickup_months: Collection[Month], rules: Rules) -> None:
     """Clean some pickup months anew from the raw layer, and leave the other months' files alone.
 
-    A business key lies in one pickup month, so they come out as in a whole rebuild. Trips of other
-    months are dropped ahead of the shuffle.
+    A business key lies in one pickup month, so they come out as in a whole rebuild. Any file may
+    hold strays of these months, so all are read, but other trips are dropped ahead of the shuffle.
     """
-    trips = _stored_form(lake.raw_trips.read(as_stored=True), rules)
-    chosen = trips.where(one_of(PICKUP_MONTH, pickup_months))
-    lake.cleaned_trips.replace_partitions(chosen, pickup_months)
-    log.info("cleaned the pickups of %s anew", ", ".join(map(str, sorted(pickup_months))))
+    _replace_months(lake, pickup_months, lake.raw_trips.read(as_stored=True), rules)
+
+
+def extend(
+    lake: Lake, pickup_months: Collection[Month], source_months: Collection[Month], rules: Rules
+) -> None:
+    """Add the raw rows of some source months to some pickup months, reading no other raw rows.
+
+    A stored trip has already beaten all earlier rows with its key, so new rows need only meet it.
+    """
+    arrived = cleaning.typed(lake.raw_trips.read_partitions(source_months, as_stored=True))
+    stored = lake.cleaned_trips.read_partitions(pickup_months, as_stored=True)
+    _replace_months(lake, pickup_months, frames.stacked([arrived, stored]), rules)
 
 
 def clean_month(lake: Lake, year: int, month: int, rules: Rules | None = None) -> None:
@@ -68,8 +77,8 @@ def clean_month(lake: Lake, year: int, month: int, rules: Rules | None = None) -
     Only that month is read, and only its folder of the table is replaced. Months do not see each
     other, so a trip filed in two of them survives in both.
     """
-    raw = lake.raw_trips.read_partitions([(year, month)], as_stored=True)
-    trips = _stored_form(raw, rules or Rules()).drop(*SOURCE_MONTH)
+    raw = lake.raw_trips.partition(year, month).read(as_stored=True)
+    trips = _stored_form(raw, rules or Rules())
     lake.monthly_cleaned_trips.partition(year, month).replace(trips, rebalance=False)
 
 
@@ -112,6 +121,12 @@ def backfill(lake: Lake, text_rows: DataFrame, rules: Rules) -> None:
     store(lake.archived_trips, bronze.with_audit(archive.as_raw(text_rows)), rules, month_count)
 
 
+def _replace_months(lake: Lake, months: Collection[Month], rows: DataFrame, rules: Rules) -> None:
+    trips = _stored_form(rows, rules).where(one_of(PICKUP_MONTH, months))
+    lake.cleaned_trips.replace_partitions(trips, months)
+    log.info("rewrote the pickups of %s", ", ".join(map(str, sorted(months))))
+
+
 def _stored_form(raw: DataFrame, rules: Rules) -> DataFrame:
     return cleaning.clean(raw, rules).withColumns(
         {"correction_id": F.lit(None).cast("bigint"), "silver_processed_at": F.current_timestamp()}

@@ -16,6 +16,7 @@ from meterlake.queries.inputs import (
     regular_trips,
     table,
 )
+from meterlake.schema import Month
 from meterlake.sources import workspace
 
 
@@ -28,7 +29,7 @@ def gold_build_month(
     spark: SparkSession, data_dir: str, year: int = 2024, month: int = 1
 ) -> DataFrame:
     """Build all five tables from one pickup month of the stored cleaned layer."""
-    return gold.build_month(lake_with_cleaned_layer(spark, data_dir), year, month)
+    return gold.build(lake_with_cleaned_layer(spark, data_dir), Month(year, month))
 
 
 def gold_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

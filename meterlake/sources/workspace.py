@@ -24,7 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="meterlake-")
+        folder = _new_folder(spark, tempfile.gettempdir())
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -32,11 +32,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new folder inside the shared one. It lasts until the application ends."""
-    folder = files.join(shared_folder(spark), f"meterlake-{uuid.uuid4().hex}")
-    system, location = files.locate(spark, folder)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
-    return folder
+    return _new_folder(spark, shared_folder(spark))
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -60,3 +56,12 @@ def cached(rows: DataFrame) -> Iterator[None]:
         yield
     finally:
         rows.unpersist()
+
+
+def _new_folder(spark: SparkSession, parent: str) -> str:
+    """Make a folder under a name that nothing else has, to be removed when the application ends."""
+    folder = files.join(parent, f"meterlake-{uuid.uuid4().hex}")
+    system, location = files.locate(spark, folder)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+    return folder

@@ -20,8 +20,6 @@ from meterlake.schema import ddl
 from meterlake.sources import files
 from meterlake.sources.tables import Table
 
-FILES_PER_BATCH = 1000
-
 
 class StreamJob(ABC):
     """A job that keeps its tables and its checkpoint in one folder, and resumes from there.
@@ -31,6 +29,10 @@ class StreamJob(ABC):
 
     input_columns: ClassVar[Mapping[str, str]]
 
+    # Bounds the work that a failure undoes. A job that reads stored days back for every batch takes
+    # a backlog whole instead, or else the cost would grow with the square of the backlog.
+    files_per_batch: ClassVar[int | None] = 1000
+
     def __init__(self, spark: SparkSession, folder: str, rules: Rules | None = None) -> None:
         self.spark = spark
         self.folder = folder
@@ -44,14 +46,16 @@ class StreamJob(ABC):
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         """How the job consumes a stream of ``input_columns``."""
 
-    def read_files(self, path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    def read_files(self, path: str, files_per_batch: int | None = None) -> DataFrame:
         """The Parquet files that land at a path, as a stream with the job's declared schema."""
         if files.is_file(self.spark, path):
             # The file source takes a folder or a pattern, so one file is named as a pattern.
             folder, slash, name = path.rpartition("/")
             path = f"{folder}{slash}{{{name}}}"
         reader = self.spark.readStream.schema(ddl(self.input_columns))
-        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
+        if limit := files_per_batch or self.files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", limit)
+        return reader.parquet(path)
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Process what has arrived and stop, or go on at an interval such as ``5 minutes``."""
@@ -59,7 +63,7 @@ class StreamJob(ABC):
         writer = self.writer(stream).trigger(**trigger)
         return writer.option("checkpointLocation", files.join(self.folder, "checkpoint")).start()
 
-    def catch_up(self, path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    def catch_up(self, path: str, files_per_batch: int | None = None) -> DataFrame:
         """Process the files at a path that are new since the last run, and return the result."""
         query = self.start(self.read_files(path, files_per_batch))
         try:

@@ -55,6 +55,7 @@ class DailyRevenue(BatchwiseJob):
     """
 
     input_columns = schema.RAW_DELIVERY
+    files_per_batch = None
 
     @property
     def valid_trips(self) -> Table:
@@ -88,6 +89,7 @@ class LatestCorrections(BatchwiseJob):
     """
 
     input_columns = schema.RAW_CORRECTION
+    files_per_batch = None
 
     @property
     def received(self) -> Table:

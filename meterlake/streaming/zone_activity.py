@@ -28,6 +28,7 @@ class _PickupJob(BatchwiseJob):
     """
 
     input_columns = schema.FEED
+    files_per_batch = None
 
     @property
     def pickups(self) -> Table:

@@ -1,8 +1,11 @@
 """The command line and its exit codes."""
 
+from datetime import datetime
+
 import pytest
 
 from meterlake import cli, schema
+from meterlake.plans.views import VIEWS
 from meterlake.schema import RAW_TRIP, Month
 from meterlake.sources.lake import Lake
 from tests import awkward
@@ -27,7 +30,7 @@ def test_a_run_passes_fails_its_gate_or_refuses_its_input(command, lake, capsys)
 
     assert command("check --lake @/lake --layer gold") == 0
     assert command("check --lake @/lake") == cli.CHECK_FAILED
-    assert command("summary --lake @/lake") == command("history --lake @/lake") == 0
+    assert {command(f"show {view} --lake @/lake") for view in VIEWS} == {0}
     shown = capsys.readouterr().out
     assert "Credit card" in shown and "yellow_tripdata_2024-02.parquet" in shown
 
@@ -52,6 +55,27 @@ def test_one_source_month_goes_through_all_layers(command, lake):
     ):
         assert command(f"{stage} --lake @/lake") == 0
     assert lake.aggregate("daily_revenue").read().first().pickup_date.month == 1
+    assert command("clean --month 2024-03 --lake @/lake") == cli.BAD_INPUT
+
+
+def test_promoted_months_are_corrected_and_an_archive_is_backfilled(command, lake, tmp_path):
+    issued = {"change_kind": "upsert", "correction_id": 1, "issued_at": datetime(2024, 4, 1)}
+    upsert = trip("2024-01-15", total_amount=5.0) | issued
+    awkward.write_file(tmp_path / "changes.parquet", schema.RAW_CORRECTION, [upsert])
+    old_trip = trip("2021-10-05")
+    as_text = old_trip | {name: str(old_trip[name]) for name in RAW_TRIP}
+    awkward.write_file(tmp_path / "old.parquet", awkward.SCHEMAS["archive_trips"], [as_text])
+    for stage in (
+        "ingest --source @/files",
+        "promote --min-rows 2",
+        "correct --source @/changes.parquet",
+        "backfill --source @/old.parquet",
+    ):
+        assert command(f"{stage} --lake @/lake") == 0
+
+    assert values(lake.aggregate("daily_revenue").read(), "total_revenue") == [(5.0,), (12.0,)]
+    archived, current = (t.read(as_stored=True) for t in (lake.archived_trips, lake.cleaned_trips))
+    assert archived.count() == 1 and dict(archived.dtypes) == dict(current.dtypes)
 
 
 def test_a_stream_catches_up_and_stops(spark, command, tmp_path):

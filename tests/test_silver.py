@@ -1,5 +1,6 @@
 """Keeping the cleaned layer up to date: by source month, incrementally, and with corrections."""
 
+import shutil
 from dataclasses import replace
 from datetime import date, datetime
 
@@ -43,7 +44,7 @@ def test_a_month_with_stray_pickups_does_not_replace_their_month(spark, lake):
         silver.clean_month(lake, *month, RULES)
     assert fares(lake.monthly_cleaned_trips) == [(1, 5.0), (1, 10.0), (2, 10.0)]
 
-    gold.build_month(lake, *JANUARY, source=lake.monthly_cleaned_trips)
+    gold.build(lake, JANUARY, source=lake.monthly_cleaned_trips)
     days = values(lake.aggregate("daily_revenue").read(), "pickup_date")
     assert days == [(date(2024, 1, 15),), (date(2024, 1, 31),)]
 
@@ -90,6 +91,14 @@ def test_a_load_rewrites_only_the_pickup_months_it_affects(spark, built):
     assert data_files(built.cleaned_trips.partition(*FEBRUARY)) == february
 
 
+def test_a_new_month_is_cleaned_without_the_earlier_raw_files(spark, built):
+    shutil.rmtree(built.raw_trips.partition(*JANUARY).path)
+    strays = [trip(source_month=3, fare_amount=40.0), trip("2024-01-31", source_month=3)]
+    bronze.ingest(built, delivery(spark, strays))
+    assert refresh.cleaned_layer(built, replace(RULES, as_of=datetime(2025, 2, 1))) == {JANUARY}
+    assert fares(built.cleaned_trips) == [(1, 10.0), (1, 10.0), (2, 10.0)]
+
+
 def test_moving_as_of_rewrites_the_months_in_between_and_a_new_rule_rewrites_all(built):
     assert refresh.cleaned_layer(built, replace(RULES, as_of=datetime(2024, 2, 1))) == {FEBRUARY}
     assert fares(built.cleaned_trips) == [(1, 10.0)]
@@ -134,8 +143,8 @@ def test_an_older_correction_that_arrives_later_changes_nothing(spark, built):
 
 def test_corrections_outlive_a_refresh_and_a_rebuild(spark, built):
     corrections.apply(built, correction(spark, 1, " UPSERT", fare_amount=30.0), RULES)
-    bronze.ingest(built, delivery(spark, [trip(fare_amount=4.0)]))
-    assert refresh.cleaned_layer(built, RULES) == {JANUARY}
+    bronze.ingest(built, delivery(spark, [trip(fare_amount=4.0), trip("2024-02-10")]))
+    assert refresh.cleaned_layer(built, RULES) == {JANUARY, FEBRUARY}
     assert fares(built.cleaned_trips) == [(1, 30.0), (2, 10.0)]
     refresh.cleaned_layer(built, RULES, whole=True)
     assert fares(built.cleaned_trips) == [(1, 30.0), (2, 10.0)]
