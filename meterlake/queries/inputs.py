@@ -1,4 +1,8 @@
-"""The inputs that the ready-made queries start from."""
+"""The inputs that the ready-made queries start from.
+
+If ``data_dir`` is the folder of a lake, raw and cleaned trips are read from its stored layers, and
+nothing is cleaned again.
+"""
 
 from __future__ import annotations
 
@@ -9,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from meterlake.operators import cleaning
 from meterlake.operators.cleaning import Rules
 from meterlake.plans import bronze, silver
+from meterlake.schema import AUDIT
 from meterlake.sources import files, workspace
 from meterlake.sources.deliveries import MonthlyRows
 from meterlake.sources.lake import Lake
@@ -29,11 +34,15 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def raw_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of all monthly files."""
-    return table(spark, data_dir, "raw_trips")
+    stored = Lake.under(spark, data_dir).raw_trips
+    return stored.read().drop(*AUDIT) if stored.exists() else table(spark, data_dir, "raw_trips")
 
 
 def cleaned_trips(spark: SparkSession, data_dir: str, through: str | None = None) -> DataFrame:
     """The cleaned trips, fare outliers included, with their columns up to ``through``."""
+    stored = Lake.under(spark, data_dir).cleaned_trips
+    if stored.is_complete():
+        return stored.read()
     return cleaning.clean(raw_trips(spark, data_dir), RULES, through)
 
 

@@ -27,7 +27,8 @@ def spark(tmp_path_factory):
         # The plans of finished queries would fill the heap.
         "spark.sql.ui.retainedExecutions": "10",
     }
-    session = get_session("meterlake-tests", "local[*]", settings)
+    # A failed task gets a second attempt, as it would on a cluster.
+    session = get_session("meterlake-tests", "local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

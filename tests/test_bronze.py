@@ -4,12 +4,13 @@ import shutil
 from datetime import datetime
 
 import pytest
+from pyspark import TaskContext
 
 from meterlake.plans import bronze
 from meterlake.schema import PICKUP, RAW_TRIP, TRIP_COLUMNS, Month
-from meterlake.sources.deliveries import MonthlyFiles, SchemaError
+from meterlake.sources.deliveries import MonthlyFiles, MonthlyRows, SchemaError
 from tests import awkward
-from tests.support import data_files, delivery, trip, values
+from tests.support import data_files, delivery, frame, trip, values
 
 JANUARY, FEBRUARY = Month(2024, 1), Month(2024, 2)
 PUBLISHED = {column.published: column.raw_type for column in TRIP_COLUMNS if column.required}
@@ -85,6 +86,18 @@ def test_loading_a_month_again_replaces_it_and_no_other(spark, lake):
     ]
 
 
+def test_a_task_that_dies_and_is_retried_loads_its_rows_once(spark, lake):
+    def die_at_the_end_of_the_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    rows = frame(spark, [trip(), trip(), trip("2024-02-01")]).coalesce(1)
+    flaky = rows.mapInArrow(die_at_the_end_of_the_first_attempt, rows.schema)
+    bronze.ingest(lake, MonthlyRows(flaky))
+    assert bronze.rows_per_month(lake.raw_trips.read()) == {JANUARY: 2, FEBRUARY: 1}
+
+
 def test_the_ledger_shows_a_month_whose_files_have_gone(spark, lake):
     bronze.ingest(lake, delivery(spark, [trip(), trip(), trip("2024-02-01")]))
     shutil.rmtree(lake.raw_trips.partition(*FEBRUARY).path)

@@ -1,11 +1,13 @@
 """The command line and its exit codes."""
 
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
 from meterlake import cli, schema
 from meterlake.plans.views import VIEWS
+from meterlake.queries.catalog import QUERIES
 from meterlake.schema import RAW_TRIP, Month
 from meterlake.sources.lake import Lake
 from tests import awkward
@@ -87,3 +89,8 @@ def test_a_stream_catches_up_and_stops(spark, command, tmp_path):
 def test_a_query_writes_its_whole_result(spark, command, tmp_path, awkward_dir):
     assert command(f"query raw_pickup_range --source {awkward_dir} --output @/result") == 0
     assert spark.read.parquet(f"{tmp_path}/result").count() == 4
+
+
+def test_every_query_is_documented():
+    guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert [name for name in QUERIES if f"| `{name}` |" not in guide] == []

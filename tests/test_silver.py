@@ -3,6 +3,7 @@
 import shutil
 from dataclasses import replace
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -150,6 +151,13 @@ def test_corrections_outlive_a_refresh_and_a_rebuild(spark, built):
     assert fares(built.cleaned_trips) == [(1, 30.0), (2, 10.0)]
 
 
+def test_a_query_over_a_lake_sees_its_corrected_trips(spark, built):
+    corrections.apply(built, correction(spark, 1, "upsert", fare_amount=900.0), RULES)
+    root = str(Path(built.silver).parent)
+    assert values(QUERIES["outlier_rate"](spark, root)) == [(2, 1, 50.0)]
+    assert values(QUERIES["raw_payment_distribution"](spark, root)) == [(1, 2)]
+
+
 def test_unusable_corrections_are_quarantined_once(spark, built):
     unusable = correction(spark, 1, "amend").union(correction(spark, 2, "upsert", fare_amount=0.0))
     for _ in range(2):
