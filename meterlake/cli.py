@@ -250,8 +250,8 @@ def _limits(args: Arguments) -> Thresholds:
     return Thresholds(**{limit.name: getattr(args, limit.name) for limit in fields(Thresholds)})
 
 
-def _cleaned(lake: Lake, args: Arguments) -> Table:
-    return lake.monthly_cleaned_trips if args.by_source_month else lake.cleaned_trips
+def _cleaned(lake: Lake, args: Arguments) -> Table | None:
+    return lake.monthly_cleaned_trips if args.by_source_month else None
 
 
 def _read(spark: SparkSession, path: str) -> DataFrame:

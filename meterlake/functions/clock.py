@@ -6,7 +6,7 @@ shifts the times around a daylight-saving change. The functions here never do.
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,6 +28,11 @@ def moment(time: datetime) -> Column:
     return F.to_timestamp_ntz(F.lit(time.isoformat()))
 
 
+def calendar_day(day: date) -> Column:
+    """A date as a constant. ``lit`` fails on the ancient ones that a reset clock can report."""
+    return F.date_from_unix_date(F.lit((day - date(1970, 1, 1)).days))
+
+
 def interval(length: timedelta) -> Column:
     """A length of time as a constant."""
     return F.expr(f"INTERVAL {length // MICROSECOND} MICROSECONDS")

@@ -1,51 +1,70 @@
-"""The record of what the cleaned table was built from. A table without one counts as unfinished."""
+"""The record of what the cleaned table was built from, and of which months cannot be trusted."""
 
 from __future__ import annotations
 
 import dataclasses
 import json
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from datetime import datetime
 from typing import NamedTuple
 
 from meterlake.functions import frames
 from meterlake.operators.cleaning import Rules
+from meterlake.schema import Month
 from meterlake.sources.lake import BUILD, Lake
+from meterlake.sources.tables import IncompleteTableError, Table
 
 
 class Build(NamedTuple):
-    """The table reflects the first ``loads`` entries of the load history, under ``rules``."""
+    """The table reflects the first ``loads`` entries of the load history, under ``rules``.
+
+    That does not hold for the ``unsettled`` pickup months, whose rewriting has begun but not ended.
+    """
 
     loads: int
     rules: Rules
+    unsettled: frozenset[Month] = frozenset()
 
 
 def last(lake: Lake) -> Build | None:
     """The record of the cleaned table, if it has one."""
-    row = lake.cleaned_build.read().first() if lake.cleaned_build.is_complete() else None
-    if row is None:
+    if not lake.cleaned_build.is_complete():
         return None
-    return Build(row.loads, Rules(datetime.fromisoformat(row.as_of), **json.loads(row.rules)))
+    row = lake.cleaned_build.read().first()
+    rules = Rules(datetime.fromisoformat(row.as_of), **json.loads(row.limits))
+    return Build(row.loads, rules, frozenset(Month(*month) for month in json.loads(row.unsettled)))
 
 
 def record(lake: Lake, build: Build) -> None:
-    """Note that the cleaned table is finished. The rules must name a fixed ``as_of``."""
+    """Replace the record. The rules must name a fixed ``as_of``."""
     limits = dataclasses.asdict(build.rules)
     as_of = limits.pop("as_of").isoformat()
-    row = (build.loads, json.dumps(limits), as_of)
+    row = (build.loads, as_of, json.dumps(limits), json.dumps(sorted(build.unsettled)))
     lake.cleaned_build.replace(frames.from_rows(lake.spark, BUILD, [row]))
 
 
+def finished_table(lake: Lake) -> Table:
+    """The cleaned table, unless a job is writing it or has died while doing so."""
+    table = lake.cleaned_trips.require_complete()
+    built = last(lake)
+    if built is not None and built.unsettled:
+        months = ", ".join(map(str, sorted(built.unsettled)))
+        raise IncompleteTableError(f"the rewriting of {months} at {table.path} has not ended")
+    return table
+
+
 @contextmanager
-def rewriting(lake: Lake, outcome: Build | None) -> Iterator[None]:
-    """Withdraw the record while partitions are replaced, and then record the ``outcome``.
+def rewriting(lake: Lake, months: Collection[Month], result: Build | None = None) -> Iterator[None]:
+    """Mark some months as unsettled while they are replaced, and then record the ``result``.
 
-    Partitions are swapped one by one. If the job dies in between, the missing record makes the next
-    run rebuild the table instead of trusting it.
+    Partitions are swapped one by one. If the job dies in between, the mark makes the next refresh
+    clean those months anew from the raw layer. Without a ``result`` the record returns to what it
+    was, and a table that had none gets none.
     """
-    if lake.cleaned_build.exists():
-        lake.cleaned_build.replace(frames.from_rows(lake.spark, BUILD))
+    before = last(lake)
+    if before is not None:
+        record(lake, before._replace(unsettled=before.unsettled.union(months)))
     yield
-    if outcome is not None:
-        record(lake, outcome)
+    if before is not None:
+        record(lake, result or before)

@@ -26,12 +26,12 @@ def apply(lake: Lake, raw_corrections: DataFrame, rules: Rules) -> set[date]:
     Only the pickup months with corrections are read and rewritten. Usable corrections are kept, and
     compete with those of earlier calls: one that is delivered again, or late, changes nothing.
     """
-    lake.cleaned_trips.require_complete()
+    builds.finished_table(lake)
     _quarantine(lake, corrections.unusable(raw_corrections, rules))
     usable = corrections.usable(raw_corrections, rules)
     days = pickup_days.of(usable)
     if days:
-        with builds.rewriting(lake, builds.last(lake)):
+        with builds.rewriting(lake, pickup_days.months(days)):
             lake.corrections.append(usable)
             _merge(lake, days, rules)
     return days

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from meterlake.functions import frames
 from meterlake.operators import aggregates, cleaning, reports
 from meterlake.operators.aggregates import Aggregate
-from meterlake.plans import parallel
+from meterlake.plans import builds, parallel
 from meterlake.schema import PICKUP_MONTH, Month
 from meterlake.sources import pickup_days, workspace
 from meterlake.sources.lake import Lake
@@ -30,7 +30,7 @@ def build(
     With a ``month``, only the trips picked up in it are read. ``source`` names another table than
     the main one to stand for the cleaned layer.
     """
-    source = source or lake.cleaned_trips.require_complete()
+    source = source or builds.finished_table(lake)
     trips = source.read() if month is None else source.read_where(PICKUP_MONTH, [month])
     store(lake, trips, [*aggregates.EXHAUSTIVE, replace(aggregates.top_routes, top=top_routes)])
     return sizes(lake)

@@ -22,9 +22,9 @@ from meterlake.sources.lake import Lake
 def cleaned_layer(lake: Lake, rules: Rules, whole: bool = False) -> set[Month] | None:
     """Make the cleaned table what cleaning the raw layer, and correcting it, would give.
 
-    Only the pickup months that new loads or a changed ``as_of`` can affect are rewritten, and these
-    are returned. The table is rebuilt whole, and ``None`` is returned, if that is asked for, if it
-    is unfinished, if a rule has changed, or if the raw layer has no load history to go by.
+    Only the pickup months that new loads, a changed ``as_of`` or an interrupted job can affect are
+    rewritten, and these are returned. The table is rebuilt whole, and ``None`` is returned, if that
+    is asked for, if a rule has changed, or if there is no build record or load history to go by.
     """
     rules = dataclasses.replace(rules, as_of=rules.as_of or datetime.now())
     loads = bronze.history(lake)
@@ -39,9 +39,9 @@ def cleaned_layer(lake: Lake, rules: Rules, whole: bool = False) -> set[Month] |
         return set()
 
     loaded = {load.month for load in loads[built.loads :]}
-    outdated = _outdated_months(lake, loaded, built.rules.as_of, rules.as_of)
+    outdated = _outdated_months(lake, loaded, built.rules.as_of, rules.as_of) | built.unsettled
     grown = _pickup_months(cleaning.valid(lake.raw_trips.read_partitions(loaded), rules)) - outdated
-    with builds.rewriting(lake, wanted):
+    with builds.rewriting(lake, outdated | grown, wanted):
         if outdated:
             silver.reclean(lake, outdated, rules)
         if grown:

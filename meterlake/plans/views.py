@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from meterlake.operators import profiling, reports
 from meterlake.operators.aggregates import DISTANCE_BANDS, LONGEST_BAND
-from meterlake.plans import bronze, gold
+from meterlake.plans import bronze, builds, gold
 from meterlake.schema import ROUTE, SOURCE_MONTH
 from meterlake.sources.lake import Lake
 
@@ -22,7 +22,7 @@ def _of_raw(transform: Transform) -> View:
 
 
 def _of_cleaned(transform: Transform) -> View:
-    return lambda lake: transform(lake.cleaned_trips.require_complete().read())
+    return lambda lake: transform(builds.finished_table(lake).read())
 
 
 def _of_aggregate(name: str, transform: Transform) -> View:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.operators import cleaning
 from meterlake.operators.cleaning import Rules
-from meterlake.plans import bronze, silver
+from meterlake.plans import bronze, builds, silver
 from meterlake.schema import AUDIT
 from meterlake.sources import files, workspace
 from meterlake.sources.deliveries import MonthlyRows
@@ -40,9 +40,9 @@ def raw_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaned_trips(spark: SparkSession, data_dir: str, through: str | None = None) -> DataFrame:
     """The cleaned trips, fare outliers included, with their columns up to ``through``."""
-    stored = Lake.under(spark, data_dir).cleaned_trips
-    if stored.is_complete():
-        return stored.read()
+    lake = Lake.under(spark, data_dir)
+    if lake.cleaned_trips.exists():
+        return builds.finished_table(lake).read()
     return cleaning.clean(raw_trips(spark, data_dir), RULES, through)
 
 

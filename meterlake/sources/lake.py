@@ -30,7 +30,7 @@ CLEANED_TRIP = {
     "correction_id": "bigint",
     "silver_processed_at": "timestamp",
 }
-BUILD = {"loads": "bigint", "rules": "string", "as_of": "string"}
+BUILD = {"loads": "bigint", "as_of": "string", "limits": "string", "unsettled": "string"}
 REJECTED_TRIP = {
     **schema.TYPED_TRIP,
     **schema.FILED_UNDER,

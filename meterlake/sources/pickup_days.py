@@ -8,13 +8,14 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterlake.functions import clock
 from meterlake.schema import Month
 from meterlake.sources.tables import Table
 
 
-def of(rows: DataFrame) -> set[date]:
-    """The distinct values of ``pickup_date``, which the calendar keeps few."""
-    return {day for (day,) in rows.select("pickup_date").distinct().collect()}
+def of(rows: DataFrame, column: str = "pickup_date") -> set[date]:
+    """The distinct dates of the rows, which the calendar keeps few."""
+    return {day for (day,) in rows.select(column).distinct().collect()}
 
 
 def months(days: Collection[date]) -> set[Month]:
@@ -22,9 +23,9 @@ def months(days: Collection[date]) -> set[Month]:
     return {Month(day.year, day.month) for day in days}
 
 
-def among(days: Collection[date]) -> Column:
-    """A filter for the rows of those pickup dates."""
-    return F.col("pickup_date").isin(sorted(days))
+def among(days: Collection[date], column: str = "pickup_date") -> Column:
+    """A filter for the rows of those dates."""
+    return F.col(column).isin([clock.calendar_day(day) for day in sorted(days)])
 
 
 def read(table: Table, days: Collection[date] | None) -> DataFrame:

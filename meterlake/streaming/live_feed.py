@@ -97,7 +97,7 @@ class CleanedTrips(BatchwiseJob):
             self.trips.append(arrived, rebalance=False)
             return
         with workspace.cached(arrived):
-            self.trips.append(self._not_stored(arrived), rebalance=False)
+            self.trips.append(self._not_stored(arrived))
 
     def result(self) -> DataFrame:
         """The cleaned trips."""
@@ -148,8 +148,8 @@ class QualityMonitor(BatchwiseJob):
         return super().writer(self.prepare(stream)).outputMode("complete")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Store the hours as they now stand."""
-        self.hours.replace(batch)
+        """Store the hours as they now stand, in one file rather than one per state partition."""
+        self.hours.replace(batch.repartition(1))
 
     def result(self) -> DataFrame:
         """The quality table."""

@@ -6,13 +6,14 @@ from abc import abstractmethod
 from collections.abc import Iterable
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake import schema
 from meterlake.functions.clock import DAY
 from meterlake.operators import sessions
 from meterlake.schema import PICKUP, TRIP_KEY, TYPED_TRIP
+from meterlake.sources import pickup_days, workspace
 from meterlake.sources.tables import Table
 from meterlake.streaming.base import BatchwiseJob
 from meterlake.streaming.live_feed import valid_trips
@@ -37,16 +38,15 @@ class _PickupJob(BatchwiseJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Keep the batch's pickups and summarise their days again."""
-        # The days are noted during the write, so that the messages are parsed only once.
-        seen = Observation()
         arrived = (
             valid_trips(batch, self.rules)
             .where(F.isnotnull(_ZONE))
             .select(*_PICKUP_EVENT, F.to_date(PICKUP).alias("day"))
-            .observe(seen, F.collect_set("day").alias("days"))
         )
-        self.pickups.append(arrived, rebalance=False)
-        self._summarise(set(seen.get["days"]))
+        with workspace.cached(arrived):
+            self.pickups.append(arrived, rebalance=False)
+            days = pickup_days.of(arrived, "day")
+        self._summarise(days)
 
     @abstractmethod
     def _summarise(self, days: set[date]) -> None:
@@ -79,7 +79,7 @@ class ZoneDemand(_PickupJob):
             .count()
             .select(_ZONE, "window.start", "window.end", "count", F.to_date("window.start"))
             .toDF(*self.windows.columns)
-            .where(F.col("day").isin(sorted(changed)))
+            .where(pickup_days.among(changed, "day"))
         )
         self.windows.replace_partitions(counts, [(day,) for day in changed])
 

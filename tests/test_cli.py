@@ -40,6 +40,8 @@ def test_a_run_passes_fails_its_gate_or_refuses_its_input(command, lake, capsys)
 def test_each_stage_runs_alone_and_layers_can_lie_apart(spark, command, tmp_path):
     folders = "--lake @/lake --gold @/marts"
     assert command(f"aggregate {folders}") == cli.BAD_INPUT
+    (tmp_path / "lake/silver/trips/_temporary").mkdir(parents=True)
+    assert command(f"aggregate {folders}") == cli.BAD_INPUT
     for stage in ("ingest --source @/files", "clean", "quarantine", "aggregate --month 2024-02"):
         assert command(f"{stage} {folders}") == 0
 

@@ -14,6 +14,7 @@ from meterlake.queries.catalog import QUERIES
 from meterlake.queries.inputs import RULES
 from meterlake.schema import RAW_CORRECTION, Month
 from meterlake.sources.deliveries import MonthlyRows
+from meterlake.sources.tables import IncompleteTableError
 from tests import awkward
 from tests.support import assert_same_rows, data_files, defined_rows, delivery, frame, trip, values
 
@@ -108,10 +109,14 @@ def test_moving_as_of_rewrites_the_months_in_between_and_a_new_rule_rewrites_all
     assert values(built.cleaned_trips.read(), "is_outlier") == [(True,), (True,)]
 
 
-def test_a_rewrite_that_is_cut_short_forces_a_rebuild(built):
-    with pytest.raises(TimeoutError), builds.rewriting(built, builds.last(built)):
+def test_a_rewrite_that_is_cut_short_is_not_trusted_until_its_months_are_repaired(built):
+    with pytest.raises(TimeoutError), builds.rewriting(built, [JANUARY]):
+        shutil.rmtree(built.cleaned_trips.partition(*JANUARY).path)
         raise TimeoutError
-    assert refresh.cleaned_layer(built, RULES) is None
+    with pytest.raises(IncompleteTableError, match="2024-01"):
+        gold.build(built)
+    assert refresh.cleaned_layer(built, RULES) == {JANUARY}
+    assert fares(builds.finished_table(built)) == [(1, 10.0), (2, 10.0)]
 
 
 def test_an_incremental_refresh_equals_cleaning_the_final_files(spark, awkward_dir, tmp_path):
@@ -151,6 +156,12 @@ def test_corrections_outlive_a_refresh_and_a_rebuild(spark, built):
     assert fares(built.cleaned_trips) == [(1, 30.0), (2, 10.0)]
 
 
+def test_a_trip_from_a_reset_clock_can_be_corrected(spark, built):
+    reset = correction(spark, 1, "upsert", pickup=datetime.min, fare_amount=7.0)
+    assert corrections.apply(built, reset, RULES) == {date.min}
+    assert fares(built.cleaned_trips) == [(1, 7.0), (1, 10.0), (2, 10.0)]
+
+
 def test_a_query_over_a_lake_sees_its_corrected_trips(spark, built):
     corrections.apply(built, correction(spark, 1, "upsert", fare_amount=900.0), RULES)
     root = str(Path(built.silver).parent)

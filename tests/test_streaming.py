@@ -98,3 +98,9 @@ def test_windows_that_span_midnight_count_pickups_of_both_days(spark, tmp_path):
     landing.deliver([message(1, trip("2024-04-02 00:10"))])
     windows = landing.deliver([message(2, trip("2024-04-01 23:50"))])
     assert [count for _, count in values(windows, "window_start", "pickups")] == [1, 2, 2, 2, 1]
+
+
+def test_a_reset_clock_gets_windows_of_its_own(spark, tmp_path):
+    messages = [message(1, trip("0001-01-01 01:00")), message(2, trip("2024-04-01 08:00"))]
+    windows = Landing(spark, tmp_path, ZoneDemand).deliver(messages)
+    assert [start.year for (start,) in values(windows, "window_start")] == [1] * 4 + [2024] * 4
