@@ -1,13 +1,15 @@
 """Loading monthly files into the raw layer."""
 
 import shutil
+from collections import Counter
 from datetime import datetime
 
 import pytest
 from pyspark import TaskContext
 
 from meterlake.plans import bronze
-from meterlake.schema import PICKUP, RAW_TRIP, TRIP_COLUMNS, Month
+from meterlake.queries.raw_layer import raw_preview
+from meterlake.schema import PICKUP, RAW_DELIVERY, RAW_TRIP, TRIP_COLUMNS, Month
 from meterlake.sources.deliveries import MonthlyFiles, MonthlyRows, SchemaError
 from tests import awkward
 from tests.support import data_files, delivery, frame, trip, values
@@ -107,3 +109,12 @@ def test_the_ledger_shows_a_month_whose_files_have_gone(spark, lake):
         (2024, 2, 1, 0, False),
     ]
     assert bronze.finished_months(lake) == {JANUARY}
+
+
+@pytest.mark.parametrize("size", [0, 3, 9])
+def test_a_preview_is_up_to_five_unchanged_rows(spark, tmp_path, size):
+    rows = [trip(vendorid=n // 2, fare_amount=None, store_and_fwd_flag=" n") for n in range(size)]
+    awkward.write_file(tmp_path / "raw_trips.parquet", RAW_DELIVERY, rows)
+    shown = Counter(values(raw_preview(spark, str(tmp_path))))
+    assert shown.total() == min(size, 5)
+    assert shown <= Counter(tuple(row.values()) for row in rows)
