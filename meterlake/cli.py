@@ -111,10 +111,13 @@ def backfill(spark: SparkSession, args: Arguments) -> None:
 
 
 def correct(spark: SparkSession, args: Arguments) -> None:
-    """Merge corrections into the cleaned table and refresh the daily revenue of their days."""
+    """Merge corrections into the cleaned table, and bring the aggregate tables in line."""
     lake = _lake(spark, args)
     days = corrections.apply(lake, _read(spark, args.source), _rules(args))
-    corrections.refresh_daily_revenue(lake, days)
+    if args.daily_only:
+        corrections.refresh_daily_revenue(lake, days)
+    else:
+        refresh.aggregate_layer(lake)
 
 
 def aggregate(spark: SparkSession, args: Arguments) -> None:
@@ -174,7 +177,9 @@ def _parser() -> argparse.ArgumentParser:
     command(promote, _lake_options, _as_of_option, _limit_options)
     command(quarantine, _lake_options, _as_of_option)
     command(backfill, _source_option, _lake_options, _as_of_option)
-    command(correct, _source_option, _lake_options, _as_of_option)
+
+    sub = command(correct, _source_option, _lake_options, _as_of_option)
+    sub.add_argument("--daily-only", action="store_true", help="restate only their days' revenue")
 
     sub = command(aggregate, _lake_options, _cleaned_option)
     sub.add_argument("--month", type=Month.parse, metavar="YYYY-MM", help="default: all")

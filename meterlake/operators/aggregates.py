@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -144,11 +145,25 @@ ALL = (daily_revenue, hourly_patterns, payment_analysis, top_routes, distance_ba
 EXHAUSTIVE = tuple(table for table in ALL if table.top is None)
 
 
-def common_tallies(trips: DataFrame, tables: Sequence[Aggregate]) -> DataFrame:
+def by_pass(tables: Sequence[Aggregate]) -> dict[str, list[Aggregate]]:
+    """The tables, grouped by the pass over the trips that serves them.
+
+    The exhaustive tables share one. Routes get a pass of their own, since crossing them with days
+    and hours would leave nearly as many groups as trips.
+    """
+    passes = defaultdict(list)
+    for table in tables:
+        passes["exhaustive" if table.top is None else table.name].append(table)
+    return dict(passes)
+
+
+def common_tallies(
+    trips: DataFrame, tables: Sequence[Aggregate], also_by: Sequence[str] = ()
+) -> DataFrame:
     """Tallies fine enough to roll up into each of the tables.
 
     For the exhaustive tables that is at most 840 rows a day (24 hours, 7 labels, 5 bands).
     """
     by = dict.fromkeys(column for table in tables for column in table.by)
     measures = dict.fromkeys(measure for table in tables for measure in table.measures)
-    return tallies.tally(with_distance_band(trips), list(by), measures)
+    return tallies.tally(with_distance_band(trips), [*by, *also_by], measures)

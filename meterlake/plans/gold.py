@@ -37,27 +37,26 @@ def build(
 
 
 def store(lake: Lake, cleaned: DataFrame, tables: Sequence[Aggregate] = aggregates.ALL) -> None:
-    """Replace the given tables with aggregates of the cleaned trips.
-
-    The exhaustive tables share one pass over the trips. Routes get a pass of their own, since
-    crossing them with days and hours would leave nearly as many groups as trips.
-    """
+    """Replace the given tables with aggregates of the cleaned trips, in at most two passes."""
     trips = cleaning.without_outliers(cleaned)
 
-    def write_group(group: Sequence[Aggregate]) -> None:
-        if len(group) == 1:
-            lake.aggregate(group[0].name).replace(group[0](trips))
-            return
-        tallies = workspace.checkpoint(aggregates.common_tallies(trips, group))
-        parallel.for_each(
-            lake.spark,
-            lambda table: lake.aggregate(table.name).replace(table.from_tallies(tallies)),
-            group,
-        )
-
-    shared = [table for table in tables if table.top is None]
-    alone = [[table] for table in tables if table.top is not None]
-    parallel.for_each(lake.spark, write_group, filter(None, [shared, *alone]))
+    def one_pass(served: Sequence[Aggregate]) -> None:
+        if len(served) == 1:
+            lake.aggregate(served[0].name).replace(served[0](trips))
+        else:
+            tallies = workspace.checkpoint(aggregates.common_tallies(trips, served))
+            store_rolled_up(lake, tallies, served)
+
+    parallel.for_each(lake.spark, one_pass, aggregates.by_pass(tables).values())
+
+
+def store_rolled_up(lake: Lake, tallies: DataFrame, tables: Sequence[Aggregate]) -> None:
+    """Replace the given tables from tallies that are fine enough for all of them."""
+
+    def write(table: Aggregate) -> None:
+        lake.aggregate(table.name).replace(table.from_tallies(tallies))
+
+    parallel.for_each(lake.spark, write, tables)
 
 
 def sizes(lake: Lake) -> DataFrame:

@@ -42,13 +42,17 @@ class Step(NamedTuple):
 class Medallion:
     """A run of the job. It can be stopped anywhere and started again with the same arguments.
 
-    All progress is kept in the lake. Months that are finished are not loaded again unless
-    ``reload`` is set, and of the cleaned layer only the pickup months that changed are rewritten.
-    Checks are always made anew, so a restart never slips past a failed gate.
-
-    ``months`` defaults to all on offer. ``months_per_load`` bounds the work that a stop can undo.
-    With ``trial_load`` the earliest month is loaded alone first, so that a long backfill finds out
-    cheaply whether the lake can be written.
+    All progress is kept in the lake. Finished months are not loaded again, and only the pickup
+    months that changed are cleaned and tallied again. Checks are always made anew, so a restart
+    never slips past a failed gate.
+
+    Attributes:
+        months: The source months to load; by default all on offer.
+        skip_checks: Make no checks, and so pass every gate.
+        reload: Load finished months again, as when their files were republished.
+        months_per_load: Bounds the work that a stop can undo.
+        trial_load: Load the earliest month alone first, so that a long backfill fails early.
+        keep_tallies: Keep monthly tallies for later runs. A lake that is built once needs none.
     """
 
     lake: Lake
@@ -60,6 +64,7 @@ class Medallion:
     reload: bool = False
     months_per_load: int = 12
     trial_load: bool = False
+    keep_tallies: bool = True
 
     def run(self) -> list[Finding]:
         """Run to the end and return every check made.
@@ -103,7 +108,10 @@ class Medallion:
         yield Step("silver", "stored")
 
     def _aggregate(self) -> Iterator[Step]:
-        gold.store(self.lake, self.lake.cleaned_trips.read())
+        if self.keep_tallies:
+            refresh.aggregate_layer(self.lake)
+        else:
+            gold.store(self.lake, self.lake.cleaned_trips.read())
         yield Step("gold", "stored")
 
 

@@ -1,4 +1,4 @@
-"""Bring the cleaned table up to date with the raw layer, doing only what the changes call for."""
+"""Bring a layer up to date with the one before it, doing only what the changes call for."""
 
 from __future__ import annotations
 
@@ -9,14 +9,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.functions import clock
+from meterlake.functions import clock, frames
 from meterlake.functions.columns import one_of
-from meterlake.operators import cleaning
+from meterlake.operators import aggregates, cleaning
 from meterlake.operators.cleaning import Rules
-from meterlake.plans import bronze, builds, corrections, silver
+from meterlake.plans import bronze, builds, corrections, gold, parallel, silver
 from meterlake.plans.builds import Build
-from meterlake.schema import PICKUP, SOURCE_MONTH, Month
-from meterlake.sources.lake import Lake
+from meterlake.schema import PICKUP, PICKUP_MONTH, SOURCE_MONTH, Month
+from meterlake.sources.lake import FINGERPRINT, Lake
 
 
 def cleaned_layer(lake: Lake, rules: Rules, whole: bool = False) -> set[Month] | None:
@@ -50,6 +50,40 @@ def cleaned_layer(lake: Lake, rules: Rules, whole: bool = False) -> set[Month] |
     return outdated | grown
 
 
+def aggregate_layer(lake: Lake) -> set[Month]:
+    """Make the five aggregate tables what building them from the cleaned table would give.
+
+    They are rolled up from tallies that are kept per pickup month. Only the months whose cleaned
+    files have changed are tallied again, and these are returned. The files are noted last, so an
+    interrupted refresh is simply repeated.
+    """
+    cleaned = builds.finished_table(lake)
+    current = _fingerprints(cleaned.read())
+    tallied = set(map(tuple, lake.tallied_files.read_or_empty().collect()))
+    changed = {Month(year, month) for year, month, _ in current ^ tallied}
+    trips = cleaning.without_outliers(cleaned.read_partitions(changed))
+    passes = aggregates.by_pass(aggregates.ALL)
+
+    def one_pass(name: str) -> None:
+        tallies = aggregates.common_tallies(trips, passes[name], also_by=PICKUP_MONTH)
+        table = lake.monthly_tallies(name, dict(tallies.dtypes))
+        # Tallies are few, so gathering them into one file a month always pays.
+        table.replace_partitions(tallies.hint("rebalance", *PICKUP_MONTH), changed, rebalance=False)
+        all_months = table.read_partitions((year, month) for year, month, _ in current)
+        gold.store_rolled_up(lake, all_months, passes[name])
+
+    parallel.for_each(lake.spark, one_pass, passes)
+    lake.tallied_files.replace(frames.from_rows(lake.spark, FINGERPRINT, current))
+    return changed
+
+
+def _fingerprints(stored_trips: DataFrame) -> set[tuple[int, int, int]]:
+    """Each pickup year and month with a hash of its files' names, which every write changes."""
+    names = stored_trips.select(*PICKUP_MONTH, "_metadata.file_name").distinct()
+    months = names.groupBy(*PICKUP_MONTH).agg(F.bit_xor(F.xxhash64("file_name")))
+    return set(map(tuple, months.collect()))
+
+
 def _leads_to(built: Build, wanted: Build) -> bool:
     same_limits = dataclasses.replace(built.rules, as_of=wanted.rules.as_of) == wanted.rules
     return same_limits and 0 < built.loads <= wanted.loads

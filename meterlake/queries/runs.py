@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.operators import aggregates, checks, cleaning
@@ -22,14 +24,12 @@ from meterlake.sources.deliveries import MonthlyRows
 
 def medallion_run(spark: SparkSession, data_dir: str, min_rows: int = 1000) -> DataFrame:
     """Run all layers with a gate after each; report each table as passed, failed or skipped."""
-    lake = empty_lake(spark)
-    delivery = MonthlyRows(raw_trips(spark, data_dir))
-    job = Medallion(lake, delivery, rules=RULES, limits=Thresholds(min_rows=min_rows))
+    job = replace(_one_off_job(spark, data_dir), limits=Thresholds(min_rows=min_rows))
     try:
         findings = job.run()
     except QualityGateError as failure:
         findings = failure.findings
-    return medallion.report(lake, findings)
+    return medallion.report(job.lake, findings)
 
 
 def medallion_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,15 +38,13 @@ def medallion_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     The first start ends after one month is loaded, the second after the cleaned layer is stored.
     Each start knows only what it finds in the lake.
     """
-    lake = empty_lake(spark)
-    delivery = MonthlyRows(raw_trips(spark, data_dir))
-    job = Medallion(lake, delivery, rules=RULES, skip_checks=True, trial_load=True)
+    job = replace(_one_off_job(spark, data_dir), skip_checks=True, trial_load=True)
     for stop_in in ("bronze", "silver"):
         for step in job.steps():
             if step.layer == stop_in:
                 break
     job.run()
-    return medallion.rows_by_month(lake)
+    return medallion.rows_by_month(job.lake)
 
 
 def dq_bronze(spark: SparkSession, data_dir: str, limits: Thresholds = Thresholds()) -> DataFrame:
@@ -79,3 +77,8 @@ def dq_silver_on_uncleaned(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far a delivery is from the cleaned layer's standard: its checks, with no row removed."""
     uncleaned = cleaning.with_derived(cleaning.typed(raw_trips(spark, data_dir)), RULES)
     return checks.evaluate(uncleaned, "silver", checks.silver_checks(Thresholds(), RULES))
+
+
+def _one_off_job(spark: SparkSession, data_dir: str) -> Medallion:
+    delivery = MonthlyRows(raw_trips(spark, data_dir))
+    return Medallion(empty_lake(spark), delivery, rules=RULES, keep_tallies=False)

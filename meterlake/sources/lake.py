@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
 from pyspark.sql import SparkSession
@@ -31,6 +32,7 @@ CLEANED_TRIP = {
     "silver_processed_at": "timestamp",
 }
 BUILD = {"loads": "bigint", "as_of": "string", "limits": "string", "unsettled": "string"}
+FINGERPRINT = {"pickup_year": "int", "pickup_month": "int", "fingerprint": "bigint"}
 REJECTED_TRIP = {
     **schema.TYPED_TRIP,
     **schema.FILED_UNDER,
@@ -139,6 +141,16 @@ class Lake:
         """One of the aggregate tables."""
         return Table(self.spark, files.join(self.gold, name), schema.AGGREGATES[name])
 
+    def monthly_tallies(self, name: str, columns: Mapping[str, str]) -> Table:
+        """Partial aggregates per pickup month, from which the aggregate tables are rolled up."""
+        path = files.join(self.gold, "monthly_tallies", name)
+        return Table(self.spark, path, columns, schema.PICKUP_MONTH)
+
+    @property
+    def tallied_files(self) -> Table:
+        """Per pickup month, a fingerprint of the cleaned files that its tallies were made from."""
+        return Table(self.spark, files.join(self.gold, "monthly_tallies", "files"), FINGERPRINT)
+
     def check_results(self, layer: str) -> Table:
         """Every quality check ever made on a layer."""
         return Table(self.spark, files.join(getattr(self, layer), "check_results"), CHECK_RESULT)

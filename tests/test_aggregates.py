@@ -7,8 +7,8 @@ import pytest
 
 from meterlake import schema
 from meterlake.operators import aggregates, cleaning, reports
-from meterlake.plans import gold
-from meterlake.queries.inputs import cleaned_trips
+from meterlake.plans import gold, refresh, silver
+from meterlake.queries.inputs import RULES, cleaned_trips, raw_trips
 from tests.support import assert_same_rows, cleaned, trip, values
 
 EXPECTED = {
@@ -63,6 +63,20 @@ def test_tables_built_together_equal_tables_built_alone(spark, lake, awkward_dir
         assert_same_rows(lake.aggregate(table.name).read().collect(), alone.collect())
 
 
+def test_a_refresh_tallies_only_changed_months_and_equals_a_whole_build(spark, lake, awkward_dir):
+    table = lake.cleaned_trips
+    silver.store(table, raw_trips(spark, awkward_dir), RULES)
+    assert refresh.aggregate_layer(lake) == set(values(table.read(), *schema.PICKUP_MONTH))
+
+    thinned, emptied = (2024, 1), (2023, 11)
+    cash_trips = table.read_partitions([thinned]).where("payment_type = 2")
+    table.replace_partitions(cash_trips, [thinned, emptied])
+    assert refresh.aggregate_layer(lake) == {thinned, emptied}
+    for aggregate in aggregates.ALL:
+        whole = aggregate(cleaning.without_outliers(table.read()))
+        assert_same_rows(lake.aggregate(aggregate.name).read().collect(), whole.collect())
+
+
 def test_a_distance_on_a_boundary_is_in_the_higher_band(spark):
     miles = [0.0, 0.99, 1.0, 3.0, 7.0, 14.99, 15.0]
     trips = cleaned(spark, [trip(vendorid=n, trip_distance=m) for n, m in enumerate(miles)])

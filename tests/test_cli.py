@@ -72,12 +72,14 @@ def test_promoted_months_are_corrected_and_an_archive_is_backfilled(command, lak
     for stage in (
         "ingest --source @/files",
         "promote --min-rows 2",
+        "correct --source @/changes.parquet --daily-only",
         "correct --source @/changes.parquet",
         "backfill --source @/old.parquet",
     ):
         assert command(f"{stage} --lake @/lake") == 0
 
     assert values(lake.aggregate("daily_revenue").read(), "total_revenue") == [(5.0,), (12.0,)]
+    assert values(lake.aggregate("payment_analysis").read(), "total_revenue") == [(17.0,)]
     archived, current = (t.read(as_stored=True) for t in (lake.archived_trips, lake.cleaned_trips))
     assert archived.count() == 1 and dict(archived.dtypes) == dict(current.dtypes)
 
