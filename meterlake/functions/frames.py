@@ -48,3 +48,15 @@ def join_on_key(rows: DataFrame, others: DataFrame, key: Sequence[str], how: str
     theirs = {name: f"_other_{name}" for name in key}
     same_key = all_of(F.col(name).eqNullSafe(F.col(other)) for name, other in theirs.items())
     return rows.join(others.withColumnsRenamed(theirs), same_key, how).drop(*theirs.values())
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Shuffle freshly read rows over all cores if they lie in too few partitions to use them.
+
+    This pays ahead of parsing, which costs far more per row than a shuffle. A large input has
+    enough partitions and is left alone, as is a stream, whose partitions are not known yet.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.isStreaming or rows.rdd.getNumPartitions() >= cores:
+        return rows
+    return rows.repartition(cores)

@@ -141,8 +141,11 @@ distance_bands = Aggregate(
 
 ALL = (daily_revenue, hourly_patterns, payment_analysis, top_routes, distance_bands)
 
-# The tables in which every trip is counted.
+# The tables in which every trip is counted, and the columns of a trip that they are made from.
 EXHAUSTIVE = tuple(table for table in ALL if table.top is None)
+EXHAUSTIVE_INPUTS = sorted(
+    {name for table in EXHAUSTIVE for name in table.by + table.measures} - {"distance_band"}
+)
 
 
 def by_pass(tables: Sequence[Aggregate]) -> dict[str, list[Aggregate]]:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions import clock, exact, frames
+from meterlake.plans import parallel
 from meterlake.schema import AUDIT, FILE_PREFIX, FILE_SUFFIX, SOURCE_MONTH, Month
 from meterlake.sources.deliveries import Delivery, SchemaError
 from meterlake.sources.lake import LOAD, Lake
@@ -56,22 +57,19 @@ def ingest(lake: Lake, delivery: Delivery, months: Sequence[Month] | None = None
     """
     rows = delivery.read(months)
     _require_stored_types(lake, rows)
-    delivered = rows_per_month(rows)
-    absent = sorted(set(months or ()) - delivered.keys())
-    if absent:
-        raise LoadError(f"the delivery has no rows for {[str(Month(*month)) for month in absent]}")
+    return _record(lake, _store(lake, rows, expected=months or ()))
 
-    lake.raw_trips.replace_partitions(with_audit(rows), delivered, rebalance=False)
-    stored = rows_per_month(lake.raw_trips.read_partitions(delivered))
-    if stored != delivered:
-        raise LoadError(f"read {delivered} rows from the delivery, but {stored} were stored")
 
-    loads = _entries(history(lake), delivered)
-    lake.loads.append(frames.from_rows(lake.spark, LOAD, loads))
-    for load in loads:
-        log.info("%s: %s of %d rows", load.source_file, load.operation, load.rows_written)
-    log.info("loaded %d rows in %d months", sum(delivered.values()), len(loads))
-    return loads
+def ingest_separately(lake: Lake, delivery: Delivery) -> list[Load]:
+    """Like :func:`ingest`, with a write and a history entry of its own for each month on offer.
+
+    The history gets them in ascending order. The writes overlap, since one month may be too little
+    to fill the cluster.
+    """
+    months = delivery.months()
+    _require_stored_types(lake, delivery.read(months))
+    stored = parallel.for_each(lake.spark, lambda m: _store(lake, delivery.read([m]), [m]), months)
+    return [load for sizes in stored for load in _record(lake, sizes)]
 
 
 def history(lake: Lake) -> list[Load]:
@@ -142,6 +140,28 @@ def rows_per_month(rows: DataFrame) -> dict[Month, int]:
     return {Month(year, month): count for year, month, count in counts}
 
 
+def _store(lake: Lake, rows: DataFrame, expected: Sequence[Month]) -> dict[Month, int]:
+    """Write the rows over their months, check what was stored, and return the months' sizes."""
+    delivered = rows_per_month(rows)
+    absent = sorted(set(expected) - delivered.keys())
+    if absent:
+        raise LoadError(f"the delivery has no rows for {[str(Month(*month)) for month in absent]}")
+    lake.raw_trips.replace_partitions(with_audit(rows), delivered, rebalance=False)
+    stored = rows_per_month(lake.raw_trips.read_partitions(delivered))
+    if stored != delivered:
+        raise LoadError(f"read {delivered} rows from the delivery, but {stored} were stored")
+    return stored
+
+
+def _record(lake: Lake, sizes: dict[Month, int]) -> list[Load]:
+    loads = _entries(history(lake), sizes)
+    lake.loads.append(frames.from_rows(lake.spark, LOAD, loads))
+    for load in loads:
+        log.info("%s: %s of %d rows", load.source_file, load.operation, load.rows_written)
+    log.info("loaded %d rows in %d months", sum(sizes.values()), len(loads))
+    return loads
+
+
 def _latest_sizes(loads: Sequence[Load]) -> dict[Month, int]:
     return {load.month: load.rows_written for load in loads}
 

@@ -5,24 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.operators import aggregates, audits, cleaning, drift, money, timeliness
-from meterlake.plans import gold
-from meterlake.queries.inputs import (
-    RULES,
-    cleaned_trips,
-    lake_with_cleaned_layer,
-    raw_trips,
-    regular_trips,
-    table,
-)
-from meterlake.sources import feed
+from meterlake.queries.inputs import RULES, cleaned_trips, raw_trips, regular_trips, table
+from meterlake.sources import feed, workspace
 
 
 def trip_conservation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the cleaned and aggregate layers and show that every raw row is accounted for."""
-    lake = lake_with_cleaned_layer(spark, data_dir)
-    cleaned = lake.cleaned_trips.read()
-    gold.store(lake, cleaned, aggregates.EXHAUSTIVE)
-    tables = {table.name: lake.aggregate(table.name).read() for table in aggregates.EXHAUSTIVE}
+    """Follow every raw row through cleaning to the aggregates, and show that none goes missing."""
+    trips = cleaned_trips(spark, data_dir, through="total_amount")
+    cleaned = workspace.stage(trips.select("is_outlier", *aggregates.EXHAUSTIVE_INPUTS))
+    regular = cleaning.without_outliers(cleaned)
+    tables = {aggregate.name: aggregate(regular) for aggregate in aggregates.EXHAUSTIVE}
     return audits.conservation(raw_trips(spark, data_dir), cleaned, tables, RULES)
 
 

@@ -87,10 +87,8 @@ def bronze_reload_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_load_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the monthly files one by one, then the republished ones, and show the history."""
+    """Load each monthly file on its own, then the republished ones, and show the history."""
     lake = empty_lake(spark)
     for name in ("raw_trips", "reissued_trips"):
-        delivery = MonthlyRows(table(spark, data_dir, name))
-        for month in delivery.months():
-            bronze.ingest(lake, delivery, [month])
+        bronze.ingest_separately(lake, MonthlyRows(table(spark, data_dir, name)))
     return lake.loads.read_or_empty().drop("loaded_at")

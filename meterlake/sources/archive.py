@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.functions import text
+from meterlake.functions import frames, text
 from meterlake.functions.columns import computed_once, record, rows_of
 from meterlake.schema import SOURCE_MONTH, TRIP_COLUMNS, TripColumn
 
@@ -17,7 +17,7 @@ def as_raw(text_rows: DataFrame) -> DataFrame:
         column.raw: (_read(column) if column.raw in present else F.lit(None)).cast(column.raw_type)
         for column in TRIP_COLUMNS
     }
-    return text_rows.select(computed_once(**values), *SOURCE_MONTH)
+    return frames.spread(text_rows).select(computed_once(**values), *SOURCE_MONTH)
 
 
 def cast_losses(text_rows: DataFrame) -> DataFrame:
@@ -37,7 +37,8 @@ def cast_losses(text_rows: DataFrame) -> DataFrame:
         )
 
     return (
-        text_rows.groupBy(*SOURCE_MONTH)
+        frames.spread(text_rows)
+        .groupBy(*SOURCE_MONTH)
         .agg(*(classes(column).alias(column.raw) for column in columns))
         .select(*SOURCE_MONTH, rows_of(column.raw for column in columns))
     )

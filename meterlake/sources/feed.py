@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.functions import exact, text
+from meterlake.functions import exact, frames, text
 from meterlake.functions.columns import all_present, computed_once
 from meterlake.schema import REQUIRED_COLUMNS, TRIP_COLUMNS, TripColumn, ddl
 
@@ -42,7 +42,7 @@ def parse(messages: DataFrame) -> DataFrame:
     is_ok = F.col("verdict") == "ok"
     values = {column.name: F.when(is_ok, _value(column)) for column in TRIP_COLUMNS}
     return (
-        _with_trip(messages)
+        _with_trip(frames.spread(messages))
         .withColumn("verdict", status)
         .select(*messages.columns, computed_once(status="verdict", **values))
     )

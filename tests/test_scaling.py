@@ -38,6 +38,12 @@ def test_the_top_routes_need_no_global_sort(spark, sample_dir):
     assert "TakeOrderedAndProject" in steps and steps.count("Exchange") == 2
 
 
+def test_only_an_input_too_small_to_fill_the_cores_is_spread(spark):
+    cores = spark.sparkContext.defaultParallelism
+    assert frames.spread(spark.range(100, numPartitions=1)).rdd.getNumPartitions() == cores
+    assert "Exchange" not in operators_of(frames.spread(spark.range(100, numPartitions=cores)))
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "semi"])
 def test_a_lookup_too_large_to_broadcast_gives_the_same_rows(spark, how):
     is_hot = F.col("id") % 3 == 0
