@@ -5,7 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.operators import aggregates, audits, cleaning, drift, money, timeliness
-from meterlake.queries.inputs import RULES, cleaned_trips, raw_trips, regular_trips, table
+from meterlake.queries.inputs import (
+    RULES,
+    cleaned_keys,
+    cleaned_trips,
+    raw_trips,
+    regular_trips,
+    table,
+)
 from meterlake.sources import feed, workspace
 
 
@@ -41,7 +48,7 @@ def vendor_reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's trips against the same weekday of the weeks before; a lost day shows as low."""
-    return timeliness.volume_alerts(cleaning.surviving_keys(raw_trips(spark, data_dir), RULES))
+    return timeliness.volume_alerts(cleaned_keys(spark, data_dir))
 
 
 def late_filing_by_month(spark: SparkSession, data_dir: str) -> DataFrame:

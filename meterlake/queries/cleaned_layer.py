@@ -10,6 +10,7 @@ from meterlake.operators.corrections import restatement
 from meterlake.plans import bronze, corrections, parallel, refresh, silver
 from meterlake.queries.inputs import (
     RULES,
+    cleaned_keys,
     cleaned_trips,
     empty_lake,
     lake_with_cleaned_layer,
@@ -96,8 +97,7 @@ def silver_describe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trips_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned trips per hour of the day."""
-    keys = cleaning.surviving_keys(raw_trips(spark, data_dir), RULES)
-    return profiling.distribution(keys, "pickup_hour", count_column="trip_count")
+    return profiling.distribution(cleaned_keys(spark, data_dir), "pickup_hour", "trip_count")
 
 
 def silver_payment_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:

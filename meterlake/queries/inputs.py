@@ -1,7 +1,6 @@
 """The inputs that the ready-made queries start from.
 
-If ``data_dir`` is the folder of a lake, raw and cleaned trips are read from its stored layers, and
-nothing is cleaned again.
+If ``data_dir`` is the folder of a lake, raw and cleaned trips are read from its stored layers.
 """
 
 from __future__ import annotations
@@ -46,6 +45,14 @@ def cleaned_trips(spark: SparkSession, data_dir: str, through: str | None = None
     return cleaning.clean(raw_trips(spark, data_dir), RULES, through)
 
 
+def cleaned_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned trips, for a caller that needs only their keys and calendar parts."""
+    lake = Lake.under(spark, data_dir)
+    if lake.cleaned_trips.exists():
+        return builds.finished_table(lake).read()
+    return cleaning.surviving_keys(raw_trips(spark, data_dir), RULES)
+
+
 def regular_trips(spark: SparkSession, data_dir: str, through: str | None = None) -> DataFrame:
     """The cleaned trips without fare outliers, with their columns up to ``through``."""
     return cleaning.without_outliers(cleaned_trips(spark, data_dir, through))

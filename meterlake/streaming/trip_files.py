@@ -50,8 +50,8 @@ class DailyRevenue(BatchwiseJob):
     """Keep the daily revenue table equal to what the batch job would build from the same rows.
 
     A later row can displace an earlier one with the same key, so sums cannot simply be added to.
-    The valid rows are kept instead, and each day that a batch touches is computed anew.
-    A batch that is kept twice does no harm, since only one row per key counts.
+    The valid rows are kept instead, and each day that a batch touches is computed anew. A batch
+    that is kept twice does no harm, since only one row per key counts.
     """
 
     input_columns = schema.RAW_DELIVERY

@@ -166,6 +166,7 @@ def test_a_query_over_a_lake_sees_its_corrected_trips(spark, built):
     corrections.apply(built, correction(spark, 1, "upsert", fare_amount=900.0), RULES)
     root = str(Path(built.silver).parent)
     assert values(QUERIES["outlier_rate"](spark, root)) == [(2, 1, 50.0)]
+    assert all("/silver/" in path for path in QUERIES["trips_by_hour"](spark, root).inputFiles())
     assert values(QUERIES["raw_payment_distribution"](spark, root)) == [(1, 2)]
 
 
