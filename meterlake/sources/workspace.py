@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from meterlake.sources import files
 
 SETTING = "spark.checkpoint.dir"
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+Stage = Callable[[DataFrame], DataFrame]
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -42,10 +45,25 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def stage(rows: DataFrame) -> DataFrame:
-    """Like :func:`checkpoint`, for rows as many as the trips: the copy is a Parquet table."""
-    path = files.join(scratch_folder(rows.sparkSession), "rows")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    """Like :func:`checkpoint`, for rows as many as the input's: the copy is a Parquet table."""
+    return _copy(rows, scratch_folder(rows.sparkSession))
+
+
+@contextmanager
+def staging(spark: SparkSession) -> Iterator[Stage]:
+    """For jobs of many large steps: a :func:`stage` whose copies last only as long as the block.
+
+    Within the block, Spark also frees the shuffle files of each step as soon as that step is
+    written, instead of at some later garbage collection.
+    """
+    folder, before = scratch_folder(spark), spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield lambda rows: _copy(rows, folder)
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
+        system, location = files.locate(spark, folder)
+        system.delete(location, True)
 
 
 @contextmanager
@@ -58,6 +76,12 @@ def cached(rows: DataFrame) -> Iterator[None]:
         rows.unpersist()
 
 
+def _copy(rows: DataFrame, folder: str) -> DataFrame:
+    path = files.join(folder, uuid.uuid4().hex)
+    rows.write.parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _new_folder(spark: SparkSession, parent: str) -> str:
     """Make a folder under a name that nothing else has, to be removed when the application ends."""
     folder = files.join(parent, f"meterlake-{uuid.uuid4().hex}")
