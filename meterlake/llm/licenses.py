@@ -124,7 +124,7 @@ class Catalogue:
         stops = np.flatnonzero(words.data == ord("."))
         sentences = cut_at(np.append(stops[words.data[stops + 1] <= ord(" ")], blank_lines))
         known, sizes = known_and_size(sentences)
-        chains = self._chains(sentences[2 * known >= sizes])
+        chains = self._chains(sentences[2 * known >= sizes], words.offsets)
         runs = np.flatnonzero(np.diff(is_known, prepend=False)).reshape(-1, 2) + (0, 1)
 
         passages = np.concatenate([cut_at(breaks), cut_at(blank_lines), runs, *chains])
@@ -132,10 +132,11 @@ class Catalogue:
         least_total = sizes + np.maximum(known, self.sizes[0])
         return np.unique(passages[2 * known >= self.threshold * least_total], axis=0)
 
-    def _chains(self, sentences: np.ndarray) -> list[np.ndarray]:
-        """All runs of adjacent sentences that are not too long for every template."""
+    def _chains(self, sentences: np.ndarray, text_ends: np.ndarray) -> list[np.ndarray]:
+        """All runs of adjacent sentences of one text that are not too long for every template."""
         longest = self.sizes[-1] * (2 - self.threshold) / self.threshold + 1
         continues = np.append(sentences[1:, 0] == sentences[:-1, 1], False)
+        continues &= ~np.isin(sentences[:, 1], text_ends)
         chains, firsts, lasts = [], sentences[:, 0], np.arange(len(sentences))
         while len(lasts):
             chains.append(np.column_stack([firsts, sentences[lasts, 1]]))

@@ -89,7 +89,8 @@ class Network:
         errors = chances - labels
         at_peaks = errors[:, None] * self.weights * (hidden > 0)
         of_filters = np.einsum("tf,tfv->fv", at_peaks, windows[peaks]) * _READS
-        of_words = (at_peaks[:, :, None] * self.filters).reshape(-1, DIMENSIONS)
+        at_words = at_peaks * (texts.features[peaks, 0] > 0)
+        of_words = (at_words[:, :, None] * self.filters).reshape(-1, DIMENSIONS)
         places = np.minimum(peaks[:, :, None] + np.arange(_REACH), len(texts.features) - 1)
         buckets, rows = np.unique(texts.features[places.ravel()], return_inverse=True)
         of_buckets = np.zeros((len(buckets), DIMENSIONS))
@@ -103,7 +104,10 @@ class Network:
         for buckets in texts.features.T:
             vectors[:count] += self.embeddings.take(buckets, axis=0)
         windows = np.lib.stride_tricks.sliding_window_view(vectors.ravel(), _REACH * DIMENSIONS)
-        return np.ascontiguousarray(windows[::DIMENSIONS][:count])
+        windows = windows[::DIMENSIONS][:count].copy()
+        # A window that starts in the gap after a text would reach into the next one.
+        windows[texts.features[:, 0] == 0] = 0
+        return windows
 
     def _output(self, pooled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         hidden = np.maximum(pooled + self.filter_biases, 0).astype(float)
