@@ -95,7 +95,7 @@ def fit(texts: DataFrame, stage: Stage, table_bits: tuple[int, ...] = TABLE_BITS
     shared = texts.sparkSession.sparkContext.broadcast(tables)
     learners = math.ceil(events.count() / _EVENTS_PER_LEARNER)
     if not learners:
-        return Model(tables, _initial_parameters())
+        return Model(tables, initial_parameters())
 
     def learn(parameters: np.ndarray, rows: batches.Batches) -> None:
         for share in batches.groups(rows, "learner"):
@@ -154,7 +154,7 @@ class _Prediction:
 
 def _learn_online(tables: tuple, events: np.ndarray, times: np.ndarray) -> np.ndarray:
     """One pass of AdaGrad. An event is predicted without its own count, as new text would be."""
-    model, squares = Model(tables, _initial_parameters()), np.ones(_PARAMETERS)
+    model, squares = Model(tables, initial_parameters()), np.ones(_PARAMETERS)
     for own, weights in zip(_parts(events, _EVENTS_PER_STEP), _parts(times, _EVENTS_PER_STEP)):
         gradient = _Prediction(model, own, leave_out=True).gradient(weights)
         squares += gradient**2
@@ -162,7 +162,8 @@ def _learn_online(tables: tuple, events: np.ndarray, times: np.ndarray) -> np.nd
     return model.parameters
 
 
-def _initial_parameters() -> np.ndarray:
+def initial_parameters() -> np.ndarray:
+    """An even mix, and a map that changes nothing."""
     return np.where(np.arange(_PARAMETERS) < _WEIGHTS, 1 / _ORDERS, 0).astype(np.float32)
 
 
