@@ -7,8 +7,8 @@ here use integer or floating-point arithmetic wherever that provably gives the d
 decimals for the remaining values. Halves are always rounded away from zero.
 
 Amounts below a trillion are taken to 18 places. In a sum, the first six places are exact for
-trillions of rows, and the others for thousands of rows that have any. Beyond these limits values
-still count, with floating-point accuracy. No value makes a job fail.
+trillions of rows, and the others for thousands of rows that have any. A sum so large that a double
+no longer shows its cents still takes in every part of every value. No value makes a job fail.
 
 Every column operator is a call into the JVM, so the long formulas are built once per column name.
 """
@@ -25,9 +25,19 @@ from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 from meterlake.functions.columns import ColumnOrName, as_column, div, record
+from meterlake.schema import ddl
 
 _MICRO = Decimal("0.000001")
 _ATTOS_PER_UNIT = 1e18
+_PARTS = {
+    "units": "double",
+    "vast_units": "double",
+    "micros": "bigint",
+    "attos": "double",
+    "n": "bigint",
+}
+
+TALLY = f"struct<{ddl(_PARTS)}>"
 
 
 def is_finite(value: ColumnOrName) -> Column:
@@ -45,7 +55,8 @@ def tally(name: str, over: WindowSpec | None = None) -> Column:
 
     Each value is split into three whole numbers: its ``units``, the ``micros`` (millionths) beyond
     them, and the ``attos`` (1e-18) beyond those. Whole numbers add up exactly in any order. A
-    tally is a struct of the three sums and of ``n``, the number of values.
+    tally is a struct of the three sums and of ``n``, the number of values. The ``vast_units`` of
+    values from a billion up are summed apart, so that one absurd value cannot swallow the others.
     """
     parts = _tally_parts(name)
     if over is not None:
@@ -56,8 +67,12 @@ def tally(name: str, over: WindowSpec | None = None) -> Column:
 @cache
 def merged(tallies: str) -> Column:
     """Aggregate a column of tallies into one."""
-    parts = ("units", "micros", "attos", "n")
-    return record(**{part: F.sum(f"{tallies}.{part}") for part in parts})
+    return record(**{part: F.sum(f"{tallies}.{part}") for part in _PARTS})
+
+
+def negated(tallied: str) -> Column:
+    """The tally that takes another's values off again when the two are merged."""
+    return record(**{part: -F.col(f"{tallied}.{part}") for part in _PARTS})
 
 
 @cache
@@ -102,7 +117,7 @@ def percent(part: ColumnOrName, whole: ColumnOrName, places: int = 2) -> Column:
 def percent_of_totals(part: str, whole: str) -> Column:
     """One tally's sum as a percentage of another's; null if either has no values."""
     sums = {name: _decimal_sum(F.col(name)) for name in (part, whole)}
-    doubles = {name: F.coalesce(sums[name].cast("double"), f"{name}.units") for name in sums}
+    doubles = {name: F.coalesce(sums[name], _rough_sum(F.col(name))) for name in sums}
     rough = 100 * F.try_divide(doubles[part], doubles[whole])
     return F.coalesce(F.when(F.abs(rough) < 1e12, percent(sums[part], sums[whole])), rough)
 
@@ -138,11 +153,13 @@ def _tally_parts(name: str) -> dict[str, Column]:
     units = F.rint(value)
     micros = F.rint((value - units) * 1e6).cast("int")
     # Below a billion a double tells millionths apart, so a value on that grid has no more digits.
-    has_more_digits = (F.abs(value) >= 1e9) | (F.rint(value * 1e6) / 1e6 != value)
+    is_vast = F.abs(value) >= 1e9
+    has_more_digits = is_vast | (F.rint(value * 1e6) / 1e6 != value)
     rest = _decimal(value) - _decimal(units) - micros * _MICRO
     attos = F.when(has_more_digits, F.rint(rest.cast("double") * _ATTOS_PER_UNIT))
     return {
-        "units": F.sum(units),
+        "units": F.sum(F.when(is_vast, 0.0).otherwise(units)),
+        "vast_units": F.sum(F.when(is_vast, units)),
         "micros": F.sum(micros),
         "attos": F.sum(attos),
         "n": F.count(value),
@@ -150,22 +167,29 @@ def _tally_parts(name: str) -> dict[str, Column]:
 
 
 def _total(tallied: Column) -> Column:
-    return F.coalesce(F.round(_decimal_sum(tallied), 2).cast("double"), tallied.getField("units"))
+    return F.coalesce(F.round(_decimal_sum(tallied), 2).cast("double"), _rough_sum(tallied))
 
 
 def _mean(tallied: Column) -> Column:
     count = tallied.getField("n")
-    rough = F.try_divide(tallied.getField("units"), count)
-    return F.coalesce(ratio(_decimal_sum(tallied), count), rough)
+    rough = F.try_divide(_rough_sum(tallied), count)
+    # The thousandths of a larger mean would overflow the integer division.
+    return F.coalesce(F.when(F.abs(rough) < 1e15, ratio(_decimal_sum(tallied), count)), rough)
 
 
 def _decimal_sum(tallied: Column) -> Column:
-    """The sum of a tally's values; null if there are none, or if it is too large to have cents."""
-    units, micros, attos = map(tallied.getField, ("units", "micros", "attos"))
-    coarse = (units.try_cast("decimal(15, 0)") + micros * _MICRO).cast("decimal(25, 6)")
+    """The sum of a tally's values; null if there are none, or if it has more than 18 digits."""
+    units, vast_units, micros, attos, count = map(tallied.getField, _PARTS)
+    whole = _add(part.try_cast("decimal(18, 0)") for part in (units, F.zeroifnull(vast_units)))
+    coarse = F.when(count > 0, whole + micros * _MICRO).try_cast("decimal(25, 6)")
     return coarse + _decimal(F.zeroifnull(attos) / _ATTOS_PER_UNIT)
 
 
+def _rough_sum(tallied: Column) -> Column:
+    units, vast_units, micros, _, count = map(tallied.getField, _PARTS)
+    return F.when(count > 0, units + micros / 1e6 + F.zeroifnull(vast_units))
+
+
 def _decimal(value: ColumnOrName) -> Column:
     """The decimal that a double prints as; null if it is not finite or too large."""
     return as_column(value).try_cast("decimal(30, 18)")

@@ -26,3 +26,9 @@ def merges(measures: Iterable[str]) -> list[Column]:
 def roll_up(tallies: DataFrame, by: Sequence[str], measures: Iterable[str]) -> DataFrame:
     """What :func:`tally` would give for a coarser grouping, without reading the trips again."""
     return tallies.groupBy(*by).agg(*merges(measures))
+
+
+def negated(tallies: DataFrame, measures: Iterable[str]) -> DataFrame:
+    """Rows that, rolled up with others, take the tallied trips off them."""
+    opposites = {measure: exact.negated(measure) for measure in measures}
+    return tallies.withColumns(opposites | {"trips": -F.col("trips")})

@@ -65,6 +65,22 @@ def test_non_finite_values_are_skipped_and_huge_ones_still_count(spark):
     ]
 
 
+def test_a_vast_value_costs_the_others_none_of_their_cents(spark):
+    rows = amounts(spark, [[vast, *[10.40] * 100] for vast in (1e15, 1e17, 2e18)])
+    totals = values(rows.groupBy("id").agg(exact.total_of("x")))
+    assert totals == [(0, 1000000000001040.0), (1, 1e17 + 1040), (2, 2e18 + 1040)]
+
+
+def test_a_negated_tally_takes_its_values_off_without_a_trace(spark):
+    def tallied(*groups):
+        return amounts(spark, groups).groupBy("id").agg(exact.tally("x").alias("x"))
+
+    gone = tallied([1e300, 0.004], [5.0]).withColumn("x", exact.negated("x"))
+    both = tallied([1e300, 0.004, 1.005], [5.0, None]).union(gone)
+    rest = both.groupBy("id").agg(exact.merged("x").alias("x"))
+    assert totals_and_means(rest) == [(0, 1.01, 1.01), (1, None, None)]
+
+
 def test_a_ratio_just_below_a_tie_is_not_rounded_twice(spark):
     pairs = [(1, 800), (1_249_999_999_999, 10**15), (-1, 800), (2, 3), (5, 0)]
     rows = frame(spark, ({"a": a, "b": b} for a, b in pairs), {"a": "bigint", "b": "bigint"})
