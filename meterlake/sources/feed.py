@@ -6,20 +6,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions import exact, frames, text
-from meterlake.functions.columns import all_present, computed_once
+from meterlake.functions.columns import all_present, computed_once, record
 from meterlake.schema import REQUIRED_COLUMNS, TRIP_COLUMNS, TripColumn, ddl
 
 # How the JSON reader takes each type. A variant keeps what the other types would lose: all digits
-# of a 64-bit id, and the difference between the text "5" and the number 5.
+# of a number, and the difference between the text "5" and the number 5.
 _READ_AS = {
     "bigint": "variant",
     "string": "variant",
-    "int": "double",
+    "int": "variant",
     "double": "double",
     "timestamp_ntz": "string",
 }
 _FIELDS = {column.published: _READ_AS[column.type] for column in TRIP_COLUMNS}
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# A JSON string, a bracket, or a stretch of anything else.
+_TOKEN = r'(?s)"(?:[^"\\]++|\\.)*+"|[^"\[\]{}]++|.'
+# Spark's JSON readers give up at a depth of 1,000.
+_READABLE_DEPTH = 500
 
 
 def parse(messages: DataFrame) -> DataFrame:
@@ -31,7 +35,7 @@ def parse(messages: DataFrame) -> DataFrame:
     """
     # The reader gives null for a null, for an absent key, and for a value whose broken syntax it
     # skipped. Only such messages are read again, by a parser that tells these apart.
-    keys = F.json_object_keys("payload")
+    keys = F.json_object_keys("json")
     status = (
         F.when(F.isnull("trip"), "malformed")
         .when(all_present(f"trip.{key}" for key in _FIELDS), "ok")
@@ -54,27 +58,59 @@ def _with_trip(messages: DataFrame) -> DataFrame:
     The reader stops after the first JSON value and ignores what follows. So the payload is put in
     an array ahead of a seal, which is only reached if the payload is one value and nothing more.
     """
-    seal = F.xxhash64("payload")
-    sealed = F.concat(F.lit("["), "payload", F.lit(',{"_seal":'), seal, F.lit("}]"))
+    seal = F.xxhash64("json")
+    sealed = F.concat(F.lit("["), "json", F.lit(',{"_seal":'), seal, F.lit("}]"))
     layout = f"array<struct<{ddl(_FIELDS | {'_seal': 'bigint'})}>>"
     is_intact = (F.size("items") == 2) & (F.get("items", 1).getField("_seal") == seal)
     return (
-        messages.withColumn("items", F.from_json(sealed, layout, _STRICT_JSON))
+        messages.withColumn("json", _without_deep_values(F.col("payload")))
+        .withColumn("items", F.from_json(sealed, layout, _STRICT_JSON))
         .withColumn("trip", F.when(is_intact, F.get("items", 0)))
         .drop("items")
     )
 
 
+def _without_deep_values(payload: Column) -> Column:
+    """Replace each value that is nested too deep to be read by 0, or by ? if it is not valid JSON.
+
+    No trip column lies that deep. Only payloads with that many brackets are taken apart.
+    """
+
+    def step(state: Column, token: Column) -> Column:
+        opens, closes = token.isin("[", "{"), token.isin("]", "}")
+        around = state.depth - closes.cast("int")
+        is_at_limit = (around > 0) & (around % _READABLE_DEPTH == 0)
+        count = F.size(state.texts)
+        innermost = F.concat(state.texts[0], token)
+        stand_in = F.when(F.isnull(F.json_array_length(F.format_string("[%s]", innermost))), "?")
+        resumed = F.concat(F.get(state.texts, 1), F.lit(" "), stand_in.otherwise("0 "))
+        texts = (
+            F.when(is_at_limit & opens, F.array_prepend(state.texts, token))
+            .when(is_at_limit & closes, F.array_prepend(F.slice(state.texts, 3, count), resumed))
+            .otherwise(F.array_prepend(F.slice(state.texts, 2, count), innermost))
+        )
+        return record(depth=around + opens.cast("int"), texts=texts)
+
+    start = record(depth=F.lit(0), texts=F.array(F.lit("")))
+    tokens = F.regexp_extract_all(payload, F.lit(_TOKEN), 0)
+    shallow = F.aggregate(tokens, start, step, lambda end: F.when(end.depth == 0, end.texts[0]))
+    is_long = F.octet_length(payload) > 2 * _READABLE_DEPTH
+    may_be_deep = is_long & (F.regexp_count(payload, F.lit(r"[\[{]")) > _READABLE_DEPTH)
+    return F.when(may_be_deep, shallow).otherwise(payload)
+
+
 def _value(column: TripColumn) -> Column:
     field = F.col(f"trip.{column.published}")
     match column.type:
-        case "bigint":
-            is_no_number = F.schema_of_variant(field).isin("STRING", "BOOLEAN")
-            return F.when(~is_no_number, field.try_cast("bigint"))
+        case "bigint" | "int":
+            kind = F.schema_of_variant(field)
+            # A cast would take the double 2 ** 63 for the largest bigint.
+            is_too_large = (kind == "DOUBLE") & (field.try_cast("double") >= 2.0**63)
+            # Only a cast to bigint cuts a long decimal off without first rounding it to a double.
+            whole = field.try_cast("bigint").try_cast(column.type)
+            return F.when(~kind.isin("STRING", "BOOLEAN") & ~is_too_large, whole)
         case "string":
             return F.when(F.schema_of_variant(field) == "STRING", field.cast("string"))
-        case "int":
-            return field.try_cast("int")
         case "double":
             return exact.finite(field)
         case _:

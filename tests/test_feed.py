@@ -47,3 +47,18 @@ def test_ids_keep_all_their_digits_and_fractions_are_cut_off(spark):
     ids = [2**63 - 1, 2**63, 2.9, -2.9, True]
     payloads = [message(0, trip(vendorid=vendor))["payload"] for vendor in ids]
     assert parsed(spark, payloads, "vendor_id") == [(2**63 - 1,), (None,), (2,), (-2,), (None,)]
+
+
+def test_numbers_just_beside_a_limit_are_not_rounded_onto_it(spark):
+    payload = GOOD.replace('"passenger_count": 1.0', '"passenger_count": 0.99999999999999999999')
+    payload = payload.replace('"VendorID": 1', '"VendorID": 9.223372036854775808e18')
+    assert parsed(spark, [payload], "status", "passenger_count", "vendor_id") == [("ok", 0, None)]
+
+
+def test_an_unknown_key_may_nest_to_any_depth_if_it_is_valid(spark):
+    def nested(core, closed=550):
+        return GOOD.replace("{", '{"log": ' + '[{"a":' * 550 + core + "}]" * closed + ", ")
+
+    payloads = [nested(r'"]\"}"'), nested("[" * 900 + "]" * 900), nested("x"), nested("1", 549)]
+    statuses = parsed(spark, payloads, "status", "fare_amount")
+    assert statuses == [("ok", 10.0)] * 2 + [("malformed", None)] * 2
