@@ -8,6 +8,17 @@ from meterlake.queries import definitions
 from meterlake.queries.catalog import QUERIES
 from tests.support import assert_same_rows, database
 
+# What Spark calls DuckDB's types.
+SPARK_TYPES = {
+    "BOOLEAN": "boolean",
+    "INTEGER": "int",
+    "BIGINT": "bigint",
+    "DOUBLE": "double",
+    "VARCHAR": "string",
+    "DATE": "date",
+    "TIMESTAMP": "timestamp_ntz",
+}
+
 
 @pytest.fixture(scope="module")
 def results(spark, request):
@@ -15,7 +26,7 @@ def results(spark, request):
 
     def run(name, data_dir):
         result = QUERIES[name](spark, data_dir)
-        return result.columns, result.collect()
+        return result.dtypes, result.collect()
 
     selected = [item for item in request.session.items if item.module is request.module]
     cases = [(item.callspec.params["name"], item.callspec.params["folder"]) for item in selected]
@@ -32,5 +43,5 @@ def results(spark, request):
 def test_query_matches_its_definition(results, request, name, folder):
     columns, rows = results[name, folder].result()
     defined = database(request.getfixturevalue(folder)).execute(definitions.statement(name))
-    assert columns == [column[0] for column in defined.description]
+    assert columns == [(column, SPARK_TYPES[str(kind)]) for column, kind, *_ in defined.description]
     assert_same_rows(rows, defined.fetchall())
