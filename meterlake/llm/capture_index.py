@@ -30,8 +30,8 @@ _PLACE = "url string, file string, offset bigint, length bigint"
 _ENTRY = "first string, last string, file string, offset bigint, length bigint"
 # Sorts after every other character.
 _LAST_CHARACTER = "\U0010ffff"
-# Scheme, user, host, port, path and query of a URL.
-_URL = r"(?s)^(?:([a-z][a-z0-9+.-]*)://)?([^/?#]*@)?(\[[^\]]*\]|[^/?#:]*)([^/?#]*)([^?#]*)\??([^#]*)"
+# Host, port, path and query of a URL, after its scheme and user.
+_URL = r"(?s)^(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#]*@)?(\[.*?\]|[^/?#:]*)([^/?#]*)([^?#]*)\??([^#]*)"
 
 
 class _Entry(NamedTuple):
@@ -47,11 +47,11 @@ class _Entry(NamedTuple):
 def url_key(url: Column) -> Column:
     """``https://www.Example.org:443/a?z=1&b=2#top`` as ``org,example)/a?b=2&z=1``.
 
-    Scheme, user, ``www.``, the usual ports, fragment, case and the order of parameters do not count.
-    Any text has a key, and a null has that of ``about:blank``.
+    Scheme, user, ``www.``, the usual ports, fragment, case and the order of parameters do not
+    count. Any text has a key, and a null has that of ``about:blank``.
     """
     url = F.lower(warc.target_uri(url))
-    host, port, path, query = (F.regexp_extract(url, _URL, group) for group in (3, 4, 5, 6))
+    host, port, path, query = (F.regexp_extract(url, _URL, group) for group in (1, 2, 3, 4))
     parameters = F.array_join(F.sort_array(F.split(query, "&")), "&")
     return F.concat(
         _reversed(host),
@@ -106,17 +106,18 @@ class CaptureIndex:
         place = F.to_json(F.struct("url", "file", "offset", "length"))
         line = F.concat_ws(" ", url_key(F.col("url")), "captured_at", place).alias("line")
         count = shards or batches.partition_count(captures)
-        in_order = captures.select(line).repartitionByRange(count, "line").sortWithinPartitions("line")
+        ranges = captures.select(line).repartitionByRange(count, "line")
+        in_order = ranges.sortWithinPartitions("line")
         batches.transform(in_order, write_shard, _ENTRY).write.parquet(index._shard_list)
         return index
 
     def lookup(self, urls: DataFrame) -> DataFrame:
         """All captures under the key of any ``url``, each once however often it is asked for."""
-        key = url_key(F.col("url"))
-        return self._between(urls.select(key.alias("low")).distinct().withColumn("high", F.col("low")))
+        keys = urls.select(url_key(F.col("url")).alias("low")).distinct()
+        return self._between(keys.withColumn("high", F.col("low")))
 
     def lookup_domains(self, domains: DataFrame) -> DataFrame:
-        """For each distinct ``domain``, all captures of it and of its subdomains. Nulls have none."""
+        """All captures of each distinct ``domain`` and of its subdomains. Nulls have none."""
         host = _reversed(F.lower("domain"))
         starts = F.explode(F.array(*(F.concat(host, F.lit(sign)) for sign in "),:")))
         ranges = domains.select(starts.alias("low")).dropna().distinct()
@@ -153,12 +154,13 @@ class CaptureIndex:
             for place, own in itertools.groupby(wanted, key=lambda row: row[2:]):
                 lines = _lines(place)
                 keys = list(map(_key, lines))
-                hits = (lines[bisect_left(keys, row[0]) : bisect_right(keys, row[1])] for row in own)
-                yield [list(itertools.chain.from_iterable(hits))]
+                hits = ((bisect_left(keys, low), bisect_right(keys, high)) for low, high, *_ in own)
+                yield [[line for start, end in hits for line in lines[start:end]]]
 
         blocks = self.blocks_for(ranges)
         blocks = blocks.repartition(batches.partition_count(blocks), "file", "offset")
-        lines = batches.transform(blocks.sortWithinPartitions("file", "offset"), read_lines, "line string")
+        blocks = blocks.sortWithinPartitions("file", "offset")
+        lines = batches.transform(blocks, read_lines, "line string")
         parts = F.split("line", " ", 3)
         fields = [parts[0].alias("url_key"), parts[1].alias("captured_at")]
         parsed = lines.select(*fields, F.inline(F.array(F.from_json(parts[2], _PLACE))))

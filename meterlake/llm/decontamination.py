@@ -169,7 +169,9 @@ class _Index:
     settings: Settings
 
     @classmethod
-    def of(cls, items: pa.Table, texts: DataFrame, weights: np.ndarray, settings: Settings) -> _Index:
+    def of(
+        cls, items: pa.Table, texts: DataFrame, weights: np.ndarray, settings: Settings
+    ) -> _Index:
         words = items["words"].combine_chunks().flatten().to_numpy().view(np.uint64)
         passages = Passages.of_words(words.reshape(-1, WIDTH))
         vocabulary = Vocabulary.of(passages, weights)
@@ -178,7 +180,8 @@ class _Index:
         vectors = TfIdf(passages, vocabulary).times(basis)
         # Makes up for the length lost in projection, so that a passage has cosine 1 with itself.
         vectors /= np.maximum((vectors**2).sum(axis=1, keepdims=True), 1e-9)
-        return cls(items.drop_columns("words"), passages.words(), vocabulary, basis, vectors, settings)
+        described = items.drop_columns("words")
+        return cls(described, passages.words(), vocabulary, basis, vectors, settings)
 
     def search(self, texts: DataFrame) -> DataFrame:
         """Set every passage of the texts against every passage of the block."""
@@ -202,9 +205,11 @@ class _Index:
             if common < min(settings.min_common_words, len(wanted)):
                 continue
             has_answer = self._has_answer(passages, passage, item)
-            if overlap >= (settings.min_overlap_with_answer if has_answer else settings.min_overlap):
-                item_id, start = self.items["item_id"][item].as_py(), passages.starts[passage]
-                yield passages.owners[passage], item_id, start, min(cosine, 1.0), overlap, has_answer
+            enough = settings.min_overlap_with_answer if has_answer else settings.min_overlap
+            if overlap >= enough:
+                owner, start = passages.owners[passage], passages.starts[passage]
+                item_id = self.items["item_id"][item].as_py()
+                yield owner, item_id, start, min(cosine, 1.0), overlap, has_answer
 
     def _candidates(self, passages: Passages) -> Iterator[tuple[int, int, float, np.ndarray]]:
         """Pairs of high cosine that share enough weight, with the words around the passage."""

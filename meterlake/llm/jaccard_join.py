@@ -75,7 +75,8 @@ def drop_near_duplicates(
     rows = docs.select(*corpus.key(), F.struct("*").alias("row"))
     kept = rows.join(verdicts, KEY, "anti")
     if not (tied := verdicts.where("leads")).isEmpty():
-        kept = kept.union(frames.first_per_key(rows.join(tied, KEY, "semi"), KEY, [F.to_json("row")]))
+        twins = rows.join(tied, KEY, "semi")
+        kept = kept.union(frames.first_per_key(twins, KEY, [F.to_json("row")]))
     return kept.select("row.*")
 
 
@@ -86,7 +87,7 @@ class _Join:
         self, docs: DataFrame, shingle_words: int, threshold: float, block_sets: int, stage: Stage
     ) -> None:
         if shingle_words < 1 or not 0 < threshold <= 1:
-            raise ValueError("a shingle needs a word, and the threshold must be above 0 and up to 1")
+            raise ValueError("a shingle needs a word, and the threshold must lie in (0, 1]")
         self.threshold = limit = Fraction(threshold).limit_denominator(1_000_000)
         self.block_sets, self.stage = block_sets, stage
         self.texts = docs.select("doc_id", *corpus.key(), corpus.text().alias("text"))

@@ -72,7 +72,7 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     schema = "lang_pred string, score double"
-    return batches.annotate(docs, corpus.text(), lambda texts: _predict(shared.value, texts), schema)
+    return batches.annotate(docs, corpus.text(), lambda own: _predict(shared.value, own), schema)
 
 
 def keep_identified(

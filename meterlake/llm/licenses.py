@@ -46,8 +46,8 @@ def scan(
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and up to 1")
-    catalogue = Catalogue(license_templates.standard() if templates is None else templates, threshold)
-    shared = docs.sparkSession.sparkContext.broadcast(catalogue)
+    templates = license_templates.standard() if templates is None else templates
+    shared = docs.sparkSession.sparkContext.broadcast(Catalogue(templates, threshold))
     return batches.annotate(docs, corpus.text(), lambda texts: shared.value.scan(texts), _RESULTS)
 
 
@@ -70,7 +70,8 @@ class Catalogue:
         if unknown := {template.category for template in templates} - set(CATEGORIES):
             raise ValueError(f"categories must be among {CATEGORIES}, not {sorted(unknown)}")
         hashed = [(_hashes(template.text), template) for template in templates]
-        hashed = sorted((pair for pair in hashed if len(pair[0]) > 1), key=lambda pair: len(pair[0]))
+        hashed = [(words, template) for words, template in hashed if len(words) > 1]
+        hashed.sort(key=lambda pair: len(pair[0]))
         if not hashed:
             raise ValueError("no template has two words")
         self.threshold = threshold - _ROUNDING
@@ -169,8 +170,8 @@ def _summary(matches: list[_Match]) -> tuple:
         if not any(map(match.overlaps, kept)):
             kept.append(match)
     kept.sort(key=lambda match: match.start)
-    main = max(kept, key=lambda match: (CATEGORIES.index(match.template.category), match.similarity))
-    listed = [(match.template.license, match.start, match.length, match.similarity) for match in kept]
+    main = max(kept, key=lambda own: (CATEGORIES.index(own.template.category), own.similarity))
+    listed = [(own.template.license, own.start, own.length, own.similarity) for own in kept]
     return main.template.license, main.template.category, main.similarity, listed
 
 

@@ -72,7 +72,9 @@ def score(
             partial.select("row", F.explode("rare_words").alias("word"))
             .join(vocabulary.where(F.col("trained") > 0), "word")
             .groupBy("row")
-            .agg(F.count("*").alias("rare"), F.sum(F.log10(F.col("trained") + 1)).alias("rare_logs"))
+            .agg(
+                F.count("*").alias("rare"), F.sum(F.log10(F.col("trained") + 1)).alias("rare_logs")
+            )
         )
         log_counts = F.col("log_counts") + F.col("rare_logs") + math.log10(ends + 1)
         results = {

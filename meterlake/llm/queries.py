@@ -86,7 +86,7 @@ def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's toxicity, judged at 0.7 and at its language's threshold; a third is held out."""
+    """Each document's toxicity against 0.7 and its language's threshold; a third is held out."""
     held_out = _in_fold(1, of=3)
     docs = table(spark, data_dir, "documents")
     labels = table(spark, data_dir, "labels").where(~held_out)

@@ -61,7 +61,8 @@ def remove_repeats(
 
     # While its text is in Python, a row waits with only a mark of whether it had one.
     others = F.struct("*").withField("text", F.isnotnull("text")).alias("row")
-    rows = docs.select(*corpus.key(), corpus.text().alias("text"), others).join(repeats, KEY, "left")
+    rows = docs.select(*corpus.key(), corpus.text().alias("text"), others)
+    rows = rows.join(repeats, KEY, "left")
     source = F.struct("text", "spans")
     results = {name: F.col(name) for name in _RESULTS}
     results["text"] = F.when(F.col("row.text"), F.col("text"))
@@ -89,7 +90,8 @@ def _repeats(texts: DataFrame, min_words: int, group_bytes: int, stage: Stage) -
     sites = stage(sites.join(stage(recurring.select("anchor")), "anchor", "semi"))
 
     distinct = sites.groupBy(*_PASSAGE).agg(
-        (F.count("*") > 1).alias("is_repeated"), F.min(F.struct(*KEY, "start", "length")).alias("at")
+        (F.count("*") > 1).alias("is_repeated"),
+        F.min(F.struct(*KEY, "start", "length")).alias("at"),
     )
     distinct = stage(distinct.select(*_PASSAGE, "is_repeated", "at.*"))
     anchors = stage(distinct.groupBy("anchor").agg((F.count("*") > 1).alias("varies")))
@@ -99,7 +101,8 @@ def _repeats(texts: DataFrame, min_words: int, group_bytes: int, stage: Stage) -
     length = F.when(F.col("varies"), min_words).otherwise(F.col("length"))
     through = F.call_function("substring_index", "words", F.lit(" "), F.col("offset") + length)
     suffix = F.call_function("substring_index", through, F.lit(" "), -length)
-    suffixes = passages.withColumn("offset", F.explode(F.sequence(F.lit(0), F.col("length") - length)))
+    offsets = F.sequence(F.lit(0), F.col("length") - length)
+    suffixes = passages.withColumn("offset", F.explode(offsets))
     suffixes = suffixes.select(*_PASSAGE, "offset", "is_repeated", suffix.alias("suffix"))
     leaves = suffix_trees.deep_leaves(suffixes, min_words, stage, group_bytes)
 
@@ -175,7 +178,8 @@ def _cut(rows: pa.StructArray) -> batches.Columns:
     runs = arrays.run_offsets(owners, removed - np.arange(len(removed)))
     firsts, lengths, owners = removed[runs[:-1]], np.diff(runs), owners[runs[:-1]]
     span_offsets = firsts.searchsorted(words.offsets)
-    spans = pa.StructArray.from_arrays([firsts - words.offsets[owners], lengths], ["start", "length"])
+    starts = firsts - words.offsets[owners]
+    spans = pa.StructArray.from_arrays([starts, lengths], ["start", "length"])
 
     text_ends = words.text_starts[1:] - 1
     next_starts = np.append(words.starts, len(words.data))[firsts + lengths]

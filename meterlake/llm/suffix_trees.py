@@ -68,7 +68,8 @@ def partition(suffixes: DataFrame, min_depth: int, stage: Stage, group_bytes: in
         longer = F.when(F.col("is_crowded"), prefix_of(words)).otherwise(F.col("prefix"))
         rows = rows.withColumn("prefix", longer)
         is_crowded = ((size > limit) & (F.count("*") > 1)).alias("is_crowded")
-        crowded = stage(rows.where("is_crowded").groupBy("prefix").agg(is_crowded).where("is_crowded"))
+        prefixes = rows.where("is_crowded").groupBy("prefix").agg(is_crowded)
+        crowded = stage(prefixes.where("is_crowded"))
         rows = rows.drop("is_crowded").join(crowded, "prefix", "left")
         if crowded.isEmpty():
             break

@@ -32,7 +32,7 @@ _DOUBT = 20
 
 @dataclasses.dataclass(frozen=True)
 class Texts:
-    """The buckets of each word. Empty words, of bucket 0, follow each text and part it from the next."""
+    """The buckets of each word. A gap of empty words, of bucket 0, follows each text."""
 
     features: np.ndarray
     offsets: np.ndarray
@@ -62,7 +62,7 @@ class Texts:
 
 @dataclasses.dataclass(frozen=True)
 class Network:
-    """Embeddings, then filters with their biases, then the weights and bias of a logistic output."""
+    """Embeddings, filters with their biases, and the weights and bias of a logistic output."""
 
     embeddings: np.ndarray
     filters: np.ndarray

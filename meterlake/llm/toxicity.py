@@ -33,8 +33,8 @@ def fit(
 
     The sample takes distinct texts in the order of their hashes, until it has ``sample_texts`` or
     ``sample_bytes``; a text that alone exceeds the bytes is passed over. Null ids and labels are
-    ignored. Where labels of one id or text disagree, it is toxic. Unless the sample has both labels,
-    every text scores their smoothed share, which is 0.5 for no labels at all.
+    ignored. Where labels of one id or text disagree, it is toxic. Unless the sample has both
+    labels, every text scores their smoothed share, which is 0.5 for no labels at all.
     """
     texts = docs.select("doc_id", *corpus.key(), corpus.text().alias("text"))
     sizes = texts.withColumn("bytes", F.octet_length("text")).where(F.col("bytes") <= sample_bytes)
@@ -93,8 +93,9 @@ def calibrate(
         .where(F.col("examples") >= min_examples)
     )
     distance = F.round(F.abs(F.col("threshold") - default), 6)
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(-F.col("f1"), distance, "threshold"))
-    return candidates.withColumn("place", place).where("place = 1").select("lang", "threshold", "f1")
+    best_first = Window.partitionBy("lang").orderBy(F.desc("f1"), distance, "threshold")
+    ranked = candidates.withColumn("place", F.row_number().over(best_first))
+    return ranked.where(F.col("place") == 1).select("lang", "threshold", "f1")
 
 
 def flag(scored: DataFrame, thresholds: DataFrame, default: float = THRESHOLD) -> DataFrame:

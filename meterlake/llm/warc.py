@@ -39,7 +39,7 @@ class DamagedRecordError(ValueError):
 
 
 def target_uri(url: Column) -> Column:
-    """A URL fit for a header: blanks and control characters are ``%20``, and none is ``about:blank``."""
+    """A URL with ``%20`` for blanks and control characters; ``about:blank`` if there is none."""
     escaped = F.regexp_replace(F.make_valid_utf8(url.cast("string")), r"[\x00-\x20]", "%20")
     return F.coalesce(F.nullif(escaped, F.lit("")), F.lit("about:blank"))
 
@@ -55,8 +55,8 @@ def write(
 
     The payload is the html in UTF-8, and empty for a null. Of equal payloads of at least
     ``min_revisit_bytes``, that with the largest ``page_id`` is the response, and the others revisit
-    it. A null id is the smallest. Rows that tie for the largest are all responses, so identical rows
-    give identical records. Other columns are ignored.
+    it. A null id is the smallest. Rows that tie for the largest are all responses, so identical
+    rows give identical records. Other columns are ignored.
 
     Returns the captures: the ``url``, ``captured_at``, ``file``, ``offset`` and ``length`` of each
     record. They are stored beside the archives as ``captures.parquet``, also for no pages.
@@ -81,13 +81,14 @@ def write(
 
     path = files.join(folder, "captures.parquet")
     with workspace.staging(spark) as stage:
-        captures = batches.transform(_records(pages, min_revisit_bytes, stage), captures_of, _CAPTURES)
+        records = _records(pages, min_revisit_bytes, stage)
+        captures = batches.transform(records, captures_of, _CAPTURES)
         captures.withColumn("captured_at", F.lit(f"{moment:%Y%m%d%H%M%S}")).write.parquet(path)
     return spark.read.parquet(path)
 
 
 def read(captures: DataFrame) -> DataFrame:
-    """The record at each ``file``, ``offset`` and ``length``, checked against its length and digest.
+    """The record at each ``file``, ``offset`` and ``length``, checked against its digest.
 
     Returns ``record_id``, ``record_type``, ``page_id``, ``url``, ``refers_to_record`` and
     ``payload``, which is null for a revisit.
@@ -100,9 +101,10 @@ def read(captures: DataFrame) -> DataFrame:
                 places = zip(*(batch[name][part].to_pylist() for name in place))
                 yield list(zip(*map(_parse, members.read(places))))
 
+    stretch = F.shiftright("offset", _STRETCH_BITS)
     in_order = (
         captures.select(*place)
-        .repartition(batches.partition_count(captures), "file", F.shiftright("offset", _STRETCH_BITS))
+        .repartition(batches.partition_count(captures), "file", stretch)
         .sortWithinPartitions(*place)
     )
     return batches.transform(in_order, fetch, _RECORDS)
@@ -137,15 +139,18 @@ def _records(pages: DataFrame, min_revisit_bytes: int, stage: workspace.Stage) -
         F.sha1(payload).alias("digest"),
     )
     name = F.md5(F.concat_ws(" ", "digest", "url", "page_id"))
-    uuid = F.regexp_replace(name, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
+    # A name-based UUID: two of the digits give way to its version and variant.
+    digits = "(.{8})(.{4}).(.{3}).(.{3})(.{12})"
+    uuid = F.regexp_replace(name, digits, "<urn:uuid:$1-$2-3$3-8$4-$5>")
     rows = rows.withColumn("record_id", uuid)
 
     # Only payloads that recur are listed. Spark broadcasts the staged list if it is small, and
     # otherwise splits the hot digests of the join.
+    largest = F.max(F.struct("page_id", "url", "record_id"))
     originals = (
         rows.where(F.col("bytes") >= min_revisit_bytes)
         .groupBy("digest")
-        .agg(F.max(F.struct("page_id", "url", "record_id")).alias("original"), F.count("*").alias("n"))
+        .agg(largest.alias("original"), F.count("*").alias("n"))
         .where(F.col("n") > 1)
     )
     rows = rows.join(stage(originals.drop("n")), "digest", "left")

@@ -48,7 +48,7 @@ def edited(text, places, mark="x"):
     return " ".join(words)
 
 
-# Ids and texts with nulls, blanks, odd characters, repeats of a row and of an id, and great lengths.
+# Ids and texts with nulls, blanks, odd characters, a repeated row and id, and great lengths.
 ODD = [
     (900, None),
     (901, ""),

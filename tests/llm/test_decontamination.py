@@ -40,7 +40,9 @@ def test_the_query_flags_exactly_the_documents_that_hold_an_item(spark, sample_d
         return [(row[0], " ".join(re.findall(r"\w+", row.text.lower()))) for row in rows]
 
     items = sorted(plain("benchmark"))
-    held = [(doc_id, [n for n, item in items if item in text]) for doc_id, text in plain("documents")]
+    held = [
+        (doc_id, [n for n, item in items if item in text]) for doc_id, text in plain("documents")
+    ]
     assert any(own for _, own in held)
     result = queries.benchmark_contamination(spark, sample_dir)
     expected = [(doc_id, own, bool(own)) for doc_id, own in held]

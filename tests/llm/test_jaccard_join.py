@@ -34,7 +34,9 @@ def brute_force(rows, width, threshold):
         shared = len(a & b)
         return shared > 0 and shared >= Fraction(str(threshold)) * (len(a) + len(b) - shared)
 
-    links = [{j for j, b in enumerate(sets) if i != j and is_link(a, b)} for i, a in enumerate(sets)]
+    links = [
+        {j for j, b in enumerate(sets) if i != j and is_link(a, b)} for i, a in enumerate(sets)
+    ]
     expected = []
     for i, (doc_id, _) in enumerate(rows):
         reached = {i}

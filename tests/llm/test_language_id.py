@@ -41,7 +41,9 @@ def test_the_score_is_the_posterior_of_naive_bayes(spark, model):
     spread = 0.1 * (len(counts["de"] + counts["en"]) + 1)
 
     def weight(lang, prior):
-        chances = ((counts[lang][g] + 0.1) / (counts[lang].total() + spread) for g in ngrams("HAT!"))
+        chances = (
+            (counts[lang][g] + 0.1) / (counts[lang].total() + spread) for g in ngrams("HAT!")
+        )
         return prior * math.prod(chances) ** (1 / 3)
 
     english, german = weight("en", 2 / 3), weight("de", 1 / 3)

@@ -1,4 +1,4 @@
-"""Language-model scores: the unigram yardstick by brute force, the mixed model by its properties."""
+"""Language-model scores: unigrams by brute force, and the mixed model by its properties."""
 
 import math
 from collections import Counter
@@ -92,6 +92,7 @@ def test_without_training_a_byte_costs_eight_bits(spark, rows):
 
 def test_held_out_documents_compress_nearly_as_well_as_the_others(spark, sample_dir):
     scores = queries.language_model_scores(spark, sample_dir)
-    assert [kind for _, kind in scores.dtypes] == ["bigint", "boolean"] + 3 * ["bigint"] + 3 * ["double"]
+    kinds = [kind for _, kind in scores.dtypes]
+    assert kinds == ["bigint", "boolean"] + 3 * ["bigint"] + 3 * ["double"]
     (_, trained), (_, held_out) = values(scores.groupBy("held_out").avg("bits_per_byte"))
     assert trained < held_out < 1.25 * trained < 4

@@ -33,7 +33,9 @@ def test_the_query_gives_the_digests_of_the_librarys_results(spark, sample_dir,
     expected = []
     for doc_id, text in values(table(spark, sample_dir, "documents"), "doc_id", "text"):
         ids = library.encode(text)
-        expected.append((doc_id, len(ids), digest(",".join(map(str, ids))), digest(library.decode(ids))))
+        expected.append(
+            (doc_id, len(ids), digest(",".join(map(str, ids))), digest(library.decode(ids)))
+        )
     result = queries.piece_round_trip(spark, sample_dir)
     assert [kind for _, kind in result.dtypes] == ["bigint", "bigint", "string", "string"]
     assert "Exchange" not in plan_of(result)
@@ -41,7 +43,9 @@ def test_the_query_gives_the_digests_of_the_librarys_results(spark, sample_dir,
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3)).map("".join), min_size=1))
+@given(
+    st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3)).map("".join), min_size=1)
+)
 def test_chunks_give_the_ids_of_whole_texts(tokenizer, library, texts):
     chunks = pa.array(["▁the", "▁▁", "▁é"])
     known = pa.table({"chunk": chunks, "ids": tokenizer.segment(chunks)})
@@ -49,7 +53,9 @@ def test_chunks_give_the_ids_of_whole_texts(tokenizer, library, texts):
 
 
 @pytest.mark.parametrize("table_chunks", [0, 1000])
-def test_odd_rows_get_the_same_ids_whatever_the_table_holds(spark, tokenizer, library, table_chunks):
+def test_odd_rows_get_the_same_ids_whatever_the_table_holds(
+    spark, tokenizer, library, table_chunks
+):
     encoded = sentence_pieces.encode(documents(spark, ODD), tokenizer, table_chunks)
     expected = [(doc_id, library.encode(text or "")) for doc_id, text in ODD]
     assert_same_rows(values(encoded, "doc_id", "ids"), expected)

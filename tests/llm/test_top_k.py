@@ -49,7 +49,9 @@ def test_scores_beyond_the_precision_of_doubles_are_exact(spark):
 def test_odd_rows_and_fewer_candidates_than_asked_for(spark):
     usable = [(1, [-3, 4]), (2, []), (3, [5]), (3, [5]), (4, [1, 1, 9])]
     rows = vectors(spark, [*usable, (5, None), (6, [1, None]), (None, [7, 7])])
-    assert_same_rows(top_k.search(rows, rows, 9).collect(), brute_force(usable, dict(usable).items(), 9))
+    assert_same_rows(
+        top_k.search(rows, rows, 9).collect(), brute_force(usable, dict(usable).items(), 9)
+    )
 
 
 @pytest.mark.parametrize(("rows", "asked"), [([], [(1, [1])]), ([(1, [1])], [])], ids=len)

@@ -33,7 +33,9 @@ def test_held_out_toxic_documents_score_higher(spark, sample_dir):
 
 
 def test_the_wider_filters_learn_a_phrase_whose_words_alone_say_nothing():
-    texts = Texts.of(pa.array(around(n, "soggy turnip" if n % 2 else "turnip soggy") for n in range(700)))
+    texts = Texts.of(
+        pa.array(around(n, "soggy turnip" if n % 2 else "turnip soggy") for n in range(700))
+    )
     truth = np.arange(700) % 2
     network = text_cnn.train(texts.take(np.arange(600)), truth[:600])
     assert ((network.predict(texts)[600:] > 0.5) == truth[600:]).mean() > 0.95
@@ -42,7 +44,9 @@ def test_the_wider_filters_learn_a_phrase_whose_words_alone_say_nothing():
 def test_a_score_does_not_depend_on_the_texts_beside_it():
     network = text_cnn.train(Texts.of(pa.array(["kale", "turnip"] * 20)), np.arange(40) % 2)
     alone = network.predict(Texts.of(pa.array(["kale"])))
-    assert network.predict(Texts.of(pa.array(["turnip", "kale", "turnip"])))[1] == pytest.approx(alone)
+    assert network.predict(
+        Texts.of(pa.array(["turnip", "kale", "turnip"]))
+    )[1] == pytest.approx(alone)
 
 
 def test_gradients_equal_finite_differences():
@@ -66,7 +70,9 @@ def test_odd_rows_and_labels_and_one_word_at_the_end_of_a_long_text(spark):
     rows = [(n, around(n, "turnip" if n % 4 == 0 else "")) for n in range(200)]
     given = [(n, int(n % 4 == 0)) for n in range(200)]
     given += [(0, 0), (1, None), (None, 1), (900, 0), (905, 0), (7777, 1)]
-    network = toxicity.fit(with_clashing_columns(documents(spark, rows + ODD)), labels(spark, given))
+    network = toxicity.fit(
+        with_clashing_columns(documents(spark, rows + ODD)), labels(spark, given)
+    )
 
     unseen = [*ODD, (1, f"{prose('far', 50_000)} TURNIP!")]
     scored = toxicity.score(with_clashing_columns(documents(spark, unseen)), network)

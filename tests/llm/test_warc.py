@@ -3,6 +3,7 @@
 import gzip
 from datetime import datetime, timezone
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -50,7 +51,7 @@ def index(spark, folder):
 
 @pytest.mark.parametrize("rows", [PAGES, []], ids=len)
 def test_the_query_matches_its_definition(spark, tmp_path, rows):
-    pages(spark, rows).toPandas().to_parquet(tmp_path / "pages.parquet", schema=pages(spark, []).toArrow().schema)
+    pq.write_table(pages(spark, rows).toArrow(), tmp_path / "pages.parquet")
     result = queries.archived_pages(spark, str(tmp_path))
     assert [kind for _, kind in result.dtypes] == ["bigint", "bigint", "string", "string", "bigint"]
     assert_same_rows(result.collect(), by_definition(definitions.ARCHIVED_PAGES, tmp_path, "pages"))
@@ -73,7 +74,8 @@ def test_an_archive_reads_as_one_stream_of_standard_records(index, folder):
                 lines = (line.decode()[:-2] for line in iter(stream.readline, b"\r\n"))
                 headers.append(dict(line.split(": ", 1) for line in lines))
                 block = stream.read(int(headers[-1]["Content-Length"]))
-                assert (version, block[:5], stream.read(4)) == (b"WARC/1.1\r\n", b"HTTP/", b"\r\n\r\n")
+                assert version == b"WARC/1.1\r\n" and block.startswith(b"HTTP/")
+                assert stream.read(4) == b"\r\n\r\n"
     assert len(archives) > 3 and len(headers) == len(PAGES + REPEATS)
     assert {header["WARC-Date"] for header in headers} == {"2024-05-06T07:08:09Z"}
     by_page = {header.get("Page-ID"): header for header in headers}
@@ -97,7 +99,9 @@ def test_a_lookup_reads_only_the_blocks_that_hold_its_key(spark, index):
     blocks = index.blocks_for(keys.withColumn("high", F.col("low")))
     rare, hot = values(blocks.groupBy("low").agg(F.count("*"), F.count_distinct("file")))
     assert rare[1:] == (1, 1) and 9 <= hot[1] <= 13 and hot[2] > 1
-    asked = column(spark, "url", "HOT.example.net", "https://hot.example.net/#top", "absent.example")
+    asked = column(
+        spark, "url", "HOT.example.net", "https://hot.example.net/#top", "absent.example"
+    )
     assert index.lookup(asked).count() == 60
 
 
@@ -115,6 +119,8 @@ def test_a_damaged_record_is_refused(spark, index, tmp_path, folder, damage):
     archive = (folder / "archives" / place.file.rpartition("/")[2]).read_bytes()
     record = gzip.decompress(archive[place.offset :][: place.length])
     size = (tmp_path / "bad.gz").write_bytes(gzip.compress(record.replace(b"page 200", damage)))
-    captures = spark.createDataFrame([((tmp_path / "bad.gz").as_uri(), 0, size)], ["file", "offset", "length"])
+    captures = spark.createDataFrame(
+        [((tmp_path / "bad.gz").as_uri(), 0, size)], ["file", "offset", "length"]
+    )
     with pytest.raises(Exception, match="DamagedRecordError"):
         warc.read(captures).collect()
