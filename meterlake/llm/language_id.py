@@ -25,6 +25,7 @@ MAX_LANGUAGES = 256
 
 _LONGEST_NGRAM = 3
 _BUCKET_BITS = 17
+_UNKNOWN_PRIOR = 1e-3
 _MULTIPLIER = np.uint32(0x9E3779B1)
 
 
@@ -66,6 +67,9 @@ def fit(docs: DataFrame, smoothing: float = 0.1) -> Model:
 def identify(docs: DataFrame, model: Model) -> DataFrame:
     """Add ``lang_pred`` and its posterior probability, ``score``, from the whole ``text`` alone.
 
+    The languages also compete with an unknown one, in which all n-grams are equally likely. So a
+    text in a foreign script gets the nearest learned language, but a score near 0.
+
     A text that is null or has no letter is ``und`` with score 0, and so is every text if the model
     knows no language. A tie goes to the language that sorts first. All rows and other columns stay;
     columns with the two names are replaced.
@@ -98,7 +102,9 @@ def _predict(model: Model, texts: pa.Array) -> batches.Columns:
     evidence = [arrays.row_sums(row[buckets] * times, offsets) for row in model.log_likelihoods]
     # Every letter is counted once for each length of n-gram, which would overstate the evidence.
     joint = np.column_stack(evidence) / _LONGEST_NGRAM + model.log_priors
-    posterior = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
+    unknown = arrays.row_sums(times, offsets) * -np.log(1 << _BUCKET_BITS) / _LONGEST_NGRAM
+    rivals = np.column_stack([joint, unknown + np.log(_UNKNOWN_PRIOR)])
+    posterior = np.exp(joint.max(axis=1) - np.logaddexp.reduce(rivals, axis=1))
     has_letter = np.diff(offsets) > 0
     choice = np.where(has_letter, joint.argmax(axis=1), len(model.languages))
     return pa.array([*model.languages, UNDETERMINED]).take(choice), posterior * has_letter

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from meterlake.llm import language_id, queries
 from meterlake.queries.inputs import table
-from tests.llm.support import ODD, assert_columns_survive, documents, with_clashing_columns
+from tests.llm.support import ODD, assert_columns_survive, documents, prose, with_clashing_columns
 from tests.support import plan_of, values
 
 LABELLED = [(1, "The cat, the hat", "en"), (2, "that one", "en"), (3, "Die Kätzin hat", "de")]
@@ -47,8 +47,9 @@ def test_the_score_is_the_posterior_of_naive_bayes(spark, model):
         return prior * math.prod(chances) ** (1 / 3)
 
     english, german = weight("en", 2 / 3), weight("de", 1 / 3)
+    everything = english + german + 1e-3 * 2 ** (-17 * len(ngrams("HAT!")) / 3)
     row = language_id.identify(documents(spark, [(1, "HAT!", "de")]), model).first()
-    assert (row.lang_pred, row.score) == ("en", pytest.approx(english / (english + german)))
+    assert (row.lang_pred, row.score) == ("en", pytest.approx(english / everything))
 
 
 def test_only_texts_without_letters_are_undetermined(spark, model):
@@ -64,7 +65,7 @@ def test_only_texts_without_letters_are_undetermined(spark, model):
 def test_a_tie_goes_to_the_language_that_sorts_first(spark):
     docs = documents(spark, [(1, "same", "nl"), (1, "same", "af")])
     judged = language_id.identify(docs, language_id.fit(docs))
-    assert values(judged, "lang_pred", "score") == [("af", 0.5)] * 2
+    assert values(judged, "lang_pred", "score") == [("af", pytest.approx(0.5))] * 2
 
 
 def test_the_filter_keeps_wanted_languages_unchanged(spark, model):
@@ -74,6 +75,12 @@ def test_the_filter_keeps_wanted_languages_unchanged(spark, model):
     assert german.collect() == docs.where("doc_id = 3").collect()
 
 
+def test_a_script_that_no_learned_language_uses_is_rejected(spark):
+    docs = documents(spark, [(1, prose(1, 5000), "xx"), (2, prose(2, 9)), (3, "слова и ещё слова")])
+    kept = language_id.keep_identified(docs, language_id.fit(docs))
+    assert values(kept, "doc_id") == [(1,), (2,)]
+
+
 def test_an_empty_table_teaches_no_language(spark):
     empty, docs = documents(spark, []), documents(spark, [(1, "word"), (2, "7")])
     model = language_id.fit(empty)
