@@ -10,17 +10,15 @@ from dataclasses import dataclass
 from typing import Literal
 
 from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.sources import workspace
 
-# Values of a factor that are this far apart share an effect. That keeps a model small whatever ids
-# a broken meter sends, and leaves a city's few hundred zones an effect each.
-LEVELS = 1021
-
 
 @dataclass(frozen=True)
 class AdditiveModel:
@@ -39,43 +37,54 @@ class AdditiveModel:
 
     def fit(self, training: DataFrame) -> PipelineModel | None:
         """A fitted model, which can be saved; ``None`` if there is nothing to learn from."""
+        target = F.col(self.target).cast("double")
+        # A logistic model takes only 0 and 1 as labels, so each gets a cell of its own.
+        outcome = [target.alias("outcome")] if self.family == "binomial" else []
         cells = workspace.checkpoint(
             self._with_levels(training)
-            .groupBy(*self._factor_columns("level"))
+            .groupBy(*self._factor_columns("level"), *outcome)
             .agg(
                 F.count("*").alias("weight"),
-                F.avg(F.col(self.target).cast("double")).alias("label"),
+                F.avg(target).alias("label"),
                 *(F.avg(name).alias(name) for name in self.slopes),
             )
         )
-        (trips,) = cells.agg(F.sum("weight")).first()
-        return self._pipeline(penalty=self.prior_trips / trips).fit(cells) if trips else None
+        spans = (F.max(name) - F.min(name) for name in self.slopes)
+        trips, *spans = cells.agg(F.sum("weight"), *spans).first()
+        if not trips:
+            return None
+        # The solver divides by each feature's spread, so one of mere rounding noise would stall it.
+        slopes = [name for name, span in zip(self.slopes, spans) if span > 1e-6]
+        return self._pipeline(slopes, penalty=self.prior_trips / trips).fit(cells)
 
     def predict(self, fitted: PipelineModel | None, rows: DataFrame) -> DataFrame:
         """The rows with an ``estimate`` of the target; no rows without a fitted model."""
         if fitted is None:
             return rows.limit(0).withColumn("estimate", F.lit(None).cast("double"))
-        return fitted.transform(self._with_levels(rows)).select(*rows.columns, "estimate")
+        is_chance = self.family == "binomial"
+        estimate = vector_to_array("probability")[1] if is_chance else F.col("prediction")
+        scored = fitted.transform(self._with_levels(rows))
+        return scored.select(*rows.columns, estimate.alias("estimate"))
 
     def _with_levels(self, rows: DataFrame) -> DataFrame:
-        levels = (F.coalesce(F.pmod(name, LEVELS), F.lit(-1)) for name in self.factors)
+        levels = (F.coalesce(F.col(name).cast("string"), F.lit("null")) for name in self.factors)
         return rows.withColumns(dict(zip(self._factor_columns("level"), levels)))
 
-    def _pipeline(self, penalty: float) -> Pipeline:
+    def _pipeline(self, slopes: list[str], penalty: float) -> Pipeline:
         levels, codes, vectors = map(self._factor_columns, ("level", "code", "vector"))
+        settings = {"weightCol": "weight", "regParam": penalty, "standardization": False}
+        # L-BFGS holds a few vectors of effects, so there is no limit to a factor's values.
+        if self.family == "binomial":
+            solver = LogisticRegression(family="binomial", **settings)
+        else:
+            solver = LinearRegression(solver="l-bfgs", **settings)
         # Unseen values take the indexer's last code, which the encoder leaves without a column.
         return Pipeline(
             stages=[
                 StringIndexer(inputCols=levels, outputCols=codes, handleInvalid="keep"),
                 OneHotEncoder(inputCols=codes, outputCols=vectors),
-                VectorAssembler(inputCols=[*self.slopes, *vectors], outputCol="features"),
-                GeneralizedLinearRegression(
-                    family=self.family,
-                    weightCol="weight",
-                    predictionCol="estimate",
-                    regParam=penalty,
-                    tol=1e-3,
-                ),
+                VectorAssembler(inputCols=[*slopes, *vectors], outputCol="features"),
+                solver,
             ]
         )
 

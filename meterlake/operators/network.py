@@ -8,86 +8,59 @@ from __future__ import annotations
 
 import math
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions import clock, frames
 from meterlake.functions.columns import all_present, div, record, rows_of
 from meterlake.operators import order_statistics
 from meterlake.schema import DROPOFF, PICKUP, ROUTE
-from meterlake.sources.workspace import checkpoint
+from meterlake.sources.workspace import checkpoint, stage
 
 _ENDS = ("origin", "destination")
+_STEPS_PER_CHECKPOINT = 5
 
 
-def flow_rank(
-    trips: DataFrame, damping: float = 0.85, tolerance: float = 1e-9, block_zones: int = 1000
-) -> DataFrame:
+def flow_rank(trips: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """Weighted PageRank: the share of time that a cab following passengers spends in each zone.
 
     Cabs that follow no passenger restart in all zones alike. With one restart per zone and step,
-    the cabs per zone settle at a multiple of the scores. That linear system is solved by block
-    Jacobi iteration: zones are hashed into blocks of about ``block_zones``, and each pass settles
-    every block exactly, given the inflow from the others. A single block needs a single pass.
-
-    The scores' errors add up to less than ``tolerance``.
+    the cabs per zone settle at a multiple of the scores. Each step joins the cabs with the edges
+    and adds up what arrives, until the scores' errors together are below ``tolerance``.
     """
     edges = checkpoint(_route_counts(trips))
-    fleet = _zone_traffic(edges).withColumn("cabs", F.lit(1.0))
-    blocks = math.ceil(fleet.count() / block_zones)
-
-    cabs = F.col("cabs")
-    restart_rate = F.avg(F.when(F.col("departures") > 0, 1 - damping).otherwise(1.0) * cabs)
-    total, rate, is_settled = 1.0, 1.0, blocks == 0
-    while not is_settled:
-        # Scaling to one restart per zone removes the part of the error that would fade slowest.
-        fleet = checkpoint(_settle(fleet.withColumn("cabs", cabs / rate), edges, damping, blocks))
-        total, rate, moved = fleet.agg(F.sum(cabs), restart_rate, F.sum("moved")).first()
-        is_settled = blocks == 1 or 2 * moved / total * damping / (1 - damping) < tolerance
-    return fleet.select("location_id", (cabs / total).alias("score"), "departures", "arrivals")
-
-
-def _settle(fleet: DataFrame, edges: DataFrame, damping: float, blocks: int) -> DataFrame:
-    """The cabs per zone after one pass, and by how much their number has ``moved``."""
-
-    def block_of(zone: str) -> Column:
-        return F.pmod(F.xxhash64(zone), blocks)
-
-    def solve(terms: pd.DataFrame) -> pd.DataFrame:
-        zones, to = np.unique(terms.destination, return_inverse=True)
-        system = np.eye(len(zones))
-        np.subtract.at(system, (to, zones.searchsorted(terms.origin)), terms.chance.to_numpy())
-        supply = 1 + np.bincount(to, weights=terms.inflow)
-        return pd.DataFrame({"location_id": zones, "cabs": np.linalg.solve(system, supply)})
-
-    links = edges.join(fleet.withColumnRenamed("location_id", "origin"), "origin").withColumn(
-        "chance", damping * F.col("trips") / F.col("departures")
-    )
-    is_inside = block_of("origin") == block_of("destination")
-    inside = links.where(is_inside).select(*_ENDS, "chance")
-    from_outside = (
-        links.where(~is_inside)
-        .groupBy("destination")
-        .agg(F.sum(F.col("cabs") * F.col("chance")).alias("inflow"))
-    )
-    every_zone = fleet.select(F.col("location_id").alias("destination"))
-    settled = (
-        frames.stacked([inside, from_outside, every_zone])
-        .withColumn("origin", F.coalesce(*_ENDS))
-        .fillna(0.0, ["chance", "inflow"])
-        .groupBy(block_of("destination"))
-        .applyInPandas(solve, "location_id bigint, cabs double")
-    )
-    return (
-        frames.stacked([fleet.withColumnRenamed("cabs", "before"), settled])
-        .groupBy("location_id")
-        .agg(
-            *(F.max(name).alias(name) for name in ("departures", "arrivals", "cabs")),
-            F.abs(F.max("cabs") - F.max("before")).alias("moved"),
-        )
+    zones = checkpoint(_zone_traffic(edges))
+    goes = edges.join(zones.withColumnRenamed("location_id", "origin"), "origin").select(
+        *_ENDS, (damping * F.col("trips") / F.col("departures")).alias("chance")
     )
+    # A link that nobody takes keeps each zone in every step, with the share that restarts from it.
+    restarting = F.when(F.col("departures") > 0, 1 - damping).otherwise(1.0)
+    stays = zones.select("location_id", "location_id", F.lit(0.0), restarting)
+    links = stage(frames.stacked([goes, stays.toDF(*_ENDS, "chance", "restarting")]))
+
+    cabs, is_own = F.col("cabs"), F.isnotnull("restarting")
+    fleet = zones.select("location_id", F.lit(1.0).alias("cabs"))
+    total, restarts, error = 1.0, 1.0, math.inf
+    while error >= tolerance:
+        # Scaling to one restart per zone removes the part of the error that would fade slowest.
+        fleet = fleet.select("location_id", (cabs / restarts).alias("cabs"))
+        for _ in range(_STEPS_PER_CHECKPOINT):
+            fleet = (
+                links.join(fleet.select(F.col("location_id").alias("origin"), cabs), "origin")
+                .groupBy(F.col("destination").alias("location_id"))
+                .agg(
+                    (1 + F.sum(cabs * F.col("chance"))).alias("cabs"),
+                    F.max(F.when(is_own, cabs)).alias("before"),
+                    F.max("restarting").alias("restarting"),
+                )
+            )
+        fleet = checkpoint(fleet)
+        total, restarts, moved = fleet.agg(
+            F.sum(cabs), F.avg(cabs * F.col("restarting")), F.sum(F.abs(cabs - F.col("before")))
+        ).first()
+        error = 2 * moved / total * damping / (1 - damping) if total else 0.0
+    scores = fleet.select("location_id", (cabs / F.lit(total)).alias("score"))
+    return scores.join(zones, "location_id")
 
 
 def fastest_paths(trips: DataFrame, min_trips: int = 3) -> DataFrame:

@@ -98,6 +98,15 @@ def test_one_training_trip_is_enough_and_outcomes_of_later_trips_are_not_used(sp
     assert tips == [(False, pytest.approx(1, abs=0.01)), (True, tips[0][1])]
 
 
+def test_thousands_of_zones_keep_their_own_effects_and_unseen_ones_have_none(spark):
+    rows = [trip(minutes=60, vendorid=n, pulocationid=10) for n in range(300)]
+    rows += [trip(minutes=10, vendorid=n, pulocationid=n) for n in range(2000, 6200)]
+    rows += [trip("2024-03-04 09:00", vendorid=zone, pulocationid=zone) for zone in (10, 500, 1031)]
+    predicted = trips.predict_durations(cleaned(spark, rows), CUTOFF)
+    minutes = dict(values(predicted, "vendor_id", "predicted_minutes"))
+    assert minutes[500] == minutes[1031] < 15 and minutes[10] > 45
+
+
 def test_the_forecast_beats_repeating_the_last_week(spark, sample_dir):
     days = result_of(spark, sample_dir, "zone_demand_forecast")
     regular = pd.DataFrame(defined_rows(sample_dir, "regular_trips"))

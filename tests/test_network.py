@@ -50,12 +50,18 @@ def test_flow_rank_is_the_long_run_share(spark, request, folder):
         assert zone.arrivals == destinations.count(zone.location_id)
 
 
-def test_flow_rank_converges_over_several_blocks(spark):
-    routes = [(1, 2), (1, 2), (2, 3), (3, 1), (3, 3), (4, 1), (2, 2**60 + 1), (2**60, 2), (1, 5)]
-    trips = trips_along(spark, [(*route, 5) for route in routes])
-    ranks = network.flow_rank(trips, damping=0.3, tolerance=1e-6, block_zones=3)
+@pytest.mark.parametrize(
+    "routes",
+    [
+        [(1, 2), (1, 2), (2, 3), (3, 1), (3, 3), (4, 1), (2, 2**60 + 1), (2**60, 2), (1, 5)],
+        [(1, 2), (2, 1), (3, 1)],
+    ],
+    ids=["dead ends", "a shuttle"],
+)
+def test_flow_rank_converges_to_within_its_tolerance(spark, routes):
+    ranks = network.flow_rank(trips_along(spark, [(*route, 5) for route in routes]), tolerance=1e-6)
     scores = dict(values(ranks, "location_id", "score"))
-    assert scores == pytest.approx(long_run_shares(routes, damping=0.3), abs=1e-6)
+    assert scores == pytest.approx(long_run_shares(routes), abs=1e-6)
 
 
 def test_fastest_paths_equal_those_of_floyd_and_warshall(spark, awkward_dir):
