@@ -7,6 +7,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,7 +15,18 @@ from meterlake.operators import checks
 from meterlake.operators.aggregates import TOP_ROUTES
 from meterlake.operators.checks import Thresholds
 from meterlake.operators.cleaning import Rules
-from meterlake.plans import bronze, corrections, gold, medallion, quality, refresh, silver
+from meterlake.plans import (
+    bronze,
+    builds,
+    compaction,
+    corrections,
+    gold,
+    history,
+    medallion,
+    quality,
+    refresh,
+    silver,
+)
 from meterlake.plans.views import VIEWS
 from meterlake.queries.catalog import QUERIES
 from meterlake.schema import Month
@@ -24,6 +36,7 @@ from meterlake.sources.deliveries import SchemaError, open_delivery
 from meterlake.sources.lake import LAYERS, Lake
 from meterlake.sources.tables import IncompleteTableError, Table
 from meterlake.streaming import live_feed, trip_files, zone_activity
+from meterlake.streaming.base import StreamJob
 
 log = logging.getLogger(__name__)
 
@@ -120,6 +133,25 @@ def correct(spark: SparkSession, args: Arguments) -> None:
         refresh.aggregate_layer(lake)
 
 
+def compact(spark: SparkSession, args: Arguments) -> None:
+    """Rewrite the cleaned table's fragmented months into few files with separate time ranges."""
+    lake = _lake(spark, args)
+    guard = partial(builds.rewriting, lake)
+    compaction.compact(builds.finished_table(lake), args.target_rows, guard)
+
+
+def versions(spark: SparkSession, args: Arguments) -> None:
+    """Build the history of trip versions, which 'correct' then keeps current."""
+    lake = _lake(spark, args)
+    history.start(lake, lake.raw_trips.read(), _rules(args))
+    history.add(lake, lake.corrections.read_or_empty())
+
+
+def rewind(spark: SparkSession, args: Arguments) -> None:
+    """Show or store the cleaned trips as they stood before the corrections after a given time."""
+    _deliver(history.trips_as_of(_lake(spark, args), args.to, Rules()), args.output)
+
+
 def aggregate(spark: SparkSession, args: Arguments) -> None:
     """Replace the aggregate tables, from all cleaned trips or from one pickup month."""
     lake = _lake(spark, args)
@@ -147,11 +179,7 @@ def stream(spark: SparkSession, args: Arguments) -> None:
 
 def query(spark: SparkSession, args: Arguments) -> None:
     """Run a ready-made query over a folder of input tables."""
-    result = QUERIES[args.name](spark, args.source)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        _show(result)
+    _deliver(QUERIES[args.name](spark, args.source), args.output)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -181,6 +209,14 @@ def _parser() -> argparse.ArgumentParser:
     sub = command(correct, _source_option, _lake_options, _as_of_option)
     sub.add_argument("--daily-only", action="store_true", help="restate only their days' revenue")
 
+    sub = command(compact, _lake_options)
+    sub.add_argument("--target-rows", type=int, default=10_000_000, help="default: %(default)s")
+
+    command(versions, _lake_options, _as_of_option)
+
+    sub = command(rewind, _lake_options, _output_option)
+    sub.add_argument("--to", type=datetime.fromisoformat, required=True, help="a wall-clock time")
+
     sub = command(aggregate, _lake_options, _cleaned_option)
     sub.add_argument("--month", type=Month.parse, metavar="YYYY-MM", help="default: all")
     sub.add_argument("--top-routes", type=int, default=TOP_ROUTES, help="default: %(default)s")
@@ -195,11 +231,10 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("job", choices=STREAM_JOBS)
     sub.add_argument("--folder", required=True, help="where the job keeps tables and checkpoint")
     sub.add_argument("--every", help="go on at an interval, such as '5 minutes'; default: catch up")
-    sub.add_argument("--files-per-batch", type=int, help="default: what suits the job")
+    sub.add_argument("--files-per-batch", type=int, help=f"default: {StreamJob.files_per_batch}")
 
-    sub = command(query, _source_option)
+    sub = command(query, _source_option, _output_option)
     sub.add_argument("name", choices=sorted(QUERIES), metavar="NAME", help="one of: %(choices)s")
-    sub.add_argument("--output", help="a new folder for the whole result; default: show its start")
     return parser
 
 
@@ -216,6 +251,11 @@ def _source_option(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--source", required=True, help="path or URI of the input")
 
 
+def _output_option(parser: argparse.ArgumentParser) -> None:
+    wording = "a new folder for the whole result; default: show its start"
+    parser.add_argument("--output", help=wording)
+
+
 def _lake_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--lake", required=True, help="the folder that holds the three layers")
     for layer in LAYERS:
@@ -263,5 +303,12 @@ def _read(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(files.require(spark, path))
 
 
+def _deliver(rows: DataFrame, output: str | None) -> None:
+    if output:
+        rows.write.parquet(output)
+    else:
+        _show(rows)
+
+
 def _show(rows: DataFrame) -> None:
     rows.show(200, truncate=False)

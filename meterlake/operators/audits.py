@@ -24,12 +24,17 @@ _CONSERVED = {
 
 
 def conservation(
-    raw: DataFrame, cleaned: DataFrame, tables: Mapping[str, DataFrame], rules: Rules
+    raw: DataFrame,
+    cleaned: DataFrame,
+    tables: Mapping[str, DataFrame],
+    rules: Rules,
+    corrections: DataFrame | None = None,
 ) -> DataFrame:
     """One row that follows every raw row to the aggregates, and says whether the books balance.
 
     Rejects and duplicates are counted from the raw rows alone, so a cleaned table that lost or
-    gained rows shows up as unbalanced.
+    gained rows shows up as unbalanced. The trips that the winning ``corrections`` insert or delete
+    are expected in it.
     """
     is_valid = rules.is_valid()
     valid_keys = F.count_distinct(F.when(is_valid, F.struct(*TRIP_KEY)))
@@ -38,6 +43,13 @@ def conservation(
         F.count_if(fails(is_valid)).alias("rejected_rows"),
         (F.count_if(is_valid) - valid_keys).alias("duplicate_rows"),
     )
+    if corrections is None:
+        corrected = frames.from_rows(raw.sparkSession, {"net_inserts": "bigint"}, [[0]])
+    else:
+        known = cleaning.surviving_keys(raw, rules).select(*TRIP_KEY, F.lit(1).alias("is_known"))
+        net_inserts = F.count_if(~F.col("is_deleted")) - F.count("is_known")
+        corrected = frames.join_on_key(corrections, known, TRIP_KEY, "left")
+        corrected = corrected.agg(net_inserts.alias("net_inserts"))
     in_cleaned = cleaned.agg(
         F.count("*").alias("silver_rows"), F.count_if("is_outlier").alias("outlier_rows")
     )
@@ -48,11 +60,11 @@ def conservation(
 
     accounted_for = F.col("rejected_rows") + F.col("duplicate_rows") + F.col("silver_rows")
     regular_trips = F.col("silver_rows") - F.col("outlier_rows")
-    balanced = (F.col("bronze_rows") == accounted_for) & all_of(
+    balanced = (F.col("bronze_rows") + F.col("net_inserts") == accounted_for) & all_of(
         F.col(trips) == regular_trips for trips in _CONSERVED.values()
     )
-    counts = frames.side_by_side([in_raw, in_cleaned, *in_aggregates])
-    return counts.withColumn("balanced", balanced)
+    counts = frames.side_by_side([in_raw, in_cleaned, *in_aggregates, corrected])
+    return counts.withColumn("balanced", balanced).drop("net_inserts")
 
 
 def duplicate_keys(raw: DataFrame, rules: Rules) -> DataFrame:

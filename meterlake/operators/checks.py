@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -48,7 +48,8 @@ class Check:
     """A requirement that ``metric``, an aggregate, compares with a threshold in a given way.
 
     If the table lacks a column that the check ``needs``, the metric is ``if_missing``. A null
-    metric fails.
+    metric fails. With ``finish``, the aggregate is a count, and the metric is made from it and the
+    number of rows. That way it can be put together from the counts of a table's partitions.
     """
 
     name: str
@@ -58,6 +59,7 @@ class Check:
     threshold: float
     needs: tuple[str, ...] = ()
     if_missing: float | None = None
+    finish: Callable[[Column, Column], Column] | None = None
 
     def __post_init__(self) -> None:
         if self.comparison not in COMPARISONS:
@@ -69,10 +71,11 @@ class Check:
         """The requirement in words."""
         return f"{self.subject} must be {COMPARISONS[self.comparison].wording} {self.threshold}"
 
-    def metric_on(self, table: DataFrame) -> Column:
-        """The aggregate to measure on that table."""
-        is_measurable = set(self.needs).issubset(table.columns)
-        return (self.metric if is_measurable else F.lit(self.if_missing)).cast("double")
+    def metric_on(self, columns: Collection[str], measured: Column, rows: Column) -> Column:
+        """The metric of a table with these columns, from the value of ``metric`` and its rows."""
+        if not set(self.needs).issubset(columns):
+            return F.lit(self.if_missing).cast("double")
+        return (self.finish(measured, rows) if self.finish else measured).cast("double")
 
     def outcome(self, layer: str, measured: Column) -> Column:
         """The result record for a measured metric."""
@@ -96,18 +99,27 @@ def evaluate(
     table: DataFrame, layer: str, checks: Sequence[Check], by: Sequence[str] = ()
 ) -> DataFrame:
     """One result row per check, or per check and ``by`` group. A failure is a row, not an error."""
-    metrics = (check.metric_on(table).alias(f"_{place}") for place, check in enumerate(checks))
-    outcomes = (check.outcome(layer, F.col(f"_{place}")) for place, check in enumerate(checks))
-    return table.groupBy(*by).agg(*metrics).select(*by, rows_of(outcomes))
+    columns = table.columns
+    metrics = [check.metric_on(columns, check.metric, F.count("*")) for check in checks]
+    return _outcomes(table, layer, checks, metrics, by)
+
+
+def evaluate_counts(
+    table: DataFrame, layer: str, checks: Sequence[Check], rows: int, counts: Sequence[int]
+) -> DataFrame:
+    """Like :func:`evaluate`, from what each check has counted. No row of the table is read."""
+    columns, size = table.columns, F.lit(rows).cast("bigint")
+    measured = (F.lit(count).cast("bigint") for count in counts)
+    metrics = [check.metric_on(columns, count, size) for check, count in zip(checks, measured)]
+    return _outcomes(table.sparkSession.range(1, numPartitions=1), layer, checks, metrics)
 
 
 def delivery_checks(limits: Thresholds) -> list[Check]:
     """Raw rows need not be clean, but there must be enough of them, with fares and pickups."""
 
     def null_rate(name: str, column: str) -> Check:
-        share = _share_of_rows(F.isnull(column))
-        subject = f"The share of rows without {column}"
-        return Check(name, subject, share, "lt", limits.max_null_rate, needs=(column,))
+        subject, nulls = f"The share of rows without {column}", F.count_if(F.isnull(column))
+        return Check(name, subject, nulls, "lt", limits.max_null_rate, (column,), finish=_share)
 
     return [
         Check("minimum_row_count", "The number of rows", F.count("*"), "gte", limits.min_rows),
@@ -139,7 +151,8 @@ def silver_checks(limits: Thresholds, rules: Rules) -> list[Check]:
         Check(
             name="duplicate_rate",
             subject="The share of trips that repeat a business key",
-            metric=F.zeroifnull(F.try_divide(repeats, F.count("*"))),
+            metric=repeats,
+            finish=lambda count, rows: F.zeroifnull(F.try_divide(count, rows)),
             comparison="eq",
             threshold=0,
             needs=TRIP_KEY,
@@ -147,7 +160,8 @@ def silver_checks(limits: Thresholds, rules: Rules) -> list[Check]:
         Check(
             name="trip_duration_positive_rate",
             subject="The share of trips without a positive duration",
-            metric=_share_of_rows(fails(F.col("trip_duration_minutes") > 0)),
+            metric=F.count_if(fails(F.col("trip_duration_minutes") > 0)),
+            finish=_share,
             comparison="lt",
             threshold=limits.max_bad_duration_rate,
             needs=("trip_duration_minutes",),
@@ -216,15 +230,27 @@ def monthly_gate(raw: DataFrame, limits: Thresholds) -> DataFrame:
     )
 
 
+def _outcomes(
+    table: DataFrame,
+    layer: str,
+    checks: Sequence[Check],
+    metrics: Sequence[Column],
+    by: Sequence[str] = (),
+) -> DataFrame:
+    named = (metric.alias(f"_{place}") for place, metric in enumerate(metrics))
+    outcomes = (check.outcome(layer, F.col(f"_{place}")) for place, check in enumerate(checks))
+    return table.groupBy(*by).agg(*named).select(*by, rows_of(outcomes))
+
+
 def _failed_names() -> Column:
     """A group holds one row per check, so this list is no longer than the list of checks."""
     failed = F.when(F.col("status") == "FAIL", F.col("check_name"))
     return F.array_join(F.sort_array(F.collect_list(failed)), ",")
 
 
-def _share_of_rows(condition: Column) -> Column:
+def _share(count: Column, rows: Column) -> Column:
     """To four places. An empty table has the worst possible share, so that it cannot pass."""
-    return F.coalesce(exact.ratio(F.count_if(condition), F.count("*"), places=4), F.lit(1.0))
+    return F.coalesce(exact.ratio(count, rows, places=4), F.lit(1.0))
 
 
 def _no_trips(name: str, wording: str, column: str, is_bad: Callable[[Column], Column]) -> Check:
@@ -234,4 +260,4 @@ def _no_trips(name: str, wording: str, column: str, is_bad: Callable[[Column], C
 
 def _has_columns(name: str, *columns: str) -> Check:
     subject = f"The presence of {' and '.join(columns)}"
-    return Check(name, subject, F.lit(1), "eq", 1, needs=columns, if_missing=0)
+    return Check(name, subject, F.count("*"), "eq", 1, columns, 0, finish=lambda *_: F.lit(1))

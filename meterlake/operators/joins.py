@@ -14,6 +14,23 @@ from meterlake.sources import workspace
 BROADCAST_ROWS = 1_000_000
 
 
+def with_keys(
+    rows: DataFrame,
+    others: DataFrame,
+    key: Sequence[str],
+    how: str = "semi",
+    broadcast_rows: int = BROADCAST_ROWS,
+) -> DataFrame:
+    """The rows whose key one of the ``others`` has, or for ``anti`` none; null keys are equal.
+
+    The others are read twice. If a count shows them to be few, their keys are broadcast and the
+    rows are not shuffled.
+    """
+    keys = others.select(*key)
+    are_few = keys.count() <= broadcast_rows
+    return frames.join_on_key(rows, F.broadcast(keys) if are_few else keys, key, how)
+
+
 def lookup(
     rows: DataFrame,
     groups: DataFrame,

@@ -87,8 +87,9 @@ def recovered_fares(raw: DataFrame, rules: Rules) -> DataFrame:
     unpriced = cleaning.typed(raw).where(F.isnull("fare_amount"))
     other_charges = [charge for charge in CHARGES if charge != "fare_amount"]
     repaired = _with_gap(unpriced, other_charges).withColumn("fare_amount", F.col("gap"))
-    candidates = cleaning.deduplicate(repaired.where(rules.is_valid()))
-    surviving = cleaning.surviving_keys(raw, rules).select(*TRIP_KEY)
+    candidates = workspace.checkpoint(cleaning.deduplicate(repaired.where(rules.is_valid())))
+    valid_keys = cleaning.valid(raw, rules).select(*TRIP_KEY)
+    surviving = joins.with_keys(valid_keys, candidates, TRIP_KEY).distinct()
     return frames.join_on_key(candidates, surviving, TRIP_KEY, "anti").select(
         "vendor_id", PICKUP, *SOURCE_MONTH, "total_amount", F.col("gap").alias("recovered_fare")
     )

@@ -6,39 +6,48 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.functions import clock, exact
+from meterlake.functions.columns import div
 from meterlake.operators import cleaning, order_statistics, tallies
-from meterlake.schema import DROPOFF, PICKUP_MONTH
+from meterlake.schema import DROPOFF, PICKUP_MONTH, SOURCE_MONTH
+from meterlake.sources.workspace import checkpoint
 
 
-def volume_alerts(trips: DataFrame, weeks: int = 4, tolerance_pct: int = 25) -> DataFrame:
-    """Set each day's trips against their median on the same weekday of the weeks before.
+def volume_alerts(
+    trips: DataFrame, source_months: DataFrame, weeks: int = 4, tolerance_pct: int = 25
+) -> DataFrame:
+    """Set each day's trips against their median on the last ``weeks`` same weekdays that had trips.
 
     A check on a month's row count passes with a whole day missing; here that day is ``low`` with no
-    trips. Days up to the last one with trips are judged, if most of those weeks had trips. The
-    window and the median run over rows of whole days.
+    trips. Every day from the first of the ``source_months`` to the end of the last has a row, with
+    the status ``no_baseline`` until its weekday has had trips. A day with trips outside that span
+    is a ``stray``. Only days of delivered months are compared with, since a month that was lost
+    has just the few trips that strayed into other files. The windows run over rows of whole days.
     """
-    ahead, count = F.col("weeks_ahead"), F.col("count")
-    actual, usual = F.col("trips") * 100, F.col("usual_trips")
+    first_day = F.try_to_date(clock.month_label(*SOURCE_MONTH), "yyyy-MM").alias("month")
+    delivered = checkpoint(source_months.select(*SOURCE_MONTH).distinct().select(first_day))
+    span = delivered.agg(F.sequence(F.min("month"), F.last_day(F.max("month"))).alias("days"))
+    calendar = span.select(F.explode("days").alias("pickup_date"), F.lit(True).alias("is_due"))
+    counts = trips.groupBy("pickup_date").agg(F.count("*").alias("trips"))
+
+    weekday = Window.partitionBy(F.dayofweek("pickup_date")).orderBy("pickup_date")
+    earlier = weekday.rowsBetween(Window.unboundedPreceding, -1)
+    seen = F.collect_list(F.when(F.isnotnull("month"), F.col("trips")))
+    recent = F.slice(F.reverse(seen.over(earlier)), 1, weeks)
+    middle = [F.get("recent", div(F.size("recent") - n, 2).cast("int")) for n in (0, 1)]
+    actual, usual = F.zeroifnull("trips") * 100, F.col("usual_trips")
     status = (
-        F.when(actual < usual * (100 - tolerance_pct), "low")
+        F.when(F.isnull("is_due"), "stray")
+        .when(usual.isNull(), "no_baseline")
+        .when(actual < usual * (100 - tolerance_pct), "low")
         .when(actual > usual * (100 + tolerance_pct), "high")
         .otherwise("usual")
     )
     return (
-        trips.groupBy("pickup_date")
-        .count()
-        .withColumn("last_date", F.max("pickup_date").over(Window.partitionBy()))
-        .withColumn("weeks_ahead", F.explode(F.lit(list(range(weeks + 1)))))
-        .withColumn("pickup_date", F.date_add("pickup_date", ahead * 7))
-        .where(F.col("pickup_date") <= F.col("last_date"))
-        .groupBy("pickup_date")
-        .agg(
-            F.sum(F.when(ahead == 0, count).otherwise(0)).alias("trips"),
-            F.median(F.when(ahead > 0, count)).alias("usual_trips"),
-            F.count_if(ahead > 0).alias("weeks_seen"),
-        )
-        .where(F.col("weeks_seen") * 2 > weeks)
-        .select("pickup_date", "trips", "usual_trips", status.alias("status"))
+        calendar.join(counts, "pickup_date", "full")
+        .join(delivered, F.trunc("pickup_date", "month") == F.col("month"), "left")
+        .withColumn("recent", F.sort_array(recent))
+        .withColumn("usual_trips", F.when(F.col("is_due"), sum(middle) / 2))
+        .select("pickup_date", F.zeroifnull("trips").alias("trips"), usual, status.alias("status"))
     )
 
 

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions import clock, exact, frames
-from meterlake.plans import parallel
-from meterlake.schema import AUDIT, FILE_PREFIX, FILE_SUFFIX, SOURCE_MONTH, Month
+from meterlake.schema import AUDIT, FILE_PREFIX, FILE_SUFFIX, PICKUP, SOURCE_MONTH, Month
+from meterlake.sources import summaries
 from meterlake.sources.deliveries import Delivery, SchemaError
 from meterlake.sources.lake import LOAD, Lake
 
@@ -57,19 +57,23 @@ def ingest(lake: Lake, delivery: Delivery, months: Sequence[Month] | None = None
     """
     rows = delivery.read(months)
     _require_stored_types(lake, rows)
-    return _record(lake, _store(lake, rows, expected=months or ()))
+    delivered = delivery.sizes(months)
+    if absent := sorted(set(months or ()) - delivered.keys()):
+        raise LoadError(f"the delivery has no rows for {[str(Month(*month)) for month in absent]}")
+    _store(lake, rows, delivered)
+    return _record(lake, delivered)
 
 
-def ingest_separately(lake: Lake, delivery: Delivery) -> list[Load]:
-    """Like :func:`ingest`, with a write and a history entry of its own for each month on offer.
+def ingest_separately(
+    lake: Lake, delivery: Delivery, months: Sequence[Month] | None = None
+) -> list[Load]:
+    """Like :func:`ingest`, one month after the other in ascending order.
 
-    The history gets them in ascending order. The writes overlap, since one month may be too little
-    to fill the cluster.
+    Each is stored, counted and recorded before the next begins, so after a failure the history
+    tells exactly how far the loading came.
     """
-    months = delivery.months()
-    _require_stored_types(lake, delivery.read(months))
-    stored = parallel.for_each(lake.spark, lambda m: _store(lake, delivery.read([m]), [m]), months)
-    return [load for sizes in stored for load in _record(lake, sizes)]
+    chosen = delivery.months() if months is None else sorted(set(months))
+    return [load for month in chosen for load in ingest(lake, delivery, [month])]
 
 
 def history(lake: Lake) -> list[Load]:
@@ -82,16 +86,24 @@ def history(lake: Lake) -> list[Load]:
 def finished_months(lake: Lake) -> set[Month]:
     """The months whose stored rows are as many as their last recorded load wrote.
 
-    Files without a history entry, and an entry whose files have gone, both mean unfinished. The
-    count reads no column, only the files' footers.
+    Files without a history entry, and an entry whose files have gone, both mean unfinished.
     """
     recorded = _latest_sizes(history(lake))
     if not recorded:
         return set()
-    stored = rows_per_month(lake.raw_trips.read_or_empty())
+    stored = _stored_rows(lake)
     return {month for month, rows in recorded.items() if stored.get(month) == rows}
 
 
+def filings(lake: Lake) -> frozenset[tuple[Month, Month]]:
+    """Each source month paired with every month in which one of its rows was picked up."""
+    return frozenset(
+        (source, Month(index // 12, index % 12 + 1))
+        for source, contents in _contents(lake).items()
+        for index in contents["pickup_months"]
+    )
+
+
 def ledger(lake: Lake) -> DataFrame:
     """Each source month's stored rows beside those that its last load recorded, and their totals.
 
@@ -134,23 +146,23 @@ def effect_of(lake: Lake, loads: Sequence[Load]) -> DataFrame:
     )
 
 
-def rows_per_month(rows: DataFrame) -> dict[Month, int]:
-    """The number of rows of each source month."""
-    counts = rows.groupBy(*SOURCE_MONTH).count().collect()
-    return {Month(year, month): count for year, month, count in counts}
+def _contents(lake: Lake) -> dict[Month, dict]:
+    """What each stored month holds. It is read back once, right after it is written."""
+    pickup_month = clock.month_index(F.year(PICKUP), F.month(PICKUP)) - 1
+    figures = {"rows": F.count("*"), "pickup_months": F.collect_set(pickup_month)}
+    return summaries.per_month(lake.raw_trips, "contents", figures)
 
 
-def _store(lake: Lake, rows: DataFrame, expected: Sequence[Month]) -> dict[Month, int]:
-    """Write the rows over their months, check what was stored, and return the months' sizes."""
-    delivered = rows_per_month(rows)
-    absent = sorted(set(expected) - delivered.keys())
-    if absent:
-        raise LoadError(f"the delivery has no rows for {[str(Month(*month)) for month in absent]}")
+def _stored_rows(lake: Lake) -> dict[Month, int]:
+    return {month: contents["rows"] for month, contents in _contents(lake).items()}
+
+
+def _store(lake: Lake, rows: DataFrame, delivered: dict[Month, int]) -> None:
+    """Write the rows over their months, and check that as many were stored as delivered."""
     lake.raw_trips.replace_partitions(with_audit(rows), delivered, rebalance=False)
-    stored = rows_per_month(lake.raw_trips.read_partitions(delivered))
+    stored = {month: count for month, count in _stored_rows(lake).items() if month in delivered}
     if stored != delivered:
         raise LoadError(f"read {delivered} rows from the delivery, but {stored} were stored")
-    return stored
 
 
 def _record(lake: Lake, sizes: dict[Month, int]) -> list[Load]:

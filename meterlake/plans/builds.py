@@ -3,16 +3,14 @@
 from __future__ import annotations
 
 import dataclasses
-import json
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from datetime import datetime
 from typing import NamedTuple
 
-from meterlake.functions import frames
 from meterlake.operators.cleaning import Rules
 from meterlake.schema import Month
-from meterlake.sources.lake import BUILD, Lake
+from meterlake.sources.lake import Lake
 from meterlake.sources.tables import IncompleteTableError, Table
 
 
@@ -20,32 +18,44 @@ class Build(NamedTuple):
     """The table reflects the first ``loads`` entries of the load history, under ``rules``.
 
     That does not hold for the ``unsettled`` pickup months, whose rewriting has begun but not ended.
+    ``filings`` pairs each source month with every pickup month that it had rows of at the time.
     """
 
     loads: int
     rules: Rules
+    filings: frozenset[tuple[Month, Month]]
     unsettled: frozenset[Month] = frozenset()
 
 
 def last(lake: Lake) -> Build | None:
-    """The record of the cleaned table, if it has one."""
-    if not lake.cleaned_build.is_complete():
+    """The record of the cleaned table, unless it has none or was replaced since."""
+    note = lake.cleaned_trips.note("build")
+    if note is None or note["edition"] != lake.cleaned_trips.edition():
         return None
-    row = lake.cleaned_build.read().first()
-    rules = Rules(datetime.fromisoformat(row.as_of), **json.loads(row.limits))
-    return Build(row.loads, rules, frozenset(Month(*month) for month in json.loads(row.unsettled)))
+    return Build(
+        note["loads"],
+        Rules(datetime.fromisoformat(note["as_of"]), **note["limits"]),
+        frozenset((Month(*source), Month(*pickup)) for source, pickup in note["filings"]),
+        frozenset(Month(*month) for month in note["unsettled"]),
+    )
 
 
 def record(lake: Lake, build: Build) -> None:
     """Replace the record. The rules must name a fixed ``as_of``."""
     limits = dataclasses.asdict(build.rules)
-    as_of = limits.pop("as_of").isoformat()
-    row = (build.loads, as_of, json.dumps(limits), json.dumps(sorted(build.unsettled)))
-    lake.cleaned_build.replace(frames.from_rows(lake.spark, BUILD, [row]))
+    note = {
+        "edition": lake.cleaned_trips.edition(),
+        "loads": build.loads,
+        "as_of": limits.pop("as_of").isoformat(),
+        "limits": limits,
+        "filings": sorted(build.filings),
+        "unsettled": sorted(build.unsettled),
+    }
+    lake.cleaned_trips.write_note("build", note)
 
 
 def finished_table(lake: Lake) -> Table:
-    """The cleaned table, unless a job is writing it or has died while doing so."""
+    """The cleaned table, unless a job is rewriting months of it or has died while doing so."""
     table = lake.cleaned_trips.require_complete()
     built = last(lake)
     if built is not None and built.unsettled:
@@ -60,11 +70,18 @@ def rewriting(lake: Lake, months: Collection[Month], result: Build | None = None
 
     Partitions are swapped one by one. If the job dies in between, the mark makes the next refresh
     clean those months anew from the raw layer. Without a ``result`` the record returns to what it
-    was, and a table that had none gets none.
+    was, and a table that had none gets none. So it does after a failure that changed no file.
     """
     before = last(lake)
-    if before is not None:
-        record(lake, before._replace(unsettled=before.unsettled.union(months)))
-    yield
-    if before is not None:
-        record(lake, result or before)
+    if before is None:
+        yield
+        return
+    listing = lake.cleaned_trips.listing()
+    record(lake, before._replace(unsettled=before.unsettled.union(months)))
+    try:
+        yield
+    except Exception:
+        if lake.cleaned_trips.listing() == listing:
+            record(lake, before)
+        raise
+    record(lake, result or before)

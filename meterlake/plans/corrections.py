@@ -4,15 +4,13 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Collection
-from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.operators import corrections
 from meterlake.operators.cleaning import Rules
-from meterlake.plans import builds, gold
+from meterlake.plans import builds, gold, history
 from meterlake.schema import Month
 from meterlake.sources import pickup_days
 from meterlake.sources.lake import Lake
@@ -20,48 +18,53 @@ from meterlake.sources.lake import Lake
 log = logging.getLogger(__name__)
 
 
-def apply(lake: Lake, raw_corrections: DataFrame, rules: Rules) -> set[date]:
-    """Update, insert and delete cleaned trips, and return the pickup dates concerned.
+def apply(lake: Lake, raw_corrections: DataFrame, rules: Rules) -> DataFrame:
+    """Update, insert and delete cleaned trips, and return each ``pickup_date`` concerned.
 
     Only the pickup months with corrections are read and rewritten. Usable corrections are kept, and
-    compete with those of earlier calls: one that is delivered again, or late, changes nothing.
+    compete with those of earlier calls: one that is delivered again, or late, changes nothing. If
+    the lake keeps a history of versions, they are added to that too.
     """
     builds.finished_table(lake)
     _quarantine(lake, corrections.unusable(raw_corrections, rules))
     usable = corrections.usable(raw_corrections, rules)
     days = pickup_days.of(usable)
-    if days:
-        with builds.rewriting(lake, pickup_days.months(days)):
+    if months := pickup_days.months(days):
+        with builds.rewriting(lake, months):
+            # Kept only after the merge, so that a merge that fails leaves no trace.
+            _merge(lake, months, usable.unionByName(_kept(lake, months)), rules)
             lake.corrections.append(usable)
-            _merge(lake, days, rules)
+        if lake.trip_versions.exists():
+            history.add(lake, usable)
     return days
 
 
 def reapply(lake: Lake, rules: Rules, months: Collection[Month] | None = None) -> None:
     """Merge the corrections kept so far into pickup months that were cleaned anew, or into all."""
-    if not lake.corrections.exists():
-        return
-    kept = lake.corrections.read() if months is None else lake.corrections.read_partitions(months)
-    days = pickup_days.of(kept)
-    if days:
-        _merge(lake, days, rules)
+    if lake.corrections.exists():
+        kept = _kept(lake, months)
+        if corrected := pickup_days.months(kept):
+            _merge(lake, corrected, kept, rules)
 
 
-def refresh_daily_revenue(lake: Lake, days: Collection[date]) -> None:
+def refresh_daily_revenue(lake: Lake, days: DataFrame) -> None:
     """Bring the stored daily revenue of some days in line with the cleaned layer."""
-    cleaned_on = partial(pickup_days.read, lake.cleaned_trips)
-    gold.refresh_days(lake.aggregate("daily_revenue"), days, cleaned_on)
+    gold.refresh_days(lake.aggregate("daily_revenue"), days, lake.cleaned_trips)
 
 
-def _merge(lake: Lake, days: Collection[date], rules: Rules) -> None:
-    months = pickup_days.months(days)
+def _kept(lake: Lake, months: Collection[Month] | None) -> DataFrame:
+    if months is None or not lake.corrections.exists():
+        return lake.corrections.read_or_empty()
+    return lake.corrections.read_partitions(months)
+
+
+def _merge(lake: Lake, months: Collection[Month], usable: DataFrame, rules: Rules) -> None:
     trips = lake.cleaned_trips.read_partitions(months, as_stored=True)
-    winners = corrections.latest(pickup_days.read(lake.corrections, days))
-    merged = corrections.merge(trips, winners, rules).withColumn(
+    merged = corrections.merge(trips, corrections.latest(usable), rules).withColumn(
         "silver_processed_at", F.coalesce("silver_processed_at", F.current_timestamp())
     )
     lake.cleaned_trips.replace_partitions(merged, months)
-    log.info("applied corrections to %d days in %d months", len(days), len(months))
+    log.info("applied corrections to %d months", len(months))
 
 
 def _quarantine(lake: Lake, refused: DataFrame) -> None:

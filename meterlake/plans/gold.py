@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Sequence
 from dataclasses import replace
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -86,22 +85,17 @@ def business_summary(lake: Lake) -> DataFrame:
     )
 
 
-def refresh_days(
-    daily: Table,
-    days: Collection[date],
-    cleaned_on: Callable[[Collection[date] | None], DataFrame],
-) -> None:
+def refresh_days(daily: Table, days: DataFrame, cleaned: Table) -> None:
     """Recompute some days of a daily revenue table; a day left without trips loses its row.
 
-    ``cleaned_on`` gives the cleaned trips of some days, or of all days for ``None``. All days are
-    computed if there is no complete table to start from, which also repairs an interrupted refresh.
+    All days are computed if there is no complete table to start from.
     """
 
-    def revenue_on(chosen: Collection[date] | None) -> DataFrame:
-        return aggregates.daily_revenue(cleaning.without_outliers(cleaned_on(chosen)))
+    def revenue(trips: DataFrame) -> DataFrame:
+        return aggregates.daily_revenue(cleaning.without_outliers(trips))
 
     if not daily.is_complete():
-        daily.replace(revenue_on(None))
-    elif days:
-        untouched = daily.read().where(~pickup_days.among(days))
-        daily.replace(workspace.checkpoint(untouched.unionByName(revenue_on(days))))
+        daily.replace(revenue(cleaned.read()))
+        return
+    untouched = pickup_days.join(daily.read(), days, "anti")
+    daily.replace(untouched.unionByName(revenue(pickup_days.read(cleaned, days))))

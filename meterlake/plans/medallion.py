@@ -9,11 +9,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.functions import frames
-from meterlake.operators import aggregates
+from meterlake.functions import exact, frames
+from meterlake.operators import aggregates, audits, corrections
 from meterlake.operators.checks import Thresholds
 from meterlake.operators.cleaning import Rules
-from meterlake.plans import bronze, gold, quality, refresh
+from meterlake.plans import bronze, builds, gold, quality, refresh
 from meterlake.plans.quality import Finding
 from meterlake.schema import SOURCE_MONTH, Month
 from meterlake.sources.deliveries import Delivery
@@ -43,8 +43,8 @@ class Medallion:
     """A run of the job. It can be stopped anywhere and started again with the same arguments.
 
     All progress is kept in the lake. Finished months are not loaded again, and only the pickup
-    months that changed are cleaned and tallied again. Checks are always made anew, so a restart
-    never slips past a failed gate.
+    months that changed are cleaned, counted and tallied again. Every gate judges its whole layer
+    anew from those counts, so a restart never slips past a failed one.
 
     Attributes:
         months: The source months to load; by default all on offer.
@@ -81,7 +81,7 @@ class Medallion:
         for layer, stage in stages.items():
             yield from stage()
             if not self.skip_checks:
-                made = quality.check(self.lake, layer, self.limits, self.rules)
+                made = quality.check(self.lake, layer, self.limits, self.rules, changes_only=True)
                 findings += made
                 quality.require_passed(findings)
                 yield Step(layer, "checked", made)
@@ -150,6 +150,63 @@ def rows_by_month(lake: Lake) -> DataFrame:
     )
 
 
+def control_totals(lake: Lake) -> DataFrame:
+    """Per loaded file, counts and sums that show whether a change of types has lost any value."""
+    codes = {
+        "passenger_count": "passenger_sum",
+        "ratecodeid": "rate_code_sum",
+        "payment_type": "payment_type_sum",
+    }
+    raw = lake.raw_trips.read_or_empty().select(*SOURCE_MONTH, "source_file", "airport_fee", *codes)
+    cleaned = lake.cleaned_trips.read_or_empty().select(*SOURCE_MONTH, "is_outlier", "total_amount")
+    return (
+        frames.stacked([raw, cleaned])
+        .groupBy(*SOURCE_MONTH)
+        .agg(
+            F.max("source_file").alias("source_file"),
+            F.count("source_file").alias("bronze_rows"),
+            F.count("airport_fee").alias("airport_fee_rows"),
+            *(F.zeroifnull(exact.total_of(code)).alias(name) for code, name in codes.items()),
+            F.count("is_outlier").alias("silver_rows"),
+            F.zeroifnull(exact.total_of("total_amount")).alias("silver_revenue"),
+        )
+    )
+
+
+def table_totals(lake: Lake) -> DataFrame:
+    """The rows, trips and summed fares of the cleaned table and of each aggregate table."""
+    cleaned = builds.finished_table(lake).read()
+    parts = {"silver": cleaned.select(F.lit(1).cast("bigint"), "fare_amount")}
+    for table in aggregates.ALL:
+        stored = lake.aggregate(table.name).require_complete().read()
+        parts[table.name] = stored.select(table.count_column, "avg_fare")
+    return frames.stacked(
+        rows.toDF("trips", "fare").agg(
+            F.lit(name).alias("table_name"),
+            F.count("*").alias("row_count"),
+            F.zeroifnull(F.sum("trips")).alias("trip_count"),
+            F.zeroifnull(exact.total_of("fare")).alias("fare_sum"),
+        )
+        for name, rows in parts.items()
+    )
+
+
+def conservation(lake: Lake, raw: DataFrame, rules: Rules) -> DataFrame:
+    """Set raw rows against the stored cleaned and aggregate tables, allowing for corrections.
+
+    ``rules`` apply only if the lake has no record of its own. A missing aggregate table is empty.
+    """
+    built = builds.last(lake)
+    names = [table.name for table in aggregates.EXHAUSTIVE]
+    return audits.conservation(
+        raw,
+        builds.finished_table(lake).read(),
+        {name: lake.aggregate(name).read_or_empty() for name in names},
+        built.rules if built else rules,
+        corrections.latest(lake.corrections.read()) if lake.corrections.exists() else None,
+    )
+
+
 def _sizes(lake: Lake, layer: str) -> DataFrame:
     if layer == "gold":
         return gold.sizes(lake)

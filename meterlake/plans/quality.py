@@ -8,12 +8,15 @@ from datetime import datetime, timezone
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterlake.functions import frames
 from meterlake.operators import checks
-from meterlake.operators.checks import Thresholds
+from meterlake.operators.checks import Check, Thresholds
 from meterlake.operators.cleaning import Rules
-from meterlake.plans import parallel
+from meterlake.plans import builds, parallel
+from meterlake.schema import PICKUP_MONTH, SOURCE_MONTH
+from meterlake.sources import summaries
 from meterlake.sources.lake import CHECK_RESULT, LAYERS, Lake
 from meterlake.sources.tables import Table
 
@@ -52,22 +55,28 @@ def measure(
     limits: Thresholds = Thresholds(),
     rules: Rules | None = None,
     cleaned: Table | None = None,
+    changes_only: bool = False,
 ) -> DataFrame:
     """The check results of one stored layer. A missing table fails its checks.
 
-    ``cleaned`` names another table than the main one to stand for the cleaned layer.
+    A table whose writing has not ended raises ``IncompleteTableError``. ``cleaned`` names another
+    table than the main one to stand for the cleaned layer.
+
+    With ``changes_only``, the counts behind the checks are kept for each month of the raw and the
+    cleaned table, and only months whose files have changed are read. The metrics are still those of
+    the whole layer: a business key lies in one pickup month, so even repeats add up.
     """
     if layer == "bronze":
         suites = [(lake.raw_trips, checks.bronze_checks(limits))]
     elif layer == "silver":
-        suites = [(cleaned or lake.cleaned_trips, checks.silver_checks(limits, rules or Rules()))]
+        table = _finished(lake, cleaned or lake.cleaned_trips)
+        suites = [(table, checks.silver_checks(limits, rules or Rules()))]
     elif layer == "gold":
         by_name = checks.gold_checks(limits)
-        suites = [(lake.aggregate(name), suite) for name, suite in by_name.items()]
+        suites = [(_finished(lake, lake.aggregate(name)), suite) for name, suite in by_name.items()]
     else:
         raise ValueError(f"{layer!r} is not one of the layers {', '.join(LAYERS)}")
-    results = (checks.evaluate(_as_found(table), layer, suite) for table, suite in suites)
-    return frames.stacked(results)
+    return frames.stacked(_evaluate(table, layer, suite, changes_only) for table, suite in suites)
 
 
 def check(
@@ -76,11 +85,12 @@ def check(
     limits: Thresholds = Thresholds(),
     rules: Rules | None = None,
     cleaned: Table | None = None,
+    changes_only: bool = False,
 ) -> list[Finding]:
     """Check one layer or ``all``, and add the findings to each layer's record of checks."""
 
     def check_layer(name: str) -> list[Finding]:
-        results = measure(lake, name, limits, rules, cleaned).collect()
+        results = measure(lake, name, limits, rules, cleaned, changes_only).collect()
         findings = [Finding(*row, datetime.now(timezone.utc)) for row in results]
         lake.check_results(name).append(as_frame(lake.spark, findings))
         for f in findings:
@@ -103,6 +113,28 @@ def as_frame(spark: SparkSession, findings: Sequence[Finding]) -> DataFrame:
     return frames.from_rows(spark, CHECK_RESULT, findings)
 
 
+def _evaluate(table: Table, layer: str, suite: Sequence[Check], changes_only: bool) -> DataFrame:
+    if not changes_only or table.partition_by not in (SOURCE_MONTH, PICKUP_MONTH):
+        return checks.evaluate(_as_found(table), layer, suite)
+    figures = {"rows": F.count("*")} | {own.subject: own.metric for own in suite}
+    months = summaries.per_month(table, "check_counts", figures).values()
+    rows, *counts = (sum(month[label] for month in months) for label in figures)
+    return checks.evaluate_counts(_as_found(table), layer, suite, rows, counts)
+
+
+def _finished(lake: Lake, table: Table) -> Table:
+    """Checks on a part of a table could all pass, so they are not made."""
+    if not table.exists():
+        return table
+    if table == lake.cleaned_trips:
+        return builds.finished_table(lake)
+    if table != lake.monthly_cleaned_trips:
+        return table.require_complete()
+    for source_month in {values[: len(SOURCE_MONTH)] for values in table.listing()}:
+        table.partition(*source_month).require_complete()
+    return table
+
+
 def _as_found(table: Table) -> DataFrame:
     """A missing table has neither rows nor columns."""
     return table.read(as_stored=True) if table.exists() else table.spark.range(0).select()

@@ -6,17 +6,16 @@ import dataclasses
 from collections.abc import Collection
 from datetime import datetime
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.functions import clock, frames
-from meterlake.functions.columns import one_of
+from meterlake.functions import clock
 from meterlake.operators import aggregates, cleaning
 from meterlake.operators.cleaning import Rules
 from meterlake.plans import bronze, builds, corrections, gold, parallel, silver
 from meterlake.plans.builds import Build
-from meterlake.schema import PICKUP, PICKUP_MONTH, SOURCE_MONTH, Month
-from meterlake.sources.lake import FINGERPRINT, Lake
+from meterlake.schema import PICKUP, PICKUP_MONTH, Month
+from meterlake.sources import pickup_days
+from meterlake.sources.lake import Lake
 
 
 def cleaned_layer(lake: Lake, rules: Rules, whole: bool = False) -> set[Month] | None:
@@ -25,10 +24,11 @@ def cleaned_layer(lake: Lake, rules: Rules, whole: bool = False) -> set[Month] |
     Only the pickup months that new loads, a changed ``as_of`` or an interrupted job can affect are
     rewritten, and these are returned. The table is rebuilt whole, and ``None`` is returned, if that
     is asked for, if a rule has changed, or if there is no build record or load history to go by.
+    Either way, what became of the raw rows that are new to the table is added to ``lake.removals``.
     """
     rules = dataclasses.replace(rules, as_of=rules.as_of or datetime.now())
     loads = bronze.history(lake)
-    wanted = Build(len(loads), rules)
+    wanted = Build(len(loads), rules, bronze.filings(lake))
     built = None if whole else builds.last(lake)
     if built is None or not _leads_to(built, wanted):
         silver.rebuild(lake, rules)
@@ -39,13 +39,15 @@ def cleaned_layer(lake: Lake, rules: Rules, whole: bool = False) -> set[Month] |
         return set()
 
     loaded = {load.month for load in loads[built.loads :]}
-    outdated = _outdated_months(lake, loaded, built.rules.as_of, rules.as_of) | built.unsettled
-    grown = _pickup_months(cleaning.valid(lake.raw_trips.read_partitions(loaded), rules)) - outdated
+    outdated = _pickup_months(built, loaded) | _changed_sides(lake, built, rules) | built.unsettled
+    grown = _pickup_months(wanted, loaded) - outdated
     with builds.rewriting(lake, outdated | grown, wanted):
         if outdated:
             silver.reclean(lake, outdated, rules)
         if grown:
             silver.extend(lake, grown, loaded, rules)
+        if loaded:
+            silver.account_for(lake, loaded, outdated | grown, rules)
         corrections.reapply(lake, rules, outdated | grown)
     return outdated | grown
 
@@ -58,30 +60,23 @@ def aggregate_layer(lake: Lake) -> set[Month]:
     interrupted refresh is simply repeated.
     """
     cleaned = builds.finished_table(lake)
-    current = _fingerprints(cleaned.read())
-    tallied = set(map(tuple, lake.tallied_files.read_or_empty().collect()))
-    changed = {Month(year, month) for year, month, _ in current ^ tallied}
-    trips = cleaning.without_outliers(cleaned.read_partitions(changed))
+    current = {(*map(int, month), digest) for month, digest in cleaned.listing().items()}
     passes = aggregates.by_pass(aggregates.ALL)
 
-    def one_pass(name: str) -> None:
+    def one_pass(name: str) -> set[Month]:
+        noted = lake.monthly_tallies(name, {}).note("tallied") or {"files": []}
+        tallied = set(map(tuple, noted["files"]))
+        changed = {Month(year, month) for year, month, _ in current ^ tallied}
+        trips = cleaning.without_outliers(cleaned.read_partitions(changed))
         tallies = aggregates.common_tallies(trips, passes[name], also_by=PICKUP_MONTH)
         table = lake.monthly_tallies(name, dict(tallies.dtypes))
-        # Tallies are few, so gathering them into one file a month always pays.
-        table.replace_partitions(tallies.hint("rebalance", *PICKUP_MONTH), changed, rebalance=False)
+        table.replace_partitions(tallies, changed)
+        table.write_note("tallied", {"files": sorted(current)})
         all_months = table.read_partitions((year, month) for year, month, _ in current)
         gold.store_rolled_up(lake, all_months, passes[name])
+        return changed
 
-    parallel.for_each(lake.spark, one_pass, passes)
-    lake.tallied_files.replace(frames.from_rows(lake.spark, FINGERPRINT, current))
-    return changed
-
-
-def _fingerprints(stored_trips: DataFrame) -> set[tuple[int, int, int]]:
-    """Each pickup year and month with a hash of its files' names, which every write changes."""
-    names = stored_trips.select(*PICKUP_MONTH, "_metadata.file_name").distinct()
-    months = names.groupBy(*PICKUP_MONTH).agg(F.bit_xor(F.xxhash64("file_name")))
-    return set(map(tuple, months.collect()))
+    return set().union(*parallel.for_each(lake.spark, one_pass, passes))
 
 
 def _leads_to(built: Build, wanted: Build) -> bool:
@@ -89,21 +84,19 @@ def _leads_to(built: Build, wanted: Build) -> bool:
     return same_limits and 0 < built.loads <= wanted.loads
 
 
-def _outdated_months(
-    lake: Lake, loaded: Collection[Month], last_as_of: datetime, as_of: datetime
-) -> set[Month]:
-    """The pickup months whose stored trips no longer stand for the raw rows that were there before.
+def _pickup_months(build: Build, sources: Collection[Month]) -> set[Month]:
+    """The pickup months to which some source months can contribute trips in that build."""
+    latest = Month.of(build.rules.as_of)
+    return {pickup for source, pickup in build.filings if source in sources and pickup <= latest}
 
-    Either they hold trips of a file that was replaced, or a raw row has changed sides of ``as_of``.
-    """
-    is_new = one_of(SOURCE_MONTH, loaded)
-    months = _pickup_months(lake.cleaned_trips.read().where(is_new))
-    if last_as_of != as_of:
-        in_between = F.col(PICKUP).between(*map(clock.moment, sorted([last_as_of, as_of])))
-        months |= _pickup_months(lake.raw_trips.read().where(in_between & ~is_new))
-    return months
 
-
-def _pickup_months(trips: DataFrame) -> set[Month]:
-    months = trips.select(F.year(PICKUP), F.month(PICKUP)).distinct()
-    return {Month(*row) for row in months.collect()}
+def _changed_sides(lake: Lake, built: Build, rules: Rules) -> set[Month]:
+    """The pickup months with a row between the two ``as_of``. Only files of those are read."""
+    if built.rules.as_of == rules.as_of:
+        return set()
+    start, end = sorted([built.rules.as_of, rules.as_of])
+    first, last = Month.of(start), Month.of(end)
+    sources = {source for source, pickup in built.filings if first <= pickup <= last}
+    in_between = F.col(PICKUP).between(clock.moment(start), clock.moment(end))
+    rows = lake.raw_trips.read_partitions(sources).where(in_between)
+    return pickup_days.months(rows.withColumns(cleaning.pickup_calendar()))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Collection
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -17,46 +18,48 @@ from meterlake.plans import bronze
 from meterlake.schema import PICKUP_MONTH, SOURCE_MONTH, Month
 from meterlake.sources import archive
 from meterlake.sources.deliveries import require_columns
-from meterlake.sources.lake import Lake
-from meterlake.sources.tables import FEW_PARTITIONS, Table
+from meterlake.sources.lake import REMOVAL, Lake
+from meterlake.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
 
-def store(table: Table, raw: DataFrame, rules: Rules, month_count: int | None = None) -> None:
+def store(table: Table, raw: DataFrame, rules: Rules) -> None:
     """Replace a cleaned table with the cleaned form of the given raw rows.
 
-    The rows are shuffled once, by business key. Only a long history is shuffled again, by month,
-    so that tasks do not each write a sliver of every month. A caller that knows how many source
-    months there are saves counting them.
+    The rows are shuffled by business key, and the survivors again by pickup date. So the number of
+    files follows the data and not the tasks, and a read of one day skips most of its month.
     """
-    if month_count is None:
-        month_count = len(bronze.rows_per_month(raw))
-    table.replace(_stored_form(raw, rules), rebalance=month_count > FEW_PARTITIONS)
+    table.replace(_stored_form(raw, rules))
 
 
 def rebuild(lake: Lake, rules: Rules | None = None) -> Row:
-    """Clean the whole raw layer into the cleaned table.
-
-    Returns the rows read, removed per rule, removed as duplicates and written. They are counted in
-    a pass of their own over five columns, since counters gathered ahead of a shuffle would count
-    twice what a lost executor makes Spark compute twice.
-    """
+    """Clean the whole raw layer into the cleaned table, and record and return its removals."""
     rules = rules or Rules()
     raw = lake.raw_trips.read(as_stored=True)
     store(lake.cleaned_trips, raw, rules)
-    account = cleaning.removal_account(raw, lake.cleaned_trips.read(), rules).first()
-    log.info("cleaned the raw layer: %s", account.asDict())
-    return account
+    return _record_removals(lake, "all", raw, lake.cleaned_trips.read(), rules)
+
+
+def account_for(
+    lake: Lake, source_months: Collection[Month], pickup_months: Collection[Month], rules: Rules
+) -> Row:
+    """Record and return the removals of source months whose trips lie in those pickup months."""
+    raw = lake.raw_trips.read_partitions(source_months)
+    stored = lake.cleaned_trips.read_partitions(pickup_months)
+    kept = stored.where(one_of(SOURCE_MONTH, source_months))
+    return _record_removals(lake, " ".join(map(str, sorted(source_months))), raw, kept, rules)
 
 
 def reclean(lake: Lake, pickup_months: Collection[Month], rules: Rules) -> None:
     """Clean some pickup months anew from the raw layer, and leave the other months' files alone.
 
-    A business key lies in one pickup month, so they come out as in a whole rebuild. Any file may
-    hold strays of these months, so all are read, but other trips are dropped ahead of the shuffle.
+    A business key lies in one pickup month, so they come out as in a whole rebuild. Only the source
+    months that hold pickups of theirs are read, and other trips are dropped ahead of the shuffle.
     """
-    _replace_months(lake, pickup_months, lake.raw_trips.read(as_stored=True), rules)
+    sources = {source for source, pickup in bronze.filings(lake) if pickup in pickup_months}
+    raw = lake.raw_trips.read_partitions(sources, as_stored=True)
+    _replace_months(lake, pickup_months, raw, rules)
 
 
 def extend(
@@ -79,7 +82,7 @@ def clean_month(lake: Lake, year: int, month: int, rules: Rules | None = None) -
     """
     raw = lake.raw_trips.partition(year, month).read(as_stored=True)
     trips = _stored_form(raw, rules or Rules())
-    lake.monthly_cleaned_trips.partition(year, month).replace(trips, rebalance=False)
+    lake.monthly_cleaned_trips.partition(year, month).replace(trips)
 
 
 def monthly_account(lake: Lake, months: Collection[Month], rules: Rules) -> DataFrame:
@@ -103,7 +106,7 @@ def promote(lake: Lake, raw: DataFrame, rules: Rules, limits: Thresholds) -> Dat
             passed.append(month)
         else:
             log.warning("%s is held back: it failed %s", month, row.failed_checks)
-    store(lake.cleaned_trips, raw.where(one_of(SOURCE_MONTH, passed)), rules, len(passed))
+    store(lake.cleaned_trips, raw.where(one_of(SOURCE_MONTH, passed)), rules)
     kept = lake.cleaned_trips.read().groupBy(*SOURCE_MONTH).agg(F.count("*").alias("silver_rows"))
     verdicts = frames.from_rows(lake.spark, dict(gate.dtypes), months)
     return verdicts.join(kept, list(SOURCE_MONTH), "left").fillna({"silver_rows": 0})
@@ -117,8 +120,20 @@ def quarantine(lake: Lake, raw: DataFrame, rules: Rules) -> None:
 def backfill(lake: Lake, text_rows: DataFrame, rules: Rules) -> None:
     """Replace the table of archived trips from archive rows, whose values are all text."""
     require_columns(text_rows, "the archive")
-    month_count = len(bronze.rows_per_month(text_rows))
-    store(lake.archived_trips, bronze.with_audit(archive.as_raw(text_rows)), rules, month_count)
+    store(lake.archived_trips, bronze.with_audit(archive.as_raw(text_rows)), rules)
+
+
+def _record_removals(lake: Lake, label: str, raw: DataFrame, kept: DataFrame, rules: Rules) -> Row:
+    """The rows read, removed per rule, removed as duplicates and written.
+
+    They are counted in a pass of their own over five columns, since counters gathered ahead of a
+    shuffle would count twice what a lost executor makes Spark compute twice.
+    """
+    account = cleaning.removal_account(raw, kept, rules).first()
+    entry = (label, *account, datetime.now(timezone.utc))
+    lake.removals.append(frames.from_rows(lake.spark, REMOVAL, [entry]))
+    log.info("cleaned source months %s: %s", label, account.asDict())
+    return account
 
 
 def _replace_months(lake: Lake, months: Collection[Month], rows: DataFrame, rules: Rules) -> None:

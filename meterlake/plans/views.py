@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from meterlake.operators import profiling, reports
 from meterlake.operators.aggregates import DISTANCE_BANDS, LONGEST_BAND
-from meterlake.plans import bronze, builds, gold
+from meterlake.operators.cleaning import Rules
+from meterlake.plans import bronze, builds, gold, medallion
 from meterlake.schema import ROUTE, SOURCE_MONTH
 from meterlake.sources.lake import Lake
 
@@ -53,6 +54,10 @@ def _shortest_band_first(bands: DataFrame) -> DataFrame:
 VIEWS: dict[str, View] = {
     "loads": lambda lake: lake.loads.read().orderBy(F.desc("version")),
     "ledger": lambda lake: bronze.ledger(lake).orderBy(*SOURCE_MONTH),
+    "removals": lambda lake: lake.removals.read().orderBy(F.desc("cleaned_at")),
+    "control-totals": lambda lake: medallion.control_totals(lake).orderBy(*SOURCE_MONTH),
+    "table-totals": medallion.table_totals,
+    "conservation": lambda lake: medallion.conservation(lake, lake.raw_trips.read(), Rules()),
     "raw-statistics": _of_raw(profiling.describe),
     "raw-nulls": _of_raw(profiling.null_counts),
     "raw-payments": _of_raw(_payment_codes),

@@ -5,24 +5,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.operators import aggregates, audits, cleaning, drift, money, timeliness
+from meterlake.plans import gold, medallion
 from meterlake.queries.inputs import (
     RULES,
     cleaned_keys,
     cleaned_trips,
+    lake_with_cleaned_layer,
     raw_trips,
     regular_trips,
     table,
 )
-from meterlake.sources import feed, workspace
+from meterlake.sources import feed
+from meterlake.sources.lake import Lake
 
 
 def trip_conservation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow every raw row through cleaning to the aggregates, and show that none goes missing."""
-    trips = cleaned_trips(spark, data_dir, through="total_amount")
-    cleaned = workspace.stage(trips.select("is_outlier", *aggregates.EXHAUSTIVE_INPUTS))
-    regular = cleaning.without_outliers(cleaned)
-    tables = {aggregate.name: aggregate(regular) for aggregate in aggregates.EXHAUSTIVE}
-    return audits.conservation(raw_trips(spark, data_dir), cleaned, tables, RULES)
+    """Follow every raw row through the stored layers, and show that none goes missing.
+
+    A lake is audited as it stands. From a folder of input tables, the layers are built first.
+    """
+    lake = Lake.under(spark, data_dir)
+    if not lake.cleaned_trips.exists():
+        lake = lake_with_cleaned_layer(spark, data_dir)
+        gold.store(lake, lake.cleaned_trips.read(), aggregates.EXHAUSTIVE)
+    return medallion.conservation(lake, raw_trips(spark, data_dir), RULES)
 
 
 def duplicate_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +54,7 @@ def vendor_reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's trips against the same weekday of the weeks before; a lost day shows as low."""
-    return timeliness.volume_alerts(cleaned_keys(spark, data_dir))
+    return timeliness.volume_alerts(cleaned_keys(spark, data_dir), raw_trips(spark, data_dir))
 
 
 def late_filing_by_month(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.operators import aggregates, cleaning, profiling, sketches
 from meterlake.operators.checks import Thresholds
-from meterlake.operators.corrections import restatement
-from meterlake.plans import bronze, corrections, parallel, refresh, silver
+from meterlake.operators.corrections import restatement, usable
+from meterlake.plans import bronze, corrections, history, parallel, refresh, silver
 from meterlake.queries.inputs import (
     RULES,
     cleaned_keys,
@@ -18,7 +18,7 @@ from meterlake.queries.inputs import (
     raw_trips,
     table,
 )
-from meterlake.schema import DERIVED, SOURCE_MONTH, TYPED_TRIP
+from meterlake.schema import DERIVED, PICKUP, SOURCE_MONTH, TRIP_KEY, TYPED_TRIP, VERSION
 from meterlake.sources import archive, workspace
 from meterlake.sources.deliveries import MonthlyRows
 
@@ -90,6 +90,15 @@ def silver_upsert_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.cleaned_trips.read().select(*TYPED_TRIP, *DERIVED, "correction_id")
 
 
+def trip_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the cleaned trips as a history, add the corrections, and read every version back."""
+    lake = empty_lake(spark)
+    history.start(lake, raw_trips(spark, data_dir), RULES)
+    history.add(lake, usable(table(spark, data_dir, "trip_corrections"), RULES))
+    values = [name for name in TYPED_TRIP if name not in TRIP_KEY]
+    return lake.trip_versions.read().select("vendor_id", PICKUP, *VERSION, *values)
+
+
 def silver_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary statistics of duration and fare per mile after cleaning."""
     return profiling.describe_derived(cleaned_trips(spark, data_dir, through="fare_amount"))

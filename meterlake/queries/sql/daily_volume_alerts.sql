@@ -1,19 +1,24 @@
 -- uses: silver_clean
-WITH days AS (
-    SELECT pickup_date, count(*) AS n FROM silver_clean GROUP BY pickup_date
+WITH delivered AS (
+    SELECT DISTINCT make_date(source_year, source_month, 1) AS month FROM raw_trips
 ), calendar AS (
-    SELECT unnest(generate_series(min(pickup_date), max(pickup_date), INTERVAL 1 DAY))::DATE
+    SELECT unnest(generate_series(min(month), last_day(max(month)), INTERVAL 1 DAY))::DATE
                AS pickup_date
-    FROM days
-), judged AS (
-    SELECT pickup_date, coalesce(n, 0) AS trips, median(n) OVER weeks_before AS usual_trips
-    FROM calendar LEFT JOIN days USING (pickup_date)
-    WINDOW weeks_before AS (
-        PARTITION BY dayofweek(pickup_date) ORDER BY pickup_date
-        ROWS BETWEEN 4 PRECEDING AND 1 PRECEDING
-    )
-    QUALIFY count(n) OVER weeks_before >= 3
+    FROM delivered
+), days AS (
+    SELECT pickup_date, count(*) AS n FROM silver_clean GROUP BY pickup_date
+), recent AS (
+    SELECT calendar.pickup_date, n
+    FROM calendar JOIN days ON days.pickup_date < calendar.pickup_date
+        AND dayofweek(days.pickup_date) = dayofweek(calendar.pickup_date)
+    WHERE date_trunc('month', days.pickup_date) IN (FROM delivered)
+    QUALIFY row_number() OVER (PARTITION BY calendar.pickup_date ORDER BY days.pickup_date DESC) <= 4
+), baselines AS (
+    SELECT pickup_date, median(n) AS usual_trips FROM recent GROUP BY pickup_date
 )
-SELECT *, CASE WHEN trips < 0.75 * usual_trips THEN 'low'
-               WHEN trips > 1.25 * usual_trips THEN 'high' ELSE 'usual' END AS status
-FROM judged
+SELECT pickup_date, coalesce(n, 0) AS trips, usual_trips,
+       CASE WHEN calendar.pickup_date IS NULL THEN 'stray'
+            WHEN usual_trips IS NULL THEN 'no_baseline'
+            WHEN trips < 0.75 * usual_trips THEN 'low'
+            WHEN trips > 1.25 * usual_trips THEN 'high' ELSE 'usual' END AS status
+FROM calendar FULL JOIN days USING (pickup_date) LEFT JOIN baselines USING (pickup_date)

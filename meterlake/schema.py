@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Mapping
+from datetime import date
 from typing import NamedTuple
 
 
@@ -120,6 +121,13 @@ MESSAGE = {"message_id": "bigint", "received_at": "timestamp_ntz"}
 FEED = MESSAGE | {"payload": "string"}
 CORRECTION = {"correction_id": "bigint", "issued_at": "timestamp_ntz"}
 RAW_CORRECTION = CORRECTION | {"change_kind": "string"} | RAW_TRIP | {"reason_text": "string"}
+VERSION = {
+    "version_no": "int",
+    "change_kind": "string",
+    "correction_id": "bigint",
+    "valid_from": "timestamp_ntz",
+    "valid_to": "timestamp_ntz",
+}
 
 # The columns of the five aggregate tables.
 AGGREGATES = {
@@ -190,6 +198,11 @@ class Month(NamedTuple):
             raise ValueError(f"{text!r} is not a month in the form YYYY-MM")
         return cls(int(match[1]), int(match[2]))
 
+    @classmethod
+    def of(cls, day: date) -> Month:
+        """The month in which a date or time falls."""
+        return cls(day.year, day.month)
+
     @property
     def file_name(self) -> str:
         """The name under which this month's trips are published."""

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from meterlake.functions import frames
 from meterlake.functions.columns import one_of
@@ -25,10 +27,10 @@ from meterlake.sources import files
 _FILE_NAME = re.compile(f"{re.escape(FILE_PREFIX)}([0-9]{{4}}-[0-9]{{2}}){re.escape(FILE_SUFFIX)}")
 
 # Publishers change the types of columns between months. For each type of the raw layer, these are
-# the others that it takes in. An instant becomes the wall-clock time in the session's zone.
-_ACCEPTED_FOR = {
+# the others whose values all fit it. An instant becomes the wall-clock time in the session's zone.
+_ALWAYS_FITS = {
     "bigint": {"tinyint", "smallint", "int"},
-    "double": {"tinyint", "smallint", "int", "bigint", "float"},
+    "double": {"tinyint", "smallint", "int", "float"},
     "timestamp_ntz": {"timestamp"},
     "string": set(),
 }
@@ -49,16 +51,26 @@ def require_columns(
         raise SchemaError(f"{origin} lacks the required columns {missing}; it has {actual}")
 
 
+def rows_per_month(rows: DataFrame) -> dict[Month, int]:
+    """The number of rows of each source month."""
+    counts = rows.groupBy(*SOURCE_MONTH).count().collect()
+    return {Month(year, month): count for year, month, count in counts}
+
+
 class Delivery(Protocol):
     """Raw trips on offer, by source month."""
 
     def months(self) -> list[Month]:
         """The months on offer, in order."""
 
+    def sizes(self, months: Sequence[Month] | None = None) -> dict[Month, int]:
+        """The number of rows of each chosen month that has any."""
+
     def read(self, months: Sequence[Month] | None = None) -> DataFrame:
         """The rows of some months or of all, in the raw layer's spelling and types.
 
-        Raises :class:`SchemaError` if a required column is missing or has an unusable type.
+        Raises :class:`SchemaError` if a required column is missing, or if a value would not
+        survive the change of type.
         """
 
 
@@ -67,13 +79,21 @@ class MonthlyRows:
     """A delivery in the form of rows that already carry their source month."""
 
     rows: DataFrame
+    _all_sizes: dict[Month, int] = field(default_factory=dict, init=False, repr=False)
 
     def __post_init__(self) -> None:
         require_columns(self.rows, "the delivery", REQUIRED_COLUMNS + SOURCE_MONTH)
 
     def months(self) -> list[Month]:
         """The months that have rows."""
-        return sorted(Month(*row) for row in self.rows.select(*SOURCE_MONTH).distinct().collect())
+        return sorted(self.sizes())
+
+    def sizes(self, months: Sequence[Month] | None = None) -> dict[Month, int]:
+        """The pass that finds all months also counts them, and is not made again."""
+        if months is not None and not self._all_sizes:
+            return rows_per_month(self.rows.where(one_of(SOURCE_MONTH, months)))
+        self._all_sizes.update(self._all_sizes or rows_per_month(self.rows))
+        return {m: rows for m, rows in self._all_sizes.items() if months is None or m in months}
 
     def read(self, months: Sequence[Month] | None = None) -> DataFrame:
         """The chosen months' rows; the filter reaches the scan."""
@@ -93,19 +113,22 @@ class MonthlyFiles:
         matches = map(_FILE_NAME.fullmatch, files.names_in(self.spark, self.folder))
         return [Month.parse(match[1]) for match in matches if match]
 
+    def sizes(self, months: Sequence[Month] | None = None) -> dict[Month, int]:
+        """The counts come from the files' footers."""
+        labels = (rows.select().withColumns(_filed_under(m)) for m, rows in self._files(months))
+        return rows_per_month(frames.stacked(labels))
+
     def read(self, months: Sequence[Month] | None = None) -> DataFrame:
         """Read each file with its own schema. A column that only some have is null elsewhere."""
+        return frames.stacked(_published(rows, month) for month, rows in self._files(months))
+
+    def _files(self, months: Sequence[Month] | None) -> Iterator[tuple[Month, DataFrame]]:
         chosen = self.months() if months is None else sorted({Month(*month) for month in months})
         if not chosen:
             raise FileNotFoundError(f"no monthly file to read in {self.folder}")
-        return frames.stacked(map(self._read_month, chosen))
-
-    def _read_month(self, month: Month) -> DataFrame:
-        path = files.require(self.spark, files.join(self.folder, month.file_name))
-        rows = self.spark.read.parquet(path)
-        require_columns(rows, month.file_name)
-        filed_under = dict(zip(SOURCE_MONTH, map(F.lit, month)))
-        return _conformed(rows, month.file_name).withColumns(filed_under)
+        for month in chosen:
+            path = files.require(self.spark, files.join(self.folder, month.file_name))
+            yield month, self.spark.read.parquet(path)
 
 
 def open_delivery(spark: SparkSession, path: str) -> Delivery:
@@ -116,15 +139,65 @@ def open_delivery(spark: SparkSession, path: str) -> Delivery:
     return MonthlyRows(spark.read.parquet(path))
 
 
+def read_files(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
+    """Like :meth:`Delivery.read`, for single Parquet files of either form.
+
+    A file is filed under the month that it or its folder is named for, or else under the months
+    that its rows carry. Files of one month and schema are read together.
+    """
+    alike = defaultdict(list)
+    for path in sorted(paths):
+        named = next(filter(None, map(_FILE_NAME.fullmatch, path.split("/")[-2:])), None)
+        alike[named and Month.parse(named[1]), spark.read.parquet(path).schema].append(path)
+    parts = []
+    for (month, own_schema), own in alike.items():
+        rows = spark.read.schema(own_schema).parquet(*own)
+        if month is None:
+            require_columns(rows, own[0], REQUIRED_COLUMNS + SOURCE_MONTH)
+        parts.append(_conformed(rows, own[0]) if month is None else _published(rows, month))
+    return frames.stacked(parts)
+
+
+def fits_exactly(value: Column, kind: str, wanted: str) -> Column:
+    """Whether a number of type ``kind`` keeps its value as another type. A null does."""
+    converted = value.try_cast(wanted)
+    comes_back = converted.try_cast(kind).eqNullSafe(value)
+    if "bigint" in (kind, wanted) and {kind, wanted} & {"float", "double"}:
+        # Casts take 2 ** 63 and the largest bigint, which is one less, for each other.
+        return comes_back & ~value.cast("double").eqNullSafe(2.0**63)
+    return comes_back
+
+
+def _published(rows: DataFrame, month: Month) -> DataFrame:
+    require_columns(rows, month.file_name)
+    return _conformed(rows, month.file_name).withColumns(_filed_under(month))
+
+
+def _filed_under(month: Month) -> dict[str, Column]:
+    return dict(zip(SOURCE_MONTH, map(F.lit, month)))
+
+
 def _conformed(rows: DataFrame, origin: str) -> DataFrame:
-    """The same values under lower-case names, and in the types that all stored months share."""
+    """The same values under lower-case names, and in the types that all stored months share.
+
+    Only columns of a numeric type whose values might not fit are read to find out.
+    """
     rows = rows.toDF(*map(str.lower, rows.columns))
-    casts = {}
-    for name, kind in rows.dtypes:
+    casts, losses = {}, []
+    for column in rows.schema:
+        name, kind = column.name, column.dataType.simpleString()
         wanted = RAW_TRIP.get(name, kind)
         if kind == wanted:
             continue
-        if kind not in _ACCEPTED_FOR[wanted]:
-            raise SchemaError(f"{origin} holds {name} as {kind}, not as {wanted}")
         casts[name] = F.col(name).cast(wanted)
+        if kind in _ALWAYS_FITS[wanted]:
+            continue
+        if wanted not in ("bigint", "double") or not isinstance(column.dataType, NumericType):
+            raise SchemaError(f"{origin} holds {name} as {kind}, not as {wanted}")
+        losses.append(F.count_if(~fits_exactly(F.col(name), kind, wanted)).alias(name))
+    for name, lost in rows.agg(*losses).first().asDict().items() if losses else ():
+        if lost:
+            raise SchemaError(
+                f"{origin} has {lost} values of {name} that no {RAW_TRIP[name]} holds"
+            )
     return rows.withColumns(casts)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from contextlib import closing
+from itertools import groupby
 
 from pyspark.sql import SparkSession
 
@@ -25,12 +27,19 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
-    """Make a new, small file."""
+    """Write a small file, or write it anew."""
     system, location = locate(spark, path)
-    with closing(system.create(location, False)) as stream:
+    with closing(system.create(location)) as stream:
         stream.write(content)
 
 
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    system, location = locate(spark, require(spark, path))
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes())
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     system, location = locate(spark, path)
@@ -56,14 +65,10 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
-def any_data_file(spark: SparkSession, folder: str) -> str | None:
-    """The path of one file in a folder that Spark would read, if there is any."""
-    system, location = locate(spark, folder)
-    if not system.exists(location):
-        return None
-    entries = system.listStatusIterator(location)
-    while entries.hasNext():
-        name = entries.next().getPath().getName()
-        if not name.startswith(("_", ".")):
-            return join(folder, name)
-    return None
+def existing(spark: SparkSession, paths: Iterable[str]) -> list[str]:
+    """Those of some sorted paths at which there is something. Each parent is listed once."""
+    found = []
+    for parent, own in groupby(paths, key=lambda path: path.rpartition("/")[0]):
+        names = set(names_in(spark, parent)) if exists(spark, parent) else set()
+        found += [path for path in own if path.rpartition("/")[2] in names]
+    return found

@@ -13,6 +13,8 @@ from meterlake.sources.tables import Table
 
 LAYERS = ("bronze", "silver", "gold")
 
+_PICKUP_DAY = {"pickup_date": "date", "pickup_year": "int", "pickup_month": "int"}
+
 LOAD = {
     "version": "bigint",
     "operation": "string",
@@ -31,8 +33,21 @@ CLEANED_TRIP = {
     "correction_id": "bigint",
     "silver_processed_at": "timestamp",
 }
-BUILD = {"loads": "bigint", "as_of": "string", "limits": "string", "unsettled": "string"}
-FINGERPRINT = {"pickup_year": "int", "pickup_month": "int", "fingerprint": "bigint"}
+REMOVAL = {
+    "source_months": "string",
+    "bronze_rows": "bigint",
+    "negative_fares": "bigint",
+    "negative_distance": "bigint",
+    "invalid_pickup_time": "bigint",
+    "dropoff_before_pickup": "bigint",
+    "invalid_passengers": "bigint",
+    "total_removed": "bigint",
+    "duplicates_removed": "bigint",
+    "silver_rows": "bigint",
+    "rows_removed": "bigint",
+    "removal_rate_pct": "double",
+    "cleaned_at": "timestamp",
+}
 REJECTED_TRIP = {
     **schema.TYPED_TRIP,
     **schema.FILED_UNDER,
@@ -43,10 +58,9 @@ USABLE_CORRECTION = {
     **schema.CORRECTION,
     "is_deleted": "boolean",
     **schema.TYPED_TRIP,
-    "pickup_date": "date",
-    "pickup_year": "int",
-    "pickup_month": "int",
+    **_PICKUP_DAY,
 }
+TRIP_VERSION = {**schema.TYPED_TRIP, **schema.VERSION, **_PICKUP_DAY}
 REJECTED_CORRECTION = {
     **schema.CORRECTION,
     "change_kind": "string",
@@ -92,18 +106,20 @@ class Lake:
 
     @property
     def cleaned_trips(self) -> Table:
-        """Valid trips, one per business key across all months."""
+        """Valid trips, one per business key across all months. A day's trips share their files."""
         path = files.join(self.silver, "trips")
-        return Table(self.spark, path, CLEANED_TRIP, schema.PICKUP_MONTH)
+        return Table(self.spark, path, CLEANED_TRIP, schema.PICKUP_MONTH, ("pickup_date",))
 
     @property
-    def cleaned_build(self) -> Table:
-        """One row on what the cleaned table was built from.
+    def removals(self) -> Table:
+        """For each cleaning, what became of the raw rows that it took in."""
+        return Table(self.spark, files.join(self.silver, "removals"), REMOVAL)
 
-        It lies hidden inside the cleaned table, so that any overwrite of the table voids it.
-        """
-        path = files.join(self.cleaned_trips.path, "_build", "inputs")
-        return Table(self.spark, path, BUILD)
+    @property
+    def trip_versions(self) -> Table:
+        """Every version of every trip, with the period in which it held."""
+        path = files.join(self.silver, "trip_versions")
+        return replace(self.cleaned_trips, path=path, columns=TRIP_VERSION)
 
     @property
     def monthly_cleaned_trips(self) -> Table:
@@ -113,7 +129,8 @@ class Lake:
         months its pickups stray into.
         """
         path = files.join(self.silver, "trips_by_source_month")
-        return Table(self.spark, path, CLEANED_TRIP, schema.SOURCE_MONTH + schema.PICKUP_MONTH)
+        months = schema.SOURCE_MONTH + schema.PICKUP_MONTH
+        return replace(self.cleaned_trips, path=path, partition_by=months)
 
     @property
     def archived_trips(self) -> Table:
@@ -146,11 +163,6 @@ class Lake:
         path = files.join(self.gold, "monthly_tallies", name)
         return Table(self.spark, path, columns, schema.PICKUP_MONTH)
 
-    @property
-    def tallied_files(self) -> Table:
-        """Per pickup month, a fingerprint of the cleaned files that its tallies were made from."""
-        return Table(self.spark, files.join(self.gold, "monthly_tallies", "files"), FINGERPRINT)
-
     def check_results(self, layer: str) -> Table:
         """Every quality check ever made on a layer."""
         return Table(self.spark, files.join(getattr(self, layer), "check_results"), CHECK_RESULT)

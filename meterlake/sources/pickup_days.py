@@ -1,33 +1,34 @@
-"""A few pickup dates of a large table. Incremental jobs work in whole days."""
+"""Some pickup dates of a large table. Broken clocks can make them many, so they stay in Spark."""
 
 from __future__ import annotations
 
-from collections.abc import Collection
-from datetime import date
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.functions import clock
 from meterlake.schema import Month
+from meterlake.sources import workspace
 from meterlake.sources.tables import Table
 
 
-def of(rows: DataFrame, column: str = "pickup_date") -> set[date]:
-    """The distinct dates of the rows, which the calendar keeps few."""
-    return {day for (day,) in rows.select(column).distinct().collect()}
+def of(rows: DataFrame) -> DataFrame:
+    """The distinct ``pickup_date`` of the rows, computed once."""
+    return workspace.checkpoint(rows.select("pickup_date").distinct())
+
 
+def months(rows: DataFrame) -> set[Month]:
+    """The months in which the rows' pickup dates lie."""
+    distinct = rows.select(F.year("pickup_date"), F.month("pickup_date")).distinct()
+    return {Month(*row) for row in distinct.collect()}
 
-def months(days: Collection[date]) -> set[Month]:
-    """The months in which the days lie."""
-    return {Month(day.year, day.month) for day in days}
 
+def join(rows: DataFrame, days: DataFrame, how: str) -> DataFrame:
+    """The rows on those days for ``semi``, and the others for ``anti``.
 
-def among(days: Collection[date], column: str = "pickup_date") -> Column:
-    """A filter for the rows of those dates."""
-    return F.col(column).isin([clock.calendar_day(day) for day in sorted(days)])
+    The days are broadcast: even two thousand years have fewer than a million.
+    """
+    return rows.join(F.broadcast(days), "pickup_date", how).select(*rows.columns)
 
 
-def read(table: Table, days: Collection[date] | None) -> DataFrame:
-    """Those days' rows of a table that is partitioned by pickup month; all rows for ``None``."""
-    return table.read() if days is None else table.read_partitions(months(days)).where(among(days))
+def read(table: Table, days: DataFrame) -> DataFrame:
+    """Those days' rows of a table that is partitioned by pickup month."""
+    return join(table.read_partitions(months(days)), days, "semi")

@@ -1,13 +1,22 @@
-"""Parquet tables: a folder, its partition columns and the ways to read and write it."""
+"""Parquet tables: a folder, its partition columns and the ways to read and write it.
+
+Rows are only ever replaced by Spark's dynamic partition overwrite. That writes beside the table,
+swaps the folders once all tasks have succeeded, and clears its output away if one fails. So that it
+can be used, even a table without partition columns keeps its rows in one partition folder.
+"""
 
 from __future__ import annotations
 
 import dataclasses
+import hashlib
+import json
 import secrets
+from collections import defaultdict
 from collections.abc import Collection, Iterable, Mapping
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from meterlake.functions import frames
 from meterlake.functions.columns import one_of
@@ -16,12 +25,8 @@ from meterlake.sources import files
 
 Partition = tuple[object, ...]
 
-# A task writes one file for each partition it holds rows of. Up to this many partitions, those
-# files are still large enough not to be worth another shuffle of all rows.
-FEW_PARTITIONS = 12
-
+_ONLY_PARTITION = "edition=current"
 _WRITE_OPTIONS = {
-    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
     # A file has too many distinct times for a dictionary, which Parquet would build and give up.
     f"parquet.enable.dictionary#{PICKUP}": "false",
     f"parquet.enable.dictionary#{DROPOFF}": "false",
@@ -29,7 +34,7 @@ _WRITE_OPTIONS = {
 
 
 class IncompleteTableError(RuntimeError):
-    """A table is being written, or its writing was cut short."""
+    """A table has never been written to its end, or a job died while swapping its folders."""
 
 
 @dataclasses.dataclass(frozen=True)
@@ -39,26 +44,34 @@ class Table:
     The readers take ``as_stored`` to use the merged schema of the files instead. That shows extra
     and missing columns, at the price of a pass over the files' footers.
 
-    The writers take ``rebalance`` to bring each partition's rows together first, so that tasks
-    write few, well-sized files. Turning it off saves a shuffle where each task holds rows of few
-    partitions anyway.
+    The writers take ``rebalance`` to bring the rows of each value of ``cluster_by``, or else of
+    each partition, together first, so that tasks write few, well-sized files. Turning it off saves
+    a shuffle where each task holds rows of few partitions anyway.
     """
 
     spark: SparkSession
     path: str
     columns: Mapping[str, str]
     partition_by: tuple[str, ...] = ()
+    cluster_by: tuple[str, ...] = ()
 
     def exists(self) -> bool:
         """Whether anything was ever written here."""
-        return files.exists(self.spark, self.path)
+        return files.exists(self.spark, self._folder)
+
+    def edition(self) -> str | None:
+        """A token that each :meth:`replace` changes; ``None`` unless the table is complete."""
+        state = self.note("state")
+        if state is None or "replacing" in state and state["replacing"] != _digest(self.listing()):
+            return None
+        return state["edition"]
 
     def is_complete(self) -> bool:
-        """Whether the last :meth:`replace` ran to its end."""
-        return files.exists(self.spark, files.join(self.path, "_SUCCESS"))
+        """Whether a :meth:`replace` ran to its end, and no later one stopped while swapping."""
+        return self.edition() is not None
 
     def require_complete(self) -> Table:
-        """The table, if the last :meth:`replace` ran to its end."""
+        """The table, if it is complete."""
         files.require(self.spark, self.path)
         if not self.is_complete():
             raise IncompleteTableError(f"the table at {self.path} was not written to its end")
@@ -66,7 +79,7 @@ class Table:
 
     def read(self, as_stored: bool = False) -> DataFrame:
         """All rows. A missing table is an error."""
-        return self._read([files.require(self.spark, self.path)], as_stored)
+        return self._read([files.require(self.spark, self._folder)], as_stored)
 
     def read_or_empty(self) -> DataFrame:
         """All rows, or none if the table is yet to be written."""
@@ -78,7 +91,7 @@ class Table:
         """The rows of some partitions, without even listing the files of the others."""
         files.require(self.spark, self.path)
         folders = (self.partition(*values).path for values in sorted(set(partitions)))
-        present = [folder for folder in folders if files.exists(self.spark, folder)]
+        present = files.existing(self.spark, folders)
         return self._read(present, as_stored) if present else self._no_rows()
 
     def read_where(self, columns: tuple[str, ...], values: Iterable[Partition]) -> DataFrame:
@@ -97,17 +110,36 @@ class Table:
             partition_by=self.partition_by[len(values) :],
         )
 
+    def listing(self, partitions: Iterable[Partition] | None = None) -> dict[tuple[str, ...], str]:
+        """For each partition with files, a digest of their names, which every write changes.
+
+        The partitions' values are given as their folders spell them. No file is opened.
+        """
+        if not self.exists():
+            return {}
+        rows = self.read() if partitions is None else self.read_partitions(partitions)
+        names = defaultdict(list)
+        for path in rows.inputFiles():
+            *folders, name = path.split("/")[-1 - len(self.partition_by) :]
+            names[tuple(folder.partition("=")[2] for folder in folders)].append(name)
+        return {values: _digest(sorted(own)) for values, own in sorted(names.items())}
+
     def replace(self, rows: DataFrame, rebalance: bool = True) -> None:
-        """Replace the whole table, schema included."""
-        writer = self._writer(rows, rebalance)
-        writer.save(self.path, mode="overwrite", partitionOverwriteMode="static")
+        """Replace the whole table, schema included. If the write fails, the earlier rows stay."""
+        before = self.listing()
+        if (state := self.note("state")) and "replacing" not in state:
+            self.write_note("state", state | {"replacing": _digest(before)})
+        self._overwrite(rows, rebalance, before)
+        if not self.exists():
+            self._empty(rows)
+        self.write_note("state", {"edition": secrets.token_hex(8)})
 
     def append(self, rows: DataFrame, rebalance: bool = True) -> None:
         """Add rows."""
-        writer = self._writer(rows, rebalance)
+        writer = _parquet(self.arranged(rows, rebalance)).partitionBy(*self.partition_by)
         # Under the default id, the commit would also publish what a killed job left unfinished.
         writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
-        writer.save(self.path, mode="append")
+        writer.save(self._folder, mode="append")
 
     def replace_partitions(
         self, rows: DataFrame, partitions: Collection[Partition], rebalance: bool = True
@@ -116,20 +148,59 @@ class Table:
 
         The rows may be computed from this table: old files stay until all new ones are written.
         """
-        parts = [self.partition(*values) for values in partitions]
-        old_files = [files.any_data_file(self.spark, part.path) for part in parts]
-        writer = self._writer(rows, rebalance and len(parts) > FEW_PARTITIONS)
-        writer.save(self.path, mode="overwrite", partitionOverwriteMode="dynamic")
+        self._overwrite(rows, rebalance, self.listing(partitions))
+
+    def arranged(self, rows: DataFrame, rebalance: bool) -> DataFrame:
+        """The rows as the tasks of a write receive them."""
+        together = self.cluster_by or self.partition_by
+        if not rebalance or not together:
+            return rows
+        # Unlike a repartition, this splits a large value over as many tasks as it needs.
+        rows = rows.hint("rebalance", *together)
+        return rows.sortWithinPartitions(*self.partition_by, *self.cluster_by)
+
+    def note(self, name: str) -> dict | None:
+        """A small record that is kept hidden in the table's folder; ``None`` if absent or torn."""
+        try:
+            return json.loads(files.read_bytes(self.spark, self._note_path(name)))
+        except (FileNotFoundError, json.JSONDecodeError):
+            return None
+
+    def write_note(self, name: str, content: dict) -> None:
+        """Keep a record for :meth:`note`."""
+        files.write_bytes(self.spark, self._note_path(name), json.dumps(content).encode())
+
+    def _note_path(self, name: str) -> str:
+        return files.join(self.path, f"_{name}.json")
+
+    @property
+    def _folder(self) -> str:
+        is_partition = "=" in self.path.rpartition("/")[2]
+        if self.partition_by or is_partition:
+            return self.path
+        return files.join(self.path, _ONLY_PARTITION)
+
+    def _overwrite(self, rows: DataFrame, rebalance: bool, before: Mapping[tuple, str]) -> None:
+        arranged, root, by = self.arranged(rows, rebalance), self.path, self.partition_by
+        if not by:
+            root, _, own = self._folder.rpartition("/")
+            name, _, value = own.partition("=")
+            arranged, by = arranged.withColumn(name, F.lit(value)), (name,)
+        writer = _parquet(arranged).partitionBy(*by)
+        writer.save(root, mode="overwrite", partitionOverwriteMode="dynamic")
         # A dynamic overwrite passes over partitions for which no row is left.
-        for part, old_file in zip(parts, old_files):
-            if old_file and files.exists(self.spark, old_file):
-                part.replace(rows.drop(*self.partition_by).limit(0))
+        for values, _ in before.items() & self.listing().items() if before else ():
+            self.partition(*values)._empty(rows.drop(*self.partition_by))
+
+    def _empty(self, rows: DataFrame) -> None:
+        writer = _parquet(rows.limit(0)).partitionBy(*self.partition_by)
+        writer.save(self._folder, mode="overwrite", partitionOverwriteMode="static")
 
     def _no_rows(self) -> DataFrame:
         return frames.from_rows(self.spark, self.columns)
 
     def _read(self, folders: list[str], as_stored: bool) -> DataFrame:
-        reader = self.spark.read.option("basePath", self.path)
+        reader = self.spark.read.option("basePath", self._folder)
         if not as_stored:
             return reader.schema(ddl(self.columns)).parquet(*folders)
         try:
@@ -140,9 +211,10 @@ class Table:
                 raise
             return self._no_rows()
 
-    def _writer(self, rows: DataFrame, rebalance: bool) -> DataFrameWriter:
-        if rebalance and self.partition_by:
-            # Unlike a repartition, this splits a large partition over as many tasks as it needs.
-            rows = rows.hint("rebalance", *self.partition_by)
-        writer = rows.write.format("parquet").options(**_WRITE_OPTIONS)
-        return writer.partitionBy(*self.partition_by)
+
+def _parquet(rows: DataFrame) -> DataFrameWriter:
+    return rows.write.format("parquet").options(**_WRITE_OPTIONS)
+
+
+def _digest(names: object) -> str:
+    return hashlib.sha1(repr(names).encode()).hexdigest()

@@ -29,9 +29,8 @@ class StreamJob(ABC):
 
     input_columns: ClassVar[Mapping[str, str]]
 
-    # Bounds the work that a failure undoes. A job that reads stored days back for every batch takes
-    # a backlog whole instead, or else the cost would grow with the square of the backlog.
-    files_per_batch: ClassVar[int | None] = 1000
+    # Bounds the size of a batch, and so the work that a failure undoes.
+    files_per_batch: ClassVar[int] = 1000
 
     def __init__(self, spark: SparkSession, folder: str, rules: Rules | None = None) -> None:
         self.spark = spark
@@ -53,9 +52,8 @@ class StreamJob(ABC):
             folder, slash, name = path.rpartition("/")
             path = f"{folder}{slash}{{{name}}}"
         reader = self.spark.readStream.schema(ddl(self.input_columns))
-        if limit := files_per_batch or self.files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", limit)
-        return reader.parquet(path)
+        limit = files_per_batch or self.files_per_batch
+        return reader.option("maxFilesPerTrigger", limit).parquet(path)
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Process what has arrived and stop, or go on at an interval such as ``5 minutes``."""

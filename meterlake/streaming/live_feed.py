@@ -80,7 +80,6 @@ class CleanedTrips(BatchwiseJob):
     """
 
     input_columns = schema.FEED
-    files_per_batch = None
 
     @property
     def trips(self) -> Table:

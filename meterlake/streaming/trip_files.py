@@ -2,31 +2,36 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
-from datetime import date
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from meterlake import schema
-from meterlake.operators import cleaning, corrections
-from meterlake.plans import bronze, gold
-from meterlake.schema import PICKUP_MONTH, SOURCE_MONTH
-from meterlake.sources import pickup_days
+from meterlake.functions import exact, frames
+from meterlake.operators import aggregates, cleaning, corrections, joins, tallies
+from meterlake.plans import bronze
+from meterlake.schema import PICKUP_MONTH, SOURCE_MONTH, TRIP_KEY
+from meterlake.sources import deliveries, pickup_days, workspace
 from meterlake.sources.lake import CLEANED_TRIP, USABLE_CORRECTION
 from meterlake.sources.tables import Table
-from meterlake.streaming.base import BatchwiseJob, StreamJob
+from meterlake.streaming.base import BatchwiseJob
 
-_REVENUE_INPUTS = {
-    name: CLEANED_TRIP[name]
-    for name in (*cleaning.columns_through("total_amount"), "pickup_date", *PICKUP_MONTH)
-}
+_BATCH = {"batch_id": "bigint"}
+_DECIDING = cleaning.columns_through("total_amount")
+_WINNER = {name: CLEANED_TRIP[name] for name in (*_DECIDING, "pickup_date", *PICKUP_MONTH)} | _BATCH
+_DAY = {"pickup_date": "date", "is_outlier": "boolean"}
+_MEASURES = aggregates.daily_revenue.measures
 
 
-class RawIngest(StreamJob):
-    """Append every row of every file to a raw table, with audit columns, exactly once.
+class RawIngest(BatchwiseJob):
+    """Store every row of every file in a raw table, with audit columns, exactly once.
 
-    Spark's file sink lists the files of each finished batch, and readers see only those.
+    A declared schema would turn a missing column into nulls and fail on a drifted type. So the
+    stream decides which files a batch has, and these are checked and typed as a batch load does it.
+    A file that is refused stops the job before any file of its batch is stored. Each batch replaces
+    folders of its own within the source months, so a repeated batch doubles nothing.
     """
 
     input_columns = schema.RAW_DELIVERY
@@ -34,33 +39,42 @@ class RawIngest(StreamJob):
     @property
     def trips(self) -> Table:
         """The raw table."""
-        return self.table("trips", schema.RAW_DELIVERY | schema.AUDIT, *SOURCE_MONTH)
+        columns = schema.RAW_DELIVERY | schema.AUDIT | _BATCH
+        return self.table("trips", columns, *SOURCE_MONTH, *_BATCH)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        """Write straight to the table, without a shuffle or state."""
-        sink = bronze.with_audit(stream).writeStream.format("parquet")
-        return sink.partitionBy(*SOURCE_MONTH).option("path", self.trips.path)
+        """Hand over only the path of each row's file, which takes no column to be read."""
+        return super().writer(stream.select("_metadata.file_path"))
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Write the batch's files straight to the table, without a shuffle of their rows."""
+        paths = [unquote(path) for (path,) in batch.distinct().collect()]
+        if paths:
+            rows = bronze.with_audit(deliveries.read_files(self.spark, paths))
+            self.trips.replace_partitions(rows.withColumn("batch_id", F.lit(batch_id)), [], False)
 
     def result(self) -> DataFrame:
         """The stored rows."""
-        return self.trips.read_or_empty()
+        return self.trips.read_or_empty().drop(*_BATCH)
 
 
 class DailyRevenue(BatchwiseJob):
     """Keep the daily revenue table equal to what the batch job would build from the same rows.
 
-    A later row can displace an earlier one with the same key, so sums cannot simply be added to.
-    The valid rows are kept instead, and each day that a batch touches is computed anew. A batch
-    that is kept twice does no harm, since only one row per key counts.
+    A later row can displace an earlier one with the same key. So a batch's rows meet the stored
+    winners of just their own keys. The new winners are added to exact tallies of their days, and
+    the displaced ones are taken off.
+
+    The tallies are kept for the last two batches in turn. A batch starts from those of the batch
+    before and ignores winners stored under its own id, so repeating it changes nothing.
     """
 
     input_columns = schema.RAW_DELIVERY
-    files_per_batch = None
 
     @property
-    def valid_trips(self) -> Table:
-        """The valid rows so far, up to the last column that daily revenue depends on."""
-        return self.table("valid_trips", _REVENUE_INPUTS, *PICKUP_MONTH)
+    def winners(self) -> Table:
+        """Each row that led its key after a batch, up to the last column that revenue needs."""
+        return self.table("winners", _WINNER, *PICKUP_MONTH)
 
     @property
     def daily_revenue(self) -> Table:
@@ -68,18 +82,49 @@ class DailyRevenue(BatchwiseJob):
         return self.table("daily_revenue", schema.AGGREGATES["daily_revenue"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Keep the batch's valid rows and refresh their days."""
-        valid = cleaning.valid(batch, self.rules).withColumns(cleaning.pickup_calendar())
-        self.valid_trips.append(valid.select(*_REVENUE_INPUTS), rebalance=False)
-        gold.refresh_days(self.daily_revenue, pickup_days.of(valid), self._cleaned_on)
+        """Apply the difference that the batch makes to the days that it touches."""
+        before = self._tallies(batch_id - 1).read_or_empty()
+        best = cleaning.deduplicate(cleaning.valid(batch, self.rules).select(*_DECIDING))
+        own = cleaning.pickup_calendar() | {"batch_id": F.lit(batch_id).cast("bigint")}
+        with workspace.staging(batch.sparkSession) as stage:
+            changes = stage(best.withColumns(own).select(*_WINNER)).withColumn("place", F.lit(1))
+            if self.winners.exists():
+                changes = self._against_stored(changes, before, batch_id, stage)
+            gained, lost = (changes.where(F.col("place") == n).drop("place") for n in (1, 2))
+            parts = [before, self._tally(gained), tallies.negated(self._tally(lost), _MEASURES)]
+            after = self._tallies(batch_id)
+            after.replace(tallies.roll_up(frames.stacked(parts), list(_DAY), _MEASURES))
+            self.winners.append(gained)
+        days = cleaning.without_outliers(after.read()).where(F.col("trips") > 0)
+        self.daily_revenue.replace(aggregates.daily_revenue.from_tallies(days))
 
     def result(self) -> DataFrame:
         """The daily revenue table."""
         return self.daily_revenue.read_or_empty()
 
-    def _cleaned_on(self, days: Collection[date] | None) -> DataFrame:
-        valid = pickup_days.read(self.valid_trips, days)
-        return cleaning.with_derived(cleaning.deduplicate(valid), self.rules)
+    def _against_stored(
+        self, arrived: DataFrame, known_days: DataFrame, batch_id: int, stage: workspace.Stage
+    ) -> DataFrame:
+        """The arrived rows that take their key, in ``place`` 1, and those they displace, in 2."""
+        late = pickup_days.join(arrived, known_days.select("pickup_date"), "semi")
+        stored = self.winners.read_partitions(pickup_days.months(late))
+        earlier = joins.with_keys(stored.where(F.col("batch_id") < batch_id), late, TRIP_KEY)
+        holders = stage(cleaning.deduplicate(earlier))
+        rivals = joins.with_keys(arrived, holders, TRIP_KEY)
+
+        # Of equal rows the stored one stays.
+        order = Window.partitionBy(*TRIP_KEY).orderBy(*_DECIDING[len(TRIP_KEY) :], "batch_id")
+        outcome = {"place": F.row_number().over(order), "won": F.first("batch_id").over(order)}
+        duels = frames.stacked([rivals, holders]).withColumns(outcome)
+        upsets = stage(duels.where(F.col("won") == batch_id).drop("won"))
+        return joins.with_keys(arrived, holders, TRIP_KEY, "anti").unionByName(upsets)
+
+    def _tally(self, trips: DataFrame) -> DataFrame:
+        return tallies.tally(cleaning.with_derived(trips, self.rules), list(_DAY), _MEASURES)
+
+    def _tallies(self, batch_id: int) -> Table:
+        columns = _DAY | {"trips": "bigint"} | dict.fromkeys(_MEASURES, exact.TALLY)
+        return self.table(f"tallies_{batch_id % 2}", columns)
 
 
 class LatestCorrections(BatchwiseJob):
@@ -89,11 +134,10 @@ class LatestCorrections(BatchwiseJob):
     """
 
     input_columns = schema.RAW_CORRECTION
-    files_per_batch = None
 
     @property
     def received(self) -> Table:
-        """Every usable correction so far."""
+        """Every usable correction so far. It is only read to repair an interrupted batch."""
         return self.table("received", USABLE_CORRECTION, *PICKUP_MONTH)
 
     @property
@@ -102,12 +146,17 @@ class LatestCorrections(BatchwiseJob):
         return self.table("winners", USABLE_CORRECTION, *PICKUP_MONTH)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Keep the batch's usable corrections and choose the winners of their months again."""
+        """Rank the batch's usable corrections together with the stored winners of their months."""
         usable = corrections.usable(batch, self.rules)
         self.received.append(usable)
-        months = pickup_days.months(pickup_days.of(usable))
-        winners = corrections.latest(self.received.read_partitions(months))
-        self.winners.replace_partitions(winners, months)
+        months, begun = pickup_days.months(usable), {"batch_id": batch_id}
+        if self.winners.note("begun") == begun:
+            # The earlier attempt may have died while swapping the winners' folders.
+            candidates = self.received.read_partitions(months)
+        else:
+            self.winners.write_note("begun", begun)
+            candidates = usable.unionByName(self.winners.read_partitions(months))
+        self.winners.replace_partitions(corrections.latest(candidates), months)
 
     def result(self) -> DataFrame:
         """The winners, with all their trip values."""

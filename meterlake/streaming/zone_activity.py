@@ -13,7 +13,7 @@ from meterlake import schema
 from meterlake.functions.clock import DAY
 from meterlake.operators import sessions
 from meterlake.schema import PICKUP, TRIP_KEY, TYPED_TRIP
-from meterlake.sources import pickup_days, workspace
+from meterlake.sources import workspace
 from meterlake.sources.tables import Table
 from meterlake.streaming.base import BatchwiseJob
 from meterlake.streaming.live_feed import valid_trips
@@ -29,7 +29,6 @@ class _PickupJob(BatchwiseJob):
     """
 
     input_columns = schema.FEED
-    files_per_batch = None
 
     @property
     def pickups(self) -> Table:
@@ -45,7 +44,7 @@ class _PickupJob(BatchwiseJob):
         )
         with workspace.cached(arrived):
             self.pickups.append(arrived, rebalance=False)
-            days = pickup_days.of(arrived, "day")
+            days = {day for (day,) in arrived.select("day").distinct().collect()}
         self._summarise(days)
 
     @abstractmethod
@@ -79,7 +78,7 @@ class ZoneDemand(_PickupJob):
             .count()
             .select(_ZONE, "window.start", "window.end", "count", F.to_date("window.start"))
             .toDF(*self.windows.columns)
-            .where(pickup_days.among(changed, "day"))
+            .where(F.unix_date("day").isin([(day - date(1970, 1, 1)).days for day in changed]))
         )
         self.windows.replace_partitions(counts, [(day,) for day in changed])
 

@@ -27,18 +27,39 @@ def test_resent_trips_chain_across_midnight(spark):
     assert values(groups, "first_pickup", "last_pickup", "trips") == [(start, pickups[3], 4)]
 
 
+def alerts(spark, per_day, *strays):
+    rows = [trip(str(day), vendorid=n) for day, count in per_day.items() for n in range(count)]
+    raw = frame(spark, [*rows, *strays])
+    return timeliness.volume_alerts(cleaning.clean(raw, RULES), raw)
+
+
+def days_of(month):
+    days = (date(2024, month, 1) + timedelta(days=n) for n in range(31))
+    return [day for day in days if day.month == month]
+
+
 def test_a_lost_day_and_a_doubled_day_raise_alerts(spark):
     lost, doubled = date(2024, 1, 24), date(2024, 1, 29)
-    days = [date(2024, 1, day) for day in range(1, 32)]
-    per_day = dict.fromkeys(days, 4) | {lost: 0, doubled: 8}
-    rows = [trip(str(day), vendorid=n) for day, count in per_day.items() for n in range(count)]
-    judged = timeliness.volume_alerts(cleaned(spark, rows))
+    on_the_limits = {date(2024, 1, 30): 3, date(2024, 1, 31): 5}
+    judged = alerts(spark, dict.fromkeys(days_of(1), 4) | {lost: 0, doubled: 8} | on_the_limits)
     assert values(judged.where(F.col("status") != "usual")) == [
+        *((day, 4, None, "no_baseline") for day in days_of(1)[:7]),
         (lost, 0, 4.0, "low"),
         (doubled, 8, 4.0, "high"),
     ]
 
 
+def test_a_lost_month_is_low_throughout_and_strays_mislead_nothing(spark):
+    doubled = date(2024, 4, 10)
+    strays = [trip(str(day), source_month=4) for day in (*days_of(3)[10:], date(2024, 9, 1))]
+    judged = alerts(spark, dict.fromkeys(days_of(2) + days_of(4), 4) | {doubled: 8}, *strays)
+    assert values(judged.where("pickup_date > '2024-02-29'"), "pickup_date", "status") == [
+        *((day, "low") for day in days_of(3)),
+        *((day, "high" if day == doubled else "usual") for day in days_of(4)),
+        (date(2024, 9, 1), "stray"),
+    ]
+
+
 def test_a_refund_that_is_issued_twice_reverses_its_trip_once(spark):
     refund = trip(fare_amount=-10.0, total_amount=-12.0)
     rows = [trip(), trip(vendorid=2, total_amount=20.0), refund, refund]

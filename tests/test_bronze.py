@@ -10,7 +10,7 @@ from pyspark import TaskContext
 from meterlake.plans import bronze
 from meterlake.queries.raw_layer import raw_preview
 from meterlake.schema import PICKUP, RAW_DELIVERY, RAW_TRIP, TRIP_COLUMNS, Month
-from meterlake.sources.deliveries import MonthlyFiles, MonthlyRows, SchemaError
+from meterlake.sources.deliveries import MonthlyFiles, MonthlyRows, SchemaError, rows_per_month
 from tests import awkward
 from tests.support import data_files, delivery, frame, trip, values
 
@@ -67,6 +67,37 @@ def test_a_type_that_would_make_the_table_unreadable_is_refused(lake, publish):
         bronze.ingest(lake, publish(FEBRUARY, PUBLISHED | {"fleet": "int"}), [FEBRUARY])
 
 
+def test_another_numeric_type_is_taken_if_no_value_is_lost(lake, publish):
+    bronze.ingest(lake, publish(JANUARY, PUBLISHED | {"payment_type": "double"}, payment_type=2.0))
+    assert values(lake.raw_trips.read(), "payment_type") == [(2,)]
+
+
+@pytest.mark.parametrize(
+    ("name", "kind", "value"),
+    [
+        ("payment_type", "double", 1.5),
+        ("payment_type", "double", float("nan")),
+        ("payment_type", "double", 2.0**63),
+        ("passenger_count", "bigint", 2**53 + 1),
+    ],
+)
+def test_a_value_that_the_stored_type_cannot_hold_refuses_its_file(
+    lake, publish, name, kind, value
+):
+    with pytest.raises(SchemaError, match=f"1 values of {name}"):
+        bronze.ingest(lake, publish(JANUARY, PUBLISHED | {name: kind}, **{name: value}))
+    assert not lake.raw_trips.exists()
+
+
+def test_a_failed_month_leaves_the_earlier_one_recorded_and_the_later_unwritten(lake, publish):
+    publish(JANUARY)
+    publish(FEBRUARY, PUBLISHED | {"mta_tax": "string"}, mta_tax="0.5")
+    with pytest.raises(SchemaError):
+        bronze.ingest_separately(lake, publish(Month(2024, 3)))
+    assert [load.month for load in bronze.history(lake)] == [JANUARY]
+    assert rows_per_month(lake.raw_trips.read()) == {JANUARY: 1}
+
+
 def test_a_month_that_is_not_on_offer_is_an_error(spark, lake, publish):
     with pytest.raises(FileNotFoundError, match=FEBRUARY.file_name):
         bronze.ingest(lake, publish(JANUARY), [FEBRUARY])
@@ -97,7 +128,7 @@ def test_a_task_that_dies_and_is_retried_loads_its_rows_once(spark, lake):
     rows = frame(spark, [trip(), trip(), trip("2024-02-01")]).coalesce(1)
     flaky = rows.mapInArrow(die_at_the_end_of_the_first_attempt, rows.schema)
     bronze.ingest(lake, MonthlyRows(flaky))
-    assert bronze.rows_per_month(lake.raw_trips.read()) == {JANUARY: 2, FEBRUARY: 1}
+    assert rows_per_month(lake.raw_trips.read()) == {JANUARY: 2, FEBRUARY: 1}
 
 
 def test_the_ledger_shows_a_month_whose_files_have_gone(spark, lake):

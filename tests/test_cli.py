@@ -41,9 +41,13 @@ def test_each_stage_runs_alone_and_layers_can_lie_apart(spark, command, tmp_path
     folders = "--lake @/lake --gold @/marts"
     assert command(f"aggregate {folders}") == cli.BAD_INPUT
     (tmp_path / "lake/silver/trips/_temporary").mkdir(parents=True)
+    assert command(f"check --layer silver {folders}") == cli.BAD_INPUT
     assert command(f"aggregate {folders}") == cli.BAD_INPUT
     for stage in ("ingest --source @/files", "clean", "quarantine", "aggregate --month 2024-02"):
         assert command(f"{stage} {folders}") == 0
+    for upkeep in ("compact", "versions", "rewind --to 2024-06-01 --output @/then"):
+        assert command(f"{upkeep} {folders}") == 0
+    assert spark.read.parquet(str(tmp_path / "then")).count() == 2
 
     lake = Lake(spark, f"{tmp_path}/lake/bronze", f"{tmp_path}/lake/silver", f"{tmp_path}/marts")
     assert values(lake.rejected_trips.read(), "reject_reason") == [("negative_distance",)] * 2

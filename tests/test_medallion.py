@@ -1,13 +1,14 @@
 """The whole job: its gates, and starting it again after a stop."""
 
 from dataclasses import replace
+from datetime import datetime
 from itertools import islice
 from pathlib import Path
 
 import pytest
 
 from meterlake.operators.checks import Thresholds
-from meterlake.plans import bronze, gold, medallion
+from meterlake.plans import bronze, gold, medallion, quality
 from meterlake.plans.medallion import Medallion
 from meterlake.plans.quality import QualityGateError
 from meterlake.queries.inputs import RULES
@@ -67,3 +68,31 @@ def test_half_written_output_never_counts_as_finished(spark, lake, job):
 
     assert all(finding.passed for finding in job.run())
     assert values(medallion.rows_by_month(lake)) == ROWS_BY_MONTH
+
+
+def test_a_monthly_run_reads_no_row_of_other_months_and_still_judges_whole_layers(spark, lake, job):
+    job = replace(job, limits=Thresholds(min_rows=1, max_null_rate=0.5))
+    job.run()
+    january = [table.partition(2024, 1) for table in (lake.raw_trips, lake.cleaned_trips)]
+    paths = [Path(part.path, name) for part in january for name in data_files(part)]
+    contents = {path: path.read_bytes() for path in paths}
+    # January's rows are destroyed on purpose, and only the footers with the schema are left.
+    for path, content in contents.items():
+        footer = int.from_bytes(content[-8:-4], "little") + 8
+        path.with_name(f".{path.name}.crc").unlink()
+        path.write_bytes(content[-footer:].rjust(len(content), b"\xff"))
+
+    march = [trip("2024-03-05")] * 2 + [trip("2024-03-06", fare_amount=None)]
+    rows = [trip("2024-02-12"), trip("2024-02-29", source_month=3), *march]
+    later = replace(RULES, as_of=datetime(2025, 2, 1))
+    findings = replace(job, delivery=delivery(spark, rows), rules=later, reload=True).run()
+
+    for path, content in contents.items():
+        path.write_bytes(content)
+    whole = quality.check(lake, "all", job.limits, later)
+    assert len(findings) == 17 and [own[:-1] for own in findings] == [own[:-1] for own in whole]
+    shown = ("source_months", "bronze_rows", "negative_fares", "duplicates_removed", "silver_rows")
+    assert values(lake.removals.read(), *shown) == [
+        ("2024-02 2024-03", 5, 1, 1, 3),
+        ("all", 4, 0, 1, 3),
+    ]

@@ -8,11 +8,12 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from meterlake.functions import frames
 from meterlake.operators.checks import Thresholds
-from meterlake.plans import bronze, builds, corrections, gold, refresh, silver
+from meterlake.plans import bronze, builds, corrections, gold, history, quality, refresh, silver
 from meterlake.queries.catalog import QUERIES
 from meterlake.queries.inputs import RULES
-from meterlake.schema import RAW_CORRECTION, Month
+from meterlake.schema import RAW_CORRECTION, VERSION, Month
 from meterlake.sources.deliveries import MonthlyRows
 from meterlake.sources.tables import IncompleteTableError
 from tests import awkward
@@ -115,6 +116,8 @@ def test_a_rewrite_that_is_cut_short_is_not_trusted_until_its_months_are_repaire
         raise TimeoutError
     with pytest.raises(IncompleteTableError, match="2024-01"):
         gold.build(built)
+    with pytest.raises(IncompleteTableError, match="2024-01"):
+        quality.check(built, "silver")
     assert refresh.cleaned_layer(built, RULES) == {JANUARY}
     assert fares(builds.finished_table(built)) == [(1, 10.0), (2, 10.0)]
 
@@ -142,7 +145,7 @@ def test_an_older_correction_that_arrives_later_changes_nothing(spark, built):
     february = data_files(built.cleaned_trips.partition(*FEBRUARY))
     days = corrections.apply(built, correction(spark, 1, "delete", issued_on=2), RULES)
     corrections.apply(built, correction(spark, 2, "upsert", issued_on=1), RULES)
-    assert days == {date(2024, 1, 15)}
+    assert values(days) == [(date(2024, 1, 15),)]
     assert fares(built.cleaned_trips) == [(2, 10.0)]
     assert data_files(built.cleaned_trips.partition(*FEBRUARY)) == february
 
@@ -158,7 +161,7 @@ def test_corrections_outlive_a_refresh_and_a_rebuild(spark, built):
 
 def test_a_trip_from_a_reset_clock_can_be_corrected(spark, built):
     reset = correction(spark, 1, "upsert", pickup=datetime.min, fare_amount=7.0)
-    assert corrections.apply(built, reset, RULES) == {date.min}
+    assert values(corrections.apply(built, reset, RULES)) == [(date.min,)]
     assert fares(built.cleaned_trips) == [(1, 7.0), (1, 10.0), (2, 10.0)]
 
 
@@ -170,10 +173,47 @@ def test_a_query_over_a_lake_sees_its_corrected_trips(spark, built):
     assert values(QUERIES["raw_payment_distribution"](spark, root)) == [(1, 2)]
 
 
+def test_the_books_of_a_corrected_lake_balance_until_a_table_is_damaged(spark, built):
+    def books():
+        audit = QUERIES["trip_conservation"](spark, str(Path(built.silver).parent))
+        return values(audit, "bronze_rows", "silver_rows", "daily_trips", "balanced")
+
+    kinds = ["delete", "upsert", "upsert", "delete"]
+    changes = (correction(spark, n, kind, vendorid=n) for n, kind in enumerate(kinds, 1))
+    corrections.apply(built, frames.stacked(changes), RULES)
+    refresh.aggregate_layer(built)
+    assert books() == [(2, 3, 3, True)]
+    daily = built.aggregate("daily_revenue")
+    daily.replace(daily.read().limit(0))
+    assert books() == [(2, 3, 0, False)]
+
+
+def test_a_late_correction_takes_its_place_in_the_history_once(spark, built):
+    history.start(built, built.raw_trips.read(), RULES)
+    late = correction(spark, 9, "upsert", issued_on=1, fare_amount=30.0)
+    for change in (correction(spark, 1, "delete", issued_on=3), late, late):
+        corrections.apply(built, change, RULES)
+
+    first, third = datetime(2024, 4, 1), datetime(2024, 4, 3)
+    assert values(built.trip_versions.read().where("pickup_month = 1"), *VERSION) == [
+        (1, "original", None, None, first),
+        (2, "upsert", 9, first, third),
+        (3, "delete", 1, third, None),
+    ]
+    then = (
+        history.trips_as_of(built, time, RULES) for time in (datetime(2024, 3, 31), first, third)
+    )
+    assert [values(trips, "fare_per_mile") for trips in then] == [
+        [(5.0,), (5.0,)],
+        [(5.0,), (15.0,)],
+        [(5.0,)],
+    ]
+
+
 def test_unusable_corrections_are_quarantined_once(spark, built):
     unusable = correction(spark, 1, "amend").union(correction(spark, 2, "upsert", fare_amount=0.0))
     for _ in range(2):
-        assert corrections.apply(built, unusable.union(unusable), RULES) == set()
+        assert corrections.apply(built, unusable.union(unusable), RULES).isEmpty()
     assert values(built.rejected_corrections.read(), "correction_id", "reject_reason") == [
         (1, "unknown_change_kind"),
         (2, "negative_fares"),

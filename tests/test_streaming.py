@@ -1,14 +1,25 @@
 """Streaming results do not depend on batches, arrival order, restarts or repeated batches."""
 
 import random
+import re
 from datetime import datetime
 from pathlib import Path
 
 import pytest
 
 from meterlake.operators import profiling
+from meterlake.queries.catalog import QUERIES
 from meterlake.queries.inputs import RULES
-from meterlake.schema import TRIP_KEY, TYPED_TRIP
+from meterlake.schema import (
+    DERIVED,
+    DROPOFF,
+    PICKUP,
+    RAW_TRIP,
+    SOURCE_MONTH,
+    TRIP_KEY,
+    TYPED_TRIP,
+    Month,
+)
 from meterlake.streaming.live_feed import CleanedTrips, FeedParser, QualityMonitor
 from meterlake.streaming.trip_files import DailyRevenue, LatestCorrections, RawIngest
 from meterlake.streaming.zone_activity import BusySpells, ZoneDemand
@@ -62,13 +73,57 @@ def test_job_ends_with_the_batch_result(spark, tmp_path, awkward_dir, job_type,
     assert_same_rows(result.collect(), [row.values() for row in expected])
 
 
-def test_the_cleaned_feed_keeps_one_valid_message_per_key(spark, tmp_path, awkward_dir):
-    trips = after_a_rough_run(spark, tmp_path, CleanedTrips, "trip_feed")
+@pytest.mark.parametrize("run", ["rough", "plain"])
+def test_the_cleaned_feed_keeps_one_valid_message_per_key(spark, tmp_path, awkward_dir, run):
+    if run == "rough":
+        trips = after_a_rough_run(spark, tmp_path, CleanedTrips, "trip_feed")
+    else:
+        trips = QUERIES["stream_silver_clean"](spark, awkward_dir)
+    assert trips.dtypes == [*TYPED_TRIP.items(), *DERIVED.items(), ("message_id", "bigint")]
+    assert all(re.search(r"pickup_year=\d+/pickup_month=\d+/", path) for path in trips.inputFiles())
     valid = {row["message_id"]: row for row in defined_rows(awkward_dir, "valid_messages")}
     keys = {tuple(row[name] for name in TRIP_KEY) for row in valid.values()}
     assert_same_rows(values(trips, *TRIP_KEY), keys)
     for kept in trips.collect():
         assert all(kept[name] == valid[kept.message_id][name] for name in TYPED_TRIP)
+        start, end = kept[PICKUP], kept[DROPOFF]
+        assert kept.trip_duration_minutes == round((end - start).total_seconds() / 60, 2)
+        assert (kept.pickup_date, kept.pickup_hour) == (start.date(), start.hour)
+        assert kept.is_outlier == (kept.fare_amount > 500)
+
+
+@pytest.mark.parametrize(
+    ("job_type", "table", "definition"),
+    [
+        (DailyRevenue, "raw_trips", "gold_daily_revenue"),
+        (LatestCorrections, "trip_corrections", "stream_apply_corrections"),
+    ],
+)
+def test_ten_batches_and_a_repeated_one(spark, tmp_path, awkward_dir, job_type, table, definition):
+    rows, landing = awkward.tables()[table], Landing(spark, tmp_path, job_type)
+    random.Random(4).shuffle(rows)
+    for number in range(10):
+        result = landing.deliver(rows[number::10])
+        if number == 6:
+            landing.lose_last_commit()
+    expected = defined_rows(awkward_dir, definition)
+    assert_same_rows(values(result, *expected[0]), [row.values() for row in expected])
+
+
+def test_a_published_file_streams_in_under_its_month_unless_it_lacks_a_column(spark, tmp_path):
+    job = RawIngest(spark, str(tmp_path / "job"))
+    landing, march = tmp_path / "in box", Month(2024, 3)
+    retyped = RAW_TRIP | {"payment_type": "double"}
+    awkward.write_file(landing / march.file_name, retyped, [trip()])
+    stored = [(*march, march.file_name, 1)]
+    shown = (*SOURCE_MONTH, "source_file", "payment_type")
+    assert values(job.catch_up(str(landing)), *shown) == stored
+
+    del retyped["fare_amount"]
+    awkward.write_file(landing / Month(2024, 4).file_name, retyped, [trip()])
+    with pytest.raises(Exception, match=r"lacks the required columns \['fare_amount'\]"):
+        job.catch_up(str(landing))
+    assert values(job.result(), *shown) == stored
 
 
 def test_files_are_taken_in_batches_of_the_given_size(spark, tmp_path):

@@ -7,7 +7,7 @@ from types import SimpleNamespace
 import pytest
 
 from meterlake.functions import frames
-from meterlake.sources import workspace
+from meterlake.sources import files, workspace
 from meterlake.sources.tables import IncompleteTableError, Table
 from tests.support import data_files, values
 
@@ -61,12 +61,42 @@ def test_a_table_without_rows_keeps_its_columns(table, rows):
     assert table.read().dtypes == table.read(as_stored=True).dtypes == list(COLUMNS.items())
 
 
-def test_a_failed_write_leaves_the_table_incomplete(spark, table):
-    failing = spark.range(1).selectExpr("string(raise_error('lost')) AS value", "1 AS part")
+@pytest.mark.parametrize("partition_by", [("part",), ()], ids=len)
+def test_a_failed_write_leaves_the_earlier_rows_and_no_output(spark, tmp_path, rows, partition_by):
+    table = Table(spark, str(tmp_path / "table"), COLUMNS, partition_by)
+    table.replace(rows(("a", 1), ("b", 2)))
+    failing = spark.range(8).selectExpr(
+        "if(id < 7, 'x', raise_error('lost')) AS value", "1 AS part"
+    )
     with pytest.raises(Exception, match="lost"):
-        table.replace(failing, rebalance=False)
+        table.replace(failing.coalesce(1), rebalance=False)
+    assert values(table.require_complete().read()) == [("a", 1), ("b", 2)]
+
+    table.replace(rows(("new", 1)))
+    assert values(table.require_complete().read()) == [("new", 1)]
+    assert len(list(tmp_path.rglob("*.parquet"))) == len(table.read().inputFiles())
+
+
+def test_a_job_that_dies_while_swapping_folders_leaves_the_table_incomplete(
+    table, rows, monkeypatch
+):
+    def die(*_):
+        raise TimeoutError
+
+    with monkeypatch.context() as patch, pytest.raises(TimeoutError):
+        patch.setattr(Table, "_empty", die)
+        table.replace(rows(("new", 1)))
     with pytest.raises(IncompleteTableError):
         table.require_complete()
+    table.replace(rows(("new", 1)))
+    assert values(table.require_complete().read()) == [("new", 1)]
+
+
+def test_staging_removes_its_own_copies_and_no_others(spark):
+    with workspace.staging(spark) as stage:
+        passing = stage(spark.range(1, numPartitions=1))
+        (path,), lasting = passing.inputFiles(), workspace.stage(passing)
+    assert not files.exists(spark, path) and values(lasting) == [(0,)]
 
 
 def test_a_missing_table_is_an_error(spark, tmp_path):

@@ -53,7 +53,9 @@ def delayed(number, seconds):
 ZONE_EXAMPLES = {
     # An unlisted zone and one without a district share the null district; 24.005 rounds up.
     "district_flows": Example(
-        fleet({}, {"dolocationid": 30, "minutes": 10}, {"dolocationid": 99, "total_amount": 12.005}),
+        fleet(
+            {}, {"dolocationid": 30, "minutes": 10}, {"dolocationid": 99, "total_amount": 12.005}
+        ),
         [("North", "South", 1, 12.0, 15.0, 33.33), ("North", None, 2, 24.01, 12.5, 66.67)],
     ),
     # A real null district is told from a rolled-up one.
@@ -127,7 +129,12 @@ DEMAND_EXAMPLES = {
     ),
     # Ties go to Sunday before Monday, and then to the earlier hour.
     "busiest_slots": Example(
-        fleet({}, {}, {"pickup": "2024-01-14 23:00"}, *({"pickup": NINE.replace(hour=n)} for n in range(4))),
+        fleet(
+            {},
+            {},
+            {"pickup": "2024-01-14 23:00"},
+            *({"pickup": NINE.replace(hour=n)} for n in range(4)),
+        ),
         [
             (1, 2, 9, "Monday", 2, 10.0, 2.0, 15.0),
             (2, 1, 23, "Sunday", 1, 10.0, 2.0, 15.0),
@@ -147,14 +154,19 @@ DEMAND_EXAMPLES = {
     # A zone's runner-up is out however busy, and the cut at five prefers null and low ids.
     "top_destination_per_zone": Example(
         along({(1, 1): 3, (1, 2): 3, (1, 3): 2, (2, 1): 1, (3, 1): 1, (4, 1): 1, (None, 1): 1}),
-        [(*route, 10.0, 2.0, 2.0) for route in [(1, 1, 3), (1, 2, 3), (None, 1, 1), (2, 1, 1), (3, 1, 1)]],
+        [
+            (*route, 10.0, 2.0, 2.0)
+            for route in [(1, 1, 3), (1, 2, 3), (None, 1, 1), (2, 1, 1), (3, 1, 1)]
+        ],
     ),
 }
 
 MONEY_EXAMPLES = {
     # 1.14 of 5.70 is exactly a fifth, although the doubles' quotient falls short of it.
     "tip_rate_distribution": Example(
-        fleet(*({"fare_amount": 5.7, "tip_amount": tip} for tip in (1.14, 1.13, 0.0, 9.0, -1.0, None))),
+        fleet(
+            *({"fare_amount": 5.7, "tip_amount": tip} for tip in (1.14, 1.13, 0.0, 9.0, -1.0, None))
+        ),
         [("1–3 miles", rate, 1, int(rate == 0), 0.25) for rate in (0, 15, 20, 30)],
     ),
     # The quartiles 10.1 and 10.2 put the limits at exactly 9.8 and 10.5.
@@ -164,7 +176,10 @@ MONEY_EXAMPLES = {
     ),
     # Half a cent is a gap, and less is none.
     "total_amount_reconciliation": Example(
-        [trip(f"2024-01-0{n}", total_amount=t) for n, t in enumerate((12.005, 12.004, 11.5, None), 1)],
+        [
+            trip(f"2024-01-0{n}", total_amount=t)
+            for n, t in enumerate((12.005, 12.004, 11.5, None), 1)
+        ],
         [(1, 2024, 1, 4, 1, 1, 1, -0.49, 0.5)],
     ),
 }
@@ -180,7 +195,12 @@ AUDIT_EXAMPLES = {
     ),
     # 1.9 passengers are typed as 1, which makes a copy. An invalid row does not count.
     "duplicate_key_audit": Example(
-        [trip(), trip(passenger_count=1.9, source_month=2), trip(total_amount=9.0), trip(fare_amount=0.0)],
+        [
+            trip(),
+            trip(passenger_count=1.9, source_month=2),
+            trip(total_amount=9.0),
+            trip(fare_amount=0.0),
+        ],
         [(1, NINE, 3, 2, 2, 9.0, 12.0)],
     ),
     # A trip in two files is kept for the earlier one, and 500 is no outlier yet.
@@ -191,7 +211,10 @@ AUDIT_EXAMPLES = {
     ),
     # A gap takes in the leap day, and a misfiled trip does not interrupt it.
     "vendor_reporting_gaps": Example(
-        [*map(trip, ("2024-02-27", "2024-02-28", "2024-03-02")), trip("2024-03-01", source_month=2)],
+        [
+            *map(trip, ("2024-02-27", "2024-02-28", "2024-03-02")),
+            trip("2024-03-01", source_month=2),
+        ],
         [(1, date(2024, 2, 29), date(2024, 3, 1), 2, 1)],
     ),
     # The shares 2/3 and 1/3 change places. March is compared with January, as February is absent.
@@ -199,7 +222,10 @@ AUDIT_EXAMPLES = {
         [trip(), trip("2024-03-15 09:00", payment_type=None)],
         [
             (2024, 3, "payment_type_label", 2, 2 / 3 * math.log(2)),
-            *((2024, 3, same, 1, 0.0) for same in ("distance_band", "pickup_hour", "pickup_location_id")),
+            *(
+                (2024, 3, same, 1, 0.0)
+                for same in ("distance_band", "pickup_hour", "pickup_location_id")
+            ),
         ],
     ),
     # A trip that was filed the year before is one month early.
@@ -223,7 +249,11 @@ PROFILE_EXAMPLES = {
                 header("b", *((name, "x") for name in ("fee", "fee", *REQUIRED_COLUMNS))),
             ]
         },
-        [("a", "VendorID", "missing", False), ("a", "vendorid", "extra", False), ("b", "fee", "extra", True)],
+        [
+            ("a", "VendorID", "missing", False),
+            ("a", "vendorid", "extra", False),
+            ("b", "fee", "extra", True),
+        ],
         "status != 'present'",
     ),
     # An empty header is skipped, a repeated name counts as its first, and null is a type.
@@ -255,18 +285,30 @@ PROFILE_EXAMPLES = {
     ),
     # Negative values count, and one value has no deviation.
     "raw_describe": Example(
-        [trip(fare_amount=fare, tip_amount=tip) for fare, tip in [(-2.0, 1.5), (1.0, None), (4.0, None)]],
+        [
+            trip(fare_amount=fare, tip_amount=tip)
+            for fare, tip in [(-2.0, 1.5), (1.0, None), (4.0, None)]
+        ],
         [("fare_amount", 3, 1.0, 3.0, -2.0, 4.0), ("tip_amount", 1, 1.5, None, 1.5, 1.5)],
         "column_name IN ('fare_amount', 'tip_amount')",
     ),
     # An outlier and a trip of no distance count for the duration only.
     "silver_describe": Example(
-        fleet({"minutes": 10}, {"minutes": 20, "fare_amount": 600.0}, {"minutes": 30, "trip_distance": 0.0}),
-        [("trip_duration_minutes", 3, 20.0, 10.0, 10.0, 30.0), ("fare_per_mile", 1, 5.0, None, 5.0, 5.0)],
+        fleet(
+            {"minutes": 10},
+            {"minutes": 20, "fare_amount": 600.0},
+            {"minutes": 30, "trip_distance": 0.0},
+        ),
+        [
+            ("trip_duration_minutes", 3, 20.0, 10.0, 10.0, 30.0),
+            ("fare_per_mile", 1, 5.0, None, 5.0, 5.0),
+        ],
     ),
     # Zero and NaN are not null.
     "raw_null_counts": Example(
-        fleet({"fare_amount": None, PICKUP: None}, {"fare_amount": None, "trip_distance": math.nan}),
+        fleet(
+            {"fare_amount": None, PICKUP: None}, {"fare_amount": None, "trip_distance": math.nan}
+        ),
         [(2, 1, 0, 0)],
     ),
     # A negative zero is a zero.
