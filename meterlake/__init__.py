@@ -1,3 +1,3 @@
 """Metered cab trips on Spark: raw, cleaned and aggregate layers, with checks and analyses."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
