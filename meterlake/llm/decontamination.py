@@ -3,6 +3,7 @@
 Documents and items are cut into overlapping passages. Latent semantic retrieval proposes pairs by
 their cosine, and two checks on the words decide. A passage of an item has leaked if most of its
 words stand in the document in the same order, or if half of them do and the item's answer follows.
+So it has if a long stretch of it is quoted without a gap.
 
 Items are taken in blocks of bounded size, each with a latent space of its own, so that memory and
 recall are the same for a benchmark of any size. Each block reads the corpus twice.
@@ -59,6 +60,13 @@ class Settings:
     min_common_words: int = 8
     # The share of a passage's weight that the shared words must carry, so that stop words cannot.
     min_weight: float = 0.4
+    # So many consecutive words, up to a passage's 32, are a leak whatever their share.
+    min_quoted_words: int = 13
+
+    def is_leak(self, common: int, words: int, has_answer: bool) -> bool:
+        """Whether a common subsequence is long enough for a passage of so many words."""
+        enough = self.min_overlap_with_answer if has_answer else self.min_overlap
+        return common >= min(self.min_common_words, words) and common / words >= enough
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, settings: Settings = Settings()) -> DataFrame:
@@ -111,6 +119,16 @@ def common_subsequence(first: Sequence[int], second: Sequence[int]) -> int:
     return len(first) - unmatched.bit_count()
 
 
+def _has_diagonal(is_equal: np.ndarray, length: int) -> np.ndarray:
+    """For each matrix of which words are equal, whether so many in a row are."""
+    covered = 1
+    while covered < length:
+        step = min(covered, length - covered)
+        is_equal = is_equal[:, :-step, :-step] & is_equal[:, step:, step:]
+        covered += step
+    return is_equal.any(axis=(1, 2))
+
+
 def _leaks(docs: DataFrame, benchmark: DataFrame, settings: Settings) -> DataFrame:
     spark = docs.sparkSession
     texts = docs.select(*corpus.key(), F.col("doc_id").cast("bigint"), corpus.text().alias("text"))
@@ -198,33 +216,30 @@ class _Index:
     def leaks(self, passages: Passages) -> Iterator[tuple]:
         """The candidates that pass the checks, each with the number of its text in front."""
         settings = self.settings
-        for passage, item, cosine, around in self._candidates(passages):
-            wanted = self.words[item][self.words[item] > 0].tolist()
-            common = common_subsequence(wanted, around.tolist())
-            overlap = common / len(wanted)
-            if common < min(settings.min_common_words, len(wanted)):
-                continue
-            has_answer = self._has_answer(passages, passage, item)
-            enough = settings.min_overlap_with_answer if has_answer else settings.min_overlap
-            if overlap >= enough:
-                owner, start = passages.owners[passage], passages.starts[passage]
-                item_id = self.items["item_id"][item].as_py()
-                yield owner, item_id, start, min(cosine, 1.0), overlap, has_answer
-
-    def _candidates(self, passages: Passages) -> Iterator[tuple[int, int, float, np.ndarray]]:
-        """Pairs of high cosine that share enough weight, with the words around the passage."""
+        for rows, items, cosines in self._candidates(passages):
+            around, wanted = passages.words(rows, margin=1), self.words[items]
+            is_equal = (wanted[:, :, None] == around[:, None, :]) & (wanted[:, :, None] > 0)
+            is_quoted = _has_diagonal(is_equal, settings.min_quoted_words)
+            weights = self.vocabulary.weights[latent_space.terms_of(wanted)]
+            shares = (weights * is_equal.any(axis=2)).sum(axis=1) / weights.sum(axis=1)
+            for i in np.flatnonzero(is_quoted | (shares >= settings.min_weight)):
+                own = wanted[i][wanted[i] > 0].tolist()
+                common = common_subsequence(own, around[i].tolist())
+                has_answer = self._has_answer(passages, rows[i], items[i])
+                if is_quoted[i] or settings.is_leak(common, len(own), has_answer):
+                    item_id = self.items["item_id"][items[i]].as_py()
+                    evidence = min(float(cosines[i]), 1.0), common / len(own), has_answer
+                    yield passages.owners[rows[i]], item_id, passages.starts[rows[i]], *evidence
+
+    def _candidates(self, passages: Passages) -> Iterator[tuple[np.ndarray, ...]]:
+        """Bounded lots of pairs of high cosine: the passages, the items and the cosines."""
         latent = TfIdf(passages, self.vocabulary).times(self.basis)
         for part in arrays.portions(np.full(len(latent), len(self.vectors)), _SCORED_AT_ONCE):
             cosines = (latent[part] @ self.vectors.T).ravel()
             close = np.flatnonzero(cosines >= self.settings.min_cosine)
             for cells in np.split(close, range(_COMPARED_AT_ONCE, len(close), _COMPARED_AT_ONCE)):
                 rows, items = np.divmod(cells, len(self.vectors))
-                around, wanted = passages.words(rows + part.start, margin=1), self.words[items]
-                weights = self.vocabulary.weights[latent_space.terms_of(wanted)]
-                is_shared = (wanted[:, :, None] == around[:, None, :]).any(axis=2)
-                shared = (weights * is_shared).sum(axis=1)
-                for i in np.flatnonzero(shared >= self.settings.min_weight * weights.sum(axis=1)):
-                    yield rows[i] + part.start, items[i], float(cosines[cells[i]]), around[i]
+                yield rows + part.start, items, cosines[cells]
 
     def _has_answer(self, passages: Passages, passage: int, item: int) -> bool:
         """Whether the answer stands where the item does, or within a passage's length after it."""

@@ -56,10 +56,11 @@ def test_paraphrases_are_leaks_and_mere_shared_words_are_not(spark):
         edited(QUESTION, range(0, 30, 4)),
         f"{loose} so it is {ANSWER}",
         " ".join(ITEMS[1][1].split()[100:150]),
+        " ".join(QUESTION.split()[5:18]),
         loose,
         ANSWER,
         " ".join(reversed(QUESTION.split())),
-        " ".join(QUESTION.split()[:7]),
+        " ".join(QUESTION.split()[:12]),
     ]
     docs = documents(spark, [(n, hidden(n, passage)) for n, passage in enumerate(passages)])
     leaks = decontamination.find_leaks(docs, benchmark(spark))
@@ -68,6 +69,7 @@ def test_paraphrases_are_leaks_and_mere_shared_words_are_not(spark):
         (1, 1, 22 / 30, False),
         (2, 1, 17 / 30, True),
         (3, 2, 1.0, False),
+        (4, 1, pytest.approx(13 / 30, abs=0.11), False),
     ]
 
 
