@@ -26,7 +26,7 @@ BLOCK_QUERIES = 4096
 
 _BIN_BITS = 9
 _SCORED_AT_ONCE = 1 << 19
-_FINALISTS = {"query_id": "bigint", "query": "int", "vec_id": "bigint", "score": "bigint"}
+_FINALISTS = {"query_id": "bigint", "query": "bigint", "vec_id": "bigint", "score": "bigint"}
 
 
 def quantise(vector: Column, steps: int = 256) -> Column:
@@ -60,9 +60,10 @@ def search(
         blocks = math.ceil(queries.count() / block_queries)
         finalists = [frames.from_rows(spark, _FINALISTS)]
         for number in range(blocks):
-            block = queries.where(F.pmod(F.xxhash64("vec_id"), blocks) == number).toArrow()
+            block = queries.where(F.pmod(F.xxhash64(*queries.columns), blocks) == number).toArrow()
             if len(block):
-                finalists.append(stage(_finalists(vectors, block, k, bound)))
+                found = stage(_finalists(vectors, block, k, bound))
+                finalists.append(found.withColumn("query", F.col("query") * blocks + number))
 
         order = Window.partitionBy("query_id", "query").orderBy(F.desc("score"), "vec_id")
         ranked = frames.stacked(finalists).withColumn("rank", F.row_number().over(order))
