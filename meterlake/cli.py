@@ -141,10 +141,8 @@ def compact(spark: SparkSession, args: Arguments) -> None:
 
 
 def versions(spark: SparkSession, args: Arguments) -> None:
-    """Build the history of trip versions, which 'correct' then keeps current."""
-    lake = _lake(spark, args)
-    history.start(lake, lake.raw_trips.read(), _rules(args))
-    history.add(lake, lake.corrections.read_or_empty())
+    """Build the history of trip versions, which cleaning and correcting then keep current."""
+    history.rebuild(_lake(spark, args), _rules(args))
 
 
 def rewind(spark: SparkSession, args: Arguments) -> None:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import datetime, timezone
 from typing import NamedTuple
 
@@ -104,6 +104,12 @@ def filings(lake: Lake) -> frozenset[tuple[Month, Month]]:
     )
 
 
+def read_around(lake: Lake, pickup_months: Collection[Month]) -> DataFrame:
+    """The raw rows of just those source months that hold a pickup of one of these months."""
+    sources = {source for source, pickup in filings(lake) if pickup in pickup_months}
+    return lake.raw_trips.read_partitions(sources, as_stored=True)
+
+
 def ledger(lake: Lake) -> DataFrame:
     """Each source month's stored rows beside those that its last load recorded, and their totals.
 

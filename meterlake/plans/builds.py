@@ -44,7 +44,7 @@ def record(lake: Lake, build: Build) -> None:
     """Replace the record. The rules must name a fixed ``as_of``."""
     limits = dataclasses.asdict(build.rules)
     note = {
-        "edition": lake.cleaned_trips.edition(),
+        "edition": lake.cleaned_trips.require_complete().edition(),
         "loads": build.loads,
         "as_of": limits.pop("as_of").isoformat(),
         "limits": limits,

@@ -34,7 +34,7 @@ def apply(lake: Lake, raw_corrections: DataFrame, rules: Rules) -> DataFrame:
             # Kept only after the merge, so that a merge that fails leaves no trace.
             _merge(lake, months, usable.unionByName(_kept(lake, months)), rules)
             lake.corrections.append(usable)
-        if lake.trip_versions.exists():
+        if lake.trip_versions.is_complete():
             history.add(lake, usable)
     return days
 

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from meterlake.functions.columns import one_of
 from meterlake.operators import cleaning, versions
 from meterlake.operators.cleaning import Rules
+from meterlake.plans import bronze
+from meterlake.schema import PICKUP_MONTH, Month
 from meterlake.sources import pickup_days
 from meterlake.sources.lake import Lake
 
@@ -24,6 +29,18 @@ def add(lake: Lake, usable: DataFrame) -> None:
     table.replace_partitions(corrected, months)
 
 
+def rebuild(lake: Lake, rules: Rules, months: Collection[Month] | None = None) -> None:
+    """Make the history of some pickup months, or of all, from raw rows and kept corrections."""
+    raw = lake.raw_trips.read() if months is None else bronze.read_around(lake, months)
+    chosen = F.lit(True) if months is None else one_of(PICKUP_MONTH, months)
+    originals = versions.originals(cleaning.clean(raw, rules)).where(chosen)
+    rows = versions.with_corrections(originals, lake.corrections.read_or_empty().where(chosen))
+    if months is None:
+        lake.trip_versions.replace(rows)
+    else:
+        lake.trip_versions.replace_partitions(rows, months)
+
+
 def trips_as_of(lake: Lake, time: datetime, rules: Rules) -> DataFrame:
     """The cleaned trips as they stood at that time, with their derived columns."""
     stored = lake.trip_versions.require_complete().read()

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from meterlake.functions import clock
 from meterlake.operators import aggregates, cleaning
 from meterlake.operators.cleaning import Rules
-from meterlake.plans import bronze, builds, corrections, gold, parallel, silver
+from meterlake.plans import bronze, builds, corrections, gold, history, parallel, silver
 from meterlake.plans.builds import Build
 from meterlake.schema import PICKUP, PICKUP_MONTH, Month
 from meterlake.sources import pickup_days
@@ -32,7 +32,7 @@ def cleaned_layer(lake: Lake, rules: Rules, whole: bool = False) -> set[Month] |
     built = None if whole else builds.last(lake)
     if built is None or not _leads_to(built, wanted):
         silver.rebuild(lake, rules)
-        corrections.reapply(lake, rules)
+        _correct_again(lake, rules, None)
         builds.record(lake, wanted)
         return None
     if built == wanted:
@@ -48,7 +48,8 @@ def cleaned_layer(lake: Lake, rules: Rules, whole: bool = False) -> set[Month] |
             silver.extend(lake, grown, loaded, rules)
         if loaded:
             silver.account_for(lake, loaded, outdated | grown, rules)
-        corrections.reapply(lake, rules, outdated | grown)
+        if outdated | grown:
+            _correct_again(lake, rules, outdated | grown)
     return outdated | grown
 
 
@@ -79,6 +80,13 @@ def aggregate_layer(lake: Lake) -> set[Month]:
     return set().union(*parallel.for_each(lake.spark, one_pass, passes))
 
 
+def _correct_again(lake: Lake, rules: Rules, months: set[Month] | None) -> None:
+    """Bring corrections back into months that were cleaned anew, and any history in line."""
+    corrections.reapply(lake, rules, months)
+    if lake.trip_versions.is_complete():
+        history.rebuild(lake, rules, months)
+
+
 def _leads_to(built: Build, wanted: Build) -> bool:
     same_limits = dataclasses.replace(built.rules, as_of=wanted.rules.as_of) == wanted.rules
     return same_limits and 0 < built.loads <= wanted.loads

@@ -57,9 +57,7 @@ def reclean(lake: Lake, pickup_months: Collection[Month], rules: Rules) -> None:
     A business key lies in one pickup month, so they come out as in a whole rebuild. Only the source
     months that hold pickups of theirs are read, and other trips are dropped ahead of the shuffle.
     """
-    sources = {source for source, pickup in bronze.filings(lake) if pickup in pickup_months}
-    raw = lake.raw_trips.read_partitions(sources, as_stored=True)
-    _replace_months(lake, pickup_months, raw, rules)
+    _replace_months(lake, pickup_months, bronze.read_around(lake, pickup_months), rules)
 
 
 def extend(

@@ -136,6 +136,7 @@ class Table:
 
     def append(self, rows: DataFrame, rebalance: bool = True) -> None:
         """Add rows."""
+        self._forget_failed_replace()
         writer = _parquet(self.arranged(rows, rebalance)).partitionBy(*self.partition_by)
         # Under the default id, the commit would also publish what a killed job left unfinished.
         writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
@@ -148,6 +149,7 @@ class Table:
 
         The rows may be computed from this table: old files stay until all new ones are written.
         """
+        self._forget_failed_replace()
         self._overwrite(rows, rebalance, self.listing(partitions))
 
     def arranged(self, rows: DataFrame, rebalance: bool) -> DataFrame:
@@ -170,6 +172,11 @@ class Table:
         """Keep a record for :meth:`note`."""
         files.write_bytes(self.spark, self._note_path(name), json.dumps(content).encode())
 
+    def _forget_failed_replace(self) -> None:
+        """Otherwise the next change of files would look like the swap that it never reached."""
+        if "replacing" in (self.note("state") or {}) and (edition := self.edition()):
+            self.write_note("state", {"edition": edition})
+
     def _note_path(self, name: str) -> str:
         return files.join(self.path, f"_{name}.json")
 

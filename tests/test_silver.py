@@ -210,6 +210,17 @@ def test_a_late_correction_takes_its_place_in_the_history_once(spark, built):
     ]
 
 
+def test_a_trip_that_is_loaded_after_its_correction_becomes_the_first_version(spark, built):
+    history.rebuild(built, RULES)
+    corrections.apply(built, correction(spark, 1, "delete", pickup="2024-03-01"), RULES)
+    bronze.ingest(built, delivery(spark, [trip("2024-03-01")]))
+    refresh.cleaned_layer(built, RULES)
+    assert values(built.trip_versions.read(), "pickup_month", "version_no", "change_kind") == [
+        *((month, 1, "original") for month in (1, 2, 3)),
+        (3, 2, "delete"),
+    ]
+
+
 def test_unusable_corrections_are_quarantined_once(spark, built):
     unusable = correction(spark, 1, "amend").union(correction(spark, 2, "upsert", fare_amount=0.0))
     for _ in range(2):

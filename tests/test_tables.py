@@ -71,6 +71,8 @@ def test_a_failed_write_leaves_the_earlier_rows_and_no_output(spark, tmp_path, r
     with pytest.raises(Exception, match="lost"):
         table.replace(failing.coalesce(1), rebalance=False)
     assert values(table.require_complete().read()) == [("a", 1), ("b", 2)]
+    table.append(rows(("c", 3)))
+    assert table.is_complete()
 
     table.replace(rows(("new", 1)))
     assert values(table.require_complete().read()) == [("new", 1)]
