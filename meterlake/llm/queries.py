@@ -75,9 +75,8 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's SentencePiece ids, and of the text decoded from them."""
-    model = tokenizer()
-    encoded = sentence_pieces.encode(table(spark, data_dir, "documents"), model)
-    return sentence_pieces.decode(encoded, model).select(
+    docs = table(spark, data_dir, "documents")
+    return sentence_pieces.encode_and_decode(docs, tokenizer()).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

@@ -13,12 +13,13 @@ from __future__ import annotations
 
 import dataclasses
 import itertools
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
 from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -85,10 +86,11 @@ class Tokenizer:
         ids, id_offsets = arrays.from_lists(distinct.take(places[coded.indices.to_numpy()]))
         return arrays.as_lists(ids, id_offsets[offsets])
 
-    def decode(self, ids: pa.Array) -> list[str]:
+    def decode(self, ids: pa.Array) -> pa.Array:
         """The text of each list of ids."""
         processor, (values, offsets) = _processor(self.model), arrays.from_lists(ids)
-        return [processor.decode(own.tolist()) or "" for own in np.split(values, offsets[1:-1])]
+        texts = [processor.decode(own.tolist()) or "" for own in np.split(values, offsets[1:-1])]
+        return pa.array(texts, pa.string())
 
 
 def encode(docs: DataFrame, tokenizer: Tokenizer, table_chunks: int = TABLE_CHUNKS) -> DataFrame:
@@ -97,14 +99,7 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, table_chunks: int = TABLE_CHUN
     A null or empty text has no ids. All rows stay, repeated ones too, and so do all columns but one
     named ``ids``.
     """
-    table = _chunk_table(docs.select(corpus.text().alias("text")), tokenizer, table_chunks)
-    shared = docs.sparkSession.sparkContext.broadcast((tokenizer, table))
-
-    def ids_of(texts: pa.Array) -> batches.Columns:
-        own, known = shared.value
-        return [own.encode(texts, known)]
-
-    return batches.annotate(docs, corpus.text(), ids_of, "ids array<int>", _SLICE)
+    return _encoded(docs, tokenizer, table_chunks, {})
 
 
 def decode(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -120,14 +115,38 @@ def decode(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     return batches.annotate(rows, ids, lambda own: [shared.value.decode(own)], "decoded string")
 
 
+def encode_and_decode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """:func:`encode` and then :func:`decode`, in one Python worker per task instead of two."""
+    decoded = {"decoded string": lambda own, texts, ids: own.decode(ids)}
+    return _encoded(docs, tokenizer, TABLE_CHUNKS, decoded)
+
+
 def encode_and_verify(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Like :func:`encode`, and add whether decoding gives the text back, as ``round_trips``.
 
     It does not for a text that the model normalises, or that holds the marker itself.
     """
-    rows = decode(encode(docs.select("text", F.struct("*").alias("row")), tokenizer), tokenizer)
-    round_trips = F.col("decoded") == corpus.text("row.text")
-    return corpus.unpack(rows, {"ids": F.col("ids"), "round_trips": round_trips})
+    verdict = {"round_trips boolean": lambda own, texts, ids: pc.equal(own.decode(ids), texts)}
+    return _encoded(docs, tokenizer, TABLE_CHUNKS, verdict)
+
+
+def _encoded(
+    docs: DataFrame,
+    tokenizer: Tokenizer,
+    table_chunks: int,
+    further: Mapping[str, Callable[[Tokenizer, pa.Array, pa.Array], pa.Array]],
+) -> DataFrame:
+    """Add ``ids``, and ``further`` columns that are computed from the texts and their ids."""
+    table = _chunk_table(docs.select(corpus.text().alias("text")), tokenizer, table_chunks)
+    shared = docs.sparkSession.sparkContext.broadcast((tokenizer, table))
+
+    def columns_of(texts: pa.Array) -> batches.Columns:
+        own, known = shared.value
+        ids = own.encode(texts, known)
+        return [ids, *(compute(own, texts, ids) for compute in further.values())]
+
+    schema = ", ".join(["ids array<int>", *further])
+    return batches.annotate(docs, corpus.text(), columns_of, schema, _SLICE)
 
 
 def _chunk_table(texts: DataFrame, tokenizer: Tokenizer, limit: int) -> pa.Table:
