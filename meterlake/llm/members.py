@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gzip
 import uuid
+import zlib
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from itertools import groupby
@@ -14,6 +15,7 @@ from pyarrow.fs import FileSystem
 from meterlake.sources import files
 
 _LEVEL = 2
+_READ_AT_ONCE = 1 << 14
 
 
 class Writer:
@@ -50,3 +52,21 @@ def read(places: Iterable[tuple[str, int, int]]) -> Iterator[bytes]:
         with system.open_input_file(path) as stream:
             for _, offset, length in own:
                 yield gzip.decompress(stream.read_at(length, offset))
+
+
+def scan(uri: str) -> Iterator[tuple[int, int, bytes]]:
+    """The offset, length and content of each member of a file, from first to last."""
+    system, path = FileSystem.from_uri(uri)
+    with system.open_input_stream(path, compression=None, buffer_size=1 << 20) as stream:
+        offset, unread = 0, b""
+        while unread := unread or stream.read(_READ_AT_ONCE):
+            inflater, length = zlib.decompressobj(16 + zlib.MAX_WBITS), len(unread)
+            parts = [inflater.decompress(unread)]
+            while not inflater.eof:
+                if not (more := stream.read(_READ_AT_ONCE)):
+                    raise EOFError(f"{uri} ends within the member at byte {offset}")
+                parts.append(inflater.decompress(more))
+                length += len(more)
+            unread = inflater.unused_data
+            yield offset, length - len(unread), b"".join(parts)
+            offset += length - len(unread)

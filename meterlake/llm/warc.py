@@ -74,21 +74,37 @@ def write(
                     if file.size >= archive_bytes:
                         break
 
-    def captures_of(rows: batches.Batches) -> Iterator[batches.Columns]:
-        places = archive(rows)
-        while some := list(itertools.islice(places, _ROWS_AT_ONCE)):
-            yield list(zip(*some))
-
     path = files.join(folder, "captures.parquet")
     with workspace.staging(spark) as stage:
         records = _records(pages, min_revisit_bytes, stage)
-        captures = batches.transform(records, captures_of, _CAPTURES)
+        captures = batches.transform(records, lambda rows: _as_columns(archive(rows)), _CAPTURES)
         captures.withColumn("captured_at", F.lit(f"{moment:%Y%m%d%H%M%S}")).write.parquet(path)
     return spark.read.parquet(path)
 
 
+def list_captures(archives: DataFrame) -> DataFrame:
+    """The captures in archives from elsewhere, as :func:`write` returns them, ready to be indexed.
+
+    ``file`` holds the URI of each; nulls and repeats are ignored. A task streams through a file one
+    record at a time. Only responses and revisits are listed, and a cut-off file is an error.
+    """
+
+    def places_in(rows: batches.Batches) -> Iterator[tuple]:
+        for uri in (uri for batch in rows for uri in batch["file"].to_pylist()):
+            for offset, length, record in members.scan(uri):
+                fields, _ = _split(record)
+                if fields["WARC-Type"] in (RESPONSE, REVISIT):
+                    digits = "".join(filter(str.isdigit, fields["WARC-Date"]))
+                    yield fields["WARC-Target-URI"].strip("<>"), uri, offset, length, digits[:14]
+
+    distinct = archives.select("file").dropna().distinct()
+    spread = distinct.repartition(batches.partition_count(archives), "file")
+    schema = f"{_CAPTURES}, captured_at string"
+    return batches.transform(spread, lambda rows: _as_columns(places_in(rows)), schema)
+
+
 def read(captures: DataFrame) -> DataFrame:
-    """The record at each ``file``, ``offset`` and ``length``, checked against its digest.
+    """The record at each ``file``, ``offset`` and ``length``, checked against its SHA-1 digest.
 
     Returns ``record_id``, ``record_type``, ``page_id``, ``url``, ``refers_to_record`` and
     ``payload``, which is null for a revisit.
@@ -182,17 +198,27 @@ def _format(row: dict, date: str) -> bytes:
     return "\r\n".join(["WARC/1.1", *lines]).encode() + _BLANK_LINE + block + _BLANK_LINE
 
 
-def _parse(record: bytes) -> tuple:
+def _as_columns(rows: Iterator[tuple]) -> Iterator[batches.Columns]:
+    while some := list(itertools.islice(rows, _ROWS_AT_ONCE)):
+        yield list(zip(*some))
+
+
+def _split(record: bytes) -> tuple[dict[str, str], bytes]:
+    """The header fields and the block of a record."""
     head, _, rest = record.partition(_BLANK_LINE)
     version, *lines = head.decode().split("\r\n")
     fields = dict(line.partition(": ")[::2] for line in lines)
     length = int(fields.get("Content-Length", -1))
     if not version.startswith("WARC/") or rest[length:] != _BLANK_LINE:
         raise DamagedRecordError(f"not a whole WARC record: {record[:80]!r}")
-    payload = None
+    return fields, rest[:length]
+
+
+def _parse(record: bytes) -> tuple:
+    (fields, block), payload = _split(record), None
     if fields["WARC-Type"] != REVISIT:
-        payload = rest[:length].partition(_BLANK_LINE)[2]
-        if _labelled(hashlib.sha1(payload).digest()) != fields["WARC-Payload-Digest"]:
+        payload, stated = block.partition(_BLANK_LINE)[2], fields.get("WARC-Payload-Digest", "")
+        if stated.startswith("sha1:") and stated != _labelled(hashlib.sha1(payload).digest()):
             raise DamagedRecordError(f"the payload of {fields['WARC-Record-ID']} has changed")
     return (
         fields["WARC-Record-ID"],

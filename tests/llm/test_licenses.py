@@ -65,7 +65,7 @@ def test_a_reworded_text_in_a_wrapped_comment_is_found(catalogue, name):
         ("This work is licensed under the GNU General Public License, version 2.", ["GPL-2.0"]),
         ("# SPDX-License-Identifier: BSD-3-Clause", ["BSD-3-Clause"]),
         ("This work is licensed under the Made-Up License.", []),
-        ("The driver was licensed under the old rules, and all seats were reserved.", []),
+        ("The ferry was licensed under the old rules, and all seats were reserved.", []),
     ],
 )
 def test_notices_are_told_apart_by_their_names(catalogue, text, expected):

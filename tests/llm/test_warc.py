@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from meterlake.llm import capture_index, definitions, queries, warc
+from meterlake.llm import capture_index, definitions, members, queries, warc
 from meterlake.llm.capture_index import CaptureIndex
 from tests.llm.support import by_definition, prose, with_clashing_columns
 from tests.support import assert_same_rows, values
@@ -83,6 +83,19 @@ def test_an_archive_reads_as_one_stream_of_standard_records(index, folder):
     assert by_page["1"]["WARC-Payload-Digest"] == by_page["3"]["WARC-Payload-Digest"]
 
 
+def test_scanning_the_archives_finds_the_captures_that_were_written(spark, index, folder):
+    written = spark.read.parquet(str(folder / "archives" / "captures.parquet"))
+    assert values(warc.list_captures(written)) == values(written)
+
+
+def test_a_scan_refuses_a_file_that_is_cut_off(tmp_path):
+    (tmp_path / "cut.gz").write_bytes((gzip.compress(b"whole") * 2)[:-1])
+    found = members.scan((tmp_path / "cut.gz").as_uri())
+    assert next(found) == (0, len(gzip.compress(b"whole")), b"whole")
+    with pytest.raises(EOFError):
+        next(found)
+
+
 def test_keys_reverse_the_host_and_ignore_what_names_the_same_page(spark):
     keys = {
         "https://user@www.Example.org:443/A?z=1&b=2#top": "org,example)/a?b=2&z=1",
