@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from meterlake.functions import clock, frames
@@ -81,21 +81,24 @@ def fastest_paths(trips: DataFrame, min_trips: int = 3) -> DataFrame:
     base = legs.select("origin").distinct().count() + 1
     direct = legs.select(*_ENDS, (F.col("seconds") * base + 1).alias("cost"))
     onward = direct.toDF("via", "destination", "leg_cost")
-    best = direct.withColumn("improved", F.lit(True))
-    while not (frontier := best.where("improved")).isEmpty():
+    best, has_improved = direct.withColumn("improved", F.lit(True)), base > 1
+    while has_improved:
         extended = (
-            frontier.withColumnRenamed("destination", "via")
+            best.where("improved")
+            .withColumnRenamed("destination", "via")
             .join(onward, "via")
             .where(leaves_zone)
             .select(*_ENDS, (F.col("cost") + F.col("leg_cost")).alias("cost"))
         )
         known = best.select(*_ENDS, "cost", F.col("cost").alias("known"))
-        least = F.min("cost")
+        least, progress = F.min("cost"), Observation()
         best = checkpoint(
             frames.stacked([known, extended])
             .groupBy(*_ENDS)
             .agg(least.alias("cost"), (~least.eqNullSafe(F.min("known"))).alias("improved"))
+            .observe(progress, F.bool_or("improved").alias("any"))
         )
+        has_improved = progress.get["any"]
     return best.join(legs, list(_ENDS), "left").select(
         F.col("origin").alias("from_location_id"),
         F.col("destination").alias("to_location_id"),

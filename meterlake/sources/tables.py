@@ -117,7 +117,8 @@ class Table:
         """
         if not self.exists():
             return {}
-        rows = self.read() if partitions is None else self.read_partitions(partitions)
+        is_whole = partitions is None or not self.partition_by
+        rows = self.read() if is_whole else self.read_partitions(partitions)
         names = defaultdict(list)
         for path in rows.inputFiles():
             *folders, name = path.split("/")[-1 - len(self.partition_by) :]
@@ -196,7 +197,7 @@ class Table:
         writer = _parquet(arranged).partitionBy(*by)
         writer.save(root, mode="overwrite", partitionOverwriteMode="dynamic")
         # A dynamic overwrite passes over partitions for which no row is left.
-        for values, _ in before.items() & self.listing().items() if before else ():
+        for values, _ in before.items() & self.listing(before).items() if before else ():
             self.partition(*values)._empty(rows.drop(*self.partition_by))
 
     def _empty(self, rows: DataFrame) -> None:
