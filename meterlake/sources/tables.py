@@ -12,7 +12,8 @@ import hashlib
 import json
 import secrets
 from collections import defaultdict
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Collection, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -32,6 +33,9 @@ _WRITE_OPTIONS = {
     f"parquet.enable.dictionary#{DROPOFF}": "false",
 }
 
+# For each folder whose overwrite has begun but not succeeded, the staging folders it held before.
+_foreign_staging: dict[str, set[str]] = {}
+
 
 class IncompleteTableError(RuntimeError):
     """A table has never been written to its end, or a job died while swapping its folders."""
@@ -195,7 +199,8 @@ class Table:
             name, _, value = own.partition("=")
             arranged, by = arranged.withColumn(name, F.lit(value)), (name,)
         writer = _parquet(arranged).partitionBy(*by)
-        writer.save(root, mode="overwrite", partitionOverwriteMode="dynamic")
+        with _clearing_own_leftovers(self.spark, root):
+            writer.save(root, mode="overwrite", partitionOverwriteMode="dynamic")
         # A dynamic overwrite passes over partitions for which no row is left.
         for values, _ in before.items() & self.listing(before).items() if before else ():
             self.partition(*values)._empty(rows.drop(*self.partition_by))
@@ -220,6 +225,25 @@ class Table:
             return self._no_rows()
 
 
+@contextmanager
+def _clearing_own_leftovers(spark: SparkSession, root: str) -> Iterator[None]:
+    """After a write succeeds, remove what this process's failed attempts at it left behind.
+
+    Spark removes the staging folder of a failed write, but a task that is still being stopped can
+    make it again. Folders that were there before the first attempt are not ours, and stay.
+    """
+
+    def staging_folders() -> set[str]:
+        names = files.names_in(spark, root) if files.exists(spark, root) else []
+        return {name for name in names if name.startswith(".spark-staging-")}
+
+    _foreign_staging.setdefault(root, staging_folders())
+    yield
+    for name in staging_folders() - _foreign_staging.pop(root):
+        system, location = files.locate(spark, files.join(root, name))
+        system.delete(location, True)
+
+
 def _parquet(rows: DataFrame) -> DataFrameWriter:
     return rows.write.format("parquet").options(**_WRITE_OPTIONS)
 

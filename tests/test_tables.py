@@ -79,6 +79,16 @@ def test_a_failed_write_leaves_the_earlier_rows_and_no_output(spark, tmp_path, r
     assert len(list(tmp_path.rglob("*.parquet"))) == len(table.read().inputFiles())
 
 
+def test_a_retry_clears_what_its_own_failed_write_left_and_nothing_older(table, rows):
+    older, straggler = (Path(table.path, f".spark-staging-{name}") for name in ("older", "late"))
+    older.mkdir()
+    with pytest.raises(Exception, match="lost"):
+        table.replace(rows(("x", 1)).where("raise_error('lost') IS NULL"))
+    straggler.mkdir()
+    table.replace(rows(("new", 1)))
+    assert older.exists() and not straggler.exists()
+
+
 def test_a_job_that_dies_while_swapping_folders_leaves_the_table_incomplete(
     table, rows, monkeypatch
 ):
