@@ -136,12 +136,12 @@ class Catalogue:
     def _chains(self, sentences: np.ndarray, text_ends: np.ndarray) -> list[np.ndarray]:
         """All runs of adjacent sentences of one text that are not too long for every template."""
         longest = self.sizes[-1] * (2 - self.threshold) / self.threshold + 1
-        continues = np.append(sentences[1:, 0] == sentences[:-1, 1], False)
-        continues &= ~np.isin(sentences[:, 1], text_ends)
-        chains, firsts, lasts = [], sentences[:, 0], np.arange(len(sentences))
+        firsts, ends = sentences.T
+        continues = (np.roll(firsts, -1) == ends) & ~np.isin(ends, text_ends)
+        chains, lasts = [], np.arange(len(sentences))
         while len(lasts):
-            chains.append(np.column_stack([firsts, sentences[lasts, 1]]))
-            goes_on = continues[lasts] & (sentences[lasts, 1] - firsts < longest)
+            chains.append(np.column_stack([firsts, ends[lasts]]))
+            goes_on = continues[lasts] & (ends[lasts] - firsts < longest)
             firsts, lasts = firsts[goes_on], lasts[goes_on] + 1
         return chains
 
