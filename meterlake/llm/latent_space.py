@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import dataclasses
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,8 @@ WIDTH = 2 * STRIDE
 
 _TERM_BITS = 20
 _OVERSAMPLING = 16
-_LANES = 4
+# So many dense rows stay in the CPU cache while they are summed.
+_ROWS_AT_ONCE = 512
 
 
 @dataclasses.dataclass(frozen=True)
@@ -55,7 +57,7 @@ class Passages:
     def words(self, chosen: np.ndarray | slice = slice(None), margin: int = 0) -> np.ndarray:
         """A row of word hashes for each chosen passage, with so many strides on either side."""
         rows = self.firsts[chosen, None] + np.arange(-margin, 2 + margin)
-        return self.strides[rows].reshape(len(rows), WIDTH * (1 + margin))
+        return self.strides.take(rows, axis=0).reshape(len(rows), WIDTH * (1 + margin))
 
     def term_counts(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The sparse matrix of passages by terms: its row offsets, columns and counts."""
@@ -110,18 +112,21 @@ class TfIdf:
 
     def __init__(self, passages: Passages, vocabulary: Vocabulary) -> None:
         offsets, terms, counts = passages.term_counts()
-        lengths = np.sqrt(arrays.row_sums((vocabulary.weights[terms] * counts) ** 2, offsets))
+        lengths = np.sqrt(arrays.row_sums((vocabulary.weights.take(terms) * counts) ** 2, offsets))
         self._scales = 1 / np.maximum(lengths, np.float32(1e-9))[:, None]
         self._weights = vocabulary.weights[vocabulary.terms, None]
         self._firsts, self._stride_count = passages.firsts, len(passages.strides)
-        columns = vocabulary.columns[terms_of(passages.strides)].ravel()
+        columns = vocabulary.columns.take(terms_of(passages.strides)).ravel()
         cells = np.flatnonzero(columns >= 0)
         self._strides, self._columns = cells // STRIDE, columns[cells]
 
     def times(self, dense: np.ndarray) -> np.ndarray:
         """``matrix @ dense``. Each stride is summed once, for both passages that hold it."""
         sums = _sum_rows(dense * self._weights, self._columns, self._strides, self._stride_count)
-        return (sums[self._firsts] + sums[self._firsts + 1]) * self._scales
+        product = sums.take(self._firsts, axis=0)
+        product += sums.take(self._firsts + 1, axis=0)
+        product *= self._scales
+        return product
 
     def transposed_times(self, dense: np.ndarray) -> np.ndarray:
         """``matrix.T @ dense``."""
@@ -173,21 +178,16 @@ def singular_vectors(
 def _sum_rows(table: np.ndarray, rows: np.ndarray, targets: np.ndarray, count: int) -> np.ndarray:
     """Add ``table[rows[i]]`` to row ``targets[i]`` of the result. The targets are sorted.
 
-    Whole rows are added four to one, level by level, which is far faster than ``np.add.reduceat``.
+    Targets with equally many rows are summed together, which is far faster than ``reduceat``.
     """
     sums = np.zeros((count, table.shape[1]), np.float32)
-    while len(rows):
-        runs = arrays.run_offsets(targets)
-        lengths = np.diff(runs)
-        bundles = -(-lengths // _LANES)
-        starts = arrays.offsets_of(bundles)
-        lanes = np.full((starts[-1], _LANES), len(table))
-        lanes.ravel()[arrays.ranges(starts[:-1] * _LANES, lengths)] = rows
-        padded = np.concatenate([table, np.zeros_like(table[:1])])
-        table = padded.take(lanes[:, 0], axis=0)
-        for lane in lanes.T[1:]:
-            table += padded.take(lane, axis=0)
-        targets, is_done = np.repeat(targets[runs[:-1]], bundles), np.repeat(bundles == 1, bundles)
-        sums[targets[is_done]] = table[is_done]
-        rows, targets = np.flatnonzero(~is_done), targets[~is_done]
+    runs = arrays.run_offsets(targets)
+    order = np.diff(runs).argsort()
+    starts, lengths = runs[order], np.diff(runs)[order]
+    for first, end in pairwise(arrays.run_offsets(lengths)):
+        steps = np.arange(lengths[first])[:, None]
+        at_once = -(-_ROWS_AT_ONCE // len(steps))
+        for at in range(first, end, at_once):
+            own = starts[at:end][:at_once]
+            sums[targets[own]] = table.take(rows[own + steps], axis=0).sum(axis=0)
     return sums
