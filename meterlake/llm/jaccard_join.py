@@ -151,7 +151,8 @@ class _Join:
             .groupBy("sets", "which")
             .agg(F.min("group").alias("group"))
         )
-        members = self.stage(holders.join(self.stage(shared.select("group")), "group", "semi"))
+        shared = _never_broadcast(self.stage(shared.select("group")))
+        members = self.stage(holders.join(shared, "group", "semi"))
 
         def connect(rows: batches.Batches) -> Iterator[batches.Columns]:
             for batch in batches.whole_groups(batches.sliced(rows, "bitmap"), "tile"):
@@ -178,7 +179,7 @@ class _Join:
                 found = [_exact_links(tile, threshold) for tile in batches.groups([batch], "tile")]
                 yield list(map(np.concatenate, zip(*found)))
 
-        texts = members.join(self.texts.drop("doc_id"), KEY).dropDuplicates(KEY)
+        texts = _never_broadcast(members).join(self.texts.drop("doc_id"), KEY).dropDuplicates(KEY)
         contents = batches.annotate(texts, F.col("text"), shingle, "shingles array<bigint>")
         seated = self._seated(members, contents.select("set_id", "copies", "shingles"))
         return batches.transform(seated, verify, "node bigint, parent bigint, links bigint")
@@ -189,6 +190,14 @@ class _Join:
         return tiles.gather(seats.join(contents, "set_id"))
 
 
+def _never_broadcast(rows: DataFrame) -> DataFrame:
+    """For a side with unique keys that grows with the corpus: one plan at every size, and no sort.
+
+    Spark would judge the side by its compressed files, which are a tenth of its size in memory.
+    """
+    return rows.hint("shuffle_hash")
+
+
 def _possible_links(
     rows: pa.RecordBatch, bitmaps: np.ndarray, threshold: Fraction
 ) -> tuple[np.ndarray, np.ndarray]:
