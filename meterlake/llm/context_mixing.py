@@ -41,7 +41,7 @@ _PARAMETERS = _WEIGHTS + 256 * _KNOTS
 _PRIOR = np.float32(0.2)
 _LEARNING_RATE = 0.05
 _EVENTS_PER_STEP = 256
-_EVENTS_PER_LEARNER = 250_000
+_EVENTS_PER_LEARNER = 100_000
 _EVENTS_AT_ONCE = 4096
 
 
@@ -104,7 +104,7 @@ def fit(texts: DataFrame, stage: Stage, table_bits: tuple[int, ...] = TABLE_BITS
 
     streams = (
         events.withColumn("learner", F.pmod(F.hash("event"), learners))
-        .repartition(4 * learners, "learner")
+        .repartitionById(learners, "learner")
         .sortWithinPartitions("learner", F.xxhash64("event"))
     )
     parameters = batches.total(streams, learn, (_PARAMETERS,))
