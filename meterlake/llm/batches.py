@@ -10,6 +10,7 @@ import io
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import numpy as np
@@ -94,8 +95,9 @@ def annotate(
 
     @F.arrow_udf(spark_type)
     def computed(values: pa.Array) -> pa.Array:
-        parts = [_batch(compute(values[part]), arrow_schema) for part in slices(values, size)]
-        return pa.concat_batches(parts).to_struct_array()
+        parts = (_batch(compute(values[part]), arrow_schema) for part in slices(values, size))
+        with _returning_memory():
+            return pa.concat_batches(list(parts)).to_struct_array()
 
     # Longer than any name in use. Spark would evaluate a deterministic call again for a filter.
     result = "_" * (1 + max(map(len, rows.columns)))
@@ -110,7 +112,8 @@ def transform(
     spark_type, arrow_schema = _prepare(rows.sparkSession, schema)
 
     def computed(batches: Batches) -> Batches:
-        return (_batch(columns, arrow_schema) for columns in compute(batches))
+        with _returning_memory():
+            yield from (_batch(columns, arrow_schema) for columns in compute(batches))
 
     return rows.mapInArrow(computed, spark_type)
 
@@ -157,6 +160,13 @@ def total(
     return result
 
 
+@contextmanager
+def _returning_memory() -> Iterator[None]:
+    """Python workers outlive their tasks, and Arrow would keep all that it ever allocated."""
+    yield
+    pa.default_memory_pool().release_unused()
+
+
 def _batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     typed = [
         column.cast(kind) if isinstance(column, pa.Array) else pa.array(column, kind)
