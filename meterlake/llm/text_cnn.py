@@ -28,6 +28,8 @@ _RATE = 0.1
 _EMBEDDING_RATE = 0.02
 # How many texts' worth of doubt the first embedding of a feature starts with.
 _DOUBT = 20
+# The spread of the random part in the first embedding of a common feature.
+_NOISE = 0.2
 
 
 @dataclasses.dataclass(frozen=True)
@@ -75,12 +77,15 @@ class Network:
         responses = self.filters @ self._windows(texts).T
         return self._output(np.maximum.reduceat(responses, texts.offsets[:-1], axis=1).T)[1]
 
-    def gradients(self, texts: Texts, labels: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    def gradients(
+        self, texts: Texts, labels: np.ndarray, shifts: np.ndarray | float = 0
+    ) -> tuple[np.ndarray, list[np.ndarray]]:
         """The gradient of the summed log loss, in the order of the fields.
 
         That of the embeddings has a row for each of the buckets that are returned with it.
+        ``shifts`` are added to the vectors of the words.
         """
-        windows = self._windows(texts)
+        windows = self._windows(texts, shifts)
         responses = self.filters @ windows.T
         spans = zip(texts.offsets, texts.offsets[1:])
         peaks = np.array([start + responses[:, start:end].argmax(axis=1) for start, end in spans])
@@ -98,9 +103,10 @@ class Network:
         of_buckets[buckets == 0] = 0
         return buckets, [of_buckets, of_filters, at_peaks.sum(0), errors @ hidden, errors.sum()]
 
-    def _windows(self, texts: Texts) -> np.ndarray:
+    def _windows(self, texts: Texts, shifts: np.ndarray | float = 0) -> np.ndarray:
         count = len(texts.features)
         vectors = np.zeros((count + _REACH, DIMENSIONS), self.embeddings.dtype)
+        vectors[:count] = shifts
         for buckets in texts.features.T:
             vectors[:count] += self.embeddings.take(buckets, axis=0)
         windows = np.lib.stride_tricks.sliding_window_view(vectors.ravel(), _REACH * DIMENSIONS)
@@ -115,18 +121,31 @@ class Network:
 
 
 def train(texts: Texts, labels: np.ndarray, epochs: int = 3, seed: int = 0) -> Network:
-    """Fit a network by AdaGrad on small batches. The same input gives the same network."""
+    """Fit a network by AdaGrad on small batches. The same input gives the same network.
+
+    The first embeddings are counted from these very labels. So each text is judged without its own
+    part in the counts, or the network would learn to expect more evidence than new texts show.
+    """
     random = np.random.default_rng(seed)
-    network = _initial(texts, labels, random)
+    holders = np.zeros((2, 1 << BUCKET_BITS), np.float32)
+    share = (labels.sum() + 1) / (len(labels) + 2)
     if len(set(labels)) < 2:
-        return network
+        return _initial(holders, share, random)
+    for label, start, end in zip(labels, texts.offsets, texts.offsets[1:]):
+        holders[label][texts.features[start : end - _REACH]] += 1
+    network = _initial(holders, share, random)
+    without_own = _evidence(np.maximum(holders - 1, 0), share) - _evidence(holders, share)
+
     dense = [network.filters, network.filter_biases, network.weights, network.bias]
     squares = [np.ones_like(values) for values in dense]
     bucket_squares = np.ones((len(network.embeddings), 1), np.float32)
     steps = math.ceil(len(labels) / _TEXTS_PER_STEP)
     for _ in range(max(epochs, _LEAST_STEPS // steps)):
         for rows in np.array_split(random.permutation(len(labels)), steps):
-            buckets, (of_buckets, *gradients) = network.gradients(texts.take(rows), labels[rows])
+            batch = texts.take(rows)
+            of_word = np.repeat(labels[rows], np.diff(batch.offsets))
+            shifts = sum(_vectors(own, without_own[of_word, own]) for own in batch.features.T)
+            buckets, (of_buckets, *gradients) = network.gradients(batch, labels[rows], shifts)
             for values, square, gradient in zip(dense, squares, gradients):
                 square += gradient**2
                 values -= _RATE * gradient / np.sqrt(square)
@@ -136,24 +155,39 @@ def train(texts: Texts, labels: np.ndarray, epochs: int = 3, seed: int = 0) -> N
     return network
 
 
-def _initial(texts: Texts, labels: np.ndarray, random: np.random.Generator) -> Network:
+def _evidence(holders: np.ndarray, share: float) -> np.ndarray:
+    """How far the texts of each label that hold a bucket shift the log-odds of label 1."""
+    expected = _DOUBT * np.array([[1 - share], [share]], np.float32)
+    return np.log1p(holders / expected) * np.array([[-1], [1]], np.float32)
+
+
+def _vectors(buckets: np.ndarray, evidence: np.ndarray) -> np.ndarray:
+    """Evidence stands in the first dimension, and again in another that the bucket picks.
+
+    Different words then peak in different filters, and add up in spite of max pooling.
+    """
+    vectors = np.zeros((len(buckets), DIMENSIONS), np.float32)
+    vectors[:, 0] = vectors[np.arange(len(buckets)), 1 + buckets % (DIMENSIONS - 1)] = evidence
+    return vectors
+
+
+def _initial(holders: np.ndarray, share: float, random: np.random.Generator) -> Network:
     """Max pooling passes gradient only to the words that already stand out of a long text.
 
-    So each bucket starts at how far it shifts the log-odds of the label (Wang and Manning, 2012),
-    and the first filter of each width starts by reading that. Unseen words stay at zero.
+    So each bucket starts at its evidence (Wang and Manning, 2012), and some filters start by
+    reading that: one of width 1 for each dimension, and the first of every width. Common words also
+    get a random part, by which phrases of them can stand out. Unseen words stay at zero.
     """
-    holders = np.zeros((2, 1 << BUCKET_BITS), np.float32)
-    for label, start, end in zip(labels, texts.offsets, texts.offsets[1:]):
-        holders[label][texts.features[start:end]] += 1
-    share = (labels.sum() + 1) / (len(labels) + 2)
-    expected = _DOUBT * np.array([[1 - share], [share]])
-    # One text is no evidence: most words that only it holds are there by chance.
-    odds = np.log1p(np.maximum(holders - [[0], [1]], 0) / expected)
-    embeddings = np.zeros((1 << BUCKET_BITS, DIMENSIONS), np.float32)
-    embeddings[1:, 0] = (odds[1] - odds[0])[1:] * (len(set(labels)) == 2)
-
-    filters = (0.1 * random.standard_normal(_READS.shape) * _READS).astype(np.float32)
-    weights = 0.1 * random.standard_normal(len(filters))
-    filters[::FILTERS_PER_WIDTH, 0] = weights[::FILTERS_PER_WIDTH] = 0.5
-    bias = np.array([math.log(share / (1 - share))])
-    return Network(embeddings, filters, np.zeros(len(filters), np.float32), weights, bias)
+    embeddings = _vectors(np.arange(1 << BUCKET_BITS), _evidence(holders, share).sum(axis=0))
+    seen = np.flatnonzero(holders.any(axis=0))
+    times = holders.sum(axis=0)[seen, None]
+    noise = random.standard_normal((len(seen), DIMENSIONS), np.float32)
+    embeddings[seen] += _NOISE * noise * times / (times + _DOUBT)
+
+    is_read = np.zeros_like(_READS)
+    np.fill_diagonal(is_read[:DIMENSIONS], True)
+    is_read[::FILTERS_PER_WIDTH, ::DIMENSIONS] = True
+    filters = np.where(is_read, 0.5, 0.1 * random.standard_normal(_READS.shape)) * _READS
+    weights = np.where(is_read.any(axis=1), 0.5, 0.1 * random.standard_normal(len(filters)))
+    biases, bias = np.zeros(len(filters), np.float32), np.array([math.log(share / (1 - share))])
+    return Network(embeddings, filters.astype(np.float32), biases, weights, bias)

@@ -41,6 +41,22 @@ def test_the_wider_filters_learn_a_phrase_whose_words_alone_say_nothing():
     assert ((network.predict(texts)[600:] > 0.5) == truth[600:]).mean() > 0.95
 
 
+def test_telling_words_add_up_however_far_apart_they_stand():
+    pick, truth = np.random.default_rng(0), np.arange(900) % 2
+    telling = [f"{n:02}kale" for n in range(60)]
+    chosen = (pick.choice(telling, 6 if label else 1, replace=False) for label in truth)
+    texts = Texts.of(pa.array(" and so on ".join(["", *words, ""]) for words in chosen))
+    network = text_cnn.train(texts.take(np.arange(700)), truth[:700])
+    assert ((network.predict(texts)[700:] >= toxicity.THRESHOLD) == truth[700:]).mean() > 0.98
+
+
+def test_words_that_only_one_text_holds_raise_no_alarm_for_others():
+    truth = np.arange(400) % 2
+    texts = Texts.of(pa.array(f"{n:03}a {n:03}b {n:03}c" for n in range(400)))
+    network = text_cnn.train(texts.take(np.arange(300)), truth[:300])
+    assert (network.predict(texts)[300:] >= toxicity.THRESHOLD).mean() < 0.1
+
+
 def test_a_score_does_not_depend_on_the_texts_beside_it():
     network = text_cnn.train(Texts.of(pa.array(["kale", "turnip"] * 20)), np.arange(40) % 2)
     alone = network.predict(Texts.of(pa.array(["kale"])))
