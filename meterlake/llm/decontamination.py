@@ -5,6 +5,9 @@ their cosine, and two checks on the words decide. A passage of an item has leake
 words stand in the document in the same order, or if half of them do and the item's answer follows.
 So it has if a long stretch of it is quoted without a gap.
 
+The words around a copy can push its cosine arbitrarily low. So an index of the items' words adds
+every pair that shares enough of them to pass a check. The leaks are those of checking all pairs.
+
 Items are taken in blocks of bounded size, each with a latent space of its own, so that memory and
 recall are the same for a benchmark of any size. Each block reads the corpus twice.
 """
@@ -23,7 +26,7 @@ from pyspark.sql import functions as F
 from meterlake.functions import frames
 from meterlake.llm import arrays, batches, corpus, latent_space
 from meterlake.llm.corpus import KEY
-from meterlake.llm.latent_space import WIDTH, Passages, TfIdf, Vocabulary
+from meterlake.llm.latent_space import STRIDE, WIDTH, Passages, TfIdf, Vocabulary
 from meterlake.llm.words import Words
 from meterlake.schema import ddl
 from meterlake.sources import workspace
@@ -33,6 +36,8 @@ _CLOZE_WORDS = 4
 # Pairs of passages that are scored, and pairs whose words are compared, in one step.
 _SCORED_AT_ONCE = 1 << 19
 _COMPARED_AT_ONCE = 1 << 11
+# More than rounding can take from a sum of a passage's shares.
+_ROUNDING = 1e-4
 
 _LEAKS = {
     "key_id": "bigint",
@@ -52,6 +57,7 @@ class Settings:
 
     rank: int = 128
     block_passages: int = 1024
+    # Pairs below this cosine are checked too, unless they share too little to be a leak.
     min_cosine: float = 0.2
     # The share of a passage's words in the longest common subsequence, without and with the answer.
     min_overlap: float = 0.65
@@ -175,15 +181,69 @@ def _word_lists(texts: pa.Array) -> list[list[int]]:
     return arrays.as_lists(words.hashes().view(np.int64), words.offsets).to_pylist()
 
 
+@dataclasses.dataclass(frozen=True)
+class _Postings:
+    """For each term's column, the ``items``' passages that hold it and its ``shares`` of them.
+
+    A leak shares ``min_weight`` of a passage or a quoted stretch, so the lighter of the two at
+    least. The commonest words, up to half of that, count as shared by every text and are not
+    listed. The listed ones have to make up the rest, which is ``needed``.
+    """
+
+    offsets: np.ndarray
+    items: np.ndarray
+    shares: np.ndarray
+    needed: np.ndarray
+
+    @classmethod
+    def of(cls, words: np.ndarray, vocabulary: Vocabulary, settings: Settings) -> _Postings:
+        terms, quoted = latent_space.terms_of(words), settings.min_quoted_words
+        shares = vocabulary.weights[terms].astype(float)
+        shares /= np.maximum(shares.sum(axis=1, keepdims=True), 1e-9)
+        least = np.full(len(words), float(settings.min_weight))
+        for end in range(quoted, WIDTH + 1):
+            stretch = shares[:, end - quoted : end].sum(axis=1)
+            np.minimum(least, stretch, out=least, where=words[:, end - 1] > 0)
+
+        order = shares.argsort(axis=1)
+        terms, shares = (np.take_along_axis(own, order, axis=1) for own in (terms, shares))
+        is_listed = shares.cumsum(axis=1) > least[:, None] / 2
+        needed = least - shares.sum(axis=1, where=~is_listed) - _ROUNDING
+        columns = vocabulary.columns[terms[is_listed]].astype(np.int64)
+        cells = columns * len(words) + is_listed.nonzero()[0]
+        cells, places = np.unique(cells, return_inverse=True)
+        columns, items = np.divmod(cells, len(words))
+        offsets = columns.searchsorted(np.arange(len(vocabulary.terms) + 1))
+        return cls(offsets, items, np.bincount(places, shares[is_listed]), needed)
+
+    def may_leak(self, passages: Passages, part: slice, vocabulary: Vocabulary) -> np.ndarray:
+        """For some passages by the items', false only where the checks on the words must fail."""
+        firsts, count = passages.firsts[part], len(self.needed)
+        strides = passages.strides[firsts[0] - 1 : firsts[-1] + 3]
+        columns = vocabulary.columns.take(latent_space.terms_of(strides)).ravel()
+        known = np.flatnonzero(columns >= 0)
+        columns = columns[known]
+        lengths = np.diff(self.offsets).take(columns)
+        found = arrays.ranges(self.offsets.take(columns), lengths)
+        cells = np.repeat(known // STRIDE * count, lengths) + self.items.take(found)
+        shared = np.zeros((len(strides), count), np.float32)
+        np.add.at(shared.ravel(), cells, self.shares.take(found).astype(np.float32))
+        # The checks see four strides: the passage's two, and one on either side.
+        shared = shared[:-1] + shared[1:]
+        is_enough = shared[:-2] + shared[2:] >= self.needed.astype(np.float32)
+        return is_enough[firsts - firsts[0]]
+
+
 @dataclasses.dataclass(frozen=True)
 class _Index:
-    """A block of the items' passages in a latent space."""
+    """A block of the items' passages, in a latent space and by their words."""
 
     items: pa.Table
     words: np.ndarray
     vocabulary: Vocabulary
     basis: np.ndarray
     vectors: np.ndarray
+    postings: _Postings
     settings: Settings
 
     @classmethod
@@ -199,7 +259,8 @@ class _Index:
         # Makes up for the length lost in projection, so that a passage has cosine 1 with itself.
         vectors /= np.maximum((vectors**2).sum(axis=1, keepdims=True), 1e-9)
         described = items.drop_columns("words")
-        return cls(described, passages.words(), vocabulary, basis, vectors, settings)
+        postings = _Postings.of(passages.words(), vocabulary, settings)
+        return cls(described, passages.words(), vocabulary, basis, vectors, postings, settings)
 
     def search(self, texts: DataFrame) -> DataFrame:
         """Set every passage of the texts against every passage of the block."""
@@ -232,11 +293,12 @@ class _Index:
                     yield passages.owners[rows[i]], item_id, passages.starts[rows[i]], *evidence
 
     def _candidates(self, passages: Passages) -> Iterator[tuple[np.ndarray, ...]]:
-        """Bounded lots of pairs of high cosine: the passages, the items and the cosines."""
+        """Bounded lots of pairs to check: the passages, the items and the cosines."""
         latent = TfIdf(passages, self.vocabulary).times(self.basis)
         for part in arrays.portions(np.full(len(latent), len(self.vectors)), _SCORED_AT_ONCE):
             cosines = (latent[part] @ self.vectors.T).ravel()
-            close = np.flatnonzero(cosines >= self.settings.min_cosine)
+            may_leak = self.postings.may_leak(passages, part, self.vocabulary).ravel()
+            close = np.flatnonzero((cosines >= self.settings.min_cosine) | may_leak)
             for cells in np.split(close, range(_COMPARED_AT_ONCE, len(close), _COMPARED_AT_ONCE)):
                 rows, items = np.divmod(cells, len(self.vectors))
                 yield rows + part.start, items, cosines[cells]

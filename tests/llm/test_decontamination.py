@@ -82,6 +82,43 @@ def test_recall_holds_with_several_blocks_of_far_more_passages_than_dimensions(s
     assert all(doc_id == item_id for doc_id, item_id in found) and len(found) >= 0.99 * len(rows)
 
 
+def test_short_items_are_found_among_repeated_words_at_every_offset(spark):
+    items = [(n, prose(f"short {n}", n), None) for n in (3, 8, 15, 20)]
+    longest = items[-1][1]
+    copies = [(n, text) for n, text, _ in items]
+    copies += [(20, " ".join(longest.split()[4:17])), (20, edited(longest, range(2, 20, 5)))]
+    rows, expected = [], []
+    for item_id, copy in copies:
+        for offset in range(16):
+            # Made-up junk: one rare word, whose repeats outweigh the item in every passage.
+            junk = f" junk{len(rows)} "
+            expected.append((len(rows), item_id))
+            rows.append((len(rows), junk * (32 + offset) + copy + junk * 40))
+    docs, items = documents(spark, [*rows, (-1, "junk " * 90)]), benchmark(spark, items)
+    assert values(decontamination.find_leaks(docs, items), "doc_id", "item_id") == expected
+    assert values(decontamination.drop_contaminated(docs, items), "doc_id") == [(-1,)]
+
+
+def test_the_leaks_are_those_of_checking_all_pairs_whatever_their_cosine(spark):
+    items = [(n, prose(f"item {n}", 2 + n, syllables="abc"), None) for n in range(60)]
+    items.append((60, f"{'a b ' * 7}{prose('rare words', 18)}", None))
+    rows = [(-1, hidden(0, "a b " * 7))]
+    for n, text, _ in items:
+        for step in (2, 3, 5, 14):
+            copy = edited(text, range(0, len(text.split()) - 4, step))
+            rows.append((len(rows), f"{prose(n, 40 + n, syllables='abc')} {copy}"))
+    docs, items = documents(spark, rows), benchmark(spark, items)
+    of_all_pairs, without_retrieval = (
+        values(
+            decontamination.find_leaks(docs, items, Settings(min_cosine=cut)),
+            *("doc_id", "item_id", "start", "overlap", "has_answer"),
+        )
+        for cut in (-np.inf, np.inf)
+    )
+    assert of_all_pairs[0][:2] == (-1, 60) and len(of_all_pairs) > 150
+    assert without_retrieval == of_all_pairs
+
+
 def test_odd_rows_on_both_sides(spark):
     items = benchmark(spark, [*ITEMS, ITEMS[0], (None, prose("twice", 60), None)])
     rows = [*ODD, (None, QUESTION)]
