@@ -1,19 +1,22 @@
-"""A byte model that predicts bit by bit, by online logistic mixing of hashed contexts.
+"""A byte model that predicts bit by bit, by online logistic mixing of contexts.
 
-Five predictors look up, under the hash of the last 1 to 5 bytes and the bits of the current byte,
+Five predictors look up, under the last 1 to 5 bytes and the bits of the current byte,
 how often a 0 and a 1 followed. A mixer adds their log-odds with weights that a gate selects by the
 place of the bit and by how well the longest context is known. An adaptive probability map then
 refines the mixed prediction. Mixer and map learn online: they predict, see the bit, and adjust.
 
 All that the model sees of a byte is its *event*: the byte with the five before it. So the corpus is
 reduced to a table of distinct events with their counts, and both steps of fitting run over that.
+
+:func:`surprises` counts exactly, in as many shards as the events need. :func:`fit` gives a model of
+fixed size that can score any later text, at the price that contexts of equal hash share counts.
 """
 
 from __future__ import annotations
 
 import dataclasses
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +32,8 @@ from meterlake.sources.workspace import Stage
 TABLE_BITS = (17, 18, 19, 20, 21)
 
 _ORDERS = len(TABLE_BITS)
+# Contexts of up to so many bytes are few enough to be broadcast. Longer ones are sharded.
+_SHORT_ORDERS = 2
 _END = "\n"
 # An event fills the upper six bytes of a number, newest first. The rest can hold a row number.
 _ROW_BITS = np.uint64(16)
@@ -54,20 +59,94 @@ class Model:
 
     def code_lengths(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The bits that each text would be coded in, and its bytes, including an end mark."""
-        events, n_bytes = _events(words)
-        events |= np.repeat(np.arange(len(n_bytes), dtype=np.uint64), n_bytes)
-        events.sort()
-        rows = events.astype(np.uint16)
-        events >>= _ROW_BITS
-        runs = arrays.run_offsets(events)
-        bits = np.concatenate([self.bits(part) for part in _parts(events[runs[:-1]] << _ROW_BITS)])
-        return np.bincount(rows, np.repeat(bits, np.diff(runs)), len(n_bytes)), n_bytes
+        events, repeats, rows, n_bytes = _distinct_events(words)
+        bits = np.concatenate([self.bits(part) for part in _parts(events)])
+        return np.bincount(rows, np.repeat(bits, repeats), len(n_bytes)), n_bytes
 
     def bits(self, events: np.ndarray) -> np.ndarray:
         """The surprise of each event's byte, given the bytes before it."""
-        step = _Prediction(self, events)
-        against = step.refined * (1 - 2 * step.bits)
-        return np.log1p(np.exp(against)).sum(axis=0, dtype=float) / math.log(2)
+        return _Prediction(self.parameters, events, _hashed_counts(self.tables, events)).surprise()
+
+
+@dataclasses.dataclass(frozen=True)
+class KnownEvents:
+    """Some sorted events with their surprise. The last entry is above all events."""
+
+    events: np.ndarray
+    bits: np.ndarray
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> KnownEvents:
+        """Collect a bounded part of :func:`surprises`."""
+        table = rows.select("event", "bits").toArrow()
+        events = np.append(table["event"].to_numpy(), -1).view(np.uint64)
+        order = events.argsort()
+        return cls(events[order], np.append(table["bits"].to_numpy(), 0)[order])
+
+    def code_lengths(self, words: Words) -> tuple[np.ndarray, np.ndarray, pa.ListArray]:
+        """For each text the bits of its known events, all its bytes, and its other events."""
+        events, repeats, rows, n_bytes = _distinct_events(words)
+        places = self.events.searchsorted(events)
+        is_other = self.events[places] != events
+        bits = np.bincount(rows, np.repeat(self.bits[places] * ~is_other, repeats), len(n_bytes))
+        owners = rows[np.repeat(is_other, repeats)]
+        others = np.repeat(events[is_other], repeats[is_other])[owners.argsort(kind="stable")]
+        offsets = arrays.offsets_of(np.bincount(owners, minlength=len(n_bytes)))
+        return bits, n_bytes, arrays.as_lists(others.view(np.int64), offsets)
+
+
+def surprises(texts: DataFrame, stage: Stage) -> DataFrame:
+    """Each distinct ``event`` of all texts, how often it is ``seen``, and the ``bits`` it costs.
+
+    ``text`` and ``is_training`` have no nulls, and only training rows are counted and learned from.
+    Events are sharded by the hash of the three bytes before theirs, so a shard holds all that
+    followed its contexts of three to five bytes. Each shard has a learner, and their parameters are
+    averaged by training bytes.
+    """
+
+    def counted(is_training: bool) -> DataFrame:
+        own = texts.where(F.col("is_training") == is_training).select("text")
+        own = batches.transform(own, _count_events, "event bigint, seen bigint")
+        return own.withColumn("times", F.col("seen") * int(is_training))
+
+    sums = [F.sum(name).alias(name) for name in ("times", "seen")]
+    events = stage(counted(True).union(counted(False)).groupBy("event").agg(*sums))
+    ending = F.col("event").bitwiseAND(-1 << (56 - 8 * _SHORT_ORDERS)).alias("event")
+    endings = events.where("times > 0").groupBy(ending).agg(sums[0]).toArrow()
+    short = [_Counts.of(endings, order) for order in range(1, _SHORT_ORDERS + 1)]
+    shared = texts.sparkSession.sparkContext.broadcast(short)
+
+    count = max(1, math.ceil(events.count() / _EVENTS_PER_LEARNER))
+    context = F.shiftrightunsigned(F.shiftleft("event", 8), 56 - 8 * _SHORT_ORDERS)
+    shards = events.withColumn("shard", F.pmod(F.hash(context), count))
+    shards = shards.repartitionById(count, "shard")
+
+    def with_counts(rows: batches.Batches) -> Iterator[tuple]:
+        for shard in batches.groups(rows, "shard"):
+            own = shard["event"].to_numpy().view(np.uint64)
+            long = [_Counts.of(shard, order) for order in range(_SHORT_ORDERS + 1, _ORDERS + 1)]
+            found = [counts.look_up(own) for counts in shared.value + long]
+            yield shard, own, lambda at: [seen.take(places[at], axis=1) for seen, places in found]
+
+    def learn(totals: np.ndarray, rows: batches.Batches) -> None:
+        for shard, own, counts_at in with_counts(rows):
+            times = shard["times"].to_numpy()
+            totals += np.append(_learn_online(counts_at, own, times), 1.0) * times.sum()
+
+    streams = shards.sortWithinPartitions("shard", F.xxhash64("event"))
+    totals = batches.total(streams, learn, (_PARAMETERS + 1,))
+    learned = (totals[:-1] / totals[-1]).astype(np.float32) if totals[-1] else initial_parameters()
+
+    def predict(rows: batches.Batches) -> Iterator[batches.Columns]:
+        for shard, own, counts_at in with_counts(rows):
+            parts = _parts(np.arange(len(own)))
+            bits = [_Prediction(learned, own[at], counts_at(at)).surprise() for at in parts]
+            yield shard["event"], shard["seen"], np.concatenate(bits)
+
+    schema = "event bigint, seen bigint, bits double"
+    result = stage(batches.transform(shards.sortWithinPartitions("shard"), predict, schema))
+    shared.unpersist()
+    return result
 
 
 def fit(texts: DataFrame, stage: Stage, table_bits: tuple[int, ...] = TABLE_BITS) -> Model:
@@ -100,7 +179,9 @@ def fit(texts: DataFrame, stage: Stage, table_bits: tuple[int, ...] = TABLE_BITS
     def learn(parameters: np.ndarray, rows: batches.Batches) -> None:
         for share in batches.groups(rows, "learner"):
             own = share["event"].to_numpy().view(np.uint64)
-            parameters += _learn_online(shared.value, own, share["times"].to_numpy()) / learners
+            times = share["times"].to_numpy()
+            learned = _learn_online(lambda at: _hashed_counts(shared.value, own[at]), own, times)
+            parameters += learned / learners
 
     streams = (
         events.withColumn("learner", F.pmod(F.hash("event"), learners))
@@ -117,15 +198,46 @@ def words_of(texts: pa.Array) -> Words:
     return Words.between_spaces(pc.ascii_lower(texts))
 
 
+@dataclasses.dataclass(frozen=True)
+class _Counts:
+    """Exact counts for one context length: sorted ``keys``, and the sum of counts ``before`` each.
+
+    A key is a context followed by a byte, so the bytes that begin with the same bits are a range.
+    """
+
+    order: int
+    keys: np.ndarray
+    before: np.ndarray
+
+    @classmethod
+    def of(cls, rows: pa.Table | pa.RecordBatch, order: int) -> _Counts:
+        keys = _keys(rows["event"].to_numpy().view(np.uint64), order)
+        by_key = keys.argsort()
+        keys, firsts = np.unique(keys[by_key], return_index=True)
+        before = arrays.offsets_of(rows["times"].to_numpy()[by_key])
+        return cls(order, keys, before[np.append(firsts, -1)])
+
+    def look_up(self, events: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Zeros and ones seen, as 8 bits by distinct keys by 2, and which key each event has."""
+        keys, places = np.unique(_keys(events, self.order), return_inverse=True)
+        seen = np.empty((8, len(keys), 2), np.float32)
+        for place in range(8):
+            half = 128 >> place
+            edges = (keys & -2 * half) + half * np.arange(3)[:, None]
+            seen[place] = np.diff(self.before[self.keys.searchsorted(edges)], axis=0).T
+        return seen, places
+
+
 class _Prediction:
     """The way from counts to refined log-odds, as arrays of 8 bits by events."""
 
-    def __init__(self, model: Model, events: np.ndarray, leave_out: bool = False) -> None:
+    def __init__(
+        self, parameters: np.ndarray, events: np.ndarray, counts: list, leave_out: bool = False
+    ) -> None:
         bits, nodes = _bits_and_nodes(events)
         self.bits = bits.astype(np.float32)
         self.inputs = []
-        for order, table in enumerate(model.tables, 1):
-            seen = table.take(_slots(events, nodes, order, len(table)), axis=0)
+        for seen in counts:
             zeros, ones = seen[..., 0], seen[..., 1]
             if leave_out:
                 zeros, ones = zeros - (1 - self.bits), ones - self.bits
@@ -133,16 +245,21 @@ class _Prediction:
 
         confidence = np.minimum(np.log(2 * (zeros + ones) + 1), _CONFIDENCE_LEVELS - 1)
         self.gates = confidence.astype(np.intp) * 8 + np.arange(8)[:, None]
-        weights = model.parameters[:_WEIGHTS].reshape(_ORDERS, -1)
+        weights = parameters[:_WEIGHTS].reshape(_ORDERS, -1)
         mixed = sum(row.take(self.gates) * odds for row, odds in zip(weights, self.inputs))
 
         mixed = np.clip(mixed, -_LIMIT, _LIMIT)
         below = np.floor(mixed)
         self.knots = nodes * _KNOTS + below.astype(np.intp) + (_WEIGHTS + _LIMIT)
         self.past_knot = mixed - below
-        lower, upper = model.parameters.take(self.knots), model.parameters[1:].take(self.knots)
+        lower, upper = parameters.take(self.knots), parameters[1:].take(self.knots)
         self.refined = mixed + lower + self.past_knot * (upper - lower)
 
+    def surprise(self) -> np.ndarray:
+        """The bits that each event's byte is coded in."""
+        against = self.refined * (1 - 2 * self.bits)
+        return np.log1p(np.exp(against)).sum(axis=0, dtype=float) / math.log(2)
+
     def gradient(self, times: np.ndarray) -> np.ndarray:
         """How the code length of the events, each taken so many times, follows the parameters."""
         error = (1 / (1 + np.exp(-self.refined)) - self.bits) * times
@@ -152,14 +269,15 @@ class _Prediction:
         return np.bincount(np.ravel(places), slopes.ravel(), _PARAMETERS)
 
 
-def _learn_online(tables: tuple, events: np.ndarray, times: np.ndarray) -> np.ndarray:
+def _learn_online(counts_at: Callable, events: np.ndarray, times: np.ndarray) -> np.ndarray:
     """One pass of AdaGrad. An event is predicted without its own count, as new text would be."""
-    model, squares = Model(tables, initial_parameters()), np.ones(_PARAMETERS)
-    for own, weights in zip(_parts(events, _EVENTS_PER_STEP), _parts(times, _EVENTS_PER_STEP)):
-        gradient = _Prediction(model, own, leave_out=True).gradient(weights)
+    parameters, squares = initial_parameters(), np.ones(_PARAMETERS)
+    for at in _parts(np.flatnonzero(times), _EVENTS_PER_STEP):
+        step = _Prediction(parameters, events[at], counts_at(at), leave_out=True)
+        gradient = step.gradient(times[at])
         squares += gradient**2
-        model.parameters[:] -= _LEARNING_RATE * gradient / np.sqrt(squares)
-    return model.parameters
+        parameters -= _LEARNING_RATE * gradient / np.sqrt(squares)
+    return parameters
 
 
 def initial_parameters() -> np.ndarray:
@@ -190,16 +308,43 @@ def _events(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return (arrays.octets(data)[:-1] << _ROW_BITS)[is_inside], np.diff(offsets) - _ORDERS
 
 
+def _distinct_events(words: Words) -> tuple[np.ndarray, ...]:
+    """The sorted events, their repeats, the text of every repeat, and the bytes per text."""
+    events, n_bytes = _events(words)
+    events |= np.repeat(np.arange(len(n_bytes), dtype=np.uint64), n_bytes)
+    events.sort()
+    rows = events.astype(np.uint16)
+    events >>= _ROW_BITS
+    runs = arrays.run_offsets(events)
+    return events[runs[:-1]] << _ROW_BITS, np.diff(runs), rows, n_bytes
+
+
 def _bits_and_nodes(events: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each byte's bits from the highest, and for each the bits before it behind a leading 1."""
     through = (arrays.buckets(events, 8) | 256) >> np.arange(7, -1, -1)[:, None]
     return through & 1, through >> 1
 
 
+def _contexts(events: np.ndarray, order: int) -> np.ndarray:
+    return events << np.uint64(8) >> np.uint64(64 - 8 * order)
+
+
+def _keys(events: np.ndarray, order: int) -> np.ndarray:
+    return _contexts(events, order).view(np.int64) << 8 | arrays.buckets(events, 8)
+
+
+def _hashed_counts(tables: tuple, events: np.ndarray) -> list[np.ndarray]:
+    """For each context length the zeros and ones in the events' slots, as 8 bits by events by 2."""
+    _, nodes = _bits_and_nodes(events)
+    return [
+        table.take(_slots(events, nodes, order, len(table)), axis=0)
+        for order, table in enumerate(tables, 1)
+    ]
+
+
 def _slots(events: np.ndarray, nodes: np.ndarray, order: int, size: int) -> np.ndarray:
     """The slots of one context lie side by side, so that its first bits share a cache line."""
-    context = events << np.uint64(8) >> np.uint64(64 - 8 * order)
-    return arrays.buckets(arrays.mix(context), size.bit_length() - 1) ^ nodes
+    return arrays.buckets(arrays.mix(_contexts(events, order)), size.bit_length() - 1) ^ nodes
 
 
 def _parts(values: np.ndarray, size: int = _EVENTS_AT_ONCE) -> list[np.ndarray]:

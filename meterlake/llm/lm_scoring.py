@@ -16,6 +16,8 @@ from meterlake.sources import workspace
 # The counts of at most this many words, of at most this many bytes each, are broadcast.
 COMMON_WORDS = 1 << 19
 _COMMON_WORD_BYTES = 48
+# So are the code lengths of at most this many events, 16 bytes each.
+COMMON_EVENTS = 1 << 21
 # No word is empty, so the empty string can stand for the end of a text.
 _END = ""
 # Large slices hold each event and word many times, and it is looked up once.
@@ -32,7 +34,8 @@ def score(
     is_training: Column,
     keep: Sequence[str] = ("doc_id",),
     common_words: int = COMMON_WORDS,
-    table_bits: tuple[int, ...] = context_mixing.TABLE_BITS,
+    table_bits: tuple[int, ...] | None = None,
+    common_events: int = COMMON_EVENTS,
 ) -> DataFrame:
     """Score every whole ``text``, learning from all rows for which ``is_training`` holds.
 
@@ -48,12 +51,21 @@ def score(
     ``base_score`` is 0. A kept column that has the name of a result is replaced by it.
 
     Word counts are exact. Those of the ``common_words`` are broadcast, and the other words, which
-    are too rare to skew a shuffle, are joined with theirs.
+    are too rare to skew a shuffle, are joined with theirs. Context counts are exact too, and the
+    code lengths of the ``common_events`` and of the others travel in the same two ways. Only if
+    ``table_bits`` is given are contexts counted approximately, in hashed tables of those sizes.
     """
     is_training = F.coalesce(is_training, F.lit(False)).alias("is_training")
     rows = docs.select(F.struct(*keep).alias("kept"), is_training, corpus.text().alias("text"))
     with workspace.staging(docs.sparkSession) as stage:
-        model = context_mixing.fit(rows.where("is_training").select("text"), stage, table_bits)
+        if table_bits is None:
+            events = context_mixing.surprises(rows, stage)
+            known = corpus.most_frequent(events, "seen", common_events)
+            model = context_mixing.KnownEvents.of(known)
+            schema = f"{_PARTIAL_SCORES}, rare_events array<bigint>"
+        else:
+            model = context_mixing.fit(rows.where("is_training").select("text"), stage, table_bits)
+            schema = _PARTIAL_SCORES
         vocabulary = stage(_vocabulary(rows))
         tokens, types, ends = vocabulary.agg(
             F.coalesce(F.sum("trained"), F.lit(0)),
@@ -65,7 +77,7 @@ def score(
         shared = docs.sparkSession.sparkContext.broadcast((model, common.combine_chunks()))
 
         partial = batches.annotate(
-            rows, F.col("text"), lambda texts: _score(*shared.value, texts), _PARTIAL_SCORES, _SLICE
+            rows, F.col("text"), lambda texts: _score(*shared.value, texts), schema, _SLICE
         )
         partial = stage(partial.drop("text").withColumn("row", F.monotonically_increasing_id()))
         rare = (
@@ -87,6 +99,15 @@ def score(
         }
         columns = {name: F.col("kept")[name] for name in keep} | results
         scored = partial.join(rare, "row", "left").fillna(0, ["rare", "rare_logs"])
+        if table_bits is None:
+            rare_bits = (
+                partial.select("row", F.explode("rare_events").alias("event"))
+                .join(events, "event")
+                .groupBy("row")
+                .agg(F.sum("bits").alias("rare_bits"))
+            )
+            scored = scored.join(rare_bits, "row", "left").fillna(0, ["rare_bits"])
+            scored = scored.withColumn("bits", F.col("bits") + F.col("rare_bits"))
         return workspace.stage(scored.select(*(c.alias(name) for name, c in columns.items())))
 
 
@@ -108,7 +129,9 @@ def _vocabulary(rows: DataFrame) -> DataFrame:
     return counted.groupBy("word").agg(*(F.sum(name).alias(name) for name in ("seen", "trained")))
 
 
-def _score(model: context_mixing.Model, common: pa.Table, texts: pa.Array) -> batches.Columns:
+def _score(
+    model: context_mixing.Model | context_mixing.KnownEvents, common: pa.Table, texts: pa.Array
+) -> batches.Columns:
     words = context_mixing.words_of(texts)
     coded = words.strings().dictionary_encode()
     codes = coded.indices.to_numpy()

@@ -1,6 +1,8 @@
 """Language-model scores: unigrams by brute force, and the mixed model by its properties."""
 
 import math
+import random
+import string
 from collections import Counter
 from dataclasses import replace
 
@@ -90,6 +92,51 @@ def test_without_training_a_byte_costs_eight_bits(spark, rows):
     assert found == [(0, 0, 0.0, pytest.approx(8))] * len(rows)
 
 
+def test_unseen_contexts_read_no_counts_of_others_however_many_there_are(spark):
+    # Made-up noise with enough contexts for several shards, and shuffles of letters that it lacks.
+    pick = random.Random(0)
+    rows = [(n, "".join(pick.choices(string.ascii_lowercase, k=25_000))) for n in range(10)]
+    letters = "βγδεζηθικλμνξοπρστυφχψω"
+    rows += [(-n, "α" + "".join(pick.sample(letters, len(letters)))) for n in range(1, 9)]
+    scored = lm_scoring.score(documents(spark, rows), F.col("doc_id") >= 0)
+    scores = [score for (score,) in values(scored.where("doc_id < 0"), "score")]
+    assert scores == pytest.approx([scores[0]] * 8, rel=1e-6)
+
+
+@pytest.mark.parametrize("order", range(1, 6))
+def test_exact_counts_equal_those_of_counting_bit_by_bit(order):
+    data = f"{prose('counted', 200)} é日本 \x00".encode() + b"\xff" * 7
+    grams = [data[at : at + 6] for at in range(len(data) - 5)]
+    times = np.arange(len(grams)) % 3
+    paths = [(gram[5 - order : 5], f"{gram[5]:08b}") for gram in grams]
+    counts = Counter()
+    for (context, bits), n in zip(paths, times):
+        counts.update({(context, bits[:end]): n for end in range(1, 9)})
+    events = np.frombuffer(b"".join(b"\0\0" + gram for gram in grams), "<u8")
+    rows = pa.table({"event": events.view(np.int64), "times": times})
+    seen, places = context_mixing._Counts.of(rows, order).look_up(events)
+    assert seen[:, places].tolist() == [
+        [[counts[context, bits[:end] + bit] for bit in "01"] for context, bits in paths]
+        for end in range(8)
+    ]
+
+
+def test_joined_events_cost_the_same_as_broadcast_ones(spark):
+    docs, is_training = with_clashing_columns(documents(spark, ODD)), F.col("doc_id") % 2 != 0
+    joined, broadcast = (
+        values(lm_scoring.score(docs, is_training, common_events=limit), "doc_id", "score")
+        for limit in (50, lm_scoring.COMMON_EVENTS)
+    )
+    assert len(joined) == len(ODD)
+    assert_same_rows(joined, broadcast)
+
+
+@pytest.mark.parametrize("rows", [[], [(1, "two words")]], ids=len)
+def test_exact_counts_of_nothing_give_eight_bits_a_byte(spark, rows):
+    scored = lm_scoring.score(documents(spark, rows), F.lit(False))
+    assert values(scored, "bits_per_byte") == [(pytest.approx(8),)] * len(rows)
+
+
 def test_held_out_documents_compress_nearly_as_well_as_the_others(spark, sample_dir):
     scores = queries.language_model_scores(spark, sample_dir)
     kinds = [kind for _, kind in scores.dtypes]
