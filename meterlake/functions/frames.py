@@ -5,12 +5,15 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterlake.functions.columns import ColumnOrName, all_of
 from meterlake.schema import ddl
 
+_KEY_BUCKETS = 4096
+_CROWD_ROWS = 100_000
+
 
 def from_rows(
     spark: SparkSession, columns: Mapping[str, str], rows: Iterable[Iterable[object]] = ()
@@ -43,6 +46,18 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[ColumnOrN
     return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
 
 
+def crowded_keys(rows: DataFrame, key: Sequence[str]) -> Column | None:
+    """A filter for all keys with too many rows for one task, and a few others; or ``None``.
+
+    The rows are counted per hash bucket of their key, so only counts are shuffled and collected.
+    """
+    bucket = F.pmod(F.xxhash64(*key), F.lit(_KEY_BUCKETS))
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    most = sum(sizes.values()) / _KEY_BUCKETS + _CROWD_ROWS
+    crowded = [number for number, size in sizes.items() if size > most]
+    return bucket.isin(crowded) if crowded else None
+
+
 def join_on_key(rows: DataFrame, others: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     """A join under which null keys are equal. Only the key columns of ``rows`` are kept."""
     theirs = {name: f"_other_{name}" for name in key}

@@ -16,6 +16,7 @@ from meterlake.schema import (
     DROPOFF,
     PAYMENT_LABELS,
     PICKUP,
+    PICKUP_MONTH,
     SOURCE_MONTH,
     TRIP_COLUMNS,
     TRIP_KEY,
@@ -87,10 +88,10 @@ def valid(raw: DataFrame, rules: Rules) -> DataFrame:
     return typed(raw).where(rules.is_valid())
 
 
-def deduplicate(trips: DataFrame) -> DataFrame:
+def deduplicate(trips: DataFrame, key: Sequence[str] = TRIP_KEY) -> DataFrame:
     """One row per business key, chosen by value and so independent of row order."""
     columns = set(trips.columns)
-    return frames.first_per_key(trips, TRIP_KEY, [name for name in PRECEDENCE if name in columns])
+    return frames.first_per_key(trips, key, [name for name in PRECEDENCE if name in columns])
 
 
 def columns_through(last: str) -> tuple[str, ...]:
@@ -138,16 +139,33 @@ def _derived_columns(outlier_fare: float) -> dict[str, Column]:
     }
 
 
-def clean(raw: DataFrame, rules: Rules, through: str | None = None) -> DataFrame:
+def clean(
+    raw: DataFrame, rules: Rules, through: str | None = None, in_time_order: bool = False
+) -> DataFrame:
     """The cleaned trips of some raw rows, in one shuffle.
 
     A caller that needs no column after ``fare_amount``, say, names it in ``through``, and the later
     ones are not even read. See :func:`columns_through`.
+
+    With ``in_time_order``, that shuffle gives each task a sorted range of pickups, which it can
+    store by month as it is. Finding the ranges takes two more scans, one of them right away.
     """
     trips = valid(raw, rules)
     if through is not None:
         trips = trips.select(*columns_through(through))
-    return with_derived(deduplicate(trips), rules)
+    if not in_time_order:
+        return with_derived(deduplicate(trips), rules)
+    ranges = with_derived(_without_crowds(trips).repartitionByRange(*TRIP_KEY), rules)
+    # The month follows from the key. Leading with it spares a partitioned write its own sort.
+    return deduplicate(ranges, PICKUP_MONTH + TRIP_KEY)
+
+
+def _without_crowds(trips: DataFrame) -> DataFrame:
+    """A range cannot split a key, so the rows of a stuck clock are deduplicated beforehand."""
+    is_crowded = frames.crowded_keys(trips, TRIP_KEY)
+    if is_crowded is None:
+        return trips
+    return trips.where(~is_crowded).unionByName(deduplicate(trips.where(is_crowded)))
 
 
 def surviving_keys(raw: DataFrame, rules: Rules) -> DataFrame:

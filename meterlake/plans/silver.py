@@ -27,10 +27,10 @@ log = logging.getLogger(__name__)
 def store(table: Table, raw: DataFrame, rules: Rules) -> None:
     """Replace a cleaned table with the cleaned form of the given raw rows.
 
-    The rows are shuffled by business key, and the survivors again by pickup date. So the number of
-    files follows the data and not the tasks, and a read of one day skips most of its month.
+    One shuffle into ranges of pickup times brings together both a key's rows and a day's trips. So
+    a task writes few files, and a read of one day skips most of its month.
     """
-    table.replace(_stored_form(raw, rules))
+    table.replace(_stored_form(raw, rules), rebalance=False)
 
 
 def rebuild(lake: Lake, rules: Rules | None = None) -> Row:
@@ -80,7 +80,7 @@ def clean_month(lake: Lake, year: int, month: int, rules: Rules | None = None) -
     """
     raw = lake.raw_trips.partition(year, month).read(as_stored=True)
     trips = _stored_form(raw, rules or Rules())
-    lake.monthly_cleaned_trips.partition(year, month).replace(trips)
+    lake.monthly_cleaned_trips.partition(year, month).replace(trips, rebalance=False)
 
 
 def monthly_account(lake: Lake, months: Collection[Month], rules: Rules) -> DataFrame:
@@ -136,11 +136,11 @@ def _record_removals(lake: Lake, label: str, raw: DataFrame, kept: DataFrame, ru
 
 def _replace_months(lake: Lake, months: Collection[Month], rows: DataFrame, rules: Rules) -> None:
     trips = _stored_form(rows, rules).where(one_of(PICKUP_MONTH, months))
-    lake.cleaned_trips.replace_partitions(trips, months)
+    lake.cleaned_trips.replace_partitions(trips, months, rebalance=False)
     log.info("rewrote the pickups of %s", ", ".join(map(str, sorted(months))))
 
 
 def _stored_form(raw: DataFrame, rules: Rules) -> DataFrame:
-    return cleaning.clean(raw, rules).withColumns(
+    return cleaning.clean(raw, rules, in_time_order=True).withColumns(
         {"correction_id": F.lit(None).cast("bigint"), "silver_processed_at": F.current_timestamp()}
     )

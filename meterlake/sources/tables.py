@@ -28,6 +28,7 @@ Partition = tuple[object, ...]
 
 _ONLY_PARTITION = "edition=current"
 _WRITE_OPTIONS = {
+    "compression": "zstd",
     # A file has too many distinct times for a dictionary, which Parquet would build and give up.
     f"parquet.enable.dictionary#{PICKUP}": "false",
     f"parquet.enable.dictionary#{DROPOFF}": "false",
