@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from meterlake.functions import clock, exact, frames
 from meterlake.schema import AUDIT, FILE_PREFIX, FILE_SUFFIX, PICKUP, SOURCE_MONTH, Month
-from meterlake.sources import summaries
+from meterlake.sources import summaries, workspace
 from meterlake.sources.deliveries import Delivery, SchemaError
 from meterlake.sources.lake import LOAD, Lake
 
@@ -50,7 +50,7 @@ def with_audit(raw: DataFrame) -> DataFrame:
 
 
 def ingest(lake: Lake, delivery: Delivery, months: Sequence[Month] | None = None) -> list[Load]:
-    """Load the given months, or all on offer, in one pass without a shuffle.
+    """Load the given months, or all on offer, in one pass without a shuffle or a sort.
 
     A month that is already stored is replaced whole, so loading it twice is harmless. A load enters
     the history only after its rows were read back and counted.
@@ -165,7 +165,8 @@ def _stored_rows(lake: Lake) -> dict[Month, int]:
 
 def _store(lake: Lake, rows: DataFrame, delivered: dict[Month, int]) -> None:
     """Write the rows over their months, and check that as many were stored as delivered."""
-    lake.raw_trips.replace_partitions(with_audit(rows), delivered, rebalance=False)
+    with workspace.unsorted_writes(rows.sparkSession):
+        lake.raw_trips.replace_partitions(with_audit(rows), delivered, rebalance=False)
     stored = {month: count for month, count in _stored_rows(lake).items() if month in delivered}
     if stored != delivered:
         raise LoadError(f"read {delivered} rows from the delivery, but {stored} were stored")

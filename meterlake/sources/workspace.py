@@ -13,6 +13,7 @@ from meterlake.sources import files
 
 SETTING = "spark.checkpoint.dir"
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
 Stage = Callable[[DataFrame], DataFrame]
 
@@ -76,6 +77,21 @@ def cached(rows: DataFrame) -> Iterator[None]:
         rows.unpersist()
 
 
+@contextmanager
+def unsorted_writes(spark: SparkSession, open_files: int = 64) -> Iterator[None]:
+    """Within the block, a task of a partitioned write sends each row straight to its file.
+
+    Otherwise it first holds all its rows, uncompressed, to sort them by partition. A task that
+    reaches ``open_files`` partitions still sorts the rest of its rows, spilling if it must.
+    """
+    before = spark.conf.get(_OPEN_FILES)
+    spark.conf.set(_OPEN_FILES, max(open_files, int(before)))
+    try:
+        yield
+    finally:
+        spark.conf.set(_OPEN_FILES, before)
+
+
 def _copy(rows: DataFrame, folder: str) -> DataFrame:
     path = files.join(folder, uuid.uuid4().hex)
     rows.write.parquet(path, compression="zstd")

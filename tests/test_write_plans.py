@@ -7,11 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterlake.operators import cleaning
-from meterlake.plans import silver
+from meterlake.plans import bronze, silver
 from meterlake.queries.inputs import RULES, raw_trips
 from meterlake.schema import ddl
+from meterlake.sources.deliveries import MonthlyRows
 from meterlake.sources.tables import Table
-from tests.support import assert_same_rows, frame, trip, values
+from tests.support import assert_same_rows, delivery, frame, trip, values
 
 
 @pytest.fixture
@@ -53,3 +54,18 @@ def test_a_stuck_clock_is_thinned_out_before_the_trips_are_put_in_time_order(spa
         (None, 1.0),
         *((vendor, 150_000.0 - vendor) for vendor in range(3)),
     ]
+
+
+def test_a_load_neither_sorts_nor_shuffles(spark, lake, writes):
+    bronze.ingest(lake, delivery(spark, [trip(), trip("2024-02-01"), trip()]))
+    assert writes == [[]]
+
+
+def test_a_task_with_more_months_than_open_files_loses_no_row(spark, lake):
+    days = [f"{year}-{month:02d}-05" for year in range(2018, 2024) for month in range(1, 13)]
+    rows = frame(spark, [trip(day, vendorid=vendor) for vendor in (1, 2) for day in days])
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    bronze.ingest(lake, MonthlyRows(rows.coalesce(1)))
+    assert values(lake.raw_trips.read(), *rows.columns) == values(rows)
+    assert spark.conf.get(setting) == before
