@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from meterlake.operators import cleaning
 from meterlake.plans import bronze, silver
+from meterlake.queries.catalog import QUERIES
 from meterlake.queries.inputs import RULES, raw_trips
 from meterlake.schema import ddl
 from meterlake.sources.deliveries import MonthlyRows
@@ -69,3 +70,8 @@ def test_a_task_with_more_months_than_open_files_loses_no_row(spark, lake):
     bronze.ingest(lake, MonthlyRows(rows.coalesce(1)))
     assert values(lake.raw_trips.read(), *rows.columns) == values(rows)
     assert spark.conf.get(setting) == before
+
+
+def test_loading_a_republished_month_neither_sorts_nor_shuffles(spark, awkward_dir, writes):
+    QUERIES["bronze_reload_month"](spark, awkward_dir)
+    assert writes == [[], []]
