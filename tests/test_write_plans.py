@@ -75,3 +75,8 @@ def test_a_task_with_more_months_than_open_files_loses_no_row(spark, lake):
 def test_loading_a_republished_month_neither_sorts_nor_shuffles(spark, awkward_dir, writes):
     QUERIES["bronze_reload_month"](spark, awkward_dir)
     assert writes == [[], []]
+
+
+def test_the_raw_layer_is_stored_for_its_checks_without_a_sort(spark, awkward_dir, writes):
+    assert QUERIES["dq_bronze"](spark, awkward_dir).count() == 4
+    assert writes == [[]]
