@@ -80,3 +80,10 @@ def test_loading_a_republished_month_neither_sorts_nor_shuffles(spark, awkward_d
 def test_the_raw_layer_is_stored_for_its_checks_without_a_sort(spark, awkward_dir, writes):
     assert QUERIES["dq_bronze"](spark, awkward_dir).count() == 4
     assert writes == [[]]
+
+
+def test_cleaning_a_month_sorts_only_what_the_shuffle_has_cut_to_size(spark, lake, writes):
+    bronze.ingest(lake, delivery(spark, [trip(), trip(fare_amount=4.0)]))
+    silver.clean_month(lake, 2024, 1, RULES)
+    assert writes == [[], ["Exchange", "Sort"]]
+    assert values(lake.monthly_cleaned_trips.read(), "fare_amount") == [(4.0,)]
