@@ -47,11 +47,13 @@ class RawIngest(BatchwiseJob):
         return super().writer(stream.select("_metadata.file_path"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Write the batch's files straight to the table, without a shuffle of their rows."""
+        """Write the batch's files straight to the table, without shuffling or sorting rows."""
         paths = [unquote(path) for (path,) in batch.distinct().collect()]
         if paths:
-            rows = bronze.with_audit(deliveries.read_files(self.spark, paths))
-            self.trips.replace_partitions(rows.withColumn("batch_id", F.lit(batch_id)), [], False)
+            rows = bronze.with_audit(deliveries.read_files(batch.sparkSession, paths))
+            rows = rows.withColumn("batch_id", F.lit(batch_id))
+            with workspace.unsorted_writes(batch.sparkSession):
+                self.trips.replace_partitions(rows, [], rebalance=False)
 
     def result(self) -> DataFrame:
         """The stored rows."""

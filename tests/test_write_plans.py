@@ -87,3 +87,8 @@ def test_cleaning_a_month_sorts_only_what_the_shuffle_has_cut_to_size(spark, lak
     silver.clean_month(lake, 2024, 1, RULES)
     assert writes == [[], ["Exchange", "Sort"]]
     assert values(lake.monthly_cleaned_trips.read(), "fare_amount") == [(4.0,)]
+
+
+def test_a_streamed_load_neither_sorts_nor_shuffles(spark, awkward_dir, writes):
+    QUERIES["stream_bronze_ingest"](spark, awkward_dir)
+    assert writes == [[]]
